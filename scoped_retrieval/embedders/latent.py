@@ -23,16 +23,17 @@ from scoped_retrieval.plans.sums import sum_over
 from scoped_retrieval.sources.versions import Versions
 
 # The model goes to every task, so it knows at most this many of the commonest words.
-VOCABULARY_SIZE = 65_536
+VOCABULARY_SIZE = 32_768
 
-_PASSES = 3
-_ENTRIES_PER_STEP = 1 << 15
+_PASSES = 2
+_SPARE_DIRECTIONS = 8
 
 
-def fit_latent_model(chunks: DataFrame, folder: str, dimension: int = 64, seed: int = 0) -> None:
+def fit_latent_model(chunks: DataFrame, folder: str, dimension: int = 256, seed: int = 0) -> None:
     """Learn a vector for each common word of the texts in ``chunk``, and save them.
 
-    Copies of a text count once, so that boilerplate does not claim a dimension of its own.
+    Copies of a text count once, so that boilerplate does not claim a direction of its own. All
+    directions are given equal variance, or those that merely tell languages apart would dominate.
     """
     spark = chunks.sparkSession
     texts = sizing.measure(sizing.spread(chunks.select("chunk").dropna().distinct()))
@@ -45,10 +46,11 @@ def fit_latent_model(chunks: DataFrame, folder: str, dimension: int = 64, seed:
         .select("word", F.log((texts.count + 1) / F.col("count")).alias("rarity"))
         .toArrow()
     )
-    basis = np.random.default_rng(seed).standard_normal((len(vocabulary), dimension), np.float32)
+    shape = len(vocabulary), dimension + _SPARE_DIRECTIONS
+    directions = np.random.default_rng(seed).standard_normal(shape, np.float32)
     for _ in range(_PASSES):
-        orthonormal = np.linalg.qr(_co_occurrence_times(texts.rows, vocabulary, basis))[0]
-        basis = np.pad(orthonormal, [(0, 0), (0, dimension - orthonormal.shape[1])])
+        directions, shrink = _principal_axes(_co_occurrence_times(texts.rows, vocabulary, directions))
+    basis = (directions * np.sqrt(shrink))[:, :dimension]
 
     versions = Versions(spark, folder)
     note = {
@@ -105,11 +107,14 @@ def _co_occurrence_times(texts: DataFrame, vocabulary: pa.Table, basis: np.ndarr
     return total
 
 
+def _principal_axes(tall: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Left singular vectors and inverse singular values, strongest first; zero beyond the rank."""
+    squares, rotation = np.linalg.eigh(tall.T.astype(np.float64) @ tall)
+    real = squares > squares.max() * 1e-10
+    inverse = real / np.sqrt(np.where(real, squares, 1))
+    return tall @ (rotation * inverse)[:, ::-1].astype(np.float32), inverse[::-1].astype(np.float32)
+
+
 def _sparse_product(rows, columns, values, dense: np.ndarray, height: int) -> np.ndarray:
-    product = np.zeros((height, dense.shape[1]), dense.dtype)
-    by_row = np.argsort(rows, kind="stable")
-    for start in range(0, len(by_row), _ENTRIES_PER_STEP):
-        part = by_row[start : start + _ENTRIES_PER_STEP]
-        targets, firsts = np.unique(rows[part], return_index=True)
-        product[targets] += np.add.reduceat(dense[columns[part]] * values[part, None], firsts)
-    return product
+    lines = np.ascontiguousarray(dense.T)
+    return np.array([np.bincount(rows, line[columns] * values, height) for line in lines], "f").T

@@ -11,8 +11,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_FAN_IN = 8
-_PARTS = "part LONG, total BINARY"
+_BLOCK_VALUES = 1 << 17
+_FAN_IN = 64
+_COLLECTED_BYTES = 32 << 20
+_BLOCKS = "start LONG, part LONG, values BINARY"
 
 
 def sum_over(
@@ -20,30 +22,30 @@ def sum_over(
 ) -> np.ndarray:
     """The sum of ``addend`` over all batches of ``rows``, shaped and typed like ``zero``.
 
-    The tasks' sums are added in a tree, so no process holds more than eight matrices. ``rows``
-    should be a plain scan, because its partitions are counted first.
+    The tasks' sums are cut into blocks and added in a tree, until what is left is small or is a
+    single matrix. ``rows`` should be a plain scan, because its partitions are counted first.
     """
-    shape, kind = zero.shape, zero.dtype
-
-    def add(matrices: Iterable[np.ndarray]) -> np.ndarray:
-        total = np.zeros(shape, kind)
-        for matrix in matrices:
-            total += matrix
-        return total
-
-    def unpack(parts: pa.Table) -> Iterator[np.ndarray]:
-        return (np.frombuffer(part.as_buffer(), kind).reshape(shape) for part in parts["total"])
+    size, kind = zero.size, zero.dtype
 
     def add_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = add(map(addend, batches)).tobytes()
-        yield pa.record_batch({"part": [TaskContext.get().partitionId()], "total": [total]})
-
-    def add_parts(parts: pa.Table) -> pa.Table:
-        return pa.table({"part": parts["part"][:1], "total": [add(unpack(parts)).tobytes()]})
-
-    parts, count = rows.mapInArrow(add_batches, _PARTS), rows.rdd.getNumPartitions()
-    while count > _FAN_IN:
-        count = math.ceil(count / _FAN_IN)
-        merged = parts.withColumn("part", F.col("part") % count)
-        parts = merged.groupBy("part").applyInArrow(add_parts, _PARTS)
-    return add(unpack(parts.toArrow()))
+        total, part = np.zeros(size, kind), TaskContext.get().partitionId()
+        for batch in batches:
+            total += addend(batch).ravel()
+        for start in range(0, size, _BLOCK_VALUES):
+            values = total[start : start + _BLOCK_VALUES].tobytes()
+            yield pa.record_batch({"start": [start], "part": [part], "values": [values]})
+
+    def add_blocks(same: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(values.as_buffer(), kind) for values in same["values"])
+        return same.slice(0, 1).set_column(2, "values", [[total.tobytes()]])
+
+    blocks, parts = rows.mapInArrow(add_batches, _BLOCKS), rows.rdd.getNumPartitions()
+    while parts > 1 and parts * zero.nbytes > _COLLECTED_BYTES:
+        parts = math.ceil(parts / _FAN_IN)
+        regrouped = blocks.withColumn("part", F.col("part") % parts)
+        blocks = regrouped.groupBy("start", "part").applyInArrow(add_blocks, _BLOCKS)
+
+    total = np.zeros(size, kind)
+    for start, _, values in blocks.collect():
+        total[start : start + _BLOCK_VALUES] += np.frombuffer(values, kind)
+    return total.reshape(zero.shape)
