@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scoped_retrieval.functions.vectors import from_matrix
+from scoped_retrieval.functions.vectors import from_matrix, pack_matrix
 
 Model = Callable[[list[str]], np.ndarray]
 
@@ -37,24 +37,25 @@ class Embedder:
             raise ValueError("An embedder needs a name, a dimension and a batch size.")
 
 
-def embed(text: Column | str, embedder: Embedder) -> Column:
+def embed(text: Column | str, embedder: Embedder, packed: bool = False) -> Column:
     """Each text's vector. A null stays null and costs nothing, as do copies within a batch."""
+    to_column = pack_matrix if packed else from_matrix
 
-    @F.arrow_udf("array<float>")
+    @F.arrow_udf("binary" if packed else "array<float>")
     def vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = embedder.load()
         for batch in batches:
             coded = batch.dictionary_encode()
             matrix = _run(model, embedder, coded.dictionary.to_pylist())
-            yield from_matrix(matrix).take(coded.indices)
+            yield to_column(matrix).take(coded.indices)
 
     # Keeps the optimizer from running the model again for every filter on the result.
     return vectors.asNondeterministic()(text)
 
 
-def embed_or_blank(text: Column | str, embedder: Embedder) -> Column:
+def embed_or_blank(text: Column | str, embedder: Embedder, packed: bool = False) -> Column:
     """Each text's vector, a null being embedded as the empty text."""
-    return embed(F.coalesce(text, F.lit("")), embedder)
+    return embed(F.coalesce(text, F.lit("")), embedder, packed)
 
 
 def _run(model: Model, embedder: Embedder, texts: list[str]) -> np.ndarray:

@@ -19,7 +19,7 @@ def search_words(text: Column | str) -> Column:
 
 def spaced_words(text: Column | str) -> Column:
     """The runs of anything but space, tab, line feed, carriage return and form feed."""
-    return F.regexp_extract_all(text, F.lit(r"[^ \t\n\r\f]+"), 0)
+    return F.array_remove(F.split(text, r"[ \t\n\r\f]+"), "")
 
 
 def normal_form(text: Column | str) -> Column:

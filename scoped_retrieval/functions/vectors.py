@@ -1,4 +1,8 @@
-"""Checks and arithmetic on embedding columns, and their conversion to and from matrices."""
+"""Checks and arithmetic on embedding columns, and their conversion to and from matrices.
+
+A vector is an ``array<float>`` or, *packed*, the bytes of the same floats. Spark and Parquet move
+a packed vector in one piece instead of number by number, which is several times faster.
+"""
 
 from __future__ import annotations
 
@@ -6,13 +10,18 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from scoped_retrieval.functions.ragged import list_lengths
+
 # Scores that agree to nine decimals are ties, so summation order never decides a rank.
 GRADES_PER_UNIT = 1e9
 UNIT_LENGTH_TOLERANCE = 0.01
 
+_PACKED_FLOAT = np.dtype("<f4")
+
 
 def grade(score: Column) -> Column:
     """A score as a whole number of billionths, which is what rankings compare."""
@@ -27,25 +36,40 @@ def is_usable(vector: Column | str, dimension: int) -> Column:
 
 def vector_state(vector: Column, dimension: int) -> Column:
     """The first thing that is wrong with a vector, or ``ok``."""
+    length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
     return (
         F.when(vector.isNull(), "missing")
         .when(F.array_size(vector) != dimension, "wrong_dimension")
         .when(~_is_finite(vector), "not_finite")
         .when(_is_zero(vector), "zero")
-        .when(F.abs(F.sqrt(dot(vector, vector)) - 1) > UNIT_LENGTH_TOLERANCE, "not_unit")
+        .when(F.abs(length - 1) > UNIT_LENGTH_TOLERANCE, "not_unit")
         .otherwise("ok")
     )
 
 
-def dot(left: Column | str, right: Column | str) -> Column:
-    """The dot product in double precision."""
-    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b.cast("double"))
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+def cosine(left: Column | str, right: Column | str) -> Column:
+    """The cosine of two vectors of one length, in double precision; 0 for a zero vector."""
+
+    @F.arrow_udf("double")
+    def cosines(a: pa.Array, b: pa.Array) -> pa.Array:
+        present = pc.and_(a.is_valid(), b.is_valid()).to_numpy(zero_copy_only=False)
+        values = np.zeros(len(present))
+        if present.any():
+            units = [unit_rows(to_matrix(side.filter(present))) for side in (a, b)]
+            values[present] = np.einsum("ij,ij->i", *units)
+        return pa.array(values, mask=~present)
 
+    return cosines(left, right)
 
-def cosine(left: Column | str, right: Column | str) -> Column:
-    """The cosine of two vectors; null if either is all zero."""
-    return F.try_divide(dot(left, right), F.sqrt(dot(left, left) * dot(right, right)))
+
+def unpack(vector: Column | str) -> Column:
+    """A packed vector as an ``array<float>``."""
+
+    @F.arrow_udf("array<float>")
+    def unpacked(vectors: pa.Array) -> pa.Array:
+        return _as_lists(vectors)
+
+    return unpacked(vector)
 
 
 def _is_finite(vector: Column | str) -> Column:
@@ -59,12 +83,26 @@ def _is_zero(vector: Column | str) -> Column:
     return (F.array_min(vector) == 0) & (F.array_max(vector) == 0)
 
 
+def usable_rows(vectors: pa.Array, dimension: int) -> np.ndarray:
+    """:func:`is_usable` for an Arrow column of vectors, packed or not."""
+    vectors = _as_lists(vectors)
+    usable = list_lengths(vectors) == dimension
+    numbers = vectors.filter(usable).flatten().to_numpy(zero_copy_only=False).reshape(-1, dimension)
+    usable[usable] = np.isfinite(numbers).all(axis=1) & numbers.any(axis=1)
+    return usable
+
+
 def to_matrix(vectors: pa.Array) -> np.ndarray:
-    """A non-empty Arrow column of equally long vectors as a matrix of doubles."""
-    values = vectors.flatten().to_numpy(zero_copy_only=False)
+    """A non-empty Arrow column of equally long vectors, packed or not, as a matrix of doubles."""
+    values = _as_lists(vectors).flatten().to_numpy(zero_copy_only=False)
     return values.astype(np.float64).reshape(len(vectors), -1)
 
 
+def pack_matrix(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as an Arrow column of packed vectors."""
+    return pa.array([row.tobytes() for row in matrix.astype(_PACKED_FLOAT)], pa.binary())
+
+
 def from_matrix(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as an Arrow column of vectors."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
@@ -75,3 +113,12 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """The rows of a matrix scaled to length 1; zero rows stay zero."""
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
     return matrix / np.where(lengths > 0, lengths, 1)
+
+
+def _as_lists(vectors: pa.Array) -> pa.Array:
+    if not isinstance(vectors, pa.BinaryArray | pa.LargeBinaryArray):
+        return vectors
+    numbers = np.frombuffer(b"".join(vectors.drop_null().to_pylist()), _PACKED_FLOAT)
+    ends = pc.binary_length(vectors).fill_null(0).to_numpy().cumsum() // _PACKED_FLOAT.itemsize
+    offsets = np.append(0, ends).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, numbers, mask=vectors.is_null())

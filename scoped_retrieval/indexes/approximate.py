@@ -78,29 +78,25 @@ class ApproximateSearch:
             note = self._with_directory(note)
             self.versions.publish(note)
 
-        named = sizing.materialize(self._by_name(queries, note, search))
+        named = self._by_name(queries, note, search)
         nearest = Cells(self.spark, self.index.centres()).nearest("embedding", note["probes"])
         broad = named.where("broad").withColumn("cells", nearest)
-        scopes = F.when(F.col("broad"), _scopes(F.array("principal"), "cells")).otherwise(
-            _scopes(F.array("principal"))
-        )
-        routed = sizing.materialize(
-            broad.unionByName(named.where(~F.col("broad"))).withColumn("principals", scopes)
-        )
+        routed = sizing.materialize(broad.unionByName(named.where(~F.col("broad"))))
         # There are no more distinct cells than centres.
         needed = [row[0] for row in routed.select(F.explode("cells")).distinct().collect()]
-        dimension = self.index.dimension
+
+        name, dimension = F.array("principal"), self.index.dimension
+        scopes = F.when(F.col("broad"), _scopes(name, "cells")).otherwise(_scopes(name))
+        nearby = _scoped(self.index.read(needed))
         hits = sizing.materialize(
-            knn_join(routed, _scoped(self.index.read(needed)), dimension, search)
+            knn_join(routed.withColumn("principals", scopes), nearby, dimension, search)
         )
 
         # Narrow filters can leave too few hits in the cells read. Those queries read all cells.
         keys = list(search.keys)
         answered = hits.where(F.col("rank") == search.k).select(keys)
-        short = named.where("broad").join(answered, keys, "left_anti")
-        rest = knn_join(
-            short.withColumn("principals", F.array("principal")), self.index.read(), dimension, search
-        )
+        short = routed.where("broad").join(answered, keys, "left_anti")
+        rest = knn_join(short.withColumn("principals", name), self.index.read(), dimension, search)
         return merge_hits(hits.unionByName(rest).drop("rank"), search).select(hits.columns)
 
     def _with_directory(self, note: dict) -> dict:
@@ -127,41 +123,49 @@ class ApproximateSearch:
 def recall_curve(requests: DataFrame, index: CellIndex, percents: Sequence[int]) -> DataFrame:
     """What each request finds when it reads only the nearest share of the cells, and no further.
 
-    There is a row for each percentage, 100 always among them, and each request with exact hits.
+    There is a row for each percentage and each request that has exact hits. A setting that reaches
+    all of those must return them, so only the other settings are searched again.
     """
     cells, passages = Cells(index.spark, index.centres()), index.read()
-    requests = requests.where(is_usable("embedding", index.dimension))
+    requests = requests.select("request_id", "filters", "embedding")
+    exact_hits = knn_join(requests, passages, index.dimension, Search(carry=["cell"]))
+    answered = sizing.materialize(
+        with_hit_lists(requests, exact_hits, ["request_id"], exact="id", exact_cells="cell").where(
+            F.size("exact") > 0
+        )
+    )
     # A request has at most one entry per cell.
     stock = (
-        count_permitted(requests, passages, by=["cell"])
+        count_permitted(answered, passages, by=["cell"])
         .where(F.col("permitted") > 0)
         .groupBy("request_id")
         .agg(F.collect_list(F.struct("cell", "permitted")).alias("stock"))
     )
-    percent = F.col("percent_read")
-    depth = F.ceil(percent * cells.count / 100)
-    read = F.filter("stock", lambda _, i: F.col("places")[i] <= depth)
-    scopes = F.when(percent < 100, _scopes(claimed_names(), "read.cell"))
+
+    depth = F.ceil(F.col("percent_read") * cells.count / 100)
+    read = F.filter("stock", lambda _, i: F.col("places")[i] <= F.col("depth"))
+    reached = F.filter("exact", lambda _, i: F.array_contains("cells", F.col("exact_cells")[i]))
     scored = F.aggregate("read.permitted", F.lit(0).cast("long"), lambda total, n: total + n)
+    unsettled = F.size("reached") < F.least(F.size("exact"), "scored")
     keys = ["percent_read", "request_id"]
     trials = sizing.materialize(
-        requests.join(stock, "request_id")
+        answered.join(stock, "request_id")
         .withColumn("places", cells.places("embedding", "stock.cell"))
-        .withColumn("percent_read", F.explode(F.lit(sorted({*percents, 100}))))
+        .withColumn("percent_read", F.explode(F.lit(list(percents))))
+        .withColumn("depth", depth)
         .withColumn("read", read)
-        .withColumns({"principals": F.coalesce(scopes, _scopes(claimed_names())), "scored": scored})
-        .select(*keys, "embedding", "filters", "principals", "scored")
-    )
-    hits = knn_join(trials, _scoped(passages), index.dimension, Search(keys))
-    answers = sizing.materialize(
-        with_hit_lists(trials.select(*keys, "scored"), hits, keys, hit_ids="id")
+        .withColumns({"cells": F.col("read.cell"), "scored": scored})
+        .withColumn("reached", reached)
+        .select(*keys, "exact", "reached", "scored", F.when(unsettled, F.col("cells")).alias("cells"))
     )
-    exact = answers.where(percent == 100).select("request_id", F.col("hit_ids").alias("exact"))
-    return answers.join(exact, "request_id").select(
+    again = trials.where(F.col("cells").isNotNull()).join(answered.drop("exact"), "request_id")
+    again = again.withColumn("principals", _scopes(claimed_names(), "cells"))
+    hits = knn_join(again, _scoped(passages), index.dimension, Search(keys))
+    return with_hit_lists(trials, hits, keys, searched="id").select(
         *keys,
         F.size("exact").alias("exact_hits"),
-        "hit_ids",
-        F.size(F.array_intersect("hit_ids", "exact")).alias("found"),
+        F.when(unsettled, F.col("searched")).otherwise(F.col("reached")).alias("hit_ids"),
+        F.size("reached").alias("found"),
         "scored",
     )
 

@@ -31,6 +31,7 @@ class CellIndex:
         self.spark = spark
         self.dimension = dimension
         self.versions = Versions(spark, folder)
+        self._last_scan: tuple[list[str], DataFrame] | None = None
 
     def exists(self) -> bool:
         """Whether a complete index is stored."""
@@ -116,10 +117,13 @@ class CellIndex:
 
     def _scan(self, note: dict, cells: Iterable[int]) -> DataFrame:
         schema = T.StructType.fromJson(note["schema"])
-        paths = [note["cells"][str(cell)] for cell in cells if str(cell) in note["cells"]]
+        paths = sorted(note["cells"][str(cell)] for cell in cells if str(cell) in note["cells"])
         if not paths:
             return sizing.empty(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        # Folders never change once written, so listing the same ones again would be wasted.
+        if self._last_scan is None or self._last_scan[0] != paths:
+            self._last_scan = paths, self.spark.read.schema(schema).parquet(*paths)
+        return self._last_scan[1]
 
 
 def _folder_key():

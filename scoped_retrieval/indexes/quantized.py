@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from scoped_retrieval.functions.vectors import is_usable, to_matrix
 from scoped_retrieval.operators.scoring import VectorScore
-from scoped_retrieval.operators.search import Search, best_matches
+from scoped_retrieval.operators.search import Scoring, Search, best_matches
 from scoped_retrieval.plans.sizing import spread
 
 _LARGEST = 255
@@ -42,10 +42,9 @@ def quantized_join(
     """Each query's nearest permitted passages, by the cosine of its full vector to their codes."""
     score = functools.partial(VectorScore, decode=functools.partial(_decode, dimension=dimension))
     return best_matches(
-        queries.where(is_usable("embedding", dimension)),
+        queries.where(is_usable("embedding", dimension)).withColumn("metric", F.lit("cosine")),
         compressed.withColumnRenamed("code", "embedding"),
-        "embedding",
-        score,
+        Scoring(score, query_columns=["embedding", "metric"], passage_columns=["embedding"]),
         search,
     )
 

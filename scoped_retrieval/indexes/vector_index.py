@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoped_retrieval.embedders.base import Embedder, embed, embed_or_blank
+from scoped_retrieval.functions.vectors import unpack
 from scoped_retrieval.operators.changes import last_entries, latest_versions
 from scoped_retrieval.plans import sizing
 from scoped_retrieval.sources.chunk_table import ChunkTable
@@ -59,8 +60,9 @@ class VectorIndex:
         return self.table.exists()
 
     def snapshot(self) -> tuple[DataFrame, int]:
-        """The latest complete index, deletion markers included, and the syncs that it reflects.
+        """The latest complete index as it is stored, and the number of syncs that it reflects.
 
+        Vectors are packed and deletion markers are included.
         Raises :class:`EmbedderMismatchError` unless this embedder built it.
         """
         entries, properties = self.table.snapshot()
@@ -72,9 +74,10 @@ class VectorIndex:
             )
         return entries, properties["syncs"]
 
-    def read(self) -> DataFrame:
-        """The searchable rows of the latest complete index."""
-        return live_rows(self.snapshot()[0])
+    def read(self, packed: bool = False) -> DataFrame:
+        """The searchable rows of the latest complete index. Search is fastest on packed vectors."""
+        rows = live_rows(self.snapshot()[0])
+        return rows if packed else rows.withColumn("embedding", unpack("embedding"))
 
     def describe(self) -> IndexInfo:
         """Open the index and report its state."""
@@ -107,7 +110,7 @@ class VectorIndex:
         new_text = F.when(live & reused.isNull(), F.coalesce("chunk", F.lit("")))
         updates = (
             sizing.spread(feed.where(is_newer))
-            .withColumn("_fresh", embed(new_text, self.embedder))
+            .withColumn("_fresh", embed(new_text, self.embedder, packed=True))
             .withColumn("embedding", F.coalesce(reused, "_fresh"))
             .withColumn("embedder_id", F.lit(self.embedder.name))
         )
@@ -135,7 +138,7 @@ class VectorIndex:
         entries = sizing.spread(chunks).withColumns(
             {
                 "deleted": F.lit(False),
-                "embedding": embed_or_blank("chunk", self.embedder),
+                "embedding": embed_or_blank("chunk", self.embedder, packed=True),
                 "embedder_id": F.lit(name),
             }
         )

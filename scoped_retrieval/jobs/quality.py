@@ -50,12 +50,12 @@ def embedder_swap_compare(
     inputs, embedder = Inputs(spark, data_dir), embedder or hashing_embedder()
     keys = ["probe_id", "principal"]
     asked = ask_as(inputs.read("probes"), TEST_USERS)
-    passages = visible_to(inputs.read("passages"), TEST_USERS)
+    passages = sizing.spread(visible_to(inputs.read("passages"), TEST_USERS))
 
     stored_hits = knn_join(asked, passages, MODEL_DIMENSION, Search(keys))
     new_hits = knn_join(
-        asked.withColumn("embedding", embed_or_blank("question", embedder)),
-        passages.withColumn("embedding", embed_or_blank("chunk", embedder)),
+        asked.withColumn("embedding", embed_or_blank("question", embedder, packed=True)),
+        passages.withColumn("embedding", embed_or_blank("chunk", embedder, packed=True)),
         embedder.dimension,
         Search(keys),
     )
@@ -93,7 +93,7 @@ def embedder_fit(spark: SparkSession, data_dir: str, settings: Settings | None =
     index.create(passages)
 
     area = evaluation.embedder_roc_area(
-        embedder, index.read(), inputs.read("judgments"), inputs.distinct("requests")
+        embedder, index.read(packed=True), inputs.read("judgments"), inputs.distinct("requests")
     )
     logger.info("%s has an ROC area of %s on the raters' labels", embedder.name, area)
     report = spark.range(1, numPartitions=1).select(

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,13 +41,8 @@ def similarity_topk(spark: SparkSession, data_dir: str, user: str = "user_b") ->
     inputs = Inputs(spark, data_dir)
     passages = inputs.read("passages")
     probes = inputs.read("probes").withColumn("principals", F.lit([user]))
-    rankings = [
-        search.knn_join(probes, passages, MODEL_DIMENSION, Search(["probe_id"]), metric).select(
-            "probe_id", F.lit(metric).alias("metric"), "rank", "id", "score"
-        )
-        for metric in METRICS
-    ]
-    return search.fetch(functools.reduce(DataFrame.union, rankings), passages, ["chunk"])
+    hits = search.knn_join(probes, passages, MODEL_DIMENSION, Search(["probe_id"]), METRICS)
+    return search.fetch(hits, passages, ["chunk"])
 
 
 def retrieve_with_context(
@@ -132,6 +125,7 @@ def ann_recall_curve(
     inputs, workspace = Inputs(spark, data_dir), Workspace(spark, settings)
     index = open_or_create_cell_index(inputs, workspace)
     curve = approximate.recall_curve(inputs.distinct("requests"), index, percents)
+    curve = sizing.materialize(curve)
     workspace.save(approximate.recall_summary(curve), "reports/recall")
     return curve
 

@@ -32,7 +32,7 @@ def retrieve(
     inputs = Inputs(spark, data_dir)
     index = open_or_create_index(inputs, Workspace(spark, settings), embedder)
     calls = requests.project(inputs.distinct("requests"))
-    answers = retrieval.retrieve(calls, index.read(), index.embedder)
+    answers = retrieval.retrieve(calls, index.read(packed=True), index.embedder)
     return answers.select("request_id", "chunks", "error")
 
 
@@ -49,7 +49,7 @@ def serve_request_log(
 
     rejected = requests.validate(calls).where(F.col("error").isNotNull())
     workspace.save(rejected.select("request_id", "body", "error"), "quarantine/requests")
-    answers = retrieval.retrieve(calls, index.read(), index.embedder)
+    answers = retrieval.retrieve(calls, index.read(packed=True), index.embedder)
     return files.write_json_lines(
         answers.select("request_id", "chunks", "error"),
         workspace.run_folder("answers"),
@@ -70,7 +70,7 @@ def articles_to_answers(
 
     keys = ["probe_id", "principal"]
     calls = requests.ask_as(inputs.read("probes").select("probe_id", "question"), TEST_USERS)
-    answers = retrieval.retrieve(calls, index.read(), index.embedder, Search(keys))
+    answers = retrieval.retrieve(calls, index.read(packed=True), index.embedder, Search(keys))
     return answers.select(*keys, "hit_ids", "chunks", "error")
 
 

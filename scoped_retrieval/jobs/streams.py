@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from scoped_retrieval.embedders.base import Embedder
+from scoped_retrieval.functions.vectors import unpack
 from scoped_retrieval.jobs.indexing import open_or_create_index
 from scoped_retrieval.jobs.ingest import FIRST_READERS, token_chunker
 from scoped_retrieval.operators.exports import stamp
@@ -48,7 +49,7 @@ def stream_index_sync(
     index = open_or_create_index(inputs, workspace, embedder)
     changes = inputs.stream("passage_changes").drop("embedding")
     loading.sync_index(changes, index, workspace.folder("streams/index_sync")).awaitTermination()
-    entries, _ = index.snapshot()
+    entries = index.snapshot()[0].withColumn("embedding", unpack("embedding"))
     return entries.select("id", "commit_version", "deleted", "chunk", "access_list", "embedding")
 
 

@@ -19,7 +19,7 @@ from scoped_retrieval.plans import sizing
 from scoped_retrieval.plans.skew import first_rows, running_min, skew_join
 
 # An id has at most one state per commit, so this bounds the rows that one window holds.
-VERSIONS_PER_WINDOW = 65_536
+VERSIONS_PER_WINDOW = 4096
 
 
 def is_delete() -> Column:

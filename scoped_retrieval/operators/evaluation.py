@@ -99,7 +99,7 @@ def embedder_roc_area(
     """
     labels = judgments.dropna(subset="relevant").withColumnRenamed("passage_id", "id")
     questions = requests.join(labels.select("request_id").distinct(), "request_id").select(
-        "request_id", embed_or_blank(last_message(), embedder).alias("question")
+        "request_id", embed_or_blank(last_message(), embedder, packed=True).alias("question")
     )
     pairs = skew_join(
         skew_join(labels, index.select("id", "embedding"), "id"), questions, "request_id"

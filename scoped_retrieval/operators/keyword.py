@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from scoped_retrieval.functions import ragged
 from scoped_retrieval.functions.text import search_words
-from scoped_retrieval.operators.search import Search, best_matches
+from scoped_retrieval.operators.scoring import FLOAT_ERROR
+from scoped_retrieval.operators.search import Scoring, Search, best_matches
 from scoped_retrieval.plans import sizing
 from scoped_retrieval.plans.skew import skew_join
 
@@ -19,6 +20,9 @@ from scoped_retrieval.plans.skew import skew_join
 K1 = 1.2
 B = 0.75
 
+# This many of a block's commonest words are scored by a matrix product, the rest one by one.
+_COMMON_WORDS = 64
+
 
 def keyword_join(queries: DataFrame, passages: DataFrame, search: Search = Search()) -> DataFrame:
     """Each ``query``'s best permitted passages among those whose ``chunk`` shares a word with it.
@@ -49,7 +53,8 @@ def keyword_join(queries: DataFrame, passages: DataFrame, search: Search = Searc
         .agg(F.sort_array(F.collect_set(F.struct("word", "weight"))).alias("words"))
     )
     score = functools.partial(KeywordScore, mean_length=corpus["mean_length"])
-    return best_matches(queries.join(weighted, list(search.keys)), worded, "words", score, search)
+    method = Scoring(score, query_columns=["words"], passage_columns=["words"])
+    return best_matches(queries.join(weighted, list(search.keys)), worded, method, search)
 
 
 class KeywordScore:
@@ -63,6 +68,8 @@ class KeywordScore:
         self.counts = ragged.list_lengths(queries["words"])
         self.starts = ragged.starts_of(self.counts)
         self.mean_length = mean_length
+        highest = self.counts * (K1 + 1) * self.weights.max(initial=0)
+        self.slack = highest * (self.counts + 2) * FLOAT_ERROR
 
     def load(self, rows):
         owners, words = ragged.encode_lists(rows["words"], self.vocabulary)
@@ -80,21 +87,32 @@ class KeywordScore:
             np.add.at(scores, pair[shared], self.weights[entry[shared]] * self.strengths[at[shared]])
         return np.where(scores > 0, scores, -np.inf)
 
-    def against(self, r):
+    def against(self, r, precision):
         pieces = ragged.walk(self.row_starts[r], self.row_counts[r])
         columns, held = map(np.concatenate, zip(*pieces))
-        by_word = np.argsort(self.row_words[held], kind="stable")
+        by_word = np.argsort(self.row_words[held])
         columns, held = columns[by_word], held[by_word]
-        words, strengths = self.row_words[held], self.strengths[held]
+        strengths = self.strengths[held].astype(precision)
+        words, firsts, holders = np.unique(self.row_words[held], True, return_counts=True)
+
+        common = np.sort(np.argsort(-holders)[:_COMMON_WORDS])
+        common_strengths = np.zeros((len(common), len(r)), precision)
+        for line, at in ragged.walk(firsts[common], holders[common]):
+            common_strengths[line, columns[at]] = strengths[at]
+        holders[common] = 0
 
         def matrix(q):
-            scores = np.zeros(len(q) * len(r))
-            for line, entry in ragged.walk(self.starts[q], self.counts[q]):
-                first = np.searchsorted(words, self.words[entry])
-                postings = np.searchsorted(words, self.words[entry], side="right") - first
-                offsets, weights = line * len(r), self.weights[entry]
-                for i, at in ragged.walk(first, postings):
-                    np.add.at(scores, offsets[i] + columns[at], weights[i] * strengths[at])
+            lines, asked = map(np.concatenate, zip(*ragged.walk(self.starts[q], self.counts[q])))
+            present, word = ragged.find(self.words[asked], words)
+            lines, word = lines[present], word[present]
+            weights = self.weights[asked[present]].astype(precision)
+
+            is_common, place = ragged.find(word, common)
+            common_weights = np.zeros((len(q), len(common)), precision)
+            common_weights[lines[is_common], place[is_common]] = weights[is_common]
+            scores = (common_weights @ common_strengths).ravel()
+            for i, at in ragged.walk(firsts[word], holders[word]):
+                np.add.at(scores, lines[i] * len(r) + columns[at], weights[i] * strengths[at])
             return np.where(scores > 0, scores, -np.inf).reshape(len(q), len(r))
 
         return matrix

@@ -73,12 +73,12 @@ def sum_readable(
         _SALTS,
     ).where(F.col("principal") == F.array_min(F.array_intersect("reader_names", "item_names")))
     pool_sums = pool_pairs.groupBy("pool", *by).agg(*sums)
-    pooled = skew_join(popular_readers.select("reader", "pool"), pool_sums, "pool").drop("pool")
+    pooled = salted_join(popular_readers.select("reader", "pool"), pool_sums, ["pool"], _SALTS)
 
     uncounted = ~access.may_read("item_names", "reader_names")
     single = add_up(skew_join(other_readers, other_items, keys).where(uncounted))
     totals = [F.sum(name).alias(name) for name in measures]
-    return pooled.unionByName(single).groupBy("reader", *by).agg(*totals)
+    return pooled.drop("pool").unionByName(single).groupBy("reader", *by).agg(*totals)
 
 
 def _popular_names(readers: DataFrame, items: DataFrame, keys: Sequence[str]) -> list[str]:

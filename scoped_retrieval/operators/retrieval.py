@@ -36,7 +36,7 @@ def retrieve(
     accepted = F.col("error").isNull()
 
     queries = checked.where(accepted).select(*search.keys, "query", "principals", "filters")
-    queries = spread(queries).withColumn("embedding", embed("query", embedder))
+    queries = spread(queries).withColumn("embedding", embed("query", embedder, packed=True))
     hits = fetch(knn_join(queries, index, embedder.dimension, search), index, ["chunk"])
 
     answers = with_hit_lists(checked, hits, search.keys, hit_ids="id", chunks="chunk")

@@ -6,7 +6,7 @@ blocks afterwards. Throughout, ``q`` and ``r`` are arrays of positions in the tw
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Generator, Iterable, Iterator, Sequence
 from typing import Protocol
 
 import numpy as np
@@ -17,60 +17,73 @@ from scoped_retrieval.functions import ragged
 from scoped_retrieval.functions.vectors import GRADES_PER_UNIT, to_matrix
 
 METRICS = ("cosine", "dot", "l2")
+FLOAT_ERROR = float(np.finfo(np.float32).eps)
 
 # A scope with fewer pairs than this is not worth a matrix product of its own.
 _MATRIX_PAIRS = 256
-_MATRIX_CELLS = 1 << 19
+# Score matrices of this shape fit into a core's cache.
+_MATRIX_HEIGHT, _MATRIX_WIDTH = 192, 2048
 _PAIRS_PER_OUTPUT = 1 << 16
 _VALUES_PER_GATHER = 1 << 17
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
 
-class Comparison(Protocol):
-    """A score or a test of queries, which the constructor takes, against passages."""
+class Score(Protocol):
+    """Scores the queries that its constructor was given against passages. Higher is better.
+
+    ``slack`` bounds, for each query, the error of a score computed in single precision.
+    """
+
+    slack: np.ndarray
 
     def load(self, rows: pa.RecordBatch) -> None:
         """Turn to another batch of passages."""
 
     def pairs(self, q: np.ndarray, r: np.ndarray) -> np.ndarray:
-        """The value of each pair ``q[i], r[i]``."""
+        """The score of each pair ``q[i], r[i]`` in double precision."""
 
-    def against(self, r: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-        """A function from queries to the matrix of their values against the passages ``r``."""
+    def against(self, r: np.ndarray, precision: type) -> Callable[[np.ndarray], np.ndarray]:
+        """A function from queries to their scores against ``r``, at least this precise."""
 
 
 class VectorScore:
-    """Similarity of ``embedding`` columns. Higher is better, so ``l2`` is negated."""
+    """Similarity of ``embedding`` columns by each query's ``metric``. ``l2`` is negated."""
 
-    def __init__(self, queries: pa.RecordBatch, metric: str = "cosine", decode=to_matrix):
-        self.metric, self.decode = metric, decode
+    def __init__(self, queries: pa.RecordBatch, decode=to_matrix):
+        self.decode = decode
+        metrics = queries["metric"].to_numpy(zero_copy_only=False)
+        self.by_cosine, self.by_distance = metrics == "cosine", metrics == "l2"
         self.queries = to_matrix(queries["embedding"])
         self.query_squares = _row_dots(self.queries, self.queries)
+        self.slack = np.full(len(queries), (self.queries.shape[1] + 2) * FLOAT_ERROR)
 
     def load(self, rows):
         self.rows = self.decode(rows["embedding"])
         self.row_squares = _row_dots(self.rows, self.rows)
 
     def pairs(self, q, r):
-        values = np.empty(len(q))
-        step = max(1, _VALUES_PER_GATHER // self.rows.shape[1])
-        for start in range(0, len(q), step):
-            part = slice(start, start + step)
-            a, b = self.queries[q[part]], self.rows[r[part]]
-            values[part] = -_row_dots(a - b, a - b) if self.metric == "l2" else _row_dots(a, b)
-        if self.metric == "cosine":
-            values /= np.sqrt(self.query_squares[q] * self.row_squares[r])
-        return values
-
-    def against(self, r):
+        scores = np.empty(len(q))
+        for part in _slices(np.arange(len(q)), _VALUES_PER_GATHER // self.rows.shape[1] + 1):
+            a, b, apart = self.queries[q[part]], self.rows[r[part]], self.by_distance[q[part]]
+            scores[part] = _row_dots(a, b)
+            scores[part[apart]] = -((a[apart] - b[apart]) ** 2).sum(axis=1)
+        lengths = np.sqrt(self.query_squares[q] * self.row_squares[r])
+        return np.where(self.by_cosine[q], scores / lengths, scores)
+
+    def against(self, r, precision):
         rows, squares = self.rows[r].T, self.row_squares[r]
-        if self.metric == "dot":
-            return lambda q: self.queries[q] @ rows
-        if self.metric == "l2":
-            return lambda q: 2 * self.queries[q] @ rows - squares - self.query_squares[q, None]
-        rows /= np.sqrt(squares)
-        return lambda q: self.queries[q] / np.sqrt(self.query_squares[q, None]) @ rows
+        units = (rows / np.sqrt(squares)).astype(precision)
+
+        def matrix(q):
+            own_squares, by_cosine = self.query_squares[q, None], self.by_cosine[q, None]
+            if by_cosine.all():
+                return (self.queries[q] / np.sqrt(own_squares)).astype(precision) @ units
+            dots = self.queries[q] @ rows
+            scores = np.where(by_cosine, dots / np.sqrt(own_squares * squares), dots)
+            return np.where(self.by_distance[q, None], 2 * dots - own_squares - squares, scores)
+
+        return matrix
 
 
 class ValueFilter:
@@ -120,14 +133,16 @@ class PeriodFilter:
 class BlockSearch:
     """Finds each query's best passages among those that share a scope and pass all filters.
 
-    Passages are taken in id order, so that the first of several equal scores is the winner. Each
-    query remembers the grade of its k-th hit so far, and later batches report nothing below it.
+    Matrix products in single precision make a shortlist, which is then scored exactly. Where they
+    are too coarse to settle the last place they are repeated in double precision. Passages are
+    taken in id order, so the first of several equal scores wins. Each query remembers the grade of
+    its k-th hit so far as its ``floor``, and nothing below that is pursued.
     """
 
     def __init__(
         self,
         queries: pa.RecordBatch,
-        score: Comparison,
+        score: Score,
         filters: Sequence[ValueFilter | PeriodFilter],
         k: int | None,
         min_score: float | None,
@@ -146,49 +161,69 @@ class BlockSearch:
             part.load(rows)
         if self.one_per:
             self.groups = ragged.encode(rows[self.one_per], pc.unique(rows[self.one_per]))
-        for q, r in _gathered(self._candidates(_ByScope(rows["scopes"], self.scopes))):
-            yield self._winners(*np.divmod(_sorted_distinct(q * len(rows) + r), len(rows)))
+        leaders = (
+            self._winners(*np.divmod(_sorted_distinct(q * len(rows) + r), len(rows)))
+            for q, r in _gathered(self._candidates(_ByScope(rows["scopes"], self.scopes)))
+        )
+        # With a k there are few leaders, and waiting for the final floors thins them further.
+        for q, r, scores in list(leaders) if self.k else leaders:
+            kept = _grade(scores) >= self.floor[q]
+            yield q[kept], r[kept], scores[kept]
 
     def _candidates(self, held: _ByScope) -> Iterator[Pairs]:
         pairs = self.asking.counts * held.counts
         for scope in np.flatnonzero(pairs >= _MATRIX_PAIRS):
-            yield from self._shortlist(self.asking.of(scope), held.of(scope))
+            for r in _slices(held.of(scope), _MATRIX_WIDTH):
+                unsettled = yield from self._shortlist(self.asking.of(scope), r, np.float32)
+                if unsettled:
+                    yield from self._shortlist(np.array(unsettled), r, np.float64)
         small = np.flatnonzero((pairs > 0) & (pairs < _MATRIX_PAIRS))
         for run, pair in ragged.walk(np.zeros_like(small), pairs[small]):
             scope = small[run]
             i, j = np.divmod(pair, held.counts[scope])
             yield self.asking.rows[self.asking.starts[scope] + i], held.rows[held.starts[scope] + j]
 
-    def _shortlist(self, asking: np.ndarray, r: np.ndarray) -> Iterator[Pairs]:
-        score = self.score.against(r)
+    def _shortlist(self, asking, r, precision: type) -> Generator[Pairs, None, list[int]]:
+        """Yield each query's best pairs, and return the queries whose last place was close."""
+        score = self.score.against(r, precision)
         tests = [(test.unrestricted, test.against(r)) for test in self.filters]
-        step = max(1, _MATRIX_CELLS // len(r))
-        for start in range(0, len(asking), step):
-            q = asking[start : start + step]
+        unsettled = []
+        for q in _slices(asking, _MATRIX_HEIGHT * _MATRIX_WIDTH // len(r)):
             scores = score(q)
-            # The matrix may be one grade off the pair's own score, which decides later.
-            hopeful = _grade(scores.max(axis=1)) >= self.floor[q] - 1
-            q, grades = q[hopeful], _grade(scores[hopeful])
+            hopeful = scores.max(axis=1) >= self._bar(q)
+            if not hopeful.all():
+                q, scores = q[hopeful], scores[hopeful]
             for unrestricted, test in tests:
-                bound = np.flatnonzero(~unrestricted[q])
-                grades[bound] = np.where(test(q[bound]), grades[bound], -np.inf)
+                if len(bound := np.flatnonzero(~unrestricted[q])):
+                    scores[bound] = np.where(test(q[bound]), scores[bound], -np.inf)
             if self.k is None or self.k >= len(r):
-                i, j = np.nonzero(grades >= self.floor[q, None] - 1)
+                i, j = np.divmod(np.flatnonzero(scores >= self._bar(q)[:, None]), len(r))
                 yield q[i], r[j]
             else:
-                yield from self._best_columns(q, r, grades)
+                tied = _grade(scores) / GRADES_PER_UNIT if precision is np.float64 else scores
+                unsettled += yield from self._best_columns(q, r, tied)
+        return unsettled
 
-    def _best_columns(self, q: np.ndarray, r: np.ndarray, grades: np.ndarray) -> Iterator[Pairs]:
-        each = np.arange(len(q))
+    def _best_columns(self, q, r, scores: np.ndarray) -> Generator[Pairs, None, list[int]]:
         for _ in range(self.k):
-            best = grades.argmax(axis=1)
-            good = grades[each, best] >= self.floor[q] - 1
+            best = scores.argmax(axis=1)
+            top = scores[np.arange(len(q)), best]
+            good = top >= self._bar(q)
             if not good.any():
-                return
-            yield q[good], r[best[good]]
-            grades[each, best] = -np.inf
+                return []
+            if not good.all():
+                q, scores, best, top = q[good], scores[good], best[good], top[good]
+            yield q, r[best]
+            scores[np.arange(len(q)), best] = -np.inf
             if self.one_per:
-                grades[self.groups[r] == self.groups[r[best], None]] = -np.inf
+                scores[self.groups[r] == self.groups[r[best], None]] = -np.inf
+        return q[scores.max(axis=1) >= top - 2 * self._margin(q)].tolist()
+
+    def _margin(self, q: np.ndarray) -> np.ndarray:
+        return self.score.slack[q] + 1 / GRADES_PER_UNIT
+
+    def _bar(self, q: np.ndarray) -> np.ndarray:
+        return self.floor[q] / GRADES_PER_UNIT - self._margin(q)
 
     def _winners(self, q: np.ndarray, r: np.ndarray):
         for test in self.filters:
@@ -222,6 +257,10 @@ class _ByScope:
         return self.rows[self.starts[scope] : self.starts[scope] + self.counts[scope]]
 
 
+def _slices(positions: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (positions[start : start + size] for start in range(0, len(positions), size))
+
+
 def _gathered(pieces: Iterable[Pairs]) -> Iterator[Pairs]:
     waiting, size = [], 0
     for piece in pieces:

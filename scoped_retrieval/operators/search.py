@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from pyspark.sql import types as T
 
 from scoped_retrieval.functions import access
 from scoped_retrieval.functions.messages import literal_filters
-from scoped_retrieval.functions.vectors import grade, is_usable
+from scoped_retrieval.functions.vectors import grade, usable_rows
 from scoped_retrieval.operators import scoring
 from scoped_retrieval.plans import sizing, tiles
 from scoped_retrieval.plans.skew import first_rows, rank_rows, skew_join
@@ -61,7 +62,21 @@ class Search:
     @property
     def hit_columns(self) -> list[str]:
         """The passage columns of a hit."""
-        return list(dict.fromkeys(filter(None, ["id", self.one_per, *self.carry])))
+        return _unique("id", self.one_per or "id", *self.carry)
+
+
+@dataclass(frozen=True)
+class Scoring:
+    """A score, the columns that it reads on either side, and which rows it can be given."""
+
+    score: Callable[[pa.RecordBatch], scoring.Score]
+    query_columns: Sequence[str]
+    passage_columns: Sequence[str]
+    usable: Callable[[pa.RecordBatch], np.ndarray] | None = None
+
+    def keep_usable(self, block: pa.RecordBatch) -> pa.RecordBatch:
+        """A block of either side without the rows that cannot be scored."""
+        return block.filter(self.usable(block)) if self.usable else block
 
 
 def knn_join(
@@ -69,19 +84,30 @@ def knn_join(
     passages: DataFrame,
     dimension: int,
     search: Search = Search(),
-    metric: str = "cosine",
+    metric: str | Sequence[str] = "cosine",
 ) -> DataFrame:
     """Each query's nearest permitted passages by ``embedding``: keys, rank, id and score.
 
     Vectors that are not ``dimension`` finite numbers, or are all zero, take no part. ``metric`` is
-    ``cosine``, ``dot`` or ``l2``, the squared distance.
+    ``cosine``, ``dot`` or ``l2``, the squared distance. Several metrics are ranked in one pass,
+    and ``metric`` then becomes a further key of the result.
     """
-    if metric not in scoring.METRICS:
-        raise ValueError(f"Unknown metric {metric!r}; choose one of {scoring.METRICS}.")
-    usable = is_usable("embedding", dimension)
-    score = functools.partial(scoring.VectorScore, metric=metric)
-    hits = best_matches(queries.where(usable), passages.where(usable), "embedding", score, search)
-    return hits.withColumn("score", 0 - F.col("score")) if metric == "l2" else hits
+    metrics = [metric] if isinstance(metric, str) else list(metric)
+    if not set(metrics) <= set(scoring.METRICS):
+        raise ValueError(f"Unknown metric {metric!r}; choose from {scoring.METRICS}.")
+    hits = best_matches(
+        queries.withColumn("metric", F.explode(F.lit(metrics))),
+        passages,
+        Scoring(
+            scoring.VectorScore,
+            query_columns=["embedding", "metric"],
+            passage_columns=["embedding"],
+            usable=lambda block: usable_rows(block["embedding"], dimension),
+        ),
+        search if isinstance(metric, str) else replace(search, keys=[*search.keys, "metric"]),
+    )
+    is_distance = F.lit(metric == "l2") if isinstance(metric, str) else F.col("metric") == "l2"
+    return hits.withColumn("score", F.when(is_distance, F.abs("score")).otherwise(F.col("score")))
 
 
 def knn_join_unrestricted(
@@ -94,7 +120,7 @@ def knn_join_unrestricted(
     everyone = F.array(F.lit("everyone"))
     opened = passages.withColumns({"_readers": F.col("access_list"), "access_list": everyone})
     asking = queries.select(*search.keys, "embedding", everyone.alias("principals"))
-    search = Search(search.keys, search.k, search.min_score, carry=(*search.carry, "_readers"))
+    search = replace(search, carry=[*search.carry, "_readers"])
     return knn_join(asking, opened, dimension, search).withColumnRenamed("_readers", "access_list")
 
 
@@ -115,13 +141,9 @@ def top_k(
 
 
 def best_matches(
-    queries: DataFrame,
-    passages: DataFrame,
-    column: str,
-    score: Callable[[pa.RecordBatch], scoring.Comparison],
-    search: Search,
+    queries: DataFrame, passages: DataFrame, method: Scoring, search: Search
 ) -> DataFrame:
-    """Each query's best permitted passages by any ``score`` of the two sides' ``column``."""
+    """Each query's best permitted passages under any method of scoring."""
     asking = {"scopes": principals_of(queries)}
     held = {"scopes": access.name_set("access_list")}
     filters = []
@@ -142,19 +164,22 @@ def best_matches(
     ).add("score", T.DoubleType())
 
     def compare(block: pa.RecordBatch, batches: Iterable[pa.RecordBatch]) -> Iterator:
+        block = method.keep_usable(block)
+        if len(block) == 0:
+            return
         tests = [make(block) for make in filters]
         finder = scoring.BlockSearch(
-            block, score(block), tests, search.k, search.min_score, search.one_per
+            block, method.score(block), tests, search.k, search.min_score, search.one_per
         )
-        for batch in batches:
+        for batch in filter(len, map(method.keep_usable, batches)):
             rows = batch.sort_by("id")
             for q, r, scores in finder.search(rows):
                 parts = block.select(keys).take(q).columns + rows.select(hit_columns).take(r).columns
                 yield pa.record_batch([*parts, scores], schema.names)
 
     candidates = tiles.compare_by_scope(
-        queries.withColumns(asking).select(*keys, column, *asking),
-        passages.withColumns(held).select(*dict.fromkeys([*hit_columns, column, *held])),
+        queries.withColumns(asking).select(_unique(*keys, *method.query_columns, *asking)),
+        passages.withColumns(held).select(_unique(*hit_columns, *method.passage_columns, *held)),
         compare,
         schema.toNullable(),
     )
@@ -201,3 +226,7 @@ def with_hit_lists(queries: DataFrame, hits: DataFrame, keys: Sequence[str], **l
     gathered = hits.groupBy(*keys).agg(ranked.alias("_hits"))
     columns = {name: F.coalesce(f"_hits.{source}", F.array()) for name, source in lists.items()}
     return queries.join(gathered, list(keys), "left").withColumns(columns).drop("_hits")
+
+
+def _unique(*names: str) -> list[str]:
+    return list(dict.fromkeys(names))

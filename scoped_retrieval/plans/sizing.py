@@ -102,4 +102,5 @@ def spread(rows: DataFrame) -> DataFrame:
     scanned = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
     if not _SPREAD_BYTES_PER_TASK < scanned < cores * _SCAN_BYTES_PER_CORE:
         return rows
-    return rows.repartition(min(cores, scanned // _SPREAD_BYTES_PER_TASK + 1))
+    tasks = min(cores, scanned // _SPREAD_BYTES_PER_TASK + 1)
+    return rows if len(rows.inputFiles()) >= tasks else rows.repartition(tasks)

@@ -35,6 +35,10 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salts: i
     """
     dealt = left.withColumn("_salt", F.pmod(F.hash(*left.columns), F.lit(salts)))
     copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    if not left.isStreaming:
+        # A stated number of tasks keeps the small inputs from being merged into one.
+        tasks = left.sparkSession.sparkContext.defaultParallelism
+        dealt, copied = (side.repartition(tasks, *keys, "_salt") for side in (dealt, copied))
     return dealt.join(copied, [*keys, "_salt"]).drop("_salt")
 
 

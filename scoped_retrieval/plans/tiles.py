@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -21,7 +21,6 @@ from scoped_retrieval.plans import sizing
 
 Compare = Callable[[pa.RecordBatch, Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
-_TILE = ("_shard", "_query_block", "_row_block")
 _MAX_SHARDS = 65_536
 _MAX_TASKS = 200_000
 _MAX_LITERAL_SCOPES = 16
@@ -74,23 +73,19 @@ def _shuffle(
         "scopes", F.filter("scopes", lambda scope: shard_of(scope) == F.col("_shard"))
     )
 
-    def blocks_needed(sharded: DataFrame, name: str) -> DataFrame:
-        return sharded.groupBy("_shard").agg(F.ceil(F.count("*") / side).alias(name))
-
-    grids = sizing.materialize(
-        blocks_needed(asking, "_query_blocks").join(blocks_needed(rows, "_row_blocks"), "_shard")
-    )
-    tiles = grids.agg(F.sum(F.col("_query_blocks") * F.col("_row_blocks"))).first()[0] or 1
+    grids, tiles = _plan_grids(asking, rows, side)
+    tile = F.col("_first_tile") + F.col("_query_block") * F.col("_row_blocks") + F.col("_row_block")
 
-    def tiled(sharded: DataFrame, own: str, other: str):
+    def tiled(sharded: DataFrame, own: str, other: str) -> GroupedData:
         # There is one grid per shard, so at most _MAX_SHARDS rows are broadcast.
         return (
             sharded.join(F.broadcast(grids), "_shard")
             .withColumn(own, F.pmod(F.xxhash64(*sharded.columns), F.col(f"{own}s")))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-            .drop("_query_blocks", "_row_blocks")
-            .repartition(min(tiles, _MAX_TASKS), *_TILE)
-            .groupBy(*_TILE)
+            .select(*sharded.drop("_shard").columns, tile.alias("_tile"))
+            .withColumn("_task", (F.col("_tile") % _MAX_TASKS).cast("int"))
+            .repartitionById(min(max(tiles, 1), _MAX_TASKS), "_task")
+            .groupBy("_task", "_tile")
         )
 
     empty = to_arrow_schema(schema).empty_table()
@@ -107,3 +102,19 @@ def _shuffle(
         .cogroup(tiled(rows, "_row_block", "_query_block"))
         .applyInArrow(compare_tile, schema)
     )
+
+
+def _plan_grids(queries: DataFrame, rows: DataFrame, side: int) -> tuple[DataFrame, int]:
+    """Each shard's blocks on both sides and its first tile's number, and the number of tiles.
+
+    The shards with the most queries come first, so that the longest tasks start early.
+    """
+
+    def blocks(sharded: DataFrame, name: str) -> DataFrame:
+        return sharded.groupBy("_shard").agg(F.ceil(F.count("*") / side).alias(name))
+
+    sizes = blocks(queries, "_query_blocks").join(blocks(rows, "_row_blocks"), "_shard")
+    grids = sizes.toArrow().sort_by([("_query_blocks", "descending")])
+    tiles = grids["_query_blocks"].to_numpy() * grids["_row_blocks"].to_numpy()
+    numbered = grids.append_column("_first_tile", pa.array(tiles.cumsum() - tiles))
+    return rows.sparkSession.createDataFrame(numbered), int(tiles.sum())

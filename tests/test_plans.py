@@ -28,7 +28,7 @@ def hot_rows(spark):
 def test_word_chunking_stays_in_the_jvm_without_a_shuffle(spark, sample_dir):
     plan = final_plan(chunking.chunk_words(Inputs(spark, sample_dir).read("articles")))
     assert "Exchange" not in plan and "Python" not in plan
-    assert plan.count("regexp_extract_all") == 1
+    assert plan.count("split(") == 1
 
 
 def test_filters_and_projections_reach_the_scan_through_the_chunker(spark, sample_dir):

@@ -71,7 +71,8 @@ def test_impossible_searches_are_refused(passages):
 )
 def test_either_way_of_scoring_gives_the_same_hits(spark, awkward_dir, monkeypatch, name, matrix_pairs):
     monkeypatch.setattr(scoring, "_MATRIX_PAIRS", matrix_pairs)
-    monkeypatch.setattr(scoring, "_MATRIX_CELLS", 40)
+    monkeypatch.setattr(scoring, "_MATRIX_HEIGHT", 3)
+    monkeypatch.setattr(scoring, "_MATRIX_WIDTH", 5)
     monkeypatch.setattr(scoring, "_PAIRS_PER_OUTPUT", 7)
     expected = run_sql(awkward_dir, getattr(search_sql, name.upper()))
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 37}):
