@@ -45,7 +45,7 @@ class CellIndex:
         numbered = pa.table({"cell": np.arange(len(centres)), "centre": from_matrix(centres)})
         self.spark.createDataFrame(numbered).coalesce(1).write.parquet(centre_folder)
 
-        entries = self._placed(passages.withColumn("deleted", F.lit(False)), centres)
+        entries = self._placed(sizing.spread(passages).withColumn("deleted", F.lit(False)), centres)
         note = {"schema": entries.schema.jsonValue(), "centres": centre_folder}
         self.versions.publish(note | {"cells": self._write(entries)})
 
@@ -93,15 +93,11 @@ class CellIndex:
         self.versions.publish(note | {"cells": kept | rewritten})
 
     def _placed(self, rows: DataFrame, centres: np.ndarray) -> DataFrame:
-        usable = is_usable("embedding", self.dimension)
         if len(centres) == 0:
             # An index that began without vectors collects later ones in a single cell.
             centres = np.zeros((1, self.dimension))
         placement = Cells(self.spark, centres).assign("embedding")
-        placed = sizing.spread(rows.where(usable)).withColumn("_placement", placement)
-        return placed.select(*rows.columns, "_placement.*").unionByName(
-            rows.where(~usable), allowMissingColumns=True
-        )
+        return rows.withColumn("_placement", placement).select(*rows.columns, "_placement.*")
 
     def _write(self, entries: DataFrame) -> dict[str, str]:
         """Write rows by cell and return each cell's folder. A crowded cell gets several files."""

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoped_retrieval.functions import ragged
-from scoped_retrieval.functions.vectors import from_matrix, to_matrix, unit_rows
+from scoped_retrieval.functions.vectors import from_matrix, to_matrix, unit_rows, usable_rows
 from scoped_retrieval.plans import sizing
 from scoped_retrieval.plans.sums import sum_over
 
@@ -55,15 +55,20 @@ class Cells:
         self.shared = spark.sparkContext.broadcast(np.rint(centres * _GRID))
 
     def assign(self, vector: Column | str) -> Column:
-        """A usable vector's nearest ``cell`` and its squared ``distance`` there at unit length."""
+        """A vector's nearest ``cell`` and its squared ``distance`` there; null if it is unusable."""
         shared = self.shared
 
         @F.arrow_udf("cell INT, distance DOUBLE")
         def assign(vectors: pa.Array) -> pa.Array:
-            cells = _nearest(_snapped(vectors), shared.value)
-            offsets = unit_rows(to_matrix(vectors)) - shared.value[cells] / _GRID
-            fields = [cells.astype(np.int32), (offsets**2).sum(axis=1)]
-            return pa.StructArray.from_arrays(fields, ["cell", "distance"])
+            centres = shared.value
+            usable = usable_rows(vectors, centres.shape[1])
+            cells, distances = np.zeros(len(vectors), np.int32), np.zeros(len(vectors))
+            if usable.any():
+                units = unit_rows(to_matrix(vectors.filter(usable)))
+                cells[usable] = _nearest(np.rint(units * _GRID), centres)
+                distances[usable] = ((units - centres[cells[usable]] / _GRID) ** 2).sum(axis=1)
+            names = ["cell", "distance"]
+            return pa.StructArray.from_arrays([cells, distances], names, mask=pa.array(~usable))
 
         return assign.asNondeterministic()(vector)
 
