@@ -49,7 +49,8 @@ def fit_latent_model(chunks: DataFrame, folder: str, dimension: int = 256, seed:
     shape = len(vocabulary), dimension + _SPARE_DIRECTIONS
     directions = np.random.default_rng(seed).standard_normal(shape, np.float32)
     for _ in range(_PASSES):
-        directions, shrink = _principal_axes(_co_occurrence_times(texts.rows, vocabulary, directions))
+        pulled = _co_occurrence_times(texts.rows, vocabulary, directions)
+        directions, shrink = _principal_axes(pulled)
     basis = (directions * np.sqrt(shrink))[:, :dimension]
 
     versions = Versions(spark, folder)

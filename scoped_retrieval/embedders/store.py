@@ -24,7 +24,11 @@ class EmbeddingStore:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, embedder: Embedder, texts_per_commit: int = 1_000_000
+        self,
+        spark: SparkSession,
+        folder: str,
+        embedder: Embedder,
+        texts_per_commit: int = 1_000_000,
     ):
         self.embedder = embedder
         self.texts_per_commit = texts_per_commit
@@ -41,9 +45,8 @@ class EmbeddingStore:
 
     def _fill(self, texts: DataFrame) -> None:
         spark = texts.sparkSession
-        missing = sizing.measure(
-            texts.dropDuplicates(["text_digest"]).join(self.saved.read(), "text_digest", "left_anti")
-        )
+        distinct = texts.dropDuplicates(["text_digest"])
+        missing = sizing.measure(distinct.join(self.saved.read(), "text_digest", "left_anti"))
         count = math.ceil(missing.count / self.texts_per_commit)
         instalment = F.pmod(F.xxhash64("text_digest"), F.lit(max(count, 1)))
         waiting = missing.rows.withColumn("instalment", instalment)

@@ -34,6 +34,6 @@ def literal_filters(filters: Mapping[str, Sequence[str]]) -> Column:
 
 
 def filter_entries(filters: Column | str = "filters") -> Column:
-    """Filters as a list of ``name`` and ``accepted``, sorted by name, which unlike a map compares."""
+    """Filters as a sorted list of ``name`` and ``accepted``, which unlike a map can be compared."""
     entries = F.sort_array(F.map_entries(filters))
     return entries.cast("array<struct<name: string, accepted: array<string>>>")

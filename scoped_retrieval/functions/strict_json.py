@@ -54,7 +54,10 @@ def _conform(value, kind: T.DataType):
         case list(), T.ArrayType() if kind.containsNull or None not in value:
             return [_conform(item, kind.elementType) for item in value]
         case dict(), T.MapType():
-            return {_conform(k, kind.keyType): _conform(v, kind.valueType) for k, v in value.items()}
+            return {
+                _conform(key, kind.keyType): _conform(item, kind.valueType)
+                for key, item in value.items()
+            }
         case dict(), T.StructType():
             return {field.name: _conform(value.get(field.name), field.dataType) for field in kind}
     raise ValueError(f"Expected {kind.simpleString()}.")

@@ -67,7 +67,7 @@ class ApproximateSearch:
         hits = knn_join(trial, self.index.read(), self.index.dimension, exact).join(trial, keys)
         cells = Cells(self.spark, self.index.centres())
         depths = hits.select(cells.places("embedding", F.array("cell"))[0].alias("depth"))
-        probes = depths.agg(F.percentile_approx("depth", recall)).first()[0] or max(cells.count, 1)
+        probes = depths.agg(F.percentile_approx("depth", recall)).first()[0] or cells.count
         self.versions.publish(note | {"probes": probes})
         return probes
 
@@ -114,7 +114,10 @@ class ApproximateSearch:
         """One row per usable query and name that reads anything, with the name's directory row."""
         filters = ["filters"] if "filters" in queries.columns else []
         names = queries.where(is_usable("embedding", self.index.dimension)).select(
-            *search.keys, "embedding", *filters, F.explode(principals_of(queries)).alias("principal")
+            *search.keys,
+            "embedding",
+            *filters,
+            F.explode(principals_of(queries)).alias("principal"),
         )
         directory = self.spark.read.schema(_DIRECTORY).parquet(note["directory"])
         return skew_join(names, directory, "principal")
@@ -156,7 +159,8 @@ def recall_curve(requests: DataFrame, index: CellIndex, percents: Sequence[int])
         .withColumn("read", read)
         .withColumns({"cells": F.col("read.cell"), "scored": scored})
         .withColumn("reached", reached)
-        .select(*keys, "exact", "reached", "scored", F.when(unsettled, F.col("cells")).alias("cells"))
+        .withColumn("cells", F.when(unsettled, F.col("cells")))
+        .select(*keys, "exact", "reached", "scored", "cells")
     )
     again = trials.where(F.col("cells").isNotNull()).join(answered.drop("exact"), "request_id")
     again = again.withColumn("principals", _scopes(claimed_names(), "cells"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scoped_retrieval.functions.vectors import from_matrix, is_usable
-from scoped_retrieval.operators.changes import last_entries
+from scoped_retrieval.operators.changes import last_entries, outranks
 from scoped_retrieval.operators.clustering import Cells, learn_centres
 from scoped_retrieval.plans import sizing
 from scoped_retrieval.sources.versions import Versions
@@ -74,7 +74,7 @@ class CellIndex:
         content = entries.drop("id", "commit_version", "deleted", "cell", "distance").columns
         feed = last_entries(changes, content)
         stored = entries.select("id", F.struct("commit_version", _folder_key()).alias("_stored"))
-        is_newer = F.coalesce(F.col("commit_version") > F.col("_stored.commit_version"), F.lit(True))
+        is_newer = outranks(F.col("_stored.commit_version"))
         winners = sizing.materialize(feed.join(stored, "id", "left").where(is_newer))
         # The sets hold cell numbers, of which there are no more than centres.
         updates, cells = sizing.materialize_with(
@@ -93,9 +93,6 @@ class CellIndex:
         self.versions.publish(note | {"cells": kept | rewritten})
 
     def _placed(self, rows: DataFrame, centres: np.ndarray) -> DataFrame:
-        if len(centres) == 0:
-            # An index that began without vectors collects later ones in a single cell.
-            centres = np.zeros((1, self.dimension))
         placement = Cells(self.spark, centres).assign("embedding")
         return rows.withColumn("_placement", placement).select(*rows.columns, "_placement.*")
 

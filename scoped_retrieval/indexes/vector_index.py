@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scoped_retrieval.embedders.base import Embedder, embed, embed_or_blank
 from scoped_retrieval.functions.vectors import unpack
-from scoped_retrieval.operators.changes import last_entries, latest_versions
+from scoped_retrieval.operators.changes import last_entries, latest_versions, outranks
 from scoped_retrieval.plans import sizing
 from scoped_retrieval.sources.chunk_table import ChunkTable
 from scoped_retrieval.sources.keyed_table import KeyedTable
@@ -104,12 +104,11 @@ class VectorIndex:
         feed = self.table.with_stored(last_entries(self._renamed(changes), content))
 
         old = F.col("stored")
-        is_newer = old.isNull() | (F.col("commit_version") > old["commit_version"])
         live = ~F.col("deleted")
         reused = F.when(live & F.col("chunk").eqNullSafe(old["chunk"]), old["embedding"])
         new_text = F.when(live & reused.isNull(), F.coalesce("chunk", F.lit("")))
         updates = (
-            sizing.spread(feed.where(is_newer))
+            sizing.spread(feed.where(outranks(old["commit_version"])))
             .withColumn("_fresh", embed(new_text, self.embedder, packed=True))
             .withColumn("embedding", F.coalesce(reused, "_fresh"))
             .withColumn("embedder_id", F.lit(self.embedder.name))
@@ -126,7 +125,8 @@ class VectorIndex:
         position = {"feed": table.feed_folder(), "feed_version": table.version()}
         if applied.get("feed") != position["feed"]:
             chunks = self._renamed(table.read())
-            _check_key(chunks.select("id").where(F.col("id").isNull()))
+            if not chunks.where(F.col("id").isNull()).isEmpty():
+                raise InvalidKeyError(f"{table.name} has rows without a key.")
             self._build(latest_versions(chunks), position)
         elif applied["feed_version"] < position["feed_version"]:
             self.sync(table.changes(after=applied["feed_version"]), **position)
@@ -158,6 +158,5 @@ def live_rows(entries: DataFrame) -> DataFrame:
 def _check_key(chunks: DataFrame) -> None:
     counts = chunks.groupBy("id").agg(F.count("*").alias("copies"))
     faults = counts.where(F.col("id").isNull() | (F.col("copies") > 1))
-    count, example = faults.agg(F.count("*"), F.min("id")).first()
-    if count:
-        raise InvalidKeyError(f"{count} key values are null or repeated, such as {example!r}.")
+    if fault := faults.first():
+        raise InvalidKeyError(f"Keys must be unique and not null, but {fault} was found.")

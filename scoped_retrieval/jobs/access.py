@@ -42,7 +42,7 @@ def acl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def acl_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the distinct sets of readers, so that access can be reviewed by policy and not by row."""
+    """List the distinct sets of readers, so that access can be checked by policy, not by row."""
     return access_review.classes(Inputs(spark, data_dir).read("passages"))
 
 

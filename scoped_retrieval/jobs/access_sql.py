@@ -40,7 +40,8 @@ ACL_CLASSES = f"""
     FROM passages GROUP BY readers"""
 
 ACL_APPLY_GRANTS = f"""
-    WITH decided AS (SELECT id, principal, granted FROM passages JOIN {DECISIONS} USING (parent_id)),
+    WITH decided AS (
+        SELECT id, principal, granted FROM passages JOIN {DECISIONS} USING (parent_id)),
     after AS (
         SELECT id, list(principal ORDER BY principal) AS names
         FROM (

@@ -44,7 +44,7 @@ CLAIM_AUDIT = f"""
         END AS verdict
     FROM (
         SELECT r.*,
-            list_filter({claims()}, lambda name: NOT list_contains(coalesce(held, []), name)) AS unheld
+            [name FOR name IN {claims()} IF NOT list_contains(coalesce(held, []), name)] AS unheld
         FROM {DISTINCT_REQUESTS} r LEFT JOIN (
             SELECT member_name AS caller, list(principal) AS held
             FROM {held_names("(SELECT caller AS member_name FROM requests)")} GROUP BY member_name
@@ -95,7 +95,8 @@ WITHHELD_DEMAND = f"""
 
 FREQUENT_QUERIES = rf"""
     WITH questions AS (
-        SELECT trim(regexp_replace(lower(messages[-1].content), '[ \t\r\n]+', ' ', 'g'), ' ') AS query
+        SELECT lower(messages[-1].content) AS typed,
+            trim(regexp_replace(typed, '[ \t\r\n]+', ' ', 'g'), ' ') AS query
         FROM {DISTINCT_REQUESTS} WHERE query <> '')
     SELECT query, count(*) AS asked FROM questions GROUP BY query
     HAVING count(*) >= 0.003::DOUBLE * (SELECT count(*) FROM questions)"""

@@ -43,7 +43,7 @@ def index_sync(
     settings: Settings | None = None,
     embedder: Embedder | None = None,
 ) -> DataFrame:
-    """Merge the change feed into the stored index, embedding only new text, and return the index."""
+    """Merge the change feed into the stored index, embedding only new text."""
     inputs = Inputs(spark, data_dir)
     index = open_or_create_index(inputs, Workspace(spark, settings), embedder)
     index.sync(inputs.read("passage_changes"))
@@ -80,7 +80,7 @@ def chunk_table_restore(
 def index_vector_check(
     spark: SparkSession, data_dir: str, settings: Settings | None = None
 ) -> DataFrame:
-    """Count sound and faulty vectors by site, and quarantine the ids that must be embedded again."""
+    """Count sound and faulty vectors by site, and quarantine the ids to be embedded again."""
     checked = health.with_vector_state(Inputs(spark, data_dir).read("passages"), MODEL_DIMENSION)
     faulty = checked.where(~is_usable("embedding", MODEL_DIMENSION)).select("id", "state")
     Workspace(spark, settings).save(faulty, "quarantine/vectors")

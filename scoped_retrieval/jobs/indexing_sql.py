@@ -1,4 +1,4 @@
-"""The results of :mod:`scoped_retrieval.jobs.indexing` that nothing is learned for, in DuckDB SQL."""
+"""The results of :mod:`scoped_retrieval.jobs.indexing` that need no learning, in DuckDB SQL."""
 
 from scoped_retrieval.jobs.shared_sql import CURRENT_ROWS, VERSIONS, name_set, with_text_vectors
 

@@ -34,12 +34,14 @@ def ingest_initial_load(
 def ingest_append_batch(
     spark: SparkSession, data_dir: str, settings: Settings | None = None
 ) -> DataFrame:
-    """Load the first export, append the later one's further rows under other readers, return all."""
+    """Load the first export, then append the later one's further rows under other readers."""
     table = load_both_exports(Inputs(spark, data_dir), Workspace(spark, settings))
     return table.read().drop("commit_version")
 
 
-def ingest_by_site(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+def ingest_by_site(
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
+) -> DataFrame:
     """Load each article under its site's readers, and quarantine those that nobody could read."""
     inputs, workspace = Inputs(spark, data_dir), Workspace(spark, settings)
     stamped = exports.stamp_by_site(inputs.read("articles"), inputs.read("sites"))

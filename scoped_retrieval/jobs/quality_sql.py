@@ -1,4 +1,4 @@
-"""The results of :mod:`scoped_retrieval.jobs.quality` that nothing is learned for, in DuckDB SQL."""
+"""The results of :mod:`scoped_retrieval.jobs.quality` that need no learning, in DuckDB SQL."""
 
 from scoped_retrieval.jobs.shared_sql import (
     CURRENT_ROWS,
@@ -33,16 +33,19 @@ ANSWER_DRIFT_AFTER_SYNC = f"""
     later AS (
         SELECT request_id, list(id ORDER BY rank) AS ids
         FROM {ranked(cosines(passages=CURRENT_ROWS))} GROUP BY request_id)
-    SELECT request_id, coalesce(earlier.ids, []) AS before_ids, coalesce(later.ids, []) AS after_ids,
+    SELECT request_id,
+        coalesce(earlier.ids, []) AS before_ids, coalesce(later.ids, []) AS after_ids,
         coalesce(gone, 0)::INT AS withdrawn, coalesce(edited, 0)::INT AS rewritten,
         before_ids <> after_ids OR rewritten > 0 AS changed
-    FROM {DISTINCT_REQUESTS} LEFT JOIN earlier USING (request_id) LEFT JOIN later USING (request_id)"""
+    FROM {DISTINCT_REQUESTS}
+    LEFT JOIN earlier USING (request_id) LEFT JOIN later USING (request_id)"""
 
 
 def _probe_answers(probes: str, passages: str, dimension: int) -> str:
     keys, asked = "probe_id, principal", f"(SELECT * FROM {probes}, {TEST_USERS})"
     scored = cosines(asked, passages, "list_contains(p.access_list, principal)", keys, dimension)
-    return f"(SELECT {keys}, list(id ORDER BY rank) AS ids FROM {ranked(scored, 2, keys)} GROUP BY ALL)"
+    hits = ranked(scored, 2, keys)
+    return f"(SELECT {keys}, list(id ORDER BY rank) AS ids FROM {hits} GROUP BY ALL)"
 
 
 _TEXT_ANSWERS = _probe_answers(

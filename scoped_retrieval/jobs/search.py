@@ -58,7 +58,8 @@ def retrieve_with_context(
 def retrieve_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search under the names that the caller really holds, so that a false claim gains nothing."""
     inputs = Inputs(spark, data_dir)
-    queries = groups.with_trusted_principals(inputs.distinct("requests"), inputs.read("memberships"))
+    requests = inputs.distinct("requests")
+    queries = groups.with_trusted_principals(requests, inputs.read("memberships"))
     return search.knn_join(queries, inputs.read("passages"), MODEL_DIMENSION)
 
 

@@ -95,7 +95,8 @@ RETRIEVE_DIVERSE = f"""
     WHERE other.rank > 1 AND best.rank = 1
     QUALIFY row_number() OVER (
         PARTITION BY request_id
-        ORDER BY round((other.score - list_cosine_similarity(other.vector, best.vector)) / 2, 9) DESC,
+        ORDER BY
+            round((other.score - list_cosine_similarity(other.vector, best.vector)) / 2, 9) DESC,
             other.id) = 1"""
 
 _BM25_SCORES = f"""(

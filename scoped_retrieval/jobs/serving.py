@@ -74,7 +74,9 @@ def articles_to_answers(
     return answers.select(*keys, "hit_ids", "chunks", "error")
 
 
-def request_parse(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+def request_parse(
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
+) -> DataFrame:
     """Decode raw JSON calls into messages and filters, and quarantine the malformed bodies."""
     lines = Inputs(spark, data_dir).distinct("request_lines")
     calls = sizing.materialize(requests.parse(lines))
@@ -101,7 +103,9 @@ def request_build(
     )
 
 
-def embed_queries(spark: SparkSession, data_dir: str, embedder: Embedder | None = None) -> DataFrame:
+def embed_queries(
+    spark: SparkSession, data_dir: str, embedder: Embedder | None = None
+) -> DataFrame:
     """Embed each request's last message, and its last user message, in the index's space."""
     choices = F.create_map(
         F.lit("last"), last_message(), F.lit("last_user"), last_message(role="user")

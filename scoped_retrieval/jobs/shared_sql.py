@@ -93,7 +93,7 @@ def with_text_vectors(rows: str, text: str) -> str:
                 list_filter(hashes, lambda h: h % 256 = position),
                 lambda h: CASE WHEN h < 2147483648 THEN 1 ELSE -1 END)), 0)::FLOAT) AS embedding
         FROM (
-            SELECT *, list_transform({words(text)}, lambda w: ('0x' || md5(w)[:8])::BIGINT) AS hashes
+            SELECT *, [('0x' || md5(word)[:8])::BIGINT FOR word IN {words(text)}] AS hashes
             FROM {rows}))"""
 
 

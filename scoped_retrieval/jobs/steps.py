@@ -32,7 +32,9 @@ def new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.new_rows(inputs.read("articles_next"), inputs.read("articles"))
 
 
-def chunk_project(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+def chunk_project(
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
+) -> DataFrame:
     """Preview the chunk table's layout: the keys, the export's other columns, then the chunk."""
     chunker = ingest.token_chunker(Workspace(spark, settings))
     return chunker(Inputs(spark, data_dir).distinct("articles"))
@@ -73,7 +75,7 @@ def chunk_parent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chunk_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild each passage's key from its article and number, and compare it with the stored one."""
+    """Rebuild each passage's key from its article and number, and check the stored one."""
     key = chunking.chunk_key("parent_id", "chunk_no")
     passages = Inputs(spark, data_dir).read("passages")
     return passages.select("id", key.alias("expected_id"), (key == F.col("id")).alias("matches"))
@@ -89,14 +91,14 @@ def acl_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_overwrite(
     spark: SparkSession, data_dir: str, settings: Settings | None = None
 ) -> DataFrame:
-    """Save the first export's word windows as a plain table, then replace them by the later one's."""
+    """Save the first export's word windows as a table, then replace them by the later one's."""
     inputs, workspace = Inputs(spark, data_dir), Workspace(spark, settings)
     _save_word_table(inputs.distinct("articles"), workspace)
     return spark.table(_save_word_table(inputs.distinct("articles_next"), workspace))
 
 
 def table_append(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
-    """Save the first export's word windows as a plain table, then append those of unseen articles."""
+    """Save the first export's word windows as a table, then append those of unseen articles."""
     inputs, workspace = Inputs(spark, data_dir), Workspace(spark, settings)
     name = _save_word_table(inputs.distinct("articles"), workspace)
     unseen = exports.new_rows(inputs.distinct("articles_next"), inputs.read("articles"), key="id")
@@ -116,7 +118,8 @@ def table_scan(spark: SparkSession, data_dir: str, settings: Settings | None = N
 
 def table_drop(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Save the word windows as a plain table and drop it, listing what it held per article."""
-    name = _save_word_table(Inputs(spark, data_dir).distinct("articles"), Workspace(spark, settings))
+    articles = Inputs(spark, data_dir).distinct("articles")
+    name = _save_word_table(articles, Workspace(spark, settings))
     held = spark.table(name).groupBy("parent_id").agg(F.count("*").alias("chunks"))
     catalog.drop_table(spark, name)
     return held.withColumn("dropped", F.lit(not spark.catalog.tableExists(name)))
@@ -156,7 +159,7 @@ def index_open(
 
 
 def request_project(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show all that the search sees of each request: its messages and its filters, sorted by key."""
+    """Show all that the search sees of each request: its messages and its filters."""
     calls = requests.project(Inputs(spark, data_dir).distinct("requests"))
     return calls.withColumn("filters", messages.filter_entries())
 
@@ -179,7 +182,9 @@ def request_json(spark: SparkSession, data_dir: str, settings: Settings | None =
     return saved.withColumn("filters", messages.filter_entries())
 
 
-def response_json(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+def response_json(
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
+) -> DataFrame:
     """Export the logged responses as JSON lines in today's answer format, and read them back."""
     decoded = requests.decode_responses(Inputs(spark, data_dir).distinct("responses"))
     folder = Workspace(spark, settings).run_folder("exported_responses")
@@ -191,7 +196,8 @@ def result_project(
     spark: SparkSession, data_dir: str, columns: tuple[str, ...] = ("title", "chunk")
 ) -> DataFrame:
     """Return each request's nearest permitted passages with the chosen columns."""
-    return search.fetch(knn_join(spark, data_dir), Inputs(spark, data_dir).read("passages"), columns)
+    passages = Inputs(spark, data_dir).read("passages")
+    return search.fetch(knn_join(spark, data_dir), passages, columns)
 
 
 def collect_chunks(spark: SparkSession, data_dir: str) -> DataFrame:

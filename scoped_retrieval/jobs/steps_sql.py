@@ -17,7 +17,9 @@ def _pieces(pattern: str, columns: str = "") -> str:
         SELECT id || '_' || chunk_no AS id, id AS parent_id, chunk_no, {columns} chunk
         FROM (
             SELECT *, unnest(pieces) AS chunk, generate_subscripts(pieces, 1)::INT - 1 AS chunk_no
-            FROM (SELECT *, regexp_extract_all(text, '{pattern}') AS pieces FROM {DISTINCT_ARTICLES}))"""
+            FROM (
+                SELECT *, regexp_extract_all(text, '{pattern}') AS pieces
+                FROM {DISTINCT_ARTICLES}))"""
 
 
 SOURCE_SCAN = "SELECT * FROM articles"

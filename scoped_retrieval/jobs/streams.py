@@ -24,7 +24,9 @@ from scoped_retrieval.streaming.traffic import CallerSessions, RequestWindows
 from scoped_retrieval.workspace import Workspace
 
 
-def stream_ingest(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+def stream_ingest(
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
+) -> DataFrame:
     """Chunk and stamp articles as their files arrive, adding each to the chunk table once."""
     workspace = Workspace(spark, settings)
     table, articles = workspace.chunk_table(), Inputs(spark, data_dir).stream("articles")
@@ -101,7 +103,7 @@ def stream_grant_state(
 def stream_acl_coverage(
     spark: SparkSession, data_dir: str, settings: Settings | None = None
 ) -> DataFrame:
-    """Keep each principal's count of readable chunks up to date without counting the corpus again."""
+    """Keep each principal's count of readable chunks current without counting the corpus again."""
     inputs = Inputs(spark, data_dir)
     counts = CoverageCounts(spark, Workspace(spark, settings).folder("streams/acl_coverage"))
     counts.start(inputs.read("passages"), inputs.stream("passage_changes")).awaitTermination()

@@ -21,7 +21,7 @@ from scoped_retrieval.plans.skew import rank_rows, running_min, skew_join
 
 
 def visible_to(passages: DataFrame, principals: Sequence[str], **filters: Sequence[str]):
-    """The passages that any of the principals may read, narrowed by filters like ``lang=["en"]``."""
+    """The passages that any of the principals may read, under filters like ``lang=["en"]``."""
     wanted = literal_filters({"access_list": principals, **filters})
     return passages.where(permits(wanted, list(filters)))
 

@@ -85,9 +85,8 @@ def served_leaks(
     responses: DataFrame, requests: DataFrame, snapshot: DataFrame, changes: DataFrame
 ) -> DataFrame:
     """A verdict on each logged hit, by the access list in force at the moment it was served."""
-    hits = served_hits(
-        _with_claims(responses.select("response_id", "request_id", "served_at", "hit_ids"), requests)
-    )
+    logged = responses.select("response_id", "request_id", "served_at", "hit_ids")
+    hits = served_hits(_with_claims(logged, requests))
     history = feeds.states(snapshot, changes, ["access_list"])
     verdict = (
         F.when(F.col("claims").isNull(), "no_request")

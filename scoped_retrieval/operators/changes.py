@@ -27,8 +27,13 @@ def is_delete() -> Column:
     return F.col("change_type").eqNullSafe("delete")
 
 
+def outranks(stored_version: Column) -> Column:
+    """Whether a feed row is newer than the stored version of its id, which is null without one."""
+    return F.coalesce(F.col("commit_version") > stored_version, F.lit(True))
+
+
 def paired(old: DataFrame, new: DataFrame, how: str = "full") -> DataFrame:
-    """Each ``id`` with its row on either side as the structs ``old`` and ``new``, null if absent."""
+    """Each ``id`` with its row on either side as the struct ``old`` or ``new``, null if absent."""
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
         return rows.select("id", F.struct(*rows.drop("id").columns).alias(name))
@@ -67,7 +72,7 @@ def last_entries(changes: DataFrame, content: Sequence[str]) -> DataFrame:
 def pending_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """The changes that are newer than their id's row in the snapshot, or whose id has none."""
     stored = snapshot.select("id", F.col("commit_version").alias("_stored"))
-    is_newer = F.coalesce(F.col("commit_version") > F.col("_stored"), F.lit(True))
+    is_newer = outranks(F.col("_stored"))
     return skew_join(changes, stored, "id", "left").where(is_newer).drop("_stored")
 
 
@@ -170,7 +175,7 @@ def plan_sync(snapshot: DataFrame, changes: DataFrame, labels: Sequence[str]) ->
     ).dropDuplicates(["id", "commit_version"])
 
     version, old, new = F.col("commit_version"), F.col("old"), F.col("new")
-    pending = F.when(F.coalesce(version > F.col("stored"), F.lit(True)), version)
+    pending = F.when(outranks(F.col("stored")), version)
     action = (
         F.when((F.col("pending") == 0) | old.eqNullSafe(new), "none")
         .when(new.isNull(), "delete")

@@ -74,12 +74,16 @@ def explode_chunks(
 def chunk_with(
     articles: DataFrame, splitter: Splitter, id_column: str = "id", text_column: str = "text"
 ) -> DataFrame:
-    """Chunk by any function from a text to a list of texts. It is not called for null text."""
+    """Chunk by any function from a text to a list of texts.
+
+    The function is not called for null text, nor twice for copies within a batch.
+    """
 
     @F.arrow_udf("array<string>")
     def split(texts: pa.Array) -> pa.Array:
-        pieces = [[] if text is None else list(splitter(text)) for text in texts.to_pylist()]
-        return pa.array(pieces, pa.list_(pa.string()))
+        coded = texts.dictionary_encode()
+        pieces = [list(splitter(text)) for text in coded.dictionary.to_pylist()]
+        return pa.array(pieces, pa.list_(pa.string())).take(coded.indices)
 
     return explode_chunks(spread(articles), split(text_column), id_column, text_column)
 

@@ -29,13 +29,14 @@ _TOLERANCE = 0.002
 def learn_centres(vectors: DataFrame, dimension: int, seed: int = 0) -> np.ndarray:
     """The square root of n centres for the n usable vectors in ``embedding``.
 
-    Passes go on until one would lower the total squared distance by less than 0.2%.
+    Passes go on until one would lower the total squared distance by less than 0.2%. Without any
+    vector there is a single cell, for those that come later.
     """
     copies = sizing.spread(vectors.groupBy("embedding").count())
     points, totals = sizing.materialize_with(copies, n=F.coalesce(F.sum("count"), F.lit(0)))
     count = min(math.ceil(math.sqrt(totals["n"])), MAX_CENTRE_BYTES // (8 * dimension))
     if count == 0:
-        return np.empty((0, dimension))
+        return np.zeros((1, dimension))
 
     seeds = points.orderBy(F.xxhash64(F.lit(seed), "embedding")).limit(count).toArrow()
     centres = np.unique(_snapped(seeds["embedding"].combine_chunks()), axis=0)
@@ -55,7 +56,7 @@ class Cells:
         self.shared = spark.sparkContext.broadcast(np.rint(centres * _GRID))
 
     def assign(self, vector: Column | str) -> Column:
-        """A vector's nearest ``cell`` and its squared ``distance`` there; null if it is unusable."""
+        """A vector's nearest ``cell`` and its squared ``distance`` there; null if unusable."""
         shared = self.shared
 
         @F.arrow_udf("cell INT, distance DOUBLE")
@@ -130,7 +131,7 @@ def _snapped(vectors: pa.Array) -> np.ndarray:
 def _remoteness(vectors: np.ndarray, centres: np.ndarray):
     """Strips of a matrix that orders the centres, for each vector, as their distances do."""
     half_squares = (centres**2).sum(axis=1) / 2
-    step = max(1, _MATRIX_CELLS // max(len(centres), 1))
+    step = max(1, _MATRIX_CELLS // len(centres))
     for start in range(0, len(vectors), step):
         yield half_squares - vectors[start : start + step] @ centres.T
 

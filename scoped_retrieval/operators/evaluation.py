@@ -74,11 +74,12 @@ def answer_drift(
         )
     )
     answers = with_hit_lists(requests.select(keys), before, keys, before_ids="id")
+    reordered = F.col("before_ids") != F.col("after_ids")
     return (
         with_hit_lists(answers, after, keys, after_ids="id")
         .join(outcomes, keys, "left")
         .fillna(0, ["withdrawn", "rewritten"])
-        .withColumn("changed", (F.col("before_ids") != F.col("after_ids")) | (F.col("rewritten") > 0))
+        .withColumn("changed", reordered | (F.col("rewritten") > 0))
     )
 
 

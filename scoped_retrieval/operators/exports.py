@@ -50,7 +50,8 @@ def new_rows(export: DataFrame, loaded: DataFrame, key: str | None = None) -> Da
     one, only unseen keys are new, and the texts of ``loaded`` are not read.
     """
     if key is None:
-        return export.exceptAll(loaded.select(export.columns))
+        # The difference leaves all copies of a row in one task, so they are dealt out again.
+        return export.exceptAll(loaded.select(export.columns)).hint("rebalance")
     return skew_join(export, loaded.select(key).distinct(), key, "left_anti").select(export.columns)
 
 

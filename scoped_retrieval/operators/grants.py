@@ -39,7 +39,9 @@ def access_updates(chunks: DataFrame, decisions: DataFrame) -> DataFrame:
         .agg(F.collect_list("principal").alias("lost"))
     )
     granted = (
-        decisions.where("granted").groupBy("parent_id").agg(F.collect_list("principal").alias("won"))
+        decisions.where("granted")
+        .groupBy("parent_id")
+        .agg(F.collect_list("principal").alias("won"))
     )
     lists = chunks.select("id", "parent_id", name_set("access_list").alias("before"))
     after = F.array_union(F.array_except("before", name_set("lost")), name_set("won"))

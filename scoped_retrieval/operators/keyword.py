@@ -84,7 +84,8 @@ class KeywordScore:
         scores = np.zeros(len(q))
         for pair, entry in ragged.walk(self.starts[q], self.counts[q]):
             shared, at = ragged.find(self._key(r[pair], self.words[entry]), self.keys)
-            np.add.at(scores, pair[shared], self.weights[entry[shared]] * self.strengths[at[shared]])
+            terms = self.weights[entry[shared]] * self.strengths[at[shared]]
+            np.add.at(scores, pair[shared], terms)
         return np.where(scores > 0, scores, -np.inf)
 
     def against(self, r, precision):

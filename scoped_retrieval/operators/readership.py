@@ -85,7 +85,8 @@ def _popular_names(readers: DataFrame, items: DataFrame, keys: Sequence[str]) ->
     held = readers.groupBy(*keys).agg(F.count("*").cast("double").alias("readers"))
     listed = items.groupBy(*keys).agg(F.count("*").alias("items"))
     pairs = F.col("readers") * F.col("items")
-    crowded = held.join(listed, keys).where(pairs > sizing.limit(held.sparkSession, sizing.TASK_ROWS))
+    task_rows = sizing.limit(held.sparkSession, sizing.TASK_ROWS)
+    crowded = held.join(listed, keys).where(pairs > task_rows)
     return [row.principal for row in crowded.orderBy(pairs.desc()).take(_MAX_POPULAR_NAMES)]
 
 

@@ -87,7 +87,7 @@ class VectorScore:
 
 
 class ValueFilter:
-    """Whether a passage's ``column`` is in the query's list of that name; a null list allows all."""
+    """Whether a passage's ``column`` is in the query's list of that name; null allows all."""
 
     def __init__(self, queries: pa.RecordBatch, column: str):
         self.column = column
@@ -113,7 +113,7 @@ class ValueFilter:
 
 
 class PeriodFilter:
-    """Whether a query's ``moment`` lies in a passage's period from ``valid_from`` to ``valid_to``."""
+    """Whether a query's ``moment`` lies between a passage's ``valid_from`` and ``valid_to``."""
 
     def __init__(self, queries: pa.RecordBatch):
         self.moments = _micros(queries["moment"], np.iinfo(np.int64).max)

@@ -174,8 +174,8 @@ def best_matches(
         for batch in filter(len, map(method.keep_usable, batches)):
             rows = batch.sort_by("id")
             for q, r, scores in finder.search(rows):
-                parts = block.select(keys).take(q).columns + rows.select(hit_columns).take(r).columns
-                yield pa.record_batch([*parts, scores], schema.names)
+                asked, found = block.select(keys).take(q), rows.select(hit_columns).take(r)
+                yield pa.record_batch([*asked.columns, *found.columns, scores], schema.names)
 
     candidates = tiles.compare_by_scope(
         queries.withColumns(asking).select(_unique(*keys, *method.query_columns, *asking)),

@@ -63,7 +63,7 @@ def daily_reach(responses: DataFrame, requests: DataFrame, passages: DataFrame)
 
 
 def reach_estimates(summaries: DataFrame) -> DataFrame:
-    """Distinct passages and callers per site and date, and with a null date over all dates given."""
+    """Distinct passages and callers per site and date, and with a null date over all dates."""
     return summaries.groupingSets([["site", "served_on"], ["site"]], "site", "served_on").agg(
         F.sum("hits").alias("hits"),
         F.hll_sketch_estimate(F.hll_union_agg("chunk_sketch")).alias("chunks"),

@@ -41,4 +41,6 @@ def append_table(rows: DataFrame, name: str, file_format: str = "parquet") -> No
 
 def move_table(spark: SparkSession, name: str, folder: str) -> None:
     """Switch a table to other files of the same schema in one step."""
-    spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", {"name": name, "folder": folder})
+    spark.sql(
+        "ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", {"name": name, "folder": folder}
+    )

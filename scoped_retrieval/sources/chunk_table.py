@@ -84,9 +84,10 @@ class ChunkTable:
             "batches": batches or {},
         }
         logged = self._log(chunks.withColumn("change_type", F.lit("insert")), state)
-        rows = logged.drop(*_FEED_COLUMNS)
-        catalog.overwrite_table(rows, self.name, state["data"], self.file_format)
+        logged.drop(*_FEED_COLUMNS).write.format(self.file_format).save(state["data"])
+        catalog.drop_table(self.spark, self.name)
         self.versions.publish(state)
+        self._register(state)
 
     def append(self, chunks: DataFrame, batches: dict[str, int] | None = None) -> None:
         """Add ``chunks`` as inserts, matching columns by name and leaving old files alone.
@@ -149,8 +150,10 @@ class ChunkTable:
         return state
 
     def _register(self, state: dict) -> None:
-        # A session without a metastore forgets its tables when it ends.
-        if not self.spark.catalog.tableExists(self.name):
+        if self.spark.catalog.tableExists(self.name):
+            self.spark.catalog.refreshTable(self.name)
+        else:
+            # Also after a restart, because a session without a metastore forgets its tables.
             schema = T.StructType.fromJson(state["schema"])
             self.spark.catalog.createTable(self.name, state["data"], self.file_format, schema)
 

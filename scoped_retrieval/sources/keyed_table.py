@@ -59,8 +59,8 @@ class KeyedTable:
         stored = self.read()
         if self._can_broadcast(totals["key_bytes"]):
             stored = stored.join(F.broadcast(rows.select(self.keys)), self.keys, "left_semi")
-        packed = stored.select(*self.keys, F.struct(stored.drop(*self.keys).columns).alias("stored"))
-        return rows.join(packed, self.keys, "left")
+        content = F.struct(stored.drop(*self.keys).columns).alias("stored")
+        return rows.join(stored.select(*self.keys, content), self.keys, "left")
 
     def replace(self, rows: DataFrame, **properties) -> None:
         """Store ``rows`` and ``properties`` in place of whatever was there."""

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scoped_retrieval.functions.access import name_set
 from scoped_retrieval.operators.access_review import by_principal
-from scoped_retrieval.operators.changes import last_entries
+from scoped_retrieval.operators.changes import last_entries, outranks
 from scoped_retrieval.operators.grants import latest_decisions
 from scoped_retrieval.plans import sizing
 from scoped_retrieval.sources.keyed_table import KeyedTable
@@ -19,7 +19,7 @@ _DECISIONS = """
 
 
 class GrantState:
-    """A table of the latest decision for each article and principal, in whatever order they come."""
+    """A table of the latest decision for each article and principal, however late events come."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
@@ -77,8 +77,7 @@ class CoverageCounts:
 
     def _adjust(self, changes: DataFrame, batch_id: int) -> None:
         feed = self.chunks.with_stored(last_entries(changes, ["parent_id", "access_list"]))
-        is_newer = F.coalesce(F.col("commit_version") > F.col("stored.commit_version"), F.lit(True))
-        winners = sizing.materialize(feed.where(is_newer))
+        winners = sizing.materialize(feed.where(outranks(F.col("stored.commit_version"))))
 
         def counted(prefix: str, step: int) -> DataFrame:
             return winners.select(

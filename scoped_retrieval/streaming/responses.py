@@ -25,14 +25,15 @@ CLOCK_SKEW = timedelta(minutes=1)
 _SALTS = 4
 
 _ALERTS = """
-    response_id BIGINT, rank INT, request_id BIGINT, caller STRING, id STRING, served_at TIMESTAMP"""
+    response_id BIGINT, rank INT, request_id BIGINT, caller STRING, id STRING,
+    served_at TIMESTAMP"""
 _TALLIES = """
     request_id BIGINT, received_at TIMESTAMP, caller STRING, answered BOOLEAN, failures BIGINT,
     last STRUCT<served_at: TIMESTAMP, response_id: BIGINT, status_code: INT>"""
 
 
 def match(requests: DataFrame, responses: DataFrame, deadline: timedelta) -> DataFrame:
-    """Each distinct response with its request, if it was served no later than ``deadline`` after."""
+    """Each distinct response with its request, if it was served within ``deadline`` of it."""
     pairs = salted_join(
         responses.dropDuplicates(["response_id"]),
         requests.dropDuplicates(["request_id"]),
@@ -47,12 +48,18 @@ def match(requests: DataFrame, responses: DataFrame, deadline: timedelta) -> Dat
 class LeakAlerts:
     """One alert for each served passage that none of the request's claimed names may read."""
 
-    def __init__(self, spark: SparkSession, folder: str, deadline: timedelta = timedelta(minutes=10)):
+    def __init__(
+        self, spark: SparkSession, folder: str, deadline: timedelta = timedelta(minutes=10)
+    ):
         self.folder, self.deadline = folder, deadline
         self.alerts = BatchFolder(spark, f"{folder}/alerts", _ALERTS)
 
     def start(
-        self, requests: DataFrame, responses: DataFrame, passages: DataFrame, every: str | None = None
+        self,
+        requests: DataFrame,
+        responses: DataFrame,
+        passages: DataFrame,
+        every: str | None = None,
     ) -> StreamingQuery:
         """Follow both logs, checking hits against the access lists of ``passages``."""
         claims = claimed_names().alias("claims")
@@ -82,7 +89,9 @@ class UnansweredRequests:
     seen until its success is, however late that is logged.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, deadline: timedelta = timedelta(minutes=2)):
+    def __init__(
+        self, spark: SparkSession, folder: str, deadline: timedelta = timedelta(minutes=2)
+    ):
         self.folder, self.deadline = folder, deadline
         self.tallies = KeyedTable(spark, f"{folder}/tallies", ["request_id"])
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -65,7 +65,7 @@ class CallerSessions:
 
     The stream counts requests in time slots as long as the gap, and no slot can span two sessions.
     Sessions are stitched from the slots, so a late request can join two old sessions, and a busy
-    caller costs one row per slot and claim instead of one per request.
+    caller puts one row per slot into a window instead of one per request.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = 30):
@@ -92,21 +92,32 @@ class CallerSessions:
 
     def read(self) -> DataFrame:
         """The sessions so far, each with its distinct claims and all the names in them."""
-        in_order = Window.partitionBy("caller").orderBy("started_at")
-        last_seen = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        opens = micros_between(last_seen, "started_at") > self.gap_minutes * MICROS_PER_MINUTE
-        claims = F.collect_set(F.when(F.size("claim") > 0, F.col("claim")))
+        claims = self.slots.read(_SLOTS)
+        slots = claims.groupBy("caller", "slot").agg(
+            F.min("started_at").alias("first"), F.max("ended_at").alias("last")
+        )
+        in_order = Window.partitionBy("caller").orderBy("slot")
+        pause = micros_between(F.lag("last").over(in_order), "first")
+        sessions = slots.withColumn("opens", pause > self.gap_minutes * MICROS_PER_MINUTE).select(
+            "caller", "slot", F.count_if("opens").over(in_order).alias("session")
+        )
+
+        first_name = F.coalesce("place", F.lit(0)) == 0
         return (
-            self.slots.read(_SLOTS)
-            .withColumn("opens", opens)
-            .withColumn("session", F.count_if("opens").over(in_order))
+            claims.join(sessions, ["caller", "slot"])
+            .groupBy("caller", "session", "claim")
+            .agg(*_span(), F.sum("requests").alias("requests"))
+            .select("*", F.posexplode_outer("claim").alias("place", "name"))
             .groupBy("caller", "session")
             .agg(
-                F.min("started_at").alias("started_at"),
-                F.max("ended_at").alias("ended_at"),
-                F.sum("requests").alias("requests"),
-                F.size(claims).cast("long").alias("claims"),
-                F.sort_array(F.array_distinct(F.flatten(claims))).alias("principals"),
+                *_span(),
+                F.sum(F.when(first_name, F.col("requests"))).alias("requests"),
+                F.count_if(F.col("place") == 0).alias("claims"),
+                F.sort_array(F.collect_set("name")).alias("principals"),
             )
             .drop("session")
         )
+
+
+def _span() -> list[Column]:
+    return [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")]

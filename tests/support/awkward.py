@@ -16,13 +16,15 @@ import pyarrow.parquet as pq
 START = datetime(2025, 2, 14, 21, tzinfo=UTC)
 TICK = timedelta(microseconds=1)
 
-# The last two differ in order between code points and UTF-16 units.
 NAMES = ["user_a", "user_b", "user_b", "user_c", "User_A", "user_a ", "", "all_staff", "team_1"]
-NAMES += ["team_2", "ring_0", "level_9", "gone", "1:user_a", "Ａ", "\U0001f642"]
+NAMES += ["team_2", "ring_0", "level_9", "gone", "1:user_a"]
+# These two sort one way by code point and the other way by UTF-16 unit.
+NAMES += ["\N{FULLWIDTH LATIN CAPITAL LETTER A}", "\N{SLIGHTLY SMILING FACE}"]
 LANGS = ["en", "en", "de", "", None]
 SITES = ["main", "main", "help", "closed", "blank", "nowhere", None]
 WORDS = ["red", "Red", "fox", "hen", "sea", "oak", "größe", "ЯСНО", "ねこ", "42", "½", "a_b", "it's"]
-GAPS = [" ", " ", " ", "  ", "\t", "\n", "\r\n", "\n \t\n", " ", ", ", '"', "\\", "\f", ". "]
+GAPS = [" ", " ", " ", "  ", "\t", "\n", "\r\n", "\n \t\n", ", ", '"', "\\", "\f", ". "]
+GAPS += ["\N{NO-BREAK SPACE}"]
 
 _TEXTS, _VECTOR, _INSTANT = pa.list_(pa.string()), pa.list_(pa.float32()), pa.timestamp("us", "UTC")
 _TYPES = {
@@ -75,7 +77,7 @@ def tables(seed: int = 0) -> dict[str, pa.Table]:
     }
     rows = unique | {name: maker.redelivered(rows) for name, rows in with_copies.items()}
     return {
-        name: pa.table({key: pa.array([row[key] for row in own], _TYPES.get(key)) for key in own[0]})
+        name: pa.table({key: pa.array([r[key] for r in own], _TYPES.get(key)) for key in own[0]})
         for name, own in rows.items()
     }
 
@@ -138,10 +140,11 @@ class _Maker(random.Random):
             text = article["text"] or ""
             saved_again = {"revised_at": (article["revised_at"] or START) + TICK}
             rewritten = [{"text": new} for new in (text[:300], text + self.prose(200), None, "")]
-            return article | self.one({}, {}, {"site": "help"}, {"title": ""}, saved_again, *rewritten)
+            relabelled = {"site": "help"}, {"title": ""}
+            return article | self.one({}, {}, *relabelled, saved_again, *rewritten)
 
         kept = [edited(article) for article in articles[3:] if article["text"] is not None]
-        filled = [article | {"text": "now written"} for article in articles if article["text"] is None]
+        filled = [row | {"text": "now written"} for row in articles if row["text"] is None]
         return kept + filled + [self.article(1000 + n, self.prose(200)) for n in range(4)]
 
     def passage(self, parent_id: int, chunk_no: int) -> dict:
@@ -161,8 +164,9 @@ class _Maker(random.Random):
     def passages(self) -> list[dict]:
         places = [(1, n) for n in range(45)] + [(p, n) for p in range(2, 30) for n in range(3)]
         rows = [self.passage(*place) for place in places if self.random() < 0.9]
-        chain = [[f"link_{n * 7 % 23}", f"link_{(n + 1) * 7 % 23}"] for n in range(20)] + [["alone"]]
-        return rows + [self.passage(30, n) | {"access_list": names} for n, names in enumerate(chain)]
+        chain = [[f"link_{n * 7 % 23}", f"link_{(n + 1) * 7 % 23}"] for n in range(20)]
+        lists = enumerate([*chain, ["alone"]])
+        return rows + [self.passage(30, n) | {"access_list": names} for n, names in lists]
 
     def changes(self, passages: list[dict]) -> list[dict]:
         changed = self.sample(passages, 50) + [self.passage(40 + n, 0) for n in range(10)]
@@ -201,7 +205,8 @@ class _Maker(random.Random):
         return [{"member_name": member, "group_name": group} for member, group in links]
 
     def message(self) -> dict | None:
-        message = {"role": self.one("user", "user", "assistant", "User", None), "content": self.text()}
+        role = self.one("user", "user", "assistant", "User", None)
+        message = {"role": role, "content": self.text()}
         return message if self.random() < 0.95 else None
 
     def filters(self) -> dict | None:
@@ -210,7 +215,8 @@ class _Maker(random.Random):
         lang = {"lang": self.one(None, [], self.sample(LANGS, 2), self.sample(LANGS, 3))}
         site = {"site": self.sample(SITES, 3)}
         unknown = {self.one("Lang", "title"): ["en"]}
-        return self.one({}, {}, {}, {}, lang, site, site | lang, unknown) | {"access_list": self.names()}
+        narrowing = self.one({}, {}, {}, {}, lang, site, site | lang, unknown)
+        return narrowing | {"access_list": self.names()}
 
     def request(self, number: int) -> dict:
         messages = [self.message() for _ in range(self.one(0, 1, 1, 1, 1, 2, 2, 3, 3))]
@@ -225,24 +231,26 @@ class _Maker(random.Random):
 
     def request_line(self, number: int) -> dict:
         request = self.request(number)
-        content = {"params": {"k": 5}, "filters": request["filters"], "messages": request["messages"]}
+        content = {"params": {"k": 5}} | {key: request[key] for key in ("filters", "messages")}
         body = json.dumps(content, ensure_ascii=self.one(True, False), indent=self.one(None, 1))
         if self.random() < 0.2:
             wrong_type = json.dumps(content | {"filters": {"access_list": "user_b"}})
             body = self.one(None, "", "null", body[:-1], body + " x", f"[{body}]", wrong_type)
-        return {key: request[key] for key in ("request_id", "received_at", "caller")} | {"body": body}
+        envelope = {key: request[key] for key in ("request_id", "received_at", "caller")}
+        return envelope | {"body": body}
 
     def response(self, number: int, requests: list[dict], passages: list[dict]) -> dict:
         request = self.one(requests[0], self.choice(requests), self.choice(requests))
         delay = timedelta(minutes=self.one(-1, 0, 0, 2, 10)) + self.one(-1, 0, 0, 1) * TICK
         served = self.choices([*passages, {"id": None}, {"id": "41_0"}, {"id": "0_0"}] * 2, k=3)
         body = json.dumps([hit.get("chunk") or "" for hit in served] + self.one([], ["unknown"]))
+        odd_bodies = None, "[]", "[1]", "[null]", body[:-1]
         return {
             "response_id": number,
             "request_id": request["request_id"] if self.random() < 0.93 else 999,
             "served_at": request["received_at"] + delay,
             "status_code": self.one(200, 200, 200, 429, 500),
-            "body": body if self.random() < 0.8 else self.one(None, "[]", "[1]", "[null]", body[:-1]),
+            "body": body if self.random() < 0.8 else self.one(*odd_bodies),
             "hit_ids": self.one(None, [], ["41_0", None], *[[hit["id"] for hit in served]] * 6),
         }
 

@@ -21,7 +21,8 @@ def stopped_before_publishing(number: int):
             raise RuntimeError("stopped by the test")
         publish(*arguments)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    stop = pytest.raises(Exception, match="stopped by the test")
+    with pytest.MonkeyPatch.context() as patch, stop:
         patch.setattr(files, "publish", failing)
         yield
 

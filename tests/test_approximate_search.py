@@ -39,7 +39,7 @@ def exact_rankings(data_dir: str) -> dict[int, list[dict]]:
 
 
 def checked_hits(hits, rankings: dict[int, list[dict]]):
-    """Each hit with its true cosine and its request's exact hits, once all are known to be legal."""
+    """Check that all hits are legal, and give each with its true cosine and the exact hits."""
     hits = sorted(rows_of(hits), key=lambda h: (h["request_id"], -round(h["score"], 9), h["id"]))
     places = [(key, rank) for key in sorted(rankings) for rank in (1, 2)[: len(rankings[key])]]
     assert [(hit["request_id"], hit["rank"]) for hit in hits] == places
@@ -98,7 +98,8 @@ def test_synced_rows_lie_in_their_nearest_old_cell(spark, data_dir):
         for name in ("old_cell", "cell")
     )
     assert (old_cells.keys(), new_cells.keys()) == (old.keys(), new.keys())
-    placed = {(bytes(old[i]), old_cells[i]) for i in old} | {(bytes(new[i]), new_cells[i]) for i in new}
+    placed = {(bytes(old[i]), old_cells[i]) for i in old}
+    placed |= {(bytes(new[i]), new_cells[i]) for i in new}
     assert len(placed) == len(dict(placed))
 
     used, means = cell_means(np.array(list(old.values())), np.array([old_cells[i] for i in old]))
@@ -121,16 +122,17 @@ def test_sync_rewrites_only_the_cells_it_touches(spark, tmp_path):
 
     index.sync(changes)
     index.sync(passages.withColumn("change_type", F.lit("insert")))
-    expected = {key: row["cell"] for key, row in before.items() if key != "5"} | {"0": target["cell"]}
+    expected = {key: row["cell"] for key, row in (before | {"0": target}).items() if key != "5"}
     assert sorted(index.read().select("id", "cell").collect()) == sorted(expected.items())
-    rewritten = {int(cell) for cell, _ in folders.items() - index.versions.current()["cells"].items()}
+    replaced = folders.items() - index.versions.current()["cells"].items()
+    rewritten = {int(cell) for cell, _ in replaced}
     assert rewritten == {before["0"]["cell"], before["5"]["cell"], target["cell"]}
     assert len(index.read([target["cell"]]).inputFiles()) == 1
 
 
 def test_approximate_hits_are_permitted_complete_and_mostly_right(spark, data_dir):
-    right = []
-    for hit, cosine, exact in checked_hits(search.ann_join(spark, data_dir), exact_rankings(data_dir)):
+    hits, right = search.ann_join(spark, data_dir), []
+    for hit, cosine, exact in checked_hits(hits, exact_rankings(data_dir)):
         assert hit["score"] == pytest.approx(cosine, abs=1e-9)
         right.append(cosine >= exact[-1]["score"] - 1e-6)
     assert np.mean(right) >= 0.9
@@ -173,7 +175,8 @@ def test_the_recall_curve_reads_exactly_the_nearest_cells(spark, data_dir, setti
     for key, ranking in exact_rankings(data_dir).items():
         exact = {hit["id"] for hit in ranking[:2]}
         for percent in (2, 10, 30, 100) if ranking else ():
-            distances = squared_distances(brute_force.unit(requests[key]["embedding"])[None], centres)
+            query = brute_force.unit(requests[key]["embedding"])
+            distances = squared_distances(query[None], centres)
             order = distances[0].round(12).argsort(kind="stable")
             read = set(order[: math.ceil(percent * len(centres) / 100)])
             ids = [hit["id"] for hit in ranking if cells[hit["id"]] in read]

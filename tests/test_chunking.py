@@ -35,7 +35,8 @@ def packed_paragraphs(text: str | None, limit: int = 2000) -> list[str]:
 
 @pytest.mark.parametrize("chunker", [chunking.chunk_tokens, chunking.chunk_words])
 def test_windows_end_with_the_first_that_reaches_the_last_item(spark, chunker):
-    expected = {1: [1], 381: [381], 400: [400], 401: [400, 21], 780: [400, 400], 781: [400, 400, 21]}
+    expected = {1: [1], 381: [381], 400: [400], 401: [400, 21]}
+    expected |= {780: [400, 400], 781: [400, 400, 21]}
     texts = [(count, " a" * count) for count in expected] + [(0, ""), (-1, None)]
     found = {}
     for chunk in chunker(spark.createDataFrame(texts, "id INT, text STRING")).sort("id").collect():

@@ -20,7 +20,8 @@ def test_a_job_runs_with_a_settings_file_and_an_embedder(spark, awkward_dir, tmp
 
 
 @pytest.mark.parametrize(
-    "arguments", [["nothing", "."], ["embed_with_model", "."], ["acl_filter", ".", "--embedder", "x"]]
+    "arguments",
+    [["nothing", "."], ["embed_with_model", "."], ["acl_filter", ".", "--embedder", "x"]],
 )
 def test_wrong_usage_is_reported(arguments):
     with pytest.raises(SystemExit):

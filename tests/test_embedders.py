@@ -94,7 +94,13 @@ def test_every_chunk_gets_the_vector_of_its_text(spark, awkward_dir):
 
 
 def test_a_learned_embedder_relates_words_that_never_meet(spark, tmp_path):
-    texts = ["car engine road", "automobile engine road", "pear fruit tree", "apple fruit tree", None]
+    texts = [
+        "car engine road",
+        "automobile engine road",
+        "pear fruit tree",
+        "apple fruit tree",
+        None,
+    ]
     fit_latent_model(spark.createDataFrame([(t,) for t in texts], "chunk STRING"), str(tmp_path), 2)
     model = latent_embedder(spark, str(tmp_path)).load()
     car, automobile, apple, unknown = model(["car", "automobile", "apple", "zebra"])

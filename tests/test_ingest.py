@@ -18,7 +18,8 @@ def both_batches(data_dir: str) -> list[dict]:
     for article in first:
         if article in further:
             further.remove(article)
-    return brute_force.chunks(first, access_list=FIRST) + brute_force.chunks(further, access_list=LATER)
+    loaded = brute_force.chunks(first, access_list=FIRST)
+    return loaded + brute_force.chunks(further, access_list=LATER)
 
 
 def merged_chunks(data_dir: str) -> list[dict]:

@@ -17,9 +17,9 @@ from tests.support.sessions import configured, final_plan
 
 @pytest.fixture
 def hot_rows(spark):
-    choose = random.Random(0)
+    choose = random.Random(0).choice
     rows = [
-        (n, choose.choice(["hot", str(n % 9)]), choose.randint(-40, 40), choose.choice([None, n % 97]))
+        (n, choose(["hot", str(n % 9)]), choose(range(-40, 41)), choose([None, n % 97]))
         for n in range(400)
     ]
     return rows, spark.createDataFrame(rows, "n INT, key STRING, position LONG, value INT")
@@ -62,7 +62,8 @@ def test_a_body_is_decoded_once(spark, sample_dir):
 
 
 def test_a_hot_key_is_split_even_between_aggregations_on_it(spark):
-    facts = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, -1, id) AS key", "md5(string(id)) v")
+    numbers = spark.range(60_000, numPartitions=8)
+    facts = numbers.selectExpr("if(id % 3 = 0, -1, id) AS key", "md5(string(id)) AS v")
     totals = facts.groupBy("key").count()
     small_skew = {
         "spark.sql.autoBroadcastJoinThreshold": -1,

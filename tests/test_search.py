@@ -27,7 +27,8 @@ PASSAGES = [
 
 @pytest.fixture
 def passages(spark):
-    schema = "id STRING, embedding ARRAY<FLOAT>, access_list ARRAY<STRING>, lang STRING, site STRING"
+    schema = """
+        id STRING, embedding ARRAY<FLOAT>, access_list ARRAY<STRING>, lang STRING, site STRING"""
     return spark.createDataFrame(PASSAGES, schema)
 
 
@@ -69,7 +70,9 @@ def test_impossible_searches_are_refused(passages):
     """similarity_topk retrieve_above_threshold retrieve_distinct_articles retrieve_as_of
     retrieve_keyword retrieve_diverse""".split(),
 )
-def test_either_way_of_scoring_gives_the_same_hits(spark, awkward_dir, monkeypatch, name, matrix_pairs):
+def test_either_way_of_scoring_gives_the_same_hits(
+    spark, awkward_dir, monkeypatch, name, matrix_pairs
+):
     monkeypatch.setattr(scoring, "_MATRIX_PAIRS", matrix_pairs)
     monkeypatch.setattr(scoring, "_MATRIX_HEIGHT", 3)
     monkeypatch.setattr(scoring, "_MATRIX_WIDTH", 5)
@@ -125,7 +128,9 @@ def test_unreadable_passages_change_no_answer(spark, sample_dir):
     inputs = Inputs(spark, sample_dir)
     requests, passages = inputs.distinct("requests"), inputs.read("passages")
     perfect = requests.select(
-        F.col("request_id").cast("string").alias("id"), "embedding", F.lit(["x"]).alias("access_list")
+        F.col("request_id").cast("string").alias("id"),
+        "embedding",
+        F.lit(["someone_else"]).alias("access_list"),
     )
     padded = passages.unionByName(perfect, allowMissingColumns=True)
     assert_same(search.knn_join(requests, padded, 64), search.knn_join(requests, passages, 64))

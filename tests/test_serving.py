@@ -1,7 +1,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from scoped_retrieval.embedders.base import embed
 from scoped_retrieval.embedders.hashing import hashing_embedder
@@ -40,7 +39,10 @@ WELL_FORMED = {
     '{"Messages": 1, "extra": 1' + "0" * 5000 + "}": (None, None),
     '{"messages": 1, "messages": [null, {"name": 2}]}': ([None, (None, None)], None),
     '{"filters": {"a": 1, "a": [null, "x"], "": null}}': (None, {"a": [None, "x"], "": None}),
-    r'{"messages": [{"content": "🙂 \ud83d"}]}': ([(None, "\U0001f642 �")], None),
+    r'{"messages": [{"content": "\ud83d\ude42 \ud83d"}]}': (
+        [(None, "\N{SLIGHTLY SMILING FACE} \N{REPLACEMENT CHARACTER}")],
+        None,
+    ),
 }
 
 
@@ -107,7 +109,8 @@ def test_articles_to_answers_after_a_stop(spark, data_dir, settings):
     expected = [
         {"probe_id": probe["probe_id"], "principal": user}
         | brute_force.answer(
-            {"messages": [{"content": probe["question"]}], "filters": {"access_list": [user]}}, index
+            {"messages": [{"content": probe["question"]}], "filters": {"access_list": [user]}},
+            index,
         )
         for probe in read_rows(data_dir, "probes")
         for user in ("user_a", "user_b", "user_c")
@@ -128,7 +131,7 @@ def library(spark):
 
 
 def test_a_user_denied_the_best_passage_gets_another(spark, library):
-    question = spark.range(1).select(F.lit("What is the song of the thunder god?").alias("question"))
+    question = spark.createDataFrame([("What is the song of the thunder god?",)], "question STRING")
     calls = requests.ask_as(question, ["ana", "ben", "cy", "dee"])
     calls = calls.withColumnRenamed("principal", "request_id")
     answers = retrieval.retrieve(calls, library, hashing_embedder()).select("request_id", "hit_ids")

@@ -47,7 +47,9 @@ def test_reach_by_day_and_overall(spark, data_dir):
 def test_sketches_stay_small_and_merge(spark):
     numbers = spark.range(200_000)
     responses = numbers.selectExpr(
-        "id AS request_id", "timestamp_seconds(id) AS served_at", "array(string(id % 9000)) AS hit_ids"
+        "id AS request_id",
+        "timestamp_seconds(id) AS served_at",
+        "array(string(id % 9000)) AS hit_ids",
     )
     requests = numbers.selectExpr("id AS request_id", "string(id % 120000) AS caller")
     daily = usage.daily_reach(responses, requests, numbers.selectExpr("string(id)", "'a' AS site"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from scoped_retrieval.embedders.hashing import hashing_embedder
 from scoped_retrieval.indexes.vector_index import EmbedderMismatchError, IndexInfo, InvalidKeyError
 from scoped_retrieval.jobs import serving, steps
+from scoped_retrieval.operators.changes import describe_lag
 from scoped_retrieval.workspace import Workspace
 from tests.support import brute_force
 from tests.support.compare import assert_same, pick, read_distinct
@@ -109,3 +110,9 @@ def test_building_from_the_chunk_table_counts_repeated_rows_once(spark, data_dir
     expected = brute_force.text_index(brute_force.chunks(read_distinct(data_dir, "articles")))
     columns = ["id", "chunk", "embedding"]
     assert_same(steps.index_build(spark, data_dir).select(columns), pick(expected, columns))
+
+
+def test_the_smaller_of_two_equally_common_dimensions_is_reported(chunks, changes):
+    lengths = F.when(F.col("id") < "2", 9).otherwise(3)
+    index = chunks.withColumn("embedding", F.array_repeat(F.lit(0.5), lengths))
+    assert describe_lag(index, changes).first() == (4, 4, 1, 1, 1, 1, 3, 1, 2)
