@@ -7,17 +7,12 @@ from __future__ import annotations
 
 import functools
 import hashlib
-import re
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 from scoped_retrieval.embedders.base import Embedder, Model
-from scoped_retrieval.functions.ragged import list_lengths
+from scoped_retrieval.functions.words import split_words
 
-# Runs of Unicode letters and numbers.
-_WORD = re.compile(r"[^\W_]+")
 _REMEMBERED_WORDS = 1 << 18
 
 
@@ -43,22 +38,5 @@ def hashing_embedder(dimension: int = 256) -> Embedder:
     return Embedder(f"word-hash-md5-{dimension}", dimension, load, batch_size=10_000)
 
 
-def split_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """For each lower-cased word in the texts, its text and its place in the returned vocabulary.
-
-    Arrow cuts at white space first, so the pattern runs only once for each distinct piece.
-    """
-    pieces = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
-    coded = pieces.flatten().dictionary_encode()
-    words = pa.array(
-        [_WORD.findall(piece.lower()) for piece in coded.dictionary.to_pylist()],
-        pa.list_(pa.string()),
-    )
-    vocabulary = words.flatten().dictionary_encode()
-    codes = pa.ListArray.from_arrays(words.offsets, vocabulary.indices).take(coded.indices)
-    rows = np.repeat(np.repeat(np.arange(len(texts)), list_lengths(pieces)), list_lengths(codes))
-    return rows, codes.flatten().to_numpy(), vocabulary.dictionary
-
-
 def _word_hash(word: str) -> int:
     return int.from_bytes(hashlib.md5(word.encode(), usedforsecurity=False).digest()[:4])

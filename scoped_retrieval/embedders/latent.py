@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoped_retrieval.embedders.base import Embedder, Model
-from scoped_retrieval.embedders.hashing import split_words
 from scoped_retrieval.functions import ragged
-from scoped_retrieval.functions.text import search_words
 from scoped_retrieval.functions.vectors import from_matrix, unit_rows
+from scoped_retrieval.functions.words import count_words, split_words
+from scoped_retrieval.operators.keyword import word_statistics
 from scoped_retrieval.plans import sizing
 from scoped_retrieval.plans.sums import sum_over
 from scoped_retrieval.sources.versions import Versions
@@ -37,13 +37,11 @@ def fit_latent_model(chunks: DataFrame, folder: str, dimension: int = 256, seed:
     """
     spark = chunks.sparkSession
     texts = sizing.measure(sizing.spread(chunks.select("chunk").dropna().distinct()))
+    holders, _ = word_statistics(texts.rows)
     vocabulary = (
-        texts.rows.select(F.explode(F.array_distinct(search_words("chunk"))).alias("word"))
-        .groupBy("word")
-        .count()
-        .orderBy(F.desc("count"), "word")
+        holders.orderBy(F.desc("holders"), "word")
         .limit(VOCABULARY_SIZE)
-        .select("word", F.log((texts.count + 1) / F.col("count")).alias("rarity"))
+        .select("word", F.log((texts.count + 1) / F.col("holders")).alias("rarity"))
         .toArrow()
     )
     shape = len(vocabulary), dimension + _SPARE_DIRECTIONS
@@ -85,9 +83,7 @@ def latent_embedder(spark: SparkSession, folder: str) -> Embedder:
 def _tf_idf(texts: list[str], vocabulary: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, column and value of each entry of the texts' TF-IDF matrix, whose rows have length 1."""
     rows, codes, seen = split_words(texts)
-    columns = ragged.encode(seen, vocabulary["word"])[codes]
-    cells, repeats = np.unique((rows * VOCABULARY_SIZE + columns)[columns >= 0], return_counts=True)
-    rows, columns = np.divmod(cells, VOCABULARY_SIZE)
+    rows, columns, repeats = count_words(rows, ragged.encode(seen, vocabulary["word"])[codes])
     values = (1 + np.log(repeats)) * vocabulary["rarity"].to_numpy()[columns]
     lengths = np.sqrt(np.bincount(rows, values**2))
     return rows, columns, (values / lengths[rows]).astype(np.float32)

@@ -12,11 +12,6 @@ _EXACT_JSON = {
 }
 
 
-def search_words(text: Column | str) -> Column:
-    """The runs of Unicode letters and numbers in the lower-cased text."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
-
-
 def spaced_words(text: Column | str) -> Column:
     """The runs of anything but space, tab, line feed, carriage return and form feed."""
     return F.array_remove(F.split(text, r"[ \t\n\r\f]+"), "")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoped_retrieval.functions import ragged
-from scoped_retrieval.functions.text import search_words
+from scoped_retrieval.functions.words import count_words, search_words, split_words
 from scoped_retrieval.operators.scoring import FLOAT_ERROR
 from scoped_retrieval.operators.search import Scoring, Search, best_matches
 from scoped_retrieval.plans import sizing
@@ -30,35 +31,54 @@ def keyword_join(queries: DataFrame, passages: DataFrame, search: Search = Searc
     Word statistics come from the whole corpus, whoever may read it. Queries meet passages in tiles
     and not by a join on words, where one common word would pair nearly everything.
     """
-    others = dict.fromkeys([*search.hit_columns, "access_list", *search.filter_columns])
-    split = sizing.spread(passages).select(*others, search_words("chunk").alias("words"))
-    length = F.nullif(F.array_size("words"), F.lit(0))
-    worded, corpus = sizing.materialize_with(
-        split, size=F.count(length), mean_length=F.coalesce(F.avg(length), F.lit(1.0))
-    )
-
-    holders = F.count("*")
-    rarity = F.log(1 + (corpus["size"] - holders + 0.5) / (holders + 0.5))
-    weights = (
-        worded.select(F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy("word")
-        .agg(rarity.alias("weight"))
-    )
+    holders, corpus = word_statistics(passages)
+    rarity = F.log(1 + (corpus["texts"] - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
     asked = queries.select(
         *search.keys, F.explode(F.array_distinct(search_words("query"))).alias("word")
     )
     weighted = (
-        skew_join(asked, weights, "word")
+        skew_join(asked, holders, "word")
         .groupBy(*search.keys)
-        .agg(F.sort_array(F.collect_set(F.struct("word", "weight"))).alias("words"))
+        .agg(F.sort_array(F.collect_set(F.struct("word", rarity.alias("weight")))).alias("words"))
+    )
+    score = functools.partial(KeywordScore, mean_length=corpus["words"] / max(corpus["texts"], 1))
+    method = Scoring(score, query_columns=["words"], passage_columns=["chunk"])
+    return best_matches(queries.join(weighted, list(search.keys)), passages, method, search)
+
+
+def word_statistics(passages: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """How many ``holders`` each ``word`` has among the passages, and the corpus's totals.
+
+    The totals are its ``words`` and the ``texts`` that have any. Each batch is counted before the
+    shuffle, and reports its own totals on its first word.
+    """
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, codes, vocabulary = split_words(batch["chunk"])
+            first = np.arange(len(vocabulary)) == 0
+            yield pa.record_batch(
+                {
+                    "word": vocabulary,
+                    "holders": np.bincount(count_words(rows, codes)[1]),
+                    "words": first * len(rows),
+                    "texts": first * np.count_nonzero(np.bincount(rows)),
+                }
+            )
+
+    sums = [F.sum(name).alias(name) for name in ("holders", "words", "texts")]
+    counts, totals = sizing.materialize_with(
+        sizing.spread(passages.select("chunk"))
+        .mapInArrow(count, "word STRING, holders LONG, words LONG, texts LONG")
+        .groupBy("word")
+        .agg(*sums),
+        **{name: F.coalesce(F.sum(name), F.lit(0)) for name in ("words", "texts")},
     )
-    score = functools.partial(KeywordScore, mean_length=corpus["mean_length"])
-    method = Scoring(score, query_columns=["words"], passage_columns=["words"])
-    return best_matches(queries.join(weighted, list(search.keys)), worded, method, search)
+    return counts.select("word", "holders"), totals
 
 
 class KeywordScore:
-    """BM25 of a query's weighted words in a passage's words; minus infinity if they share none."""
+    """BM25 of a query's weighted words in a passage's text; minus infinity if they share none."""
 
     def __init__(self, queries: pa.RecordBatch, mean_length: float):
         entries = queries["words"].flatten()
@@ -72,10 +92,11 @@ class KeywordScore:
         self.slack = highest * (self.counts + 2) * FLOAT_ERROR
 
     def load(self, rows):
-        owners, words = ragged.encode_lists(rows["words"], self.vocabulary)
-        self.keys, repeats = np.unique(self._key(owners, words), return_counts=True)
-        owners, self.row_words = np.divmod(self.keys, len(self.vocabulary))
-        relative_length = ragged.list_lengths(rows["words"])[owners] / self.mean_length
+        texts, codes, seen = split_words(rows["chunk"])
+        asked_codes = ragged.encode(seen, self.vocabulary)[codes]
+        owners, self.row_words, repeats = count_words(texts, asked_codes)
+        self.keys = self._key(owners, self.row_words)
+        relative_length = np.bincount(texts)[owners] / self.mean_length
         self.strengths = repeats * (K1 + 1) / (repeats + K1 * (1 - B + B * relative_length))
         self.row_counts = np.bincount(owners, minlength=len(rows))
         self.row_starts = ragged.starts_of(self.row_counts)

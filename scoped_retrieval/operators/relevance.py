@@ -7,13 +7,14 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoped_retrieval.embedders.base import embed_or_blank
+from scoped_retrieval.embedders.hashing import hashing_embedder
 from scoped_retrieval.functions.messages import last_message
-from scoped_retrieval.functions.text import search_words
 from scoped_retrieval.functions.vectors import cosine, is_usable
 from scoped_retrieval.plans.sizing import spread
 from scoped_retrieval.plans.skew import skew_join
 
-FEATURES = ("cosine", "words_found")
+FEATURES = ("cosine", "word_cosine")
 
 _REGULARIZATION = 0.001
 _MARGIN = 1e-6
@@ -24,7 +25,7 @@ def with_features(
 ) -> DataFrame:
     """Add :data:`FEATURES` to each ``request_id`` and ``passage_id`` that both have usable vectors.
 
-    They are the cosine of the two and the share of the question's words found in the passage.
+    They are the cosines of the two stored vectors and of the two texts' hashed words.
     """
     usable = is_usable("embedding", dimension)
     asked = requests.where(usable).select(
@@ -33,12 +34,12 @@ def with_features(
     offered = passages.where(usable).select(F.col("id").alias("passage_id"), "chunk", "embedding")
     joined = spread(skew_join(skew_join(pairs, asked, "request_id"), offered, "passage_id"))
 
-    wanted = F.array_distinct(search_words("_question"))
-    found = F.array_size(F.array_intersect(wanted, search_words("chunk")))
+    hashing = hashing_embedder()
+    words = [embed_or_blank(text, hashing, packed=True) for text in ("_question", "chunk")]
     return joined.select(
         *pairs.columns,
         cosine("_asked", "embedding").alias("cosine"),
-        F.coalesce(F.try_divide(found, F.array_size(wanted)), F.lit(0.0)).alias("words_found"),
+        cosine(*words).alias("word_cosine"),
     )
 
 

@@ -27,6 +27,11 @@ def limit(spark: SparkSession, setting: str) -> int:
     return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
 
 
+def can_broadcast(spark: SparkSession, size: int) -> bool:
+    """Whether data of this many bytes may be sent to every executor."""
+    return size <= limit(spark, BROADCAST_BYTES)
+
+
 def empty(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
     """No rows, in a form that lets the optimizer remove the joins and unions that use them."""
     return spark.createDataFrame([], schema).limit(0)
@@ -52,14 +57,10 @@ class Measured:
     count: int
     size: int
 
-    @property
-    def is_small(self) -> bool:
-        """Whether the rows may be sent to every executor."""
-        return self.size <= limit(self.rows.sparkSession, BROADCAST_BYTES)
-
     def for_join(self) -> DataFrame:
         """The rows, marked for broadcast if they are small and left to a shuffle otherwise."""
-        return F.broadcast(self.rows) if self.is_small else self.rows
+        small = can_broadcast(self.rows.sparkSession, self.size)
+        return F.broadcast(self.rows) if small else self.rows
 
 
 def measure(rows: DataFrame) -> Measured:

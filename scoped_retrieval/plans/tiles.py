@@ -21,6 +21,8 @@ from scoped_retrieval.plans import sizing
 
 Compare = Callable[[pa.RecordBatch, Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
+# Shards are planned to fill this share of a query block, so that few need a second one.
+_SHARD_FILL = 0.75
 _MAX_SHARDS = 65_536
 _MAX_TASKS = 200_000
 _MAX_LITERAL_SCOPES = 16
@@ -35,12 +37,17 @@ def compare_by_scope(
     more than once. If the queries are measured to be small they are broadcast and the rows are
     scanned where they lie. Otherwise both sides are shuffled into tiles.
     """
-    measured = sizing.measure(queries.where(F.size("scopes") > 0))
-    if measured.count == 0:
-        return sizing.empty(rows.sparkSession, schema)
-    if measured.is_small:
-        return _scan(measured.rows, rows, compare, schema)
-    return _shuffle(measured, rows, compare, schema)
+    spark = rows.sparkSession
+    queries, totals = sizing.materialize_with(
+        queries.where(F.size("scopes") > 0),
+        size=sizing.total_bytes(queries.schema),
+        scopes=F.sum(F.size("scopes")),
+    )
+    if not totals["scopes"]:
+        return sizing.empty(spark, schema)
+    if sizing.can_broadcast(spark, totals["size"]):
+        return _scan(queries, rows, compare, schema)
+    return _shuffle(queries, totals["scopes"], rows, compare, schema)
 
 
 def _scan(queries: DataFrame, rows: DataFrame, compare: Compare, schema: T.StructType) -> DataFrame:
@@ -53,7 +60,7 @@ def _scan(queries: DataFrame, rows: DataFrame, compare: Compare, schema: T.Struc
 
 
 def _shuffle(
-    queries: sizing.Measured, rows: DataFrame, compare: Compare, schema: T.StructType
+    queries: DataFrame, scopes: int, rows: DataFrame, compare: Compare, schema: T.StructType
 ) -> DataFrame:
     """Hash scopes into shards and cut each shard into a grid of query blocks by row blocks.
 
@@ -62,14 +69,14 @@ def _shuffle(
     """
     spark = rows.sparkSession
     side = sizing.limit(spark, sizing.TILE_ROWS)
-    shards = min(math.ceil(3 * queries.count / side), _MAX_SHARDS)
+    shards = min(math.ceil(scopes / (_SHARD_FILL * side)), _MAX_SHARDS)
 
     def shard_of(scope: Column) -> Column:
         return F.pmod(F.xxhash64(scope), F.lit(shards))
 
     own_shards = F.explode(F.array_distinct(F.transform("scopes", shard_of)))
     rows = rows.withColumn("_shard", own_shards)
-    asking = queries.rows.withColumn("_shard", own_shards).withColumn(
+    asking = queries.withColumn("_shard", own_shards).withColumn(
         "scopes", F.filter("scopes", lambda scope: shard_of(scope) == F.col("_shard"))
     )
 

@@ -57,7 +57,7 @@ class KeyedTable:
         """
         rows, totals = sizing.materialize_with(rows, key_bytes=self._key_bytes(rows))
         stored = self.read()
-        if self._can_broadcast(totals["key_bytes"]):
+        if sizing.can_broadcast(self.spark, totals["key_bytes"]):
             stored = stored.join(F.broadcast(rows.select(self.keys)), self.keys, "left_semi")
         content = F.struct(stored.drop(*self.keys).columns).alias("stored")
         return rows.join(stored.select(*self.keys, content), self.keys, "left")
@@ -80,7 +80,7 @@ class KeyedTable:
 
         observation = Observation()
         note["patch"] = self._write(rows.observe(observation, self._key_bytes(rows).alias("bytes")))
-        if self._can_broadcast(observation.get["bytes"]):
+        if sizing.can_broadcast(self.spark, observation.get["bytes"]):
             self.versions.publish(note | {"properties": properties})
         else:
             base, patch = self._scan(note, "base"), self._scan(note, "patch")
@@ -94,9 +94,6 @@ class KeyedTable:
     def _key_bytes(self, rows: DataFrame) -> Column:
         return sizing.total_bytes(rows.select(self.keys).schema)
 
-    def _can_broadcast(self, size: int) -> bool:
-        return size <= sizing.limit(self.spark, sizing.BROADCAST_BYTES)
-
     def _overlay(self, older: DataFrame, newer: DataFrame, newer_keys: DataFrame) -> DataFrame:
         same_key = [F.col(f"older.{key}").eqNullSafe(F.col(f"newer.{key}")) for key in self.keys]
         kept = older.alias("older").join(newer_keys.alias("newer"), same_key, "left_anti")

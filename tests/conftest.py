@@ -9,6 +9,8 @@ from scoped_retrieval.settings import Settings
 from tests.support import awkward
 from tests.support.sessions import configured
 
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,6 +21,11 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # The tests run thousands of tiny queries, so start-up counts and peak speed does not.
+        .config("spark.driver.extraJavaOptions", QUICK_START)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.checkpoint.dir", str(folder / "shared"))
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
         # Far from UTC and off the half hour, to expose anything that depends on the zone.
