@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 ACCESS_KEY = "access_list"
 FILTER_COLUMNS = ("lang", "site")
@@ -51,17 +52,23 @@ def accepted_values(column: str, filters: Column | str = "filters") -> Column:
     )
 
 
-def accepts(accepted: Column, value: Column) -> Column:
-    """Whether ``value`` passes a set made by :func:`accepted_values`."""
-    return F.coalesce(F.array_contains(accepted, value.cast("string")), accepted.isNull())
+def held_values(passages: DataFrame, column: str) -> Column:
+    """A filter column as a list of strings, whether it holds one value or several."""
+    is_list = isinstance(passages.schema[column].dataType, ArrayType)
+    return (F.col(column) if is_list else F.array(column)).cast("array<string>")
+
+
+def accepts(accepted: Column, held: Column) -> Column:
+    """Whether a set made by :func:`accepted_values` lets any of the ``held`` values pass."""
+    return F.coalesce(F.arrays_overlap(accepted, held), accepted.isNull())
 
 
 def permits(filters: Column | str = "filters", columns: Sequence[str] = FILTER_COLUMNS) -> Column:
-    """Whether the filters permit the passage whose columns are in the same row.
+    """Whether the filters permit the passage whose string ``columns`` are in the same row.
 
     All keys must be met, each by any one of its values. An unknown key permits nothing.
     """
     allowed = may_read(ACCESS_KEY, claimed_names(filters)) & ~has_unknown_filter(filters, columns)
     for column in columns:
-        allowed &= accepts(accepted_values(column, filters), F.col(column))
+        allowed &= accepts(accepted_values(column, filters), F.array(column))
     return allowed

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from scoped_retrieval.functions.access import ACCESS_KEY
 
+_FILTERS_TYPE = "map<string, array<string>>"
+
 
 def last_message(messages: Column | str = "messages", role: str | None = None) -> Column:
     """The content of the last message, or of the last one with ``role``; null without one."""
@@ -29,8 +31,10 @@ def filters_for(user: Column) -> Column:
 
 def literal_filters(filters: Mapping[str, Sequence[str]]) -> Column:
     """A dictionary from column name to accepted values, as a filters column."""
-    parts = [F.lit(part) for key, values in filters.items() for part in (key, list(values))]
-    return F.create_map(*parts).cast("map<string, array<string>>")
+    if any(isinstance(values, str) for values in filters.values()):
+        raise TypeError("Each filter needs a list of values, not one string.")
+    lists = [F.lit(list(values)).cast("array<string>") for values in filters.values()]
+    return F.map_from_arrays(F.lit(list(filters)), F.array(*lists)).cast(_FILTERS_TYPE)
 
 
 def filter_entries(filters: Column | str = "filters") -> Column:

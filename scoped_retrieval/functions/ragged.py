@@ -37,9 +37,14 @@ def walk(starts: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarray, n
     """List the positions of all runs with the number of their run, in pieces of bounded size."""
     cuts = np.flatnonzero(np.diff(starts_of(counts) // _PIECE)) + 1
     for runs in np.split(np.arange(len(counts)), cuts):
-        lengths = counts[runs]
-        shifts = np.repeat(starts[runs] - starts_of(lengths), lengths)
-        yield np.repeat(runs, lengths), shifts + np.arange(len(shifts))
+        within, positions = walk_all(starts[runs], counts[runs])
+        yield runs[within], positions
+
+
+def walk_all(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`walk` in one piece, for runs that are known to be short enough."""
+    runs = np.repeat(np.arange(len(counts)), counts)
+    return runs, (starts - starts_of(counts))[runs] + np.arange(len(runs))
 
 
 def find(wanted: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -72,7 +72,10 @@ class ApproximateSearch:
         return probes
 
     def search(self, queries: DataFrame, search: Search = Search()) -> DataFrame:
-        """Each query's nearest permitted passages, with their true cosines."""
+        """Each query's nearest permitted passages, with their true cosines.
+
+        The first search after a sync of the index also brings the directory up to date.
+        """
         note = self.versions.current()
         if note["index_version"] != self.index.versions.count():
             note = self._with_directory(note)
@@ -129,40 +132,21 @@ def recall_curve(requests: DataFrame, index: CellIndex, percents: Sequence[int])
     There is a row for each percentage and each request that has exact hits. A setting that reaches
     all of those must return them, so only the other settings are searched again.
     """
-    cells, passages = Cells(index.spark, index.centres()), index.read()
+    passages, keys = index.read(), ["percent_read", "request_id"]
     requests = requests.select("request_id", "filters", "embedding")
     exact_hits = knn_join(requests, passages, index.dimension, Search(carry=["cell"]))
-    answered = sizing.materialize(
-        with_hit_lists(requests, exact_hits, ["request_id"], exact="id", exact_cells="cell").where(
-            F.size("exact") > 0
-        )
-    )
-    # A request has at most one entry per cell.
-    stock = (
-        count_permitted(answered, passages, by=["cell"])
-        .where(F.col("permitted") > 0)
-        .groupBy("request_id")
-        .agg(F.collect_list(F.struct("cell", "permitted")).alias("stock"))
-    )
+    answers = with_hit_lists(requests, exact_hits, ["request_id"], exact="id", exact_cells="cell")
+    answered = sizing.materialize(answers.where(F.size("exact") > 0))
 
-    depth = F.ceil(F.col("percent_read") * cells.count / 100)
-    read = F.filter("stock", lambda _, i: F.col("places")[i] <= F.col("depth"))
     reached = F.filter("exact", lambda _, i: F.array_contains("cells", F.col("exact_cells")[i]))
-    scored = F.aggregate("read.permitted", F.lit(0).cast("long"), lambda total, n: total + n)
     unsettled = F.size("reached") < F.least(F.size("exact"), "scored")
-    keys = ["percent_read", "request_id"]
     trials = sizing.materialize(
-        answered.join(stock, "request_id")
-        .withColumn("places", cells.places("embedding", "stock.cell"))
-        .withColumn("percent_read", F.explode(F.lit(list(percents))))
-        .withColumn("depth", depth)
-        .withColumn("read", read)
-        .withColumns({"cells": F.col("read.cell"), "scored": scored})
+        _with_cells_read(answered, index, percents)
         .withColumn("reached", reached)
         .withColumn("cells", F.when(unsettled, F.col("cells")))
         .select(*keys, "exact", "reached", "scored", "cells")
     )
-    again = trials.where(F.col("cells").isNotNull()).join(answered.drop("exact"), "request_id")
+    again = trials.where(unsettled).join(answered.drop("exact"), "request_id")
     again = again.withColumn("principals", _scopes(claimed_names(), "cells"))
     hits = knn_join(again, _scoped(passages), index.dimension, Search(keys))
     return with_hit_lists(trials, hits, keys, searched="id").select(
@@ -174,6 +158,30 @@ def recall_curve(requests: DataFrame, index: CellIndex, percents: Sequence[int])
     )
 
 
+def _with_cells_read(requests: DataFrame, index: CellIndex, percents: Sequence[int]) -> DataFrame:
+    """Each request once per ``percent_read``, with the ``cells`` read and the passages ``scored``.
+
+    Cells in which the request may read nothing are left out of the list.
+    """
+    cells = Cells(index.spark, index.centres())
+    # A request has at most one entry per cell.
+    stock = (
+        count_permitted(requests, index.read(), by=["cell"])
+        .where(F.col("permitted") > 0)
+        .groupBy("request_id")
+        .agg(F.collect_list(F.struct("cell", "permitted")).alias("stock"))
+    )
+    scored = F.aggregate("read.permitted", F.lit(0).cast("long"), lambda total, n: total + n)
+    return (
+        requests.join(stock, "request_id")
+        .withColumn("places", cells.places("embedding", "stock.cell"))
+        .withColumn("percent_read", F.explode(F.lit(list(percents))))
+        .withColumn("depth", F.ceil(F.col("percent_read") * cells.count / 100))
+        .withColumn("read", F.filter("stock", lambda _, i: F.col("places")[i] <= F.col("depth")))
+        .withColumns({"cells": F.col("read.cell"), "scored": scored})
+    )
+
+
 def recall_summary(curve: DataFrame) -> DataFrame:
     """Overall recall and work for each setting of a :func:`recall_curve`."""
     return curve.groupBy("percent_read").agg(

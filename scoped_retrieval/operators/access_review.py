@@ -9,9 +9,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from scoped_retrieval.functions.access import may_read, name_set, no_names, permits
-from scoped_retrieval.functions.messages import literal_filters
+from scoped_retrieval.functions.access import may_read, name_set, no_names
 from scoped_retrieval.functions.text import digest, row_digest
 from scoped_retrieval.operators import changes as feeds
 from scoped_retrieval.operators import groups
@@ -20,10 +20,21 @@ from scoped_retrieval.plans import sizing
 from scoped_retrieval.plans.skew import rank_rows, running_min, skew_join
 
 
-def visible_to(passages: DataFrame, principals: Sequence[str], **filters: Sequence[str]):
-    """The passages that any of the principals may read, under filters like ``lang=["en"]``."""
-    wanted = literal_filters({"access_list": principals, **filters})
-    return passages.where(permits(wanted, list(filters)))
+def visible_to(
+    passages: DataFrame, principals: Sequence[str], **filters: Sequence[object]
+) -> DataFrame:
+    """The passages that any of the principals may read, under filters like ``lang=["en"]``.
+
+    A list column passes if it holds any accepted value. Other filters are pushed into the scan.
+    """
+    for column, accepted in [("access_list", principals), *filters.items()]:
+        if isinstance(accepted, str):
+            raise TypeError(f"{column} needs a list of values, not one string.")
+        if isinstance(passages.schema[column].dataType, ArrayType):
+            passages = passages.where(F.arrays_overlap(column, F.lit(list(accepted))))
+        else:
+            passages = passages.where(F.col(column).isin(list(accepted)))
+    return passages
 
 
 def audience_views(passages: DataFrame, audiences: Mapping[str, Sequence[str]]) -> DataFrame:

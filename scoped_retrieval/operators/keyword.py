@@ -110,8 +110,7 @@ class KeywordScore:
         return np.where(scores > 0, scores, -np.inf)
 
     def against(self, r, precision):
-        pieces = ragged.walk(self.row_starts[r], self.row_counts[r])
-        columns, held = map(np.concatenate, zip(*pieces))
+        columns, held = ragged.walk_all(self.row_starts[r], self.row_counts[r])
         by_word = np.argsort(self.row_words[held])
         columns, held = columns[by_word], held[by_word]
         strengths = self.strengths[held].astype(precision)
@@ -124,7 +123,7 @@ class KeywordScore:
         holders[common] = 0
 
         def matrix(q):
-            lines, asked = map(np.concatenate, zip(*ragged.walk(self.starts[q], self.counts[q])))
+            lines, asked = ragged.walk_all(self.starts[q], self.counts[q])
             present, word = ragged.find(self.words[asked], words)
             lines, word = lines[present], word[present]
             weights = self.weights[asked[present]].astype(precision)

@@ -120,7 +120,7 @@ def count_permitted(
 
     permitted = ~F.col("refused")
     for name in filter_columns:
-        permitted &= access.accepts(F.col(f"accepted_{name}"), F.col(name))
+        permitted &= access.accepts(F.col(f"accepted_{name}"), access.held_values(passages, name))
     measures = {"readable": F.lit(True), "permitted": permitted}
     items = reader_classes(passages, [*filter_columns, *by])
     counts = sum_readable(readers.drop("names"), items, measures, by=by)

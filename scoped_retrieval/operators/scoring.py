@@ -87,7 +87,7 @@ class VectorScore:
 
 
 class ValueFilter:
-    """Whether a passage's ``column`` is in the query's list of that name; null allows all."""
+    """Whether a passage's list in ``column`` shares a value with the query's; null allows all."""
 
     def __init__(self, queries: pa.RecordBatch, column: str):
         self.column = column
@@ -96,20 +96,28 @@ class ValueFilter:
         self.accepted = np.sort(self._key(*ragged.encode_lists(queries[column], self.vocabulary)))
 
     def load(self, rows):
-        self.codes = ragged.encode(rows[self.column], self.vocabulary)
+        owners, self.codes = ragged.encode_lists(rows[self.column], self.vocabulary)
+        self.counts = np.bincount(owners, minlength=len(rows))
+        self.starts = ragged.starts_of(self.counts)
 
     def pairs(self, q, r):
-        return self._accepts(q, self.codes[r])
+        passed = self.unrestricted[q]
+        for pair, at in ragged.walk(self.starts[r], self.counts[r] * ~passed):
+            passed[pair[self._accepts(q[pair], self.codes[at])]] = True
+        return passed
 
     def against(self, r):
-        codes, columns = np.unique(self.codes[r], return_inverse=True)
-        return lambda q: self._accepts(q[:, None], codes)[:, columns]
+        columns, at = ragged.walk_all(self.starts[r], self.counts[r])
+        codes, lines = np.unique(self.codes[at], return_inverse=True)
+        holds = np.zeros((len(codes), len(r)), np.float32)
+        holds[lines, columns] = 1
+        return lambda q: self._accepts(q[:, None], codes).astype(np.float32) @ holds > 0
 
     def _accepts(self, q, codes):
-        return self.unrestricted[q] | ragged.find(self._key(q, codes), self.accepted)[0]
+        return ragged.find(self._key(q, codes), self.accepted)[0]
 
     def _key(self, q, codes):
-        return q * (len(self.vocabulary) + 1) + codes
+        return q * len(self.vocabulary) + codes
 
 
 class PeriodFilter:

@@ -131,33 +131,24 @@ def top_k(
     k: int = DEFAULT_K,
     metric: str = "cosine",
 ) -> DataFrame:
-    """The best permitted passages for one vector under one filter dictionary."""
+    """The best permitted passages for one vector under filters on any of their columns."""
     query = passages.sparkSession.range(1, numPartitions=1).select(
         F.col("id").alias("request_id"),
         F.lit([float(value) for value in vector]).alias("embedding"),
         literal_filters(filters).alias("filters"),
     )
-    return knn_join(query, passages, len(vector), Search(k=k), metric).drop("request_id")
+    columns = sorted(set(filters) & set(passages.columns) - {access.ACCESS_KEY})
+    search = Search(k=k, filter_columns=columns)
+    return knn_join(query, passages, len(vector), search, metric).drop("request_id")
 
 
 def best_matches(
     queries: DataFrame, passages: DataFrame, method: Scoring, search: Search
 ) -> DataFrame:
     """Each query's best permitted passages under any method of scoring."""
-    asking = {"scopes": principals_of(queries)}
-    held = {"scopes": access.name_set("access_list")}
-    filters = []
     if "filters" in queries.columns:
         queries = queries.where(~access.has_unknown_filter(columns=search.filter_columns))
-        for name in search.filter_columns:
-            asking[f"_{name}"] = access.accepted_values(name)
-            held[f"_{name}"] = F.col(name).cast("string")
-            filters.append(functools.partial(scoring.ValueFilter, column=f"_{name}"))
-    if search.as_of:
-        asking["moment"] = F.col(search.as_of)
-        held |= {name: F.col(name) for name in ("valid_from", "valid_to")}
-        filters.append(scoring.PeriodFilter)
-
+    asking, held, filters = _conditions(queries, passages, search)
     keys, hit_columns = list(search.keys), search.hit_columns
     schema = T.StructType(
         [*queries.select(keys).schema, *passages.select(hit_columns).schema]
@@ -186,6 +177,24 @@ def best_matches(
     return merge_hits(candidates, search).select(*keys, "rank", *hit_columns, "score")
 
 
+def _conditions(
+    queries: DataFrame, passages: DataFrame, search: Search
+) -> tuple[dict[str, Column], dict[str, Column], list[Callable]]:
+    """The columns of queries and of passages that decide access, and the tests that read them."""
+    asking = {"scopes": principals_of(queries)}
+    held = {"scopes": access.name_set("access_list")}
+    filters = []
+    for name in search.filter_columns if "filters" in queries.columns else ():
+        asking[f"_{name}"] = access.accepted_values(name)
+        held[f"_{name}"] = access.held_values(passages, name)
+        filters.append(functools.partial(scoring.ValueFilter, column=f"_{name}"))
+    if search.as_of:
+        asking["moment"] = F.col(search.as_of)
+        held |= {name: F.col(name) for name in ("valid_from", "valid_to")}
+        filters.append(scoring.PeriodFilter)
+    return asking, held, filters
+
+
 def principals_of(queries: DataFrame) -> Column:
     """The names that queries search under: their ``principals``, or else those they claim."""
     if "principals" in queries.columns:
@@ -217,7 +226,9 @@ def fetch(hits: DataFrame, passages: DataFrame, columns: Sequence[str]) -> DataF
     return joined.select(*hits.columns, *columns)
 
 
-def with_hit_lists(queries: DataFrame, hits: DataFrame, keys: Sequence[str], **lists: str):
+def with_hit_lists(
+    queries: DataFrame, hits: DataFrame, keys: Sequence[str], **lists: str
+) -> DataFrame:
     """Add lists of hit columns to each query, best first and empty where it has no hit.
 
     ``chunks="chunk"`` adds a list called ``chunks`` of the hits' ``chunk``.

@@ -7,15 +7,16 @@ reduces each pair of blocks to the few matches worth keeping.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from scoped_retrieval.plans import sizing
 
@@ -65,52 +66,47 @@ def _shuffle(
     """Hash scopes into shards and cut each shard into a grid of query blocks by row blocks.
 
     An ordinary shard has one query block, so its rows are shuffled once. The shard of a popular
-    scope grows as many blocks as it needs on either side.
+    scope grows as many blocks as it needs on either side. Each tile is a task of its own, which
+    holds the tile's queries and streams its rows past them.
     """
     spark = rows.sparkSession
     side = sizing.limit(spark, sizing.TILE_ROWS)
     shards = min(math.ceil(scopes / (_SHARD_FILL * side)), _MAX_SHARDS)
+    queries, rows = _per_scope(queries, "query", shards), _per_scope(rows, "row", shards)
+    asked = sizing.measure(queries.select("scope").distinct())
+    if sizing.can_broadcast(spark, asked.size):
+        rows = rows.join(F.broadcast(asked.rows), "scope", "left_semi")
 
-    def shard_of(scope: Column) -> Column:
-        return F.pmod(F.xxhash64(scope), F.lit(shards))
+    grids, tiles = _plan_grids(queries, rows, side)
+    tile = F.col("first_tile") + F.col("query_block") * F.col("row_blocks") + F.col("row_block")
 
-    own_shards = F.explode(F.array_distinct(F.transform("scopes", shard_of)))
-    rows = rows.withColumn("_shard", own_shards)
-    asking = queries.withColumn("_shard", own_shards).withColumn(
-        "scopes", F.filter("scopes", lambda scope: shard_of(scope) == F.col("_shard"))
-    )
-
-    grids, tiles = _plan_grids(asking, rows, side)
-    tile = F.col("_first_tile") + F.col("_query_block") * F.col("_row_blocks") + F.col("_row_block")
-
-    def tiled(sharded: DataFrame, own: str, other: str) -> GroupedData:
+    def tiled(sharded: DataFrame, own: str, other: str) -> DataFrame:
+        every_other_block = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1))
         # There is one grid per shard, so at most _MAX_SHARDS rows are broadcast.
         return (
-            sharded.join(F.broadcast(grids), "_shard")
-            .withColumn(own, F.pmod(F.xxhash64(*sharded.columns), F.col(f"{own}s")))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-            .select(*sharded.drop("_shard").columns, tile.alias("_tile"))
-            .withColumn("_task", (F.col("_tile") % _MAX_TASKS).cast("int"))
-            .repartitionById(min(max(tiles, 1), _MAX_TASKS), "_task")
-            .groupBy("_task", "_tile")
+            sharded.join(F.broadcast(grids), "shard")
+            .withColumn(f"{own}_block", F.pmod(F.xxhash64(own), F.col(f"{own}_blocks")))
+            .withColumn(f"{other}_block", every_other_block)
+            .select(tile.alias("tile"), F.lit(own == "row").alias("is_row"), own)
         )
 
-    empty = to_arrow_schema(schema).empty_table()
-
-    def compare_tile(query_block: pa.Table, row_block: pa.Table) -> pa.Table:
-        if not (query_block.num_rows and row_block.num_rows):
-            return empty
-        block = pa.concat_batches(query_block.to_batches())
-        matches = list(compare(block, row_block.combine_chunks().to_batches()))
-        return pa.Table.from_batches(matches) if matches else empty
-
+    tasks = min(max(tiles, 1), _MAX_TASKS)
     return (
-        tiled(asking, "_query_block", "_row_block")
-        .cogroup(tiled(rows, "_row_block", "_query_block"))
-        .applyInArrow(compare_tile, schema)
+        tiled(queries, "query", "row")
+        .unionByName(tiled(rows, "row", "query"), allowMissingColumns=True)
+        .repartitionById(tasks, (F.col("tile") % tasks).cast("int"))
+        .sortWithinPartitions("tile", "is_row")
+        .mapInArrow(lambda batches: _compare_tiles(batches, compare), schema)
     )
 
 
+def _per_scope(side: DataFrame, name: str, shards: int) -> DataFrame:
+    """Each row once per ``scope``, with its ``shard`` and as a struct with only that scope."""
+    narrowed = side.withColumn("scope", F.explode("scopes")).withColumn("scopes", F.array("scope"))
+    shard = F.pmod(F.xxhash64("scope"), F.lit(shards))
+    return narrowed.select("scope", shard.alias("shard"), F.struct(side.columns).alias(name))
+
+
 def _plan_grids(queries: DataFrame, rows: DataFrame, side: int) -> tuple[DataFrame, int]:
     """Each shard's blocks on both sides and its first tile's number, and the number of tiles.
 
@@ -118,10 +114,31 @@ def _plan_grids(queries: DataFrame, rows: DataFrame, side: int) -> tuple[DataFra
     """
 
     def blocks(sharded: DataFrame, name: str) -> DataFrame:
-        return sharded.groupBy("_shard").agg(F.ceil(F.count("*") / side).alias(name))
+        return sharded.groupBy("shard").agg(F.ceil(F.count("*") / side).alias(name))
 
-    sizes = blocks(queries, "_query_blocks").join(blocks(rows, "_row_blocks"), "_shard")
-    grids = sizes.toArrow().sort_by([("_query_blocks", "descending")])
-    tiles = grids["_query_blocks"].to_numpy() * grids["_row_blocks"].to_numpy()
-    numbered = grids.append_column("_first_tile", pa.array(tiles.cumsum() - tiles))
+    sizes = blocks(queries, "query_blocks").join(blocks(rows, "row_blocks"), "shard")
+    grids = sizes.toArrow().sort_by([("query_blocks", "descending")])
+    tiles = grids["query_blocks"].to_numpy() * grids["row_blocks"].to_numpy()
+    numbered = grids.append_column("first_tile", pa.array(tiles.cumsum() - tiles))
     return rows.sparkSession.createDataFrame(numbered), int(tiles.sum())
+
+
+def _compare_tiles(batches: Iterable[pa.RecordBatch], compare: Compare) -> Iterator[pa.RecordBatch]:
+    block, block_tile = None, None
+    for (tile, is_row), run in itertools.groupby(_pieces(batches), key=lambda piece: piece[0]):
+        contents = (content for _, content in run)
+        if not is_row:
+            block, block_tile = pa.concat_batches(list(contents)), tile
+        elif tile == block_tile:
+            yield from compare(block, contents)
+
+
+def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
+    """Sorted batches, cut wherever the tile or the side changes, and labelled with both."""
+    for batch in batches:
+        labels = np.column_stack([batch["tile"], batch["is_row"]])
+        cuts = np.flatnonzero(np.diff(labels, axis=0).any(axis=1)) + 1
+        for start, end in itertools.pairwise([0, *cuts, len(batch)]):
+            tile, is_row = labels[start]
+            content = batch["row" if is_row else "query"][start:end]
+            yield (tile, is_row), pa.RecordBatch.from_struct_array(content)

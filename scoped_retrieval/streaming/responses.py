@@ -21,9 +21,6 @@ from scoped_retrieval.streaming import runner
 # The two logs have different clocks, so a response may seem to precede its request by this much.
 CLOCK_SKEW = timedelta(minutes=1)
 
-# A storm of retries to one request is spread over this many state partitions.
-_SALTS = 4
-
 _ALERTS = """
     response_id BIGINT, rank INT, request_id BIGINT, caller STRING, id STRING,
     served_at TIMESTAMP"""
@@ -32,13 +29,18 @@ _TALLIES = """
     last STRUCT<served_at: TIMESTAMP, response_id: BIGINT, status_code: INT>"""
 
 
-def match(requests: DataFrame, responses: DataFrame, deadline: timedelta) -> DataFrame:
-    """Each distinct response with its request, if it was served within ``deadline`` of it."""
+def match(
+    requests: DataFrame, responses: DataFrame, deadline: timedelta, salts: int = 4
+) -> DataFrame:
+    """Each distinct response with its request, if it was served within ``deadline`` of it.
+
+    A storm of retries to one request is spread over ``salts`` state partitions.
+    """
     pairs = salted_join(
         responses.dropDuplicates(["response_id"]),
         requests.dropDuplicates(["request_id"]),
         ["request_id"],
-        _SALTS,
+        salts,
     )
     microsecond = timedelta(microseconds=1)
     delay = micros_between("received_at", "served_at")

@@ -47,7 +47,7 @@ def test_a_small_batch_is_answered_without_shuffling_the_passages(spark, awkward
 
 def test_a_large_batch_is_tiled_and_never_cross_joined(spark, awkward_dir, large_plans):
     plan = final_plan(search.knn_join(spark, awkward_dir))
-    assert "FlatMapCoGroupsInArrow" in plan
+    assert re.search(r"MapInArrow.*\n.*Sort \[tile", plan)
     assert "Cartesian" not in plan and "NestedLoop" not in plan
 
 

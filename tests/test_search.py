@@ -56,6 +56,31 @@ def test_a_view_holds_only_permitted_rows(passages):
     assert visible_to(passages, []).isEmpty()
 
 
+@pytest.mark.parametrize("matrix_pairs", [1, 10**9])
+def test_lists_and_numbers_can_be_filtered_on(passages, monkeypatch, matrix_pairs):
+    monkeypatch.setattr(scoring, "_MATRIX_PAIRS", matrix_pairs)
+    tagged = passages.selectExpr("*", "access_list AS tags", "int(left(id, 1)) AS number")
+    filters = {"tags": ["cy", "dee"], "number": [2, 3, 5]}
+    hits = search.top_k(tagged, [1, 0], {"access_list": ["ana", "ben"], **filters}).sort("rank")
+    view = visible_to(tagged, ["ana", "ben"], **filters).sort("id")
+    for found in (hits, view):
+        assert [row.id for row in found.collect()] == ["2_0", "5_0"]
+
+
+def test_scores_that_single_precision_cannot_tell_apart_are_ranked_exactly(spark):
+    slope = 1e-3 - F.col("id") * 2e-6
+    passages = spark.range(20, numPartitions=1).select(
+        F.col("id").cast("string"),
+        F.array(F.lit(1.0), slope).cast("array<float>").alias("embedding"),
+        F.lit(["ana"]).alias("access_list"),
+    )
+    queries = spark.range(20).selectExpr(
+        "id AS request_id", "array(1F, 0F) AS embedding", "array('ana') AS principals"
+    )
+    hits = search.knn_join(queries, passages, 2).select("rank", "id").distinct()
+    assert sorted(hits.collect()) == [(1, "19"), (2, "18")]
+
+
 def test_impossible_searches_are_refused(passages):
     for options in ({"k": None}, {"k": 0}):
         with pytest.raises(ValueError):
