@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_MINUTE = 60_000_000
-MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 _SECONDS_PER_DAY = 86_400
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,10 @@ class VectorIndex:
         """Whether a complete index is stored."""
         return self.table.exists()
 
+    def build_id(self) -> str:
+        """A name that changes whenever the index is built anew, but not when it is synced."""
+        return self.table.snapshot()[1]["build_id"]
+
     def snapshot(self) -> tuple[DataFrame, int]:
         """The latest complete index as it is stored, and the number of syncs that it reflects.
 
@@ -142,7 +147,8 @@ class VectorIndex:
                 "embedder_id": F.lit(name),
             }
         )
-        self.table.replace(entries, embedder_id=name, dimension=dimension, syncs=0, **properties)
+        identity = {"embedder_id": name, "dimension": dimension, "build_id": uuid.uuid4().hex}
+        self.table.replace(entries, syncs=0, **identity, **properties)
 
     def _renamed(self, rows: DataFrame) -> DataFrame:
         others = rows.drop(self.key_column, self.text_column, "id", "chunk", "embedding").columns

@@ -18,6 +18,13 @@ def acl_audit(spark: SparkSession, data_dir: str, users: tuple[str, ...] = TEST_
     return audits.probe_audit(inputs.read("probes"), index, changes, users, MODEL_DIMENSION)
 
 
+def access_explain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say through which name or nested group each caller may read each of their hits."""
+    inputs = Inputs(spark, data_dir)
+    requests, passages = inputs.distinct("requests"), inputs.read("passages")
+    return audits.explain_hits(requests, passages, inputs.read("memberships"), MODEL_DIMENSION)
+
+
 def claim_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the requests that claimed a name which their caller does not hold."""
     inputs = Inputs(spark, data_dir)

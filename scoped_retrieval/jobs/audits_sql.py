@@ -1,5 +1,7 @@
 """The exact results of :mod:`scoped_retrieval.jobs.audits` in DuckDB SQL."""
 
+from scoped_retrieval.jobs.access_sql import GROUP_CLOSURE
+from scoped_retrieval.jobs.search_sql import RETRIEVE_TRUSTED
 from scoped_retrieval.jobs.shared_sql import (
     CURRENT_ROWS,
     DECODED_RESPONSES,
@@ -34,6 +36,15 @@ ACL_AUDIT = f"""
         coalesce(denials, 0)::INT AS withheld, coalesce(leaks, 0)::INT AS leaked
     FROM {_ASKED} LEFT JOIN hits USING ({_PROBE_KEYS}) LEFT JOIN ideal USING ({_PROBE_KEYS})"""
 
+ACCESS_EXPLAIN = f"""
+    SELECT request_id, rank, id, caller, first(group_name ORDER BY depth, group_name) AS via,
+        min(depth) AS steps, count(*) AS routes
+    FROM ({RETRIEVE_TRUSTED})
+    JOIN {DISTINCT_REQUESTS} USING (request_id) JOIN passages USING (id)
+    JOIN (SELECT * FROM ({GROUP_CLOSURE}) UNION SELECT caller, caller, 0 FROM requests)
+        ON member_name = caller AND list_contains(access_list, group_name)
+    GROUP BY request_id, rank, id, caller"""
+
 CLAIM_AUDIT = f"""
     SELECT request_id, caller, unheld,
         CASE

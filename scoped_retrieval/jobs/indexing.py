@@ -13,6 +13,7 @@ from scoped_retrieval.functions.vectors import is_usable
 from scoped_retrieval.indexes.cell_index import CellIndex
 from scoped_retrieval.indexes.projection import Projection
 from scoped_retrieval.indexes.vector_index import VectorIndex
+from scoped_retrieval.jobs import ingest
 from scoped_retrieval.operators import changes, health
 from scoped_retrieval.settings import Settings
 from scoped_retrieval.sources.inputs import MODEL_DIMENSION, Inputs
@@ -51,6 +52,21 @@ def index_sync(
     return index.read().select(*columns)
 
 
+def index_follow_table(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings | None = None,
+    embedder: Embedder | None = None,
+) -> DataFrame:
+    """Index the first export, append the later one, and sync from the chunk table's own feed."""
+    inputs, workspace = Inputs(spark, data_dir), Workspace(spark, settings)
+    table, index = ingest.load_first_export(inputs, workspace), workspace.index(embedder)
+    index.follow(table)
+    table.append(ingest.further_batch(inputs, workspace))
+    index.follow(table)
+    return index.read().select("id", "chunk", "access_list", "commit_version", "embedding")
+
+
 def index_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the index's size and versions, and its missing, surplus and stale rows."""
     inputs = Inputs(spark, data_dir)

@@ -20,6 +20,9 @@ from scoped_retrieval.workspace import Workspace
 FIRST_READERS = ("user_a", "user_b")
 LATER_READERS = ("user_b", "user_c")
 
+# Columns of the chunk table that serve later merges and syncs.
+BOOKKEEPING = ("article_digest", "commit_version")
+
 SWEEP = (Windows(200, 20), Windows(400, 20), Windows(400, 80), Windows(800, 20))
 
 
@@ -28,7 +31,7 @@ def ingest_initial_load(
 ) -> DataFrame:
     """Create the chunk table from the first export, replacing any old one, and return it."""
     table = load_first_export(Inputs(spark, data_dir), Workspace(spark, settings))
-    return table.read().drop("commit_version")
+    return table.read().drop(*BOOKKEEPING)
 
 
 def ingest_append_batch(
@@ -36,7 +39,7 @@ def ingest_append_batch(
 ) -> DataFrame:
     """Load the first export, then append the later one's further rows under other readers."""
     table = load_both_exports(Inputs(spark, data_dir), Workspace(spark, settings))
-    return table.read().drop("commit_version")
+    return table.read().drop(*BOOKKEEPING)
 
 
 def ingest_by_site(
@@ -50,7 +53,7 @@ def ingest_by_site(
 
     table = workspace.chunk_table()
     readable = stamped.where(~held_back).drop("reason").dropDuplicates(["id"])
-    table.create(token_chunker(workspace)(readable))
+    table.create(table_rows(readable, workspace))
     return table.read().select("id", "parent_id", "chunk_no", "site", "chunk", "access_list")
 
 
@@ -63,10 +66,10 @@ def ingest_merge_export(
     """
     inputs, workspace = Inputs(spark, data_dir), Workspace(spark, settings)
     first, later = inputs.read("articles"), inputs.read("articles_next")
-    table, chunker = workspace.chunk_table(), token_chunker(workspace)
+    table = workspace.chunk_table()
     if not table.exists():
-        articles = exports.with_article_digest(first.dropDuplicates(["id"]))
-        table.create(exports.stamp(chunker(articles), FIRST_READERS))
+        chunks = table_rows(inputs.distinct("articles"), workspace)
+        table.create(exports.stamp(chunks, FIRST_READERS))
     table.recover()
 
     # An article that was loaded without text has no chunk to remember its readers by.
@@ -75,7 +78,7 @@ def ingest_merge_export(
     readers = F.coalesce("access_list", F.lit(list(LATER_READERS)))
     export = exports.stamp(skew_join(later, loaded_blank, "id", "left"), readers)
     version_before = table.version()
-    table.merge(exports.merge_changes(table.read(), export, chunker))
+    table.merge(exports.merge_changes(table.read(), export, token_chunker(workspace)))
 
     inserts = table.changes(after=version_before).where(F.col("change_type") == "insert")
     outcome = (
@@ -153,11 +156,11 @@ def index_key_check(
 
     Without a chunk table, this checks the one that loading both exports would give.
     """
-    workspace = Workspace(spark, settings)
+    inputs, workspace = Inputs(spark, data_dir), Workspace(spark, settings)
     table = workspace.chunk_table()
     if table.exists():
         return health.repeated_keys(table.read())
-    first, further = _stamped_batches(Inputs(spark, data_dir), workspace)
+    first, further = first_batch(inputs, workspace), further_batch(inputs, workspace)
     return health.repeated_keys(first.unionByName(further))
 
 
@@ -171,27 +174,32 @@ def token_chunker(workspace: Workspace) -> chunking.Chunker:
     return functools.partial(chunking.chunk_tokens, vocabulary=workspace.settings.vocabulary)
 
 
+def table_rows(articles: DataFrame, workspace: Workspace) -> DataFrame:
+    """Articles as chunks for the chunk table, ready for a later export to be merged into them."""
+    return token_chunker(workspace)(exports.with_article_digest(articles))
+
+
 def load_first_export(inputs: Inputs, workspace: Workspace) -> ChunkTable:
     """Drop the chunk table and create it from the first export."""
     table = workspace.chunk_table()
     table.drop()
-    table.create(exports.stamp(token_chunker(workspace)(inputs.read("articles")), FIRST_READERS))
+    table.create(first_batch(inputs, workspace))
     return table
 
 
 def load_both_exports(inputs: Inputs, workspace: Workspace) -> ChunkTable:
     """Create the chunk table from the first export and append the later one's further rows."""
-    first, further = _stamped_batches(inputs, workspace)
-    table = workspace.chunk_table()
-    table.create(first)
-    table.append(further)
+    table = load_first_export(inputs, workspace)
+    table.append(further_batch(inputs, workspace))
     return table
 
 
-def _stamped_batches(inputs: Inputs, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
-    first, chunker = inputs.read("articles"), token_chunker(workspace)
-    further = exports.new_rows(inputs.read("articles_next"), first)
-    return (
-        exports.stamp(chunker(first), FIRST_READERS),
-        exports.stamp(chunker(further), LATER_READERS),
-    )
+def first_batch(inputs: Inputs, workspace: Workspace) -> DataFrame:
+    """The stamped chunks of the first export."""
+    return exports.stamp(table_rows(inputs.read("articles"), workspace), FIRST_READERS)
+
+
+def further_batch(inputs: Inputs, workspace: Workspace) -> DataFrame:
+    """The stamped chunks of those rows of the later export that the first does not have."""
+    further = exports.new_rows(inputs.read("articles_next"), inputs.read("articles"))
+    return exports.stamp(table_rows(further, workspace), LATER_READERS)

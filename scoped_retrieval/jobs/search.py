@@ -59,7 +59,8 @@ def retrieve_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search under the names that the caller really holds, so that a false claim gains nothing."""
     inputs = Inputs(spark, data_dir)
     requests = inputs.distinct("requests")
-    queries = groups.with_trusted_principals(requests, inputs.read("memberships"))
+    held = sizing.materialize(groups.callers_names(requests, inputs.read("memberships")))
+    queries = groups.with_trusted_principals(requests, held)
     return search.knn_join(queries, inputs.read("passages"), MODEL_DIMENSION)
 
 

@@ -113,7 +113,7 @@ def table_scan(spark: SparkSession, data_dir: str, settings: Settings | None = N
     table = workspace.chunk_table()
     if not table.exists():
         ingest.load_first_export(Inputs(spark, data_dir), workspace)
-    return table.read()
+    return table.read().drop(*ingest.BOOKKEEPING)
 
 
 def table_drop(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scoped_retrieval.embedders.base import Embedder
 from scoped_retrieval.functions.vectors import unpack
 from scoped_retrieval.jobs.indexing import open_or_create_index
-from scoped_retrieval.jobs.ingest import FIRST_READERS, token_chunker
+from scoped_retrieval.jobs.ingest import FIRST_READERS, table_rows
 from scoped_retrieval.operators.exports import stamp
 from scoped_retrieval.plans import sizing
 from scoped_retrieval.settings import Settings
@@ -32,7 +32,7 @@ def stream_ingest(
     table, articles = workspace.chunk_table(), Inputs(spark, data_dir).stream("articles")
 
     def chunker(batch: DataFrame) -> DataFrame:
-        return stamp(token_chunker(workspace)(batch), FIRST_READERS)
+        return stamp(table_rows(batch, workspace), FIRST_READERS)
 
     loading.ingest(articles, chunker, table, workspace.folder("streams/ingest")).awaitTermination()
     chunks = table.read() if table.exists() else chunker(sizing.empty(spark, articles.schema))

@@ -11,6 +11,7 @@ from scoped_retrieval.functions.access import claimed_names, may_read
 from scoped_retrieval.functions.text import digest, row_digest
 from scoped_retrieval.operators import changes as feeds
 from scoped_retrieval.operators import groups
+from scoped_retrieval.operators.access_review import by_principal
 from scoped_retrieval.operators.readership import reader_classes, sum_readable
 from scoped_retrieval.operators.requests import decode_responses
 from scoped_retrieval.operators.search import (
@@ -45,7 +46,7 @@ def probe_audit(
     search = Search(keys, carry=["commit_version", "access_list"])
     hits = sizing.materialize(knn_join(asked, index, dimension, search))
     indexed = hits.dropDuplicates(["id"])
-    relevant_changes = skew_join(changes, hits.select("id"), "id", "left_semi")
+    relevant_changes = skew_join(changes, indexed.select("id"), "id", "left_semi")
     current = feeds.before_and_after(indexed, relevant_changes, ["access_list"])
     leaked = (
         skew_join(hits.select(*keys, "id"), current.select("id", "new.access_list"), "id")
@@ -63,6 +64,31 @@ def probe_audit(
     )
 
 
+def explain_hits(
+    requests: DataFrame, passages: DataFrame, memberships: DataFrame, dimension: int
+) -> DataFrame:
+    """Why each caller may read each hit of a trusted search.
+
+    ``via`` is the name on the hit's list that is fewest memberships away from the caller,
+    ``steps`` is that distance, and ``routes`` counts the names to revoke to end the access.
+    """
+    held = sizing.materialize(groups.callers_names(requests, memberships))
+    queries = groups.with_trusted_principals(requests, held)
+    hits = knn_join(queries, passages, dimension, Search(carry=["access_list"]))
+    keys = ["request_id", "rank", "id", "caller"]
+    listed = by_principal(hits.join(requests.select("request_id", "caller"), "request_id"), *keys)
+    nearest = F.min(F.struct("depth", "principal"))
+    return (
+        skew_join(listed, held, ["caller", "principal"])
+        .groupBy(keys)
+        .agg(
+            nearest["principal"].alias("via"),
+            nearest["depth"].alias("steps"),
+            F.count("*").alias("routes"),
+        )
+    )
+
+
 def claim_audit(requests: DataFrame, memberships: DataFrame) -> DataFrame:
     """The names that each request claimed without its caller holding them, and a verdict."""
     each_claim = F.explode_outer(claimed_names())

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from scoped_retrieval.functions.access import name_set
 from scoped_retrieval.functions.text import digest
-from scoped_retrieval.functions.times import MICROS_PER_HOUR
+from scoped_retrieval.functions.times import MICROS_PER_MINUTE
 from scoped_retrieval.plans import sizing
 from scoped_retrieval.plans.skew import first_rows, running_min, skew_join
 
@@ -32,13 +32,19 @@ def outranks(stored_version: Column) -> Column:
     return F.coalesce(F.col("commit_version") > stored_version, F.lit(True))
 
 
-def paired(old: DataFrame, new: DataFrame, how: str = "full") -> DataFrame:
+def paired(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each ``id`` with its row on either side as the struct ``old`` or ``new``, null if absent."""
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
         return rows.select("id", F.struct(*rows.drop("id").columns).alias(name))
 
-    return packed(old, "old").join(packed(new, "new"), "id", how)
+    return packed(old, "old").join(packed(new, "new"), "id", "full")
+
+
+def change_type(old: Column, new: Column) -> Column:
+    """The ``change_type`` that leads from one row of :func:`paired` to the other."""
+    kind = F.when(old.isNull(), "insert").when(new.isNull(), "delete").otherwise("update")
+    return kind.alias("change_type")
 
 
 def diff_snapshots(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -47,12 +53,11 @@ def diff_snapshots(old: DataFrame, new: DataFrame) -> DataFrame:
     A row holds the new values, or the last ones for a delete, and the previous row as ``old``.
     """
     before, after = F.col("old"), F.col("new")
-    kind = F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update")
     return (
         paired(old.select(new.columns), new)
         .where(~before.eqNullSafe(after))
         .withColumn("row", F.coalesce(after, before))
-        .select("id", kind.alias("change_type"), "row.*", "old")
+        .select("id", change_type(before, after), "row.*", "old")
     )
 
 
@@ -155,7 +160,7 @@ def with_state_in_force(events: DataFrame, history: DataFrame, moment: str) -> D
         commits.unionByName(moments, allowMissingColumns=True),
         keys=["id"],
         position=F.col("_at"),
-        span=MICROS_PER_HOUR,
+        span=MICROS_PER_MINUTE,
         value=-F.col("commit_version"),
         name="_negated_version",
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scoped_retrieval.functions.access import name_set
 from scoped_retrieval.functions.text import digest, row_digest
-from scoped_retrieval.operators.changes import diff_snapshots, paired
+from scoped_retrieval.operators.changes import change_type, diff_snapshots, latest_versions, paired
 from scoped_retrieval.operators.chunking import Chunker
 from scoped_retrieval.plans import sizing
 from scoped_retrieval.plans.skew import skew_join
@@ -83,11 +83,8 @@ def chunk_changes(old: DataFrame, new: DataFrame, chunker: Chunker) -> DataFrame
 
     Digests single out the articles that differ, and only those are shuffled and chunked.
     """
-
-    def digests(export: DataFrame) -> DataFrame:
-        return export.select("id", row_digest(*export.columns).alias("digest")).distinct()
-
-    differing = sizing.measure(diff_snapshots(digests(old), digests(new)).select("id"))
+    digests = [with_article_digest(export).select("id", "article_digest") for export in (old, new)]
+    differing = _differing_ids(*digests)
     return diff_snapshots(chunker(_pick(old, differing)), chunker(_pick(new, differing)))
 
 
@@ -105,18 +102,14 @@ def merge_changes(stored: DataFrame, export: DataFrame, chunker: Chunker) -> Dat
     export's own ``access_list`` applies only to articles that have no stored chunk.
     """
     export = with_article_digest(export)
-    version = ["parent_id", "article_digest"]
-    in_export = export.select(F.col("id").alias("parent_id"), "article_digest").distinct()
-    in_one_only = (
-        in_export.unionByName(stored.select(version).distinct())
-        .groupBy(version)
-        .count()
-        .where(F.col("count") == 1)
+    touched = _differing_ids(
+        stored.select(F.col("parent_id").alias("id"), "article_digest"),
+        export.select("id", "article_digest"),
     )
-    touched = sizing.measure(in_one_only.select(F.col("parent_id").alias("id")).distinct())
-
     touched_parents = touched.for_join().withColumnRenamed("id", "parent_id")
-    outdated = skew_join(stored, touched_parents, "parent_id", "left_semi")
+    outdated = latest_versions(skew_join(stored, touched_parents, "parent_id", "left_semi"))
+
+    # Lists are wrapped in structs, so that a stored null is inherited like any other list.
     last_lists = outdated.groupBy(F.col("parent_id").alias("id")).agg(
         F.max_by(F.struct("access_list"), "chunk_no").alias("last")
     )
@@ -124,11 +117,19 @@ def merge_changes(stored: DataFrame, export: DataFrame, chunker: Chunker) -> Dat
     articles = skew_join(_pick(export, touched), last_lists, "id", "left")
     fresh = chunker(articles.withColumn("access_list", inherited).drop("last"))
 
-    changes = diff_snapshots(outdated.select(fresh.columns).dropDuplicates(["id"]), fresh)
-    stored_list = F.when(F.col("change_type") == "insert", F.col("access_list")).otherwise(
-        F.col("old.access_list")
+    old, new = F.col("old"), F.col("new")
+    row = F.coalesce(new, old).withField("access_list", F.coalesce(old, new)["access_list"])
+    return (
+        paired(outdated.select(fresh.columns), fresh)
+        .select("id", change_type(old, new), row.alias("row"))
+        .select("id", "change_type", "row.*")
     )
-    return changes.withColumn("access_list", stored_list).drop("old")
+
+
+def _differing_ids(old: DataFrame, new: DataFrame) -> sizing.Measured:
+    """The ids that have a digest on one side which they lack on the other."""
+    sides = old.distinct().union(new.distinct()).groupBy(old.columns).count()
+    return sizing.measure(sides.where(F.col("count") == 1).select("id").distinct())
 
 
 def _pick(export: DataFrame, ids: sizing.Measured) -> DataFrame:

@@ -33,12 +33,10 @@ def closure(memberships: DataFrame, members: DataFrame | None = None) -> DataFra
 
 
 def held_names(memberships: DataFrame, members: DataFrame) -> DataFrame:
-    """One row for each ``principal`` that each distinct ``member_name`` holds, its own included."""
+    """Each ``principal`` that each distinct ``member_name`` holds, its own at ``depth`` 0."""
     members = members.select("member_name").dropna().distinct()
-    groups = closure(memberships, members).select(
-        "member_name", F.col("group_name").alias("principal")
-    )
-    return groups.unionByName(members.withColumn("principal", F.col("member_name")))
+    own = members.withColumns({"principal": F.col("member_name"), "depth": F.lit(0)})
+    return own.union(closure(memberships, members))
 
 
 def callers_names(requests: DataFrame, memberships: DataFrame) -> DataFrame:
@@ -47,13 +45,14 @@ def callers_names(requests: DataFrame, memberships: DataFrame) -> DataFrame:
     return held_names(memberships, callers).withColumnRenamed("member_name", "caller")
 
 
-def with_trusted_principals(requests: DataFrame, memberships: DataFrame) -> DataFrame:
+def with_trusted_principals(requests: DataFrame, held: DataFrame) -> DataFrame:
     """Requests as queries under only those names that their authenticated ``caller`` holds.
 
-    Claims narrow the held names, and a request without claims gets all of them. Each name becomes
-    a row of its own, so a member of very many groups never fills a single list.
+    ``held`` comes from :func:`callers_names`. Claims narrow those names, and a request without
+    claims gets all of them. Each name becomes a row of its own, so a member of very many groups
+    never fills a single list.
     """
-    held = sizing.materialize(callers_names(requests, memberships))
+    held = held.select("caller", "principal")
     claims = requests.withColumn("principal", F.explode_outer(claimed_names()))
     upheld = skew_join(claims, held, ["caller", "principal"], "left_semi")
     granted = skew_join(claims.where(F.col("principal").isNull()).drop("principal"), held, "caller")

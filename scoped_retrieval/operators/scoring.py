@@ -163,8 +163,13 @@ class BlockSearch:
         lowest = np.finfo(np.float64).min if min_score is None else _grade(min_score)
         self.floor = np.full(len(queries), lowest)
 
+    def in_scope(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        """The passages of a batch that share a scope with any query, sorted by id."""
+        owners, _ = ragged.encode_lists(rows["scopes"], self.scopes)
+        return rows.take(_sorted_distinct(owners)).sort_by("id")
+
     def search(self, rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Yield ``q``, ``r`` and the scores of the winners in a batch that is sorted by id."""
+        """Yield ``q``, ``r`` and the scores of the winners among :meth:`in_scope` passages."""
         for part in (self.score, *self.filters):
             part.load(rows)
         if self.one_per:

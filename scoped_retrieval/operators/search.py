@@ -162,8 +162,7 @@ def best_matches(
         finder = scoring.BlockSearch(
             block, method.score(block), tests, search.k, search.min_score, search.one_per
         )
-        for batch in filter(len, map(method.keep_usable, batches)):
-            rows = batch.sort_by("id")
+        for rows in filter(len, (method.keep_usable(finder.in_scope(b)) for b in batches)):
             for q, r, scores in finder.search(rows):
                 asked, found = block.select(keys).take(q), rows.select(hit_columns).take(r)
                 yield pa.record_batch([*asked.columns, *found.columns, scores], schema.names)

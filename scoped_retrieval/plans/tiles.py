@@ -26,7 +26,8 @@ Compare = Callable[[pa.RecordBatch, Iterable[pa.RecordBatch]], Iterator[pa.Recor
 _SHARD_FILL = 0.75
 _MAX_SHARDS = 65_536
 _MAX_TASKS = 200_000
-_MAX_LITERAL_SCOPES = 16
+# Up to this many scopes are written into the plan, so that other rows never leave the JVM.
+_MAX_LITERAL_SCOPES = 256
 
 
 def compare_by_scope(
@@ -55,7 +56,7 @@ def _scan(queries: DataFrame, rows: DataFrame, compare: Compare, schema: T.Struc
     block = pa.concat_batches(queries.toArrow().to_batches())
     scopes = pc.unique(block["scopes"].flatten())
     if len(scopes) <= _MAX_LITERAL_SCOPES:
-        rows = rows.where(F.arrays_overlap("scopes", F.lit(scopes.to_pylist())))
+        rows = rows.where(F.exists("scopes", lambda scope: scope.isin(scopes.to_pylist())))
     shared = rows.sparkSession.sparkContext.broadcast(block)
     return sizing.spread(rows).mapInArrow(lambda batches: compare(shared.value, batches), schema)
 

@@ -57,13 +57,16 @@ class Inputs:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._opened: dict[str, DataFrame] = {}
 
     def read(self, table: str) -> DataFrame:
-        """All rows of a table, copies included."""
-        reader = self.spark.read
-        if table not in _OPEN_SCHEMA:
-            reader = reader.schema(SCHEMAS[table])
-        return reader.parquet(f"{self.folder}/{table}.parquet")
+        """All rows of a table, copies included. Every call sees the files that the first saw."""
+        if table not in self._opened:
+            reader = self.spark.read
+            if table not in _OPEN_SCHEMA:
+                reader = reader.schema(SCHEMAS[table])
+            self._opened[table] = reader.parquet(f"{self.folder}/{table}.parquet")
+        return self._opened[table]
 
     def distinct(self, table: str) -> DataFrame:
         """The rows of an export or a log, each once."""

@@ -14,7 +14,7 @@ from scoped_retrieval.streaming import runner
 def ingest(
     articles: DataFrame, chunker: Chunker, table: ChunkTable, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each article's chunks to the table and its feed, once for each article id."""
+    """Append each article's chunks to the table and its feed, once for each id in the stream."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
         table.append(chunker(batch), batches={folder: batch_id})
@@ -25,5 +25,10 @@ def ingest(
 def sync_index(
     changes: DataFrame, index: VectorIndex, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Merge the changes that were not read yet into the index, one sync for each batch."""
-    return runner.start(changes, folder, lambda batch, _: index.sync(batch), every)
+    """Merge the changes that were not read yet into the index, one sync for each batch.
+
+    Each build of the index has its own checkpoint. A rebuilt index thus reads the whole feed
+    again, and cannot miss a revocation that only its predecessor saw.
+    """
+    own_folder = f"{folder}/{index.build_id()}"
+    return runner.start(changes, own_folder, lambda batch, _: index.sync(batch), every)

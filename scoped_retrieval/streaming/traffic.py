@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from scoped_retrieval.functions.access import claimed_names
 from scoped_retrieval.functions.times import MICROS_PER_MINUTE, micros_between
 from scoped_retrieval.operators.requests import validate
+from scoped_retrieval.plans.skew import skew_join
 from scoped_retrieval.sources.keyed_table import KeyedTable
 from scoped_retrieval.streaming import runner
 
@@ -104,7 +105,7 @@ class CallerSessions:
 
         first_name = F.coalesce("place", F.lit(0)) == 0
         return (
-            claims.join(sessions, ["caller", "slot"])
+            skew_join(claims, sessions, ["caller", "slot"])
             .groupBy("caller", "session", "claim")
             .agg(*_span(), F.sum("requests").alias("requests"))
             .select("*", F.posexplode_outer("claim").alias("place", "name"))

@@ -8,19 +8,9 @@ from scoped_retrieval.operators.exports import merge_changes, stamp, with_articl
 from scoped_retrieval.workspace import Workspace
 from tests.support import brute_force
 from tests.support.compare import assert_same, by_key, pick, read_distinct, read_rows, rows_of
+from tests.support.expected import FIRST, LATER, both_batches
 from tests.support.faults import stopped_before_publishing
 
-FIRST, LATER = ["user_a", "user_b"], ["user_b", "user_c"]
-
-
-def both_batches(data_dir: str) -> list[dict]:
-    first, further = read_rows(data_dir, "articles"), read_rows(data_dir, "articles_next")
-    for article in first:
-        if article in further:
-            further.remove(article)
-    loaded = brute_force.chunks(first, access_list=FIRST)
-    return loaded + brute_force.chunks(further, access_list=LATER)
-
 
 def merged_chunks(data_dir: str) -> list[dict]:
     old, new = (by_key(read_rows(data_dir, name)) for name in ("articles", "articles_next"))
@@ -39,9 +29,10 @@ def test_initial_load_is_repeatable_and_logged(spark, data_dir, settings):
     expected = brute_force.chunks(read_rows(data_dir, "articles"), access_list=FIRST)
     for _ in range(2):
         assert_same(ingest.ingest_initial_load(spark, data_dir, settings), expected)
-    assert spark.table(f"spark_catalog.{settings.schema}.chunks").count() == len(expected)
-    feed = Workspace(spark, settings).chunk_table().changes().drop("commit_version", "committed_at")
-    assert_same(feed, [chunk | {"change_type": "insert"} for chunk in expected])
+    table = spark.table(f"spark_catalog.{settings.schema}.chunks")
+    assert_same(table.drop(*ingest.BOOKKEEPING), expected)
+    feed = Workspace(spark, settings).chunk_table().changes().drop("committed_at")
+    assert_same(feed, [row | {"change_type": "insert"} for row in rows_of(table)])
 
 
 def test_append_adds_the_multiset_difference(spark, data_dir):
@@ -96,6 +87,13 @@ def test_merge_and_merge_again(spark, data_dir, settings):
     assert_same(again, [chunk | {"outcome": "kept"} for chunk in expected])
 
 
+def test_a_merge_clears_up_after_unchecked_appends(spark, awkward_dir, settings):
+    ingest.ingest_append_batch(spark, awkward_dir, settings)
+    merged = ingest.ingest_merge_export(spark, awkward_dir, settings).drop("access_list", "outcome")
+    assert_same(merged.distinct(), pick(merged_chunks(awkward_dir), merged.columns))
+    assert ingest.index_key_check(spark, awkward_dir, settings).where("texts > 1").isEmpty()
+
+
 @pytest.mark.parametrize("step", [3, 4])
 def test_a_stopped_merge_is_finished_by_the_next_run(spark, awkward_dir, settings, step):
     with stopped_before_publishing(step):
@@ -115,6 +113,7 @@ def test_merge_chunks_only_edited_articles_and_keeps_their_readers(spark):
     old = spark.createDataFrame([(1, "same"), (2, "short"), (3, "gone")], "id INT, text STRING")
     new = spark.createDataFrame([(1, "same"), (2, "now longer"), (4, "fresh")], old.schema)
     stored = stamp(chunk_with(with_article_digest(old), str.split), ["owner"])
+    stored = stored.selectExpr("*", "1 AS commit_version")
     changes = merge_changes(stored, stamp(new, ["public"]), lambda a: chunk_with(a, counted_split))
     assert sorted(changes.select("id", "change_type", "access_list").collect()) == [
         ("2_0", "update", ["owner"]),

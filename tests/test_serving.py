@@ -9,8 +9,8 @@ from scoped_retrieval.operators import requests, retrieval
 from scoped_retrieval.workspace import Workspace
 from tests.support import brute_force
 from tests.support.compare import assert_same, by_key, pick, read_distinct, read_rows, rows_of
+from tests.support.expected import both_batches, expected_answers
 from tests.support.faults import stopped_before_publishing
-from tests.test_ingest import both_batches
 
 # These bodies are made up for the test, and most are deliberately broken.
 MALFORMED = [
@@ -46,14 +46,6 @@ WELL_FORMED = {
 }
 
 
-def expected_answers(data_dir: str) -> list[dict]:
-    index = brute_force.text_index(read_rows(data_dir, "passages"))
-    return [
-        line | brute_force.answer(brute_force.parse_body(line["body"]), index)
-        for line in read_distinct(data_dir, "request_lines")
-    ]
-
-
 def test_a_body_is_taken_whole_or_not_at_all(spark):
     bodies = spark.createDataFrame([(body,) for body in (*MALFORMED, *WELL_FORMED)], "body STRING")
     parsed = {row.body: row[1:] for row in requests.parse(bodies).collect()}

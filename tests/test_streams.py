@@ -5,15 +5,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from scoped_retrieval.jobs import shared_sql, streams, streams_sql
+from scoped_retrieval.jobs import indexing, shared_sql, streams, streams_sql
 from scoped_retrieval.sources.inputs import Inputs
 from scoped_retrieval.streaming import loading, runner
 from scoped_retrieval.streaming.serving import AnswerService
 from scoped_retrieval.workspace import Workspace
 from tests.support import awkward, brute_force
 from tests.support.compare import assert_same, pick, read_distinct, read_rows, rows_of, run_sql
+from tests.support.expected import expected_answers
 from tests.support.faults import stopped_before_publishing
-from tests.test_serving import expected_answers
 
 STREAMED = {
     "stream_ingest": ["articles"],
@@ -92,6 +92,13 @@ def test_coverage_survives_a_stop_between_its_tables(spark, awkward_dir, setting
     assert_same(counts, final_state("stream_acl_coverage", awkward_dir))
 
 
+def test_a_rebuilt_index_is_given_the_whole_feed_again(spark, awkward_dir, settings):
+    streams.stream_index_sync(spark, awkward_dir, settings)
+    indexing.index_create(spark, awkward_dir, settings)
+    synced = streams.stream_index_sync(spark, awkward_dir, settings)
+    assert_same(synced, final_state("stream_index_sync", awkward_dir))
+
+
 def assert_answers_match_their_index(answers, data_dir: str) -> None:
     synced = run_sql(data_dir, f"SELECT * FROM {shared_sql.CURRENT_ROWS}")
     indexes = [brute_force.text_index(rows) for rows in (read_rows(data_dir, "passages"), synced)]

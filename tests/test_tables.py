@@ -1,3 +1,5 @@
+from types import SimpleNamespace
+
 import pytest
 
 from scoped_retrieval.plans import sizing
@@ -118,3 +120,10 @@ def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spar
     assert spark.conf.get("spark.checkpoint.dir") in inside[0]
     assert not files.exists(spark, inside[0])
     assert outside.count() == 3
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        files.shared_folder(SimpleNamespace(sparkContext=context, conf={}))

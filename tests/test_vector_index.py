@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from scoped_retrieval.embedders.hashing import hashing_embedder
 from scoped_retrieval.indexes.vector_index import EmbedderMismatchError, IndexInfo, InvalidKeyError
-from scoped_retrieval.jobs import serving, steps
+from scoped_retrieval.jobs import indexing, serving, steps
 from scoped_retrieval.operators.changes import describe_lag
 from scoped_retrieval.workspace import Workspace
 from tests.support import brute_force
-from tests.support.compare import assert_same, pick, read_distinct
+from tests.support.compare import assert_same, by_key, pick, read_distinct
+from tests.support.expected import both_batches
 from tests.support.faults import counting_embedder, stopped_before_publishing
 
 CHUNKS = "id STRING, chunk STRING, access_list ARRAY<STRING>, commit_version BIGINT"
@@ -112,6 +113,12 @@ def test_building_from_the_chunk_table_counts_repeated_rows_once(spark, data_dir
     assert_same(steps.index_build(spark, data_dir).select(columns), pick(expected, columns))
 
 
+def test_an_appended_batch_reaches_the_index_through_the_feed(spark, data_dir):
+    expected = brute_force.text_index(list(by_key(both_batches(data_dir)).values()))
+    synced = indexing.index_follow_table(spark, data_dir).drop("commit_version")
+    assert_same(synced, pick(expected, synced.columns))
+
+
 def test_the_smaller_of_two_equally_common_dimensions_is_reported(chunks, changes):
     lengths = F.when(F.col("id") < "2", 9).otherwise(3)
     index = chunks.withColumn("embedding", F.array_repeat(F.lit(0.5), lengths))
