@@ -23,6 +23,20 @@ def encode(values: pa.Array, vocabulary: pa.Array) -> np.ndarray:
     return pc.index_in(values, vocabulary).fill_null(-1).to_numpy().astype(np.int64)
 
 
+def equality_codes(*columns: pa.Array) -> np.ndarray:
+    """A number for each row that is shared by exactly the rows which agree in all columns."""
+    codes = np.zeros(len(columns[0]), np.int64)
+    for column in columns:
+        own = _dictionary_codes(_as_bytes(column) if isinstance(column, pa.ListArray) else column)
+        codes = _dictionary_codes(pa.array(codes * len(codes) + own))
+    return codes
+
+
+def places(groups: np.ndarray) -> np.ndarray:
+    """Each element's place, from 0, among its equals in a sorted array."""
+    return np.arange(len(groups)) - np.searchsorted(groups, groups)
+
+
 def list_lengths(lists: pa.Array) -> np.ndarray:
     """The length of each list; 0 for a null."""
     return pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
@@ -53,3 +67,16 @@ def find(wanted: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarra
         return np.zeros(wanted.shape, bool), np.zeros(wanted.shape, np.int64)
     positions = np.minimum(np.searchsorted(ordered, wanted), len(ordered) - 1)
     return ordered[positions] == wanted, positions
+
+
+def _dictionary_codes(values: pa.Array) -> np.ndarray:
+    return values.dictionary_encode(null_encoding="encode").indices.to_numpy().astype(np.int64)
+
+
+def _as_bytes(lists: pa.Array) -> pa.Array:
+    items = lists.flatten()
+    is_numeric = pa.types.is_floating(items.type)
+    numbers = items.to_numpy(zero_copy_only=False) if is_numeric else _dictionary_codes(items)
+    offsets = np.append(0, list_lengths(lists).cumsum()) * numbers.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(numbers)]
+    return pa.Array.from_buffers(pa.large_binary(), len(lists), buffers)

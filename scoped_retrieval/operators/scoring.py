@@ -87,11 +87,11 @@ class VectorScore:
 
 
 class ValueFilter:
-    """Whether a passage's list in ``column`` shares a value with the query's; null allows all."""
+    """Whether a passage's list in ``column`` shares a value with the query's, if it has one."""
 
     def __init__(self, queries: pa.RecordBatch, column: str):
         self.column = column
-        self.unrestricted = queries[column].is_null().to_numpy(zero_copy_only=False)
+        self.unrestricted = queries[f"{column}_is_open"].to_numpy(zero_copy_only=False)
         self.vocabulary = pc.unique(queries[column].flatten())
         self.accepted = np.sort(self._key(*ragged.encode_lists(queries[column], self.vocabulary)))
 
@@ -145,6 +145,9 @@ class BlockSearch:
     are too coarse to settle the last place they are repeated in double precision. Passages are
     taken in id order, so the first of several equal scores wins. Each query remembers the grade of
     its k-th hit so far as its ``floor``, and nothing below that is pursued.
+
+    Passages that agree in the ``decisive`` columns fare alike with every query. Only the first k
+    of them can win, so a crowd of copies is scored k times and no more.
     """
 
     def __init__(
@@ -152,11 +155,12 @@ class BlockSearch:
         queries: pa.RecordBatch,
         score: Score,
         filters: Sequence[ValueFilter | PeriodFilter],
+        decisive: Sequence[str],
         k: int | None,
         min_score: float | None,
         one_per: str | None,
     ):
-        self.score, self.k, self.one_per = score, k, one_per
+        self.score, self.decisive, self.k, self.one_per = score, decisive, k, one_per
         self.filters = [test for test in filters if not test.unrestricted.all()]
         self.scopes = pc.unique(queries["scopes"].flatten())
         self.asking = _ByScope(queries["scopes"], self.scopes)
@@ -173,20 +177,22 @@ class BlockSearch:
         for part in (self.score, *self.filters):
             part.load(rows)
         if self.one_per:
-            self.groups = ragged.encode(rows[self.one_per], pc.unique(rows[self.one_per]))
+            self.groups = ragged.equality_codes(rows[self.one_per])
         leaders = (
             self._winners(*np.divmod(_sorted_distinct(q * len(rows) + r), len(rows)))
-            for q, r in _gathered(self._candidates(_ByScope(rows["scopes"], self.scopes)))
+            for q, r in _gathered(self._candidates(rows))
         )
         # With a k there are few leaders, and waiting for the final floors thins them further.
         for q, r, scores in list(leaders) if self.k else leaders:
             kept = _grade(scores) >= self.floor[q]
             yield q[kept], r[kept], scores[kept]
 
-    def _candidates(self, held: _ByScope) -> Iterator[Pairs]:
+    def _candidates(self, rows: pa.RecordBatch) -> Iterator[Pairs]:
+        held = _ByScope(rows["scopes"], self.scopes)
+        copies = ragged.equality_codes(*rows.select(self.decisive).columns)
         pairs = self.asking.counts * held.counts
         for scope in np.flatnonzero(pairs >= _MATRIX_PAIRS):
-            for r in _slices(held.of(scope), _MATRIX_WIDTH):
+            for r in _slices(self._first_copies(held.of(scope), copies), _MATRIX_WIDTH):
                 unsettled = yield from self._shortlist(self.asking.of(scope), r, np.float32)
                 if unsettled:
                     yield from self._shortlist(np.array(unsettled), r, np.float64)
@@ -196,6 +202,12 @@ class BlockSearch:
             i, j = np.divmod(pair, held.counts[scope])
             yield self.asking.rows[self.asking.starts[scope] + i], held.rows[held.starts[scope] + j]
 
+    def _first_copies(self, r: np.ndarray, copies: np.ndarray) -> np.ndarray:
+        if self.k is None:
+            return r
+        together = r[np.argsort(copies[r], kind="stable")]
+        return np.sort(together[ragged.places(copies[together]) < self.k])
+
     def _shortlist(self, asking, r, precision: type) -> Generator[Pairs, None, list[int]]:
         """Yield each query's best pairs, and return the queries whose last place was close."""
         score = self.score.against(r, precision)
@@ -250,7 +262,7 @@ class BlockSearch:
             if self.one_per:
                 group = q[kept] * len(self.groups) + self.groups[r[kept]]
                 kept = kept[np.sort(np.unique(group, return_index=True)[1])]
-            place = np.arange(len(kept)) - np.searchsorted(q[kept], q[kept])
+            place = ragged.places(q[kept])
             last = kept[place == self.k - 1]
             self.floor[q[last]] = grades[last]
             kept = kept[place < self.k]

@@ -150,6 +150,8 @@ def best_matches(
         queries = queries.where(~access.has_unknown_filter(columns=search.filter_columns))
     asking, held, filters = _conditions(queries, passages, search)
     keys, hit_columns = list(search.keys), search.hit_columns
+    decisive = [*method.passage_columns, *(held.keys() - {"scopes"})]
+    decisive += [search.one_per] if search.one_per else []
     schema = T.StructType(
         [*queries.select(keys).schema, *passages.select(hit_columns).schema]
     ).add("score", T.DoubleType())
@@ -160,7 +162,7 @@ def best_matches(
             return
         tests = [make(block) for make in filters]
         finder = scoring.BlockSearch(
-            block, method.score(block), tests, search.k, search.min_score, search.one_per
+            block, method.score(block), tests, decisive, search.k, search.min_score, search.one_per
         )
         for rows in filter(len, (method.keep_usable(finder.in_scope(b)) for b in batches)):
             for q, r, scores in finder.search(rows):
@@ -184,7 +186,9 @@ def _conditions(
     held = {"scopes": access.name_set("access_list")}
     filters = []
     for name in search.filter_columns if "filters" in queries.columns else ():
-        asking[f"_{name}"] = access.accepted_values(name)
+        accepted = access.accepted_values(name)
+        asking[f"_{name}"] = F.coalesce(accepted, access.no_names())
+        asking[f"_{name}_is_open"] = accepted.isNull()
         held[f"_{name}"] = access.held_values(passages, name)
         filters.append(functools.partial(scoring.ValueFilter, column=f"_{name}"))
     if search.as_of:

@@ -14,7 +14,7 @@ BROADCAST_BYTES = "spark.scoped_retrieval.broadcastBytes"
 TILE_ROWS = "spark.scoped_retrieval.tileRows"
 TASK_ROWS = "spark.scoped_retrieval.taskRows"
 
-_DEFAULT_LIMITS = {BROADCAST_BYTES: 32 << 20, TILE_ROWS: 16_384, TASK_ROWS: 500_000}
+_DEFAULT_LIMITS = {BROADCAST_BYTES: 64 << 20, TILE_ROWS: 16_384, TASK_ROWS: 500_000}
 _SCAN_BYTES_PER_CORE = 128 << 20
 _SPREAD_BYTES_PER_TASK = 256 << 10
 

@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -80,21 +80,23 @@ def _shuffle(
 
     grids, tiles = _plan_grids(queries, rows, side)
     tile = F.col("first_tile") + F.col("query_block") * F.col("row_blocks") + F.col("row_block")
+    sides = {"query": queries, "row": rows}
 
-    def tiled(sharded: DataFrame, own: str, other: str) -> DataFrame:
+    def tiled(own: str, other: str) -> DataFrame:
         every_other_block = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1))
         # There is one grid per shard, so at most _MAX_SHARDS rows are broadcast.
         return (
-            sharded.join(F.broadcast(grids), "shard")
+            sides[own].join(F.broadcast(grids), "shard")
             .withColumn(f"{own}_block", F.pmod(F.xxhash64(own), F.col(f"{own}_blocks")))
             .withColumn(f"{other}_block", every_other_block)
-            .select(tile.alias("tile"), F.lit(own == "row").alias("is_row"), own)
+            .withColumn(other, _blank(sides[other].schema[other].dataType))
+            .select(tile.alias("tile"), F.lit(own == "row").alias("is_row"), *sides)
         )
 
     tasks = min(max(tiles, 1), _MAX_TASKS)
     return (
-        tiled(queries, "query", "row")
-        .unionByName(tiled(rows, "row", "query"), allowMissingColumns=True)
+        tiled("query", "row")
+        .union(tiled("row", "query"))
         .repartitionById(tasks, (F.col("tile") % tasks).cast("int"))
         .sortWithinPartitions("tile", "is_row")
         .mapInArrow(lambda batches: _compare_tiles(batches, compare), schema)
@@ -108,6 +110,12 @@ def _per_scope(side: DataFrame, name: str, shards: int) -> DataFrame:
     return narrowed.select("scope", shard.alias("shard"), F.struct(side.columns).alias(name))
 
 
+def _blank(kind: T.StructType) -> Column:
+    """A struct without content. Its lists are empty, as runs of null lists reach Arrow slowly."""
+    fields = [F.array() if isinstance(f.dataType, T.ArrayType) else F.lit(None) for f in kind]
+    return F.struct(*fields).cast(kind.toNullable())
+
+
 def _plan_grids(queries: DataFrame, rows: DataFrame, side: int) -> tuple[DataFrame, int]:
     """Each shard's blocks on both sides and its first tile's number, and the number of tiles.
 
