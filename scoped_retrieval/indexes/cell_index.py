@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,7 +75,7 @@ class CellIndex:
         feed = last_entries(changes, content)
         stored = entries.select("id", F.struct("commit_version", _folder_key()).alias("_stored"))
         is_newer = outranks(F.col("_stored.commit_version"))
-        winners = sizing.materialize(feed.join(stored, "id", "left").where(is_newer))
+        winners = feed.join(stored, "id", "left").where(is_newer)
         # The sets hold cell numbers, of which there are no more than centres.
         updates, cells = sizing.materialize_with(
             self._placed(winners, self.centres()),
@@ -119,5 +119,5 @@ class CellIndex:
         return self._last_scan[1]
 
 
-def _folder_key():
+def _folder_key() -> Column:
     return F.coalesce("cell", F.lit(_NO_CELL)).alias("cell_folder")

@@ -59,26 +59,32 @@ def sum_readable(
 
     popular_readers, other_readers = split(readers, "reader")
     popular_items, other_items = split(items, "item")
+    pooled = _sum_by_pools(popular_readers, popular_items, keys, by, sums)
+    uncounted = ~access.may_read("item_names", "reader_names")
+    single = add_up(skew_join(other_readers, other_items, keys).where(uncounted))
+    totals = [F.sum(name).alias(name) for name in measures]
+    return pooled.unionByName(single).groupBy("reader", *by).agg(*totals)
 
-    traits = popular_readers.drop("reader").columns
-    popular_readers = popular_readers.withColumn("pool", row_digest(*traits))
-    reader_pools = popular_readers.drop("reader").distinct()
-    item_pools = popular_items.groupBy(popular_items.drop("item", "weight").columns).agg(
+
+def _sum_by_pools(
+    readers: DataFrame, items: DataFrame, keys: Sequence[str], by: Sequence[str], sums: list[Column]
+) -> DataFrame:
+    """Each reader's sums over the items whose ``item_names`` meet its ``reader_names``."""
+    readers = readers.withColumn("pool", row_digest(*readers.drop("reader").columns))
+    reader_pools = readers.drop("reader").distinct()
+    item_pools = items.groupBy(items.drop("item", "weight").columns).agg(
         F.sum("weight").alias("weight")
     )
-    pool_pairs = salted_join(
+    # Two pools meet under each name that they share, and count under the first.
+    first_shared = F.array_min(F.array_intersect("reader_names", "item_names"))
+    pairs = salted_join(
         reader_pools.withColumn("principal", F.explode("reader_names")),
         item_pools.withColumn("principal", F.explode("item_names")),
         keys,
         _SALTS,
-    ).where(F.col("principal") == F.array_min(F.array_intersect("reader_names", "item_names")))
-    pool_sums = pool_pairs.groupBy("pool", *by).agg(*sums)
-    pooled = salted_join(popular_readers.select("reader", "pool"), pool_sums, ["pool"], _SALTS)
-
-    uncounted = ~access.may_read("item_names", "reader_names")
-    single = add_up(skew_join(other_readers, other_items, keys).where(uncounted))
-    totals = [F.sum(name).alias(name) for name in measures]
-    return pooled.drop("pool").unionByName(single).groupBy("reader", *by).agg(*totals)
+    )
+    pool_sums = pairs.where(F.col("principal") == first_shared).groupBy("pool", *by).agg(*sums)
+    return salted_join(readers.select("reader", "pool"), pool_sums, ["pool"], _SALTS).drop("pool")
 
 
 def _popular_names(readers: DataFrame, items: DataFrame, keys: Sequence[str]) -> list[str]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,7 +48,7 @@ class ChunkTable:
         return self.spark.table(self.name)
 
     def changes(self, after: int | None = None) -> DataFrame:
-        """The whole change feed, or only the commits after version ``after``."""
+        """The whole change feed, or only the commits since the table was at version ``after``."""
         state = self._state()
         if after is None:
             return self._feed_reader(state).parquet(f"{state['feed']}/*")
@@ -163,7 +163,7 @@ class ChunkTable:
             raise FileNotFoundError(f"There is no chunk table {self.name}.")
         return state
 
-    def _feed_reader(self, state: dict):
+    def _feed_reader(self, state: dict) -> DataFrameReader:
         return self.spark.read.schema(_feed_schema(state))
 
     @staticmethod

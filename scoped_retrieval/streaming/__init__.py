@@ -1,6 +1,8 @@
 """Structured Streaming jobs.
 
-Logs and feeds arrive days late and more than once, and a dropped revocation is a leak. No stream
-here sets a watermark, so no row is dropped for being late; state is kept in RocksDB instead.
+Logs and feeds arrive days late and more than once, and a dropped revocation is a leak. By default
+no row is dropped for being late, and state is kept for good in RocksDB. The streams over the
+service's logs accept a ``max_lateness`` that bounds their state instead.
+
 Every sink ignores a replayed batch, so a restart neither loses nor doubles anything.
 """

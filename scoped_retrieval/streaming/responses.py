@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scoped_retrieval.functions.access import claimed_names, may_read
-from scoped_retrieval.functions.times import micros_between
 from scoped_retrieval.operators.audits import served_hits
 from scoped_retrieval.operators.requests import STATUS_OK
 from scoped_retrieval.operators.search import fetch
@@ -30,21 +29,24 @@ _TALLIES = """
 
 
 def match(
-    requests: DataFrame, responses: DataFrame, deadline: timedelta, salts: int = 4
+    requests: DataFrame,
+    responses: DataFrame,
+    deadline: timedelta,
+    max_lateness: str | None = None,
+    salts: int = 4,
 ) -> DataFrame:
     """Each distinct response with its request, if it was served within ``deadline`` of it.
 
     A storm of retries to one request is spread over ``salts`` state partitions.
     """
     pairs = salted_join(
-        responses.dropDuplicates(["response_id"]),
-        requests.dropDuplicates(["request_id"]),
+        runner.once_each(responses, "response_id", "served_at", max_lateness),
+        runner.once_each(requests, "request_id", "received_at", max_lateness),
         ["request_id"],
         salts,
     )
-    microsecond = timedelta(microseconds=1)
-    delay = micros_between("received_at", "served_at")
-    return pairs.where(delay.between(-CLOCK_SKEW // microsecond, deadline // microsecond))
+    received = F.col("received_at")
+    return pairs.where(F.col("served_at").between(received - CLOCK_SKEW, received + deadline))
 
 
 class LeakAlerts:
@@ -62,6 +64,7 @@ class LeakAlerts:
         responses: DataFrame,
         passages: DataFrame,
         every: str | None = None,
+        max_lateness: str | None = None,
     ) -> StreamingQuery:
         """Follow both logs, checking hits against the access lists of ``passages``."""
         claims = claimed_names().alias("claims")
@@ -69,6 +72,7 @@ class LeakAlerts:
             requests.select("request_id", "received_at", "caller", claims),
             responses.select("response_id", "request_id", "served_at", "hit_ids"),
             self.deadline,
+            max_lateness,
         )
 
         def check(batch: DataFrame, batch_id: int) -> None:
@@ -98,12 +102,16 @@ class UnansweredRequests:
         self.tallies = KeyedTable(spark, f"{folder}/tallies", ["request_id"])
 
     def start(
-        self, requests: DataFrame, responses: DataFrame, every: str | None = None
+        self,
+        requests: DataFrame,
+        responses: DataFrame,
+        every: str | None = None,
+        max_lateness: str | None = None,
     ) -> StreamingQuery:
         """Follow both logs."""
         calls = requests.select("request_id", "received_at", "caller")
         replies = responses.select("response_id", "request_id", "served_at", "status_code")
-        timely = match(calls, replies, self.deadline)
+        timely = match(calls, replies, self.deadline, max_lateness)
         events = timely.unionByName(calls, allowMissingColumns=True)
         return runner.start(events, self.folder, self._tally, every)
 

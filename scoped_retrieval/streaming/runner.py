@@ -18,6 +18,17 @@ _STATE_DEFAULTS = {
 }
 
 
+def once_each(log: DataFrame, key: str, event_time: str, max_lateness: str | None) -> DataFrame:
+    """A stream without its repeated rows.
+
+    With a ``max_lateness`` such as ``"7 days"``, later rows are dropped, and this and the stateful
+    steps after it forget what is older.
+    """
+    if max_lateness is None:
+        return log.dropDuplicates([key])
+    return log.withWatermark(event_time, max_lateness).dropDuplicates([key, event_time])
+
+
 def start(
     stream: DataFrame,
     folder: str,

@@ -29,9 +29,12 @@ class AnswerService:
         self.index = index
         self.answers = BatchFolder(spark, f"{folder}/answers", _ANSWERS)
 
-    def start(self, requests: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, requests: DataFrame, every: str | None = None, max_lateness: str | None = None
+    ) -> StreamingQuery:
         """Serve a stream of raw calls with a JSON ``body``, or of decoded messages and filters."""
-        distinct = requests.drop("embedding").dropDuplicates(["request_id"])
+        calls = requests.drop("embedding")
+        distinct = runner.once_each(calls, "request_id", "received_at", max_lateness)
         decoded = parse(distinct).drop("body") if "body" in requests.columns else distinct
         return runner.start(decoded, self.folder, self._answer, every)
 

@@ -32,12 +32,14 @@ class RequestWindows:
         self.folder, self.length, self.slide = folder, length, slide
         self.counts = KeyedTable(spark, f"{folder}/counts", ["window_start", "principal", "caller"])
 
-    def start(self, requests: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, requests: DataFrame, every: str | None = None, max_lateness: str | None = None
+    ) -> StreamingQuery:
         """Follow a stream of requests."""
         counts = (
             validate(requests)
             .select("request_id", "received_at", "caller", "principals", "error")
-            .dropDuplicates(["request_id"])
+            .transform(runner.once_each, "request_id", "received_at", max_lateness)
             .withColumn("principal", F.explode_outer("principals"))
             .groupBy(F.window("received_at", self.length, self.slide), "principal", "caller")
             .agg(F.count("*").alias("requests"), F.count("error").alias("rejected"))
@@ -73,19 +75,23 @@ class CallerSessions:
         self.folder, self.gap_minutes = folder, gap_minutes
         self.slots = KeyedTable(spark, f"{folder}/slots", ["caller", "slot", "claim"])
 
-    def start(self, requests: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, requests: DataFrame, every: str | None = None, max_lateness: str | None = None
+    ) -> StreamingQuery:
         """Follow a stream of requests. Those without a caller belong to no session."""
-        slot = F.window("received_at", f"{self.gap_minutes} minutes")["start"]
+        slot = F.window("received_at", f"{self.gap_minutes} minutes")
         slots = (
             requests.where(F.col("caller").isNotNull())
             .select("request_id", "received_at", "caller", claimed_names().alias("claim"))
-            .dropDuplicates(["request_id"])
-            .groupBy("caller", slot.alias("slot"), "claim")
+            .transform(runner.once_each, "request_id", "received_at", max_lateness)
+            .groupBy("caller", slot, "claim")
             .agg(
                 F.min("received_at").alias("started_at"),
                 F.max("received_at").alias("ended_at"),
                 F.count("*").alias("requests"),
             )
+            .withColumn("slot", F.col("window.start"))
+            .drop("window")
         )
         return runner.start(
             slots, self.folder, lambda changed, _: self.slots.upsert(changed), every, "update"

@@ -8,7 +8,9 @@ import pytest
 from scoped_retrieval.jobs import indexing, shared_sql, streams, streams_sql
 from scoped_retrieval.sources.inputs import Inputs
 from scoped_retrieval.streaming import loading, runner
+from scoped_retrieval.streaming.responses import UnansweredRequests
 from scoped_retrieval.streaming.serving import AnswerService
+from scoped_retrieval.streaming.traffic import CallerSessions, RequestWindows
 from scoped_retrieval.workspace import Workspace
 from tests.support import awkward, brute_force
 from tests.support.compare import assert_same, pick, read_distinct, read_rows, rows_of, run_sql
@@ -92,6 +94,23 @@ def test_coverage_survives_a_stop_between_its_tables(spark, awkward_dir, setting
     assert_same(counts, final_state("stream_acl_coverage", awkward_dir))
 
 
+@pytest.mark.parametrize(
+    "name, kind",
+    [
+        ("stream_request_windows", RequestWindows),
+        ("stream_caller_sessions", CallerSessions),
+        ("stream_unanswered_requests", UnansweredRequests),
+    ],
+)
+def test_a_lateness_limit_frees_old_state(spark, sample_dir, tmp_path, name, kind):
+    report, logs = kind(spark, str(tmp_path)), map(Inputs(spark, sample_dir).stream, STREAMED[name])
+    query = report.start(*logs, max_lateness="1 day")
+    query.awaitTermination()
+    first, last = (query.recentProgress[batch].stateOperators for batch in (0, -1))
+    assert all(now.numRowsTotal < then.numRowsTotal / 5 for then, now in zip(first, last))
+    assert_same(report.read(), final_state(name, sample_dir))
+
+
 def test_a_rebuilt_index_is_given_the_whole_feed_again(spark, awkward_dir, settings):
     streams.stream_index_sync(spark, awkward_dir, settings)
     indexing.index_create(spark, awkward_dir, settings)
