@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import threading
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 def once_each(log: DataFrame, key: str, event_time: str, max_lateness: str | None) -> DataFrame:
@@ -54,7 +56,7 @@ def start(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(**trigger)
-    with _state_defaults(spark):
+    with _STARTING, _state_defaults(spark):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
 
 

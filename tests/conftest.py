@@ -4,10 +4,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from scoped_retrieval.plans import sizing
 from scoped_retrieval.settings import Settings
 from tests.support import awkward
-from tests.support.sessions import configured
+from tests.support.sessions import LARGE_PLANS, configured
 
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
@@ -69,7 +68,5 @@ def settings(tmp_path) -> Settings:
 
 @pytest.fixture
 def large_plans(spark):
-    """Lower the size limits, so that small data takes the plans meant for large data."""
-    limits = {sizing.BROADCAST_BYTES: 0, sizing.TILE_ROWS: 24, sizing.TASK_ROWS: 12}
-    with configured(spark, limits | {"spark.sql.autoBroadcastJoinThreshold": -1}):
+    with configured(spark, LARGE_PLANS):
         yield

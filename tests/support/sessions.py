@@ -4,6 +4,16 @@ import contextlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scoped_retrieval.plans import sizing
+
+# Limits so low that small data takes the plans meant for large data.
+LARGE_PLANS = {
+    sizing.BROADCAST_BYTES: 0,
+    sizing.TILE_ROWS: 24,
+    sizing.TASK_ROWS: 12,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+
 
 @contextlib.contextmanager
 def configured(spark: SparkSession, settings: dict):

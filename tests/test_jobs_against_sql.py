@@ -1,11 +1,14 @@
 """Holds every job that has a statement in SQL to that statement."""
 
 import importlib
+import itertools
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from scoped_retrieval.__main__ import all_jobs
-from tests.support.compare import assert_same, run_sql
+from tests.support.compare import assert_same, rows_of, run_sql
+from tests.support.sessions import LARGE_PLANS, configured
 
 JOBS = all_jobs()
 STATEMENTS = {
@@ -23,19 +26,50 @@ SIZE_DEPENDENT = """
 """.split()
 
 
+def run_side_by_side(request, spark, folders: list[str]) -> dict[tuple[str, str], Future]:
+    """Run the jobs of a class's selected tests on each folder. One alone leaves most cores idle."""
+    tests = [item for item in request.session.items if item.cls is request.cls]
+    names = dict.fromkeys(item.callspec.params["name"] for item in tests)
+
+    def run(name: str, folder: str) -> list[dict]:
+        return rows_of(JOBS[name](spark, folder))
+
+    with ThreadPoolExecutor(4) as pool:
+        return {case: pool.submit(run, *case) for case in itertools.product(names, folders)}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_equals_its_statement(spark, data_dir, name):
-    expected = run_sql(data_dir, STATEMENTS[name])
-    assert expected
-    assert_same(JOBS[name](spark, data_dir), expected)
+class TestOrdinaryPlans:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, sample_dir, awkward_dir):
+        return run_side_by_side(request, spark, [sample_dir, awkward_dir])
+
+    def test_job_equals_its_statement(self, results, data_dir, name):
+        expected = run_sql(data_dir, STATEMENTS[name])
+        assert expected
+        assert_same(results[name, data_dir].result(), expected)
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
-def test_plans_for_large_data_give_the_same_rows(spark, awkward_dir, large_plans, name):
-    assert_same(JOBS[name](spark, awkward_dir), run_sql(awkward_dir, STATEMENTS[name]))
+class TestPlansForLargeData:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, awkward_dir):
+        with configured(spark, LARGE_PLANS):
+            return run_side_by_side(request, spark, [awkward_dir])
+
+    def test_job_equals_its_statement(self, results, awkward_dir, name):
+        assert_same(results[name, awkward_dir].result(), run_sql(awkward_dir, STATEMENTS[name]))
 
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - {"embed_with_model"}))
-def test_job_copes_with_empty_tables(spark, empty_dir, name):
-    expected = run_sql(empty_dir, STATEMENTS[name]) if name in STATEMENTS else []
-    assert_same(JOBS[name](spark, empty_dir), expected)
+class TestEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, empty_dir):
+        return run_side_by_side(request, spark, [empty_dir])
+
+    def test_job_copes(self, results, empty_dir, name):
+        expected = run_sql(empty_dir, STATEMENTS[name]) if name in STATEMENTS else []
+        assert_same(results[name, empty_dir].result(), expected)
