@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scoped_retrieval.functions.vectors import from_matrix, is_usable
+from scoped_retrieval.functions.vectors import from_matrix, is_usable, to_matrix
 from scoped_retrieval.operators.changes import last_entries, outranks
 from scoped_retrieval.operators.clustering import Cells, learn_centres
 from scoped_retrieval.plans import sizing
@@ -31,6 +31,7 @@ class CellIndex:
         self.spark = spark
         self.dimension = dimension
         self.versions = Versions(spark, folder)
+        self._centres: dict[str, np.ndarray] = {}
         self._last_scan: tuple[list[str], DataFrame] | None = None
 
     def exists(self) -> bool:
@@ -52,9 +53,12 @@ class CellIndex:
     def centres(self) -> np.ndarray:
         """The saved centres, one row per cell."""
         folder = self.versions.current()["centres"]
-        saved = self.spark.read.schema("cell LONG, centre ARRAY<DOUBLE>").parquet(folder).toArrow()
-        values = saved.sort_by("cell")["centre"].combine_chunks().flatten().to_numpy()
-        return values.reshape(-1, self.dimension)
+        if folder not in self._centres:
+            saved = self.spark.read.schema("cell LONG, centre ARRAY<DOUBLE>").parquet(folder)
+            self._centres = {
+                folder: to_matrix(saved.toArrow().sort_by("cell")["centre"].combine_chunks())
+            }
+        return self._centres[folder]
 
     def entries(self) -> DataFrame:
         """All stored rows, those without a cell included."""

@@ -13,10 +13,15 @@ from pyspark.sql import SparkSession
 
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 
-# The pattern by which this family of vocabularies cuts text before merging bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pattern by which this family of vocabularies cuts text before merging bytes. The atomic group
+# and the branch for trailing white space change no piece; they only spare the matcher backtracking.
+SPLIT_PATTERN = (
+    r"(?>'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s++$|\s+(?!\S)|\s+"
+)
 
-_LONG_BLANK = re.compile(r"[^\S\x1c-\x1f]{10000,}")
+# Python counts four control characters as white space that the pattern's matcher does not.
+_BLANK = r"[^\S\x1c-\x1f]"
+_LONG_BLANK = re.compile(rf"{_BLANK}(?<!{_BLANK}{{2}}){_BLANK}{{9999,}}")
 
 
 def broadcast_encoding(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -48,9 +53,7 @@ def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
 def _broadcast(context: SparkContext, path: str) -> Broadcast:
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    # Trailing white space is one piece under the pattern too; this branch takes it without a stack.
-    pattern = rf"\s++$|{SPLIT_PATTERN}"
     name = os.path.basename(path)
     return context.broadcast(
-        tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     )

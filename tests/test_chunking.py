@@ -1,7 +1,7 @@
 from decimal import Decimal
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -81,6 +81,13 @@ def test_columns_of_any_name_and_type_pass_through(spark):
     ]
 
 
+@given(st.text() | st.text("'sdlmt a1!\n\t\x1c"))
+@settings(deadline=None, max_examples=500)
+def test_tokens_agree_with_another_implementation(spark, text):
+    encoding = vocabulary.broadcast_encoding(spark).value
+    assert vocabulary.encode(encoding, text) == brute_force.tokens(text)
+
+
 def test_long_runs_of_white_space_get_the_usual_tokens(spark):
     encoding = vocabulary.broadcast_encoding(spark).value
     text = "a" + " " * 12_000 + "b" + "\n" * 10_001 + "c \x1c" + " \n" * 6000 + "'s" + " " * 11_000
