@@ -45,8 +45,8 @@ def list_array(items, row_bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(row_bounds, pa.int32()), items)
 
 
-def strings(values: pa.Array) -> np.ndarray:
-    """Arrow strings as Python objects."""
+def objects(values: pa.Array) -> np.ndarray:
+    """Arrow strings, bytes or lists as an array of Python objects."""
     return values.to_numpy(zero_copy_only=False)
 
 
@@ -72,6 +72,6 @@ def row_numbers(row_bounds: np.ndarray) -> np.ndarray:
 def hashes(values: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string, computed once per distinct string."""
     coded = values.dictionary_encode()
-    distinct = strings(coded.dictionary.cast(pa.binary()))
+    distinct = objects(coded.dictionary.cast(pa.binary()))
     table = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
     return table[coded.indices.to_numpy()]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,8 @@ from scoped_retrieval.llm import arrays
 
 SLICE_SIZE = 1 << 20
 
+_ROWS_PER_CONVERSION = 512
+
 
 def text_of(column: str) -> Column:
     """A text column with null as the empty text and broken UTF-8 as replacement characters."""
@@ -31,21 +33,33 @@ def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[pa.Array]:
 
 
 def sliced_udf(
-    compute: Callable[[pa.Array], pa.Array], returns: str, size: int = SLICE_SIZE
-) -> Callable[[Column], Column]:
-    """A column function that gives ``compute`` one slice of strings or lists at a time.
+    compute: Callable[..., pa.Array], returns: str, size: int = SLICE_SIZE
+) -> Callable[..., Column]:
+    """A column function that gives ``compute`` one slice of its arguments at a time.
 
-    Its working memory thus follows ``size`` or the longest value, and not Spark's batch size.
+    The first argument holds strings or lists and sets the slices. Working memory thus follows
+    ``size`` or the longest value, and not Spark's batch size.
     """
 
     def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(compute, slices(batch, size))
+            leading, *others = batch if isinstance(batch, tuple) else (batch,)
+            done = 0
+            for part in slices(leading, size):
+                yield compute(part, *(other.slice(done, len(part)) for other in others))
+                done += len(part)
 
     # The mark keeps the optimizer from evaluating the function again for a filter on its result.
     return F.arrow_udf(by_slice, returns).asNondeterministic()
 
 
+def python_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of some batches as tuples, converted a few at a time."""
+    for batch in batches:
+        for start in range(0, len(batch), _ROWS_PER_CONVERSION):
+            yield from zip(*map(arrays.objects, batch.slice(start, _ROWS_PER_CONVERSION).columns))
+
+
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken, name = {column.lower() for column in rows.columns}, f"_{stem}"

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scoped_retrieval.llm import arrays, batches
@@ -90,7 +90,7 @@ def features(texts: pa.Array, hash_bits: int) -> Iterator[tuple[np.ndarray, np.n
     pairs = np.where(before[:-1] == hashes, np.uint64(1), before[:-1] * arrays.GOLDEN + ~hashes)
     yield table_rows(pairs), bounds
 
-    spelled = arrays.strings(texts)
+    spelled = arrays.objects(texts)
     bounds = arrays.bounds_of([len(_MARGIN) + len(text) for text in spelled])
     characters = arrays.code_points(_MARGIN.join(["", *spelled, ""]))
     ngrams = np.ones(bounds[-1], np.uint64)
@@ -145,8 +145,19 @@ def score_texts(docs: DataFrame, model: Classifier, text: str = "text") -> DataF
 
     A null text scores as the empty one, equal texts score alike, and an empty table stays empty.
     """
+    return docs.withColumn("score", _score(docs.sparkSession, model, text))
+
+
+def keep_accepted(
+    docs: DataFrame, model: Classifier, threshold: float, text: str = "text"
+) -> DataFrame:
+    """The rows that :func:`score_texts` gives at least ``threshold``, with unchanged columns."""
+    return docs.where(_score(docs.sparkSession, model, text) >= threshold)
+
+
+def _score(spark: SparkSession, model: Classifier, text: str) -> Column:
     # The softmax layer is linear, so it can be applied to the table once instead of to each mean.
-    logits = batches.share(docs.sparkSession, (model.embeddings @ model.weights).T.copy())
+    logits = batches.share(spark, (model.embeddings @ model.weights).T.copy())
     bias, hash_bits = model.bias.copy(), model.hash_bits
 
     def score(texts: pa.Array) -> pa.Array:
@@ -155,11 +166,11 @@ def score_texts(docs: DataFrame, model: Classifier, text: str = "text") -> DataF
             counts += np.diff(bounds)
             filled = np.flatnonzero(np.diff(bounds))
             for label, table in enumerate(logits.value):
-                sums[filled, label] += np.add.reduceat(table.take(rows), bounds[filled], dtype=float)
+                found = table.take(rows)
+                sums[filled, label] += np.add.reduceat(found, bounds[filled], dtype=float)
         return pa.array(_softmax(sums / counts[:, None] + bias)[:, 1])
 
-    scores = batches.sliced_udf(score, "DOUBLE", _SLICE_BYTES)
-    return docs.withColumn("score", scores(batches.text_of(text)))
+    return batches.sliced_udf(score, "DOUBLE", _SLICE_BYTES)(batches.text_of(text))
 
 
 def _examples(

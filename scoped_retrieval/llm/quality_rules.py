@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoped_retrieval.llm import arrays, batches
@@ -89,24 +89,14 @@ def apply_rules(
     stays empty.
     """
     ordered = order_rules(docs, rules, text, sample_rows)
-    names = [measure.__name__ for measure in report]
+    return batches.with_fields(docs, _verdict(ordered, text, report))
 
-    def cascade(texts: pa.Array) -> pa.Array:
-        left, rows = Measured(texts), np.arange(len(texts))
-        counts = [pa.array(left[measure], pa.int64()) for measure in report]
-        reasons = np.full(len(texts), None)
-        for rule in ordered:
-            rejected = rule.rejects(left)
-            reasons[rows[rejected]] = rule.name
-            if rejected.all():
-                break
-            left, rows = left.only(~rejected), rows[~rejected]
-        reasons = pa.array(reasons, pa.string())
-        fields = [*counts, reasons.is_null(), reasons]
-        return pa.StructArray.from_arrays(fields, [*names, "kept", "rejected_by"])
 
-    schema = "".join(f"{name} LONG, " for name in names) + "kept BOOLEAN, rejected_by STRING"
-    return batches.with_fields(docs, batches.sliced_udf(cascade, schema)(batches.text_of(text)))
+def keep_passing(
+    docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, text: str = "text"
+) -> DataFrame:
+    """The rows that :func:`apply_rules` keeps, with unchanged columns."""
+    return docs.where(_verdict(order_rules(docs, rules, text), text, ())["kept"])
 
 
 def order_rules(
@@ -134,6 +124,27 @@ def order_rules(
     return order
 
 
+def _verdict(ordered: Sequence[Rule], text: str, report: Sequence[Measure]) -> Column:
+    names = [measure.__name__ for measure in report]
+
+    def cascade(texts: pa.Array) -> pa.Array:
+        left, rows = Measured(texts), np.arange(len(texts))
+        counts = [pa.array(left[measure], pa.int64()) for measure in report]
+        reasons = np.full(len(texts), None)
+        for rule in ordered:
+            rejected = rule.rejects(left)
+            reasons[rows[rejected]] = rule.name
+            if rejected.all():
+                break
+            left, rows = left.only(~rejected), rows[~rejected]
+        reasons = pa.array(reasons, pa.string())
+        fields = [*counts, reasons.is_null(), reasons]
+        return pa.StructArray.from_arrays(fields, [*names, "kept", "rejected_by"])
+
+    schema = "".join(f"{name} LONG, " for name in names) + "kept BOOLEAN, rejected_by STRING"
+    return batches.sliced_udf(cascade, schema)(batches.text_of(text))
+
+
 def _try_rules(docs: DataFrame, rules: Sequence[Rule], text: str, sample_rows: int) -> list:
     """For each combination of verdicts in the sample, its rows and each rule's time on them."""
 
