@@ -5,10 +5,77 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoped_retrieval.llm import quality_classifier, quality_rules, sharding, tables, text_measures
+from scoped_retrieval.llm import (
+    extraction,
+    near_duplicates,
+    neighbours,
+    packing,
+    quality_classifier,
+    quality_rules,
+    sentence_pieces,
+    sharding,
+    tables,
+    text_measures,
+    token_counts,
+)
 
 SHARDS = 24
 QUALITY_THRESHOLD = 0.3
+SEQUENCE_TOKENS = 2048
+END_ID = 1
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the main text of every page with the template of its host."""
+    extracted = extraction.extract_text(tables.read(spark, folder, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document the id and size of its class of exact and near copies."""
+    return near_duplicates.duplicate_classes(tables.read(spark, folder, "documents"))
+
+
+def find_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """Index all embeddings, and find the ten nearest to each whose id is divisible by 100."""
+    rows = tables.read(spark, folder, "embeddings")
+    hits = neighbours.search(neighbours.build_index(rows), rows.where(F.col("vec_id") % 100 == 0))
+    return hits.withColumnsRenamed({"id": "vec_id", "distance": "score"})
+
+
+def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Count every document's bytes and tokens, and flag those too long for one sequence."""
+    return token_counts.count_tokens(tables.read(spark, folder, "documents")).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > SEQUENCE_TOKENS).alias("over_limit"),
+    )
+
+
+def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document as SentencePiece ids, and say whether they decode to its text."""
+    encoded = sentence_pieces.encode_texts(tables.read(spark, folder, "documents"))
+    return sentence_pieces.decode_ids(encoded).select(
+        "doc_id",
+        "ids",
+        F.array_size("ids").cast("long").alias("n_tokens"),
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
+    )
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens, and list where each piece lies."""
+    docs = tables.read(spark, folder, "documents")
+    return packing.list_pieces(packing.pack_documents(docs, END_ID, SEQUENCE_TOKENS)).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
