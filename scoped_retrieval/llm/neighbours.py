@@ -161,11 +161,11 @@ def _search_segments(
         return pa.table([np.concatenate(column) for column in zip(*hits)], schema=_HITS)
 
     demand = visitors.groupBy(*_SEGMENT).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    copies = segments.join(demand, _SEGMENT).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    )
-    blocks = skew_join(visitors, demand, _SEGMENT).withColumn(
-        "block", F.pmod(F.xxhash64("query_id"), F.col("blocks"))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    own_block = F.pmod(F.xxhash64("query_id"), F.col("blocks")).alias("block")
+    copies = segments.join(demand, _SEGMENT).select(*_SEGMENT, every_block, "content")
+    blocks = skew_join(visitors, demand, _SEGMENT).select(
+        *_SEGMENT, own_block, "query_id", "vector", "within"
     )
     return (
         copies.groupBy(*_SEGMENT, "block")
