@@ -16,7 +16,7 @@ def last_message(messages: Column | str = "messages", role: str | None = None) -
     """The content of the last message, or of the last one with ``role``; null without one."""
     if role is not None:
         messages = F.filter(messages, lambda message: message["role"] == role)
-    return F.try_element_at(messages, F.lit(-1))["content"]
+    return F.get(messages, F.array_size(messages) - 1)["content"]
 
 
 def single_message(question: Column) -> Column:
