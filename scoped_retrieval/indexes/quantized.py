@@ -1,7 +1,9 @@
 """A compressed copy of an index's vectors, at nine bits per number.
 
-Each vector is scaled so that its largest number is 255, which the cosine ignores, and then snapped
-to whole numbers. The ninth bit halves the error for vectors that one number dominates.
+Each vector is scaled to length 1 and snapped to a grid so fine that it moves by at most 0.008,
+which bounds the error of every cosine, whatever the vector. The whole numbers are Rice-coded: a
+sign and five low bits each, and the rest in unary. A unit vector's numbers have so small a sum that
+the unary parts always fit into three bits per number.
 """
 
 from __future__ import annotations
@@ -13,12 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoped_retrieval.functions.vectors import is_usable, to_matrix
+from scoped_retrieval.functions.vectors import is_usable, to_matrix, unit_rows
 from scoped_retrieval.operators.scoring import VectorScore
 from scoped_retrieval.operators.search import Scoring, Search, best_matches
 from scoped_retrieval.plans.sizing import spread
 
-_LARGEST = 255
+# Steps per unit, over the square root of the dimension.
+_FINENESS = 62.5
+_LOW_BITS, _UNARY_BITS = 5, 3
 
 
 def compress(passages: DataFrame, dimension: int) -> DataFrame:
@@ -26,11 +30,7 @@ def compress(passages: DataFrame, dimension: int) -> DataFrame:
 
     @F.arrow_udf("binary")
     def encode(vectors: pa.Array) -> pa.Array:
-        matrix = to_matrix(vectors)
-        scale = _LARGEST / np.abs(matrix).max(axis=1, keepdims=True)
-        levels = np.rint(matrix * scale).astype(np.int16)
-        high, low = (levels >> 1).astype(np.int8), np.packbits(levels & 1, axis=1)
-        return pa.array([row.tobytes() for row in np.hstack([high.view(np.uint8), low])])
+        return pa.array([row.tobytes() for row in _encode(to_matrix(vectors))])
 
     usable = spread(passages.where(is_usable("embedding", dimension)))
     return usable.withColumn("code", encode("embedding")).drop("embedding")
@@ -49,7 +49,19 @@ def quantized_join(
     )
 
 
+def _encode(matrix: np.ndarray) -> np.ndarray:
+    count, dimension = matrix.shape
+    sizes = np.rint(np.abs(unit_rows(matrix)) * _FINENESS * dimension**0.5).astype(np.int32)
+    low = (sizes << 1 | (matrix < 0)).astype(np.uint8)[:, :, None]
+    fixed = np.unpackbits(low, axis=2, count=_LOW_BITS + 1, bitorder="little").reshape(count, -1)
+    unary = np.zeros((count, _UNARY_BITS * dimension), np.uint8)
+    np.put_along_axis(unary, np.cumsum((sizes >> _LOW_BITS) + 1, axis=1) - 1, 1, axis=1)
+    return np.packbits(np.hstack([fixed, unary]), axis=1)
+
+
 def _decode(codes: pa.Array, dimension: int) -> np.ndarray:
     packed = np.frombuffer(b"".join(codes.to_pylist()), np.uint8).reshape(len(codes), -1)
-    low = np.unpackbits(packed[:, dimension:], axis=1, count=dimension)
-    return packed[:, :dimension].view(np.int8) * 2.0 + low
+    fixed, unary = np.hsplit(np.unpackbits(packed, axis=1), [(_LOW_BITS + 1) * dimension])
+    low = np.packbits(fixed.reshape(len(codes), dimension, -1), axis=2, bitorder="little")[:, :, 0]
+    high = np.diff(np.nonzero(unary)[1].reshape(len(codes), dimension), prepend=-1) - 1
+    return (high << _LOW_BITS | low >> 1) * np.where(low & 1, -1.0, 1.0)
