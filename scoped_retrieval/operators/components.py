@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from scoped_retrieval.plans import sizing
 from scoped_retrieval.plans.skew import skew_join
 
+_MERGES = "node STRING, root STRING, order LONG"
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each ``node`` with a ``component`` that exactly its connected nodes share.
@@ -30,10 +32,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         remaining = sizing.measure(undirected.distinct())
         if remaining.count == 0:
             return labels
+        tasks = math.ceil(remaining.count / task_rows)
+        ordered = remaining.rows.withColumns(
+            {f"{end}_order": F.xxhash64(F.lit(seed), end) for end in "ab"}
+        )
+        if tasks == 1:
+            # One task's share is all that is left, so its merges complete the components.
+            last = ordered.repartition(1).mapInArrow(_merge_in_task, _MERGES).drop("order")
+            return _relabel(labels, sizing.measure(last).for_join(), "component")
         merged = sizing.materialize(
-            remaining.rows.repartitionByRange(math.ceil(remaining.count / task_rows), "a", "b")
-            .withColumns({f"{end}_order": F.xxhash64(F.lit(seed), end) for end in "ab"})
-            .mapInArrow(_merge_in_task, "node STRING, root STRING, order LONG")
+            ordered.repartitionByRange(tasks, "a", "b")
+            .mapInArrow(_merge_in_task, _MERGES)
             .groupBy("node")
             .agg(F.min_by("root", "order").alias("root"))
         )
