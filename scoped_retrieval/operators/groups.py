@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scoped_retrieval.functions.access import claimed_names
 from scoped_retrieval.plans import sizing
-from scoped_retrieval.plans.skew import skew_join
+from scoped_retrieval.plans.skew import fan_out_join, skew_join
 
 # Up to this many longest paths per member, doubling finds few paths twice.
 _THIN_FRONTIER = 4
@@ -55,7 +55,8 @@ def with_trusted_principals(requests: DataFrame, held: DataFrame) -> DataFrame:
     held = held.select("caller", "principal")
     claims = requests.withColumn("principal", F.explode_outer(claimed_names()))
     upheld = skew_join(claims, held, ["caller", "principal"], "left_semi")
-    granted = skew_join(claims.where(F.col("principal").isNull()).drop("principal"), held, "caller")
+    unclaimed = claims.where(F.col("principal").isNull()).drop("principal")
+    granted = fan_out_join(unclaimed, held, ["caller"])
     return upheld.unionByName(granted).withColumn("principals", F.array("principal"))
 
 
@@ -105,7 +106,7 @@ def _extend(paths: DataFrame, onward: DataFrame) -> DataFrame:
     second = onward.select(
         F.col("member_name").alias("via"), "group_name", F.col("depth").alias("further")
     )
-    return skew_join(first, second, "via").select(
+    return fan_out_join(first, second, ["via"]).select(
         "member_name", "group_name", (F.col("depth") + F.col("further")).alias("depth")
     )
 

@@ -11,9 +11,8 @@ from scoped_retrieval.functions import access
 from scoped_retrieval.functions.text import row_digest
 from scoped_retrieval.operators import groups
 from scoped_retrieval.plans import sizing
-from scoped_retrieval.plans.skew import salted_join, skew_join
+from scoped_retrieval.plans.skew import crowded_keys, salted_join, skew_join
 
-_MAX_POPULAR_NAMES = 1000
 _SALTS = 16
 
 
@@ -45,16 +44,17 @@ def sum_readable(
     def add_up(pairs: DataFrame) -> DataFrame:
         return pairs.drop("principal").distinct().groupBy("reader", *by).agg(*sums)
 
-    popular = _popular_names(readers, items, keys)
-    if not popular:
+    popular = crowded_keys(readers, items, keys)
+    if popular.count == 0:
         return add_up(skew_join(readers, items, keys))
 
-    is_popular = F.col("principal").isin(popular)
-
     def split(side: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
         names = F.sort_array(F.collect_list("principal")).alias(f"{key}_names")
-        holders = side.where(is_popular).groupBy(side.drop("principal").columns).agg(names)
-        rest = skew_join(side.where(~is_popular), holders.select(key, f"{key}_names"), key, "left")
+        crowded, others = (
+            skew_join(side, popular.for_join(), keys, how) for how in ("left_semi", "left_anti")
+        )
+        holders = crowded.groupBy(side.drop("principal").columns).agg(names)
+        rest = skew_join(others, holders.select(key, f"{key}_names"), key, "left")
         return holders, rest
 
     popular_readers, other_readers = split(readers, "reader")
@@ -87,15 +87,6 @@ def _sum_by_pools(
     return salted_join(readers.select("reader", "pool"), pool_sums, ["pool"], _SALTS).drop("pool")
 
 
-def _popular_names(readers: DataFrame, items: DataFrame, keys: Sequence[str]) -> list[str]:
-    held = readers.groupBy(*keys).agg(F.count("*").cast("double").alias("readers"))
-    listed = items.groupBy(*keys).agg(F.count("*").alias("items"))
-    pairs = F.col("readers") * F.col("items")
-    task_rows = sizing.limit(held.sparkSession, sizing.TASK_ROWS)
-    crowded = held.join(listed, keys).where(pairs > task_rows)
-    return [row.principal for row in crowded.orderBy(pairs.desc()).take(_MAX_POPULAR_NAMES)]
-
-
 def reader_classes(passages: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """Passages as items for :func:`sum_readable`: one item per set of readers and ``columns``."""
     return (

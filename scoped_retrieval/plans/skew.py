@@ -42,6 +42,41 @@ def salted_join(left: DataFrame, right: DataFrame, keys: Sequence[str], salts: i
     return dealt.join(copied, [*keys, "_salt"]).drop("_salt")
 
 
+def crowded_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> sizing.Measured:
+    """The keys on which a join makes more rows than one task should, with the ``tasks`` needed."""
+    lefts = left.groupBy(*keys).agg(F.count("*").cast("double").alias("_lefts"))
+    rights = right.groupBy(*keys).agg(F.count("*").alias("_rights"))
+    task_rows = sizing.limit(left.sparkSession, sizing.TASK_ROWS)
+    tasks = F.ceil(F.col("_lefts") * F.col("_rights") / task_rows).alias("tasks")
+    needs = lefts.join(rights, list(keys)).select(*keys, tasks)
+    return sizing.measure(needs.where(F.col("tasks") > 1))
+
+
+def fan_out_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which each key is salted as much as its own number of pairs calls for."""
+    crowded = crowded_keys(left, right, keys)
+    if crowded.count == 0:
+        return skew_join(left, right, keys)
+    salts = F.least(F.coalesce("tasks", F.lit(1)), F.lit(_shuffle_tasks(left)))
+    dealt, copied = (
+        side.join(crowded.for_join(), list(keys), "left").withColumn("_salt", salt).drop("tasks")
+        for side, salt in [
+            (left, F.pmod(F.xxhash64(*_hashable(left)), salts)),
+            (right, F.explode(F.sequence(F.lit(0), salts - 1))),
+        ]
+    )
+    dealt, copied = (s.repartition(_shuffle_tasks(s), *keys, "_salt") for s in (dealt, copied))
+    return dealt.join(copied, [*keys, "_salt"]).drop("_salt")
+
+
+def _shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _hashable(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if "map<" not in kind]
+
+
 def first_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int
 ) -> DataFrame:

@@ -8,9 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoped_retrieval.jobs import access, search, serving
-from scoped_retrieval.operators import chunking
-from scoped_retrieval.plans import sizing, skew
-from scoped_retrieval.plans.sums import sum_over
+from scoped_retrieval.operators import chunking, readership
+from scoped_retrieval.plans import sizing, skew, sums
 from scoped_retrieval.sources.inputs import Inputs
 from tests.support.sessions import configured, final_plan
 
@@ -110,9 +109,41 @@ def test_a_running_minimum_carries_across_stretches(hot_rows, inclusive):
         assert row.low == min(earlier - {None}, default=None)
 
 
-def test_matrices_are_summed_in_a_tree(spark):
+@pytest.mark.parametrize("collected_bytes", [0, 1 << 20])
+def test_matrices_are_summed_in_a_tree(spark, monkeypatch, collected_bytes):
+    monkeypatch.setattr(sums, "_COLLECTED_BYTES", collected_bytes)
+    monkeypatch.setattr(sums, "_BLOCK_VALUES", 1)
+    frame, collected = type(spark.range(0)), []
+    collect = frame.collect
+    monkeypatch.setattr(frame, "collect", lambda rows: collected.extend(collect(rows)) or collected)
+
     def addend(batch):
         return np.array([[len(batch), sum(batch["id"].to_pylist())]])
 
-    total = sum_over(spark.range(0, 1000, 1, 70), addend, np.zeros((1, 2), np.int64))
+    total = sums.sum_over(spark.range(0, 1000, 1, 70), addend, np.zeros((1, 2), np.int64))
     assert total.tolist() == [[1000, 499_500]]
+    assert len(collected) == (140 if collected_bytes else 2)
+
+
+def test_a_key_that_fans_out_is_joined_in_several_tasks(spark, large_plans):
+    left = spark.range(60).selectExpr("if(id < 40, 0, id) AS key", "id AS a")
+    right = left.withColumnRenamed("a", "b")
+    joined = skew.fan_out_join(left, right, ["key"]).withColumn("task", F.spark_partition_id())
+    rows = joined.collect()
+    assert sorted(row[:3] for row in rows) == sorted(left.join(right, "key").collect())
+    assert len({row.task for row in rows if row.key == 0}) > 2
+
+
+def test_any_number_of_crowded_names_is_pooled(spark, large_plans, monkeypatch):
+    readers = spark.range(4800).selectExpr("id AS reader", "string(id % 1200) AS principal")
+    items = readers.selectExpr("reader AS item", "principal", "1L AS weight")
+    paired_singly = []
+
+    def watched_join(left, right, keys, how="inner"):
+        if how == "inner":
+            paired_singly.append(left.count())
+        return skew.skew_join(left, right, keys, how)
+
+    monkeypatch.setattr(readership, "skew_join", watched_join)
+    counts = readership.sum_readable(readers, items, {"items": F.lit(True)})
+    assert counts.groupBy("items").count().collect() == [(4, 4800)] and paired_singly == [0]
