@@ -2,6 +2,9 @@
 
 Words that occur in the same passages get similar vectors, so a question can find a passage with
 which it shares no word. The singular vectors come from subspace iteration (Halko et al., 2011).
+
+Every word counts, however rare. The model keeps no list of words: each is hashed to two signed
+slots of a table, and two words hardly ever share both (Serrà and Karatzoglou, 2017).
 """
 
 from __future__ import annotations
@@ -14,36 +17,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoped_retrieval.embedders.base import Embedder, Model
-from scoped_retrieval.functions import ragged
 from scoped_retrieval.functions.vectors import from_matrix, unit_rows
 from scoped_retrieval.functions.words import count_words, split_words
-from scoped_retrieval.operators.keyword import word_statistics
 from scoped_retrieval.plans import sizing
 from scoped_retrieval.plans.sums import sum_over
 from scoped_retrieval.sources.versions import Versions
 
-# The model goes to every task, so it knows at most this many of the commonest words.
-VOCABULARY_SIZE = 32_768
+SLOTS = 1 << 16
 
+_SLOTS_PER_WORD = 2
 _PASSES = 2
 _SPARE_DIRECTIONS = 8
 
 
 def fit_latent_model(chunks: DataFrame, folder: str, dimension: int = 256, seed: int = 0) -> None:
-    """Learn a vector for each common word of the texts in ``chunk``, and save them.
+    """Learn vectors for all words of the texts in ``chunk``, and save them.
 
     Copies of a text count once, so that boilerplate does not claim a direction of its own. All
     directions are given equal variance, or those that merely tell languages apart would dominate.
     """
     spark = chunks.sparkSession
     texts = sizing.measure(sizing.spread(chunks.select("chunk").dropna().distinct()))
-    holders, _ = word_statistics(texts.rows)
-    vocabulary = (
-        holders.orderBy(F.desc("holders"), "word")
-        .limit(VOCABULARY_SIZE)
-        .select("word", F.log((texts.count + 1) / F.col("holders")).alias("rarity"))
-        .toArrow()
-    )
+
+    def count_holders(batch: pa.RecordBatch) -> np.ndarray:
+        return np.bincount(_hashed_words(batch["chunk"])[1].ravel(), minlength=SLOTS)
+
+    holders = sum_over(texts.rows, count_holders, np.zeros(SLOTS, np.int64))
+    used = np.flatnonzero(holders)
+    vocabulary = pa.table({"slot": used, "rarity": np.log(1 + texts.count / holders[used])})
     shape = len(vocabulary), dimension + _SPARE_DIRECTIONS
     directions = np.random.default_rng(seed).standard_normal(shape, np.float32)
     for _ in range(_PASSES):
@@ -63,9 +64,9 @@ def fit_latent_model(chunks: DataFrame, folder: str, dimension: int = 256, seed:
 
 
 def latent_embedder(spark: SparkSession, folder: str) -> Embedder:
-    """The embedder last saved in ``folder``. Its vectors have length 1, or 0 for unknown words."""
+    """The embedder last saved in ``folder``. Vectors have length 1, or 0 without a known slot."""
     note = Versions(spark, folder).current()
-    words = spark.read.parquet(note["words"]).toArrow()
+    words = spark.read.parquet(note["words"]).toArrow().sort_by("slot")
     basis = words["vector"].combine_chunks().flatten().to_numpy().reshape(-1, note["dimension"])
     shared = spark.sparkContext.broadcast((words.drop_columns("vector"), basis))
 
@@ -80,13 +81,28 @@ def latent_embedder(spark: SparkSession, folder: str) -> Embedder:
     return Embedder(note["name"], note["dimension"], load, batch_size=10_000)
 
 
+def _hashed_words(texts: pa.Array | list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each text and distinct word: the text, the word's slots, and its signed weights."""
+    rows, codes, seen = split_words(texts)
+    rows, codes, repeats = count_words(rows, codes)
+    size = 4 * _SLOTS_PER_WORD
+    digests = (hashlib.sha256(word.encode()).digest()[:size] for word in seen.to_pylist())
+    hashes = np.frombuffer(b"".join(digests), "<i4").reshape(-1, _SLOTS_PER_WORD)[codes]
+    return rows, hashes % SLOTS, np.where(hashes < 0, -1, 1) * (1 + np.log(repeats))[:, None]
+
+
 def _tf_idf(texts: list[str], vocabulary: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, column and value of each entry of the texts' TF-IDF matrix, whose rows have length 1."""
-    rows, codes, seen = split_words(texts)
-    rows, columns, repeats = count_words(rows, ragged.encode(seen, vocabulary["word"])[codes])
-    values = (1 + np.log(repeats)) * vocabulary["rarity"].to_numpy()[columns]
+    rows, slots, weights = _hashed_words(texts)
+    column_of = np.full(SLOTS, -1)
+    column_of[vocabulary["slot"]] = np.arange(len(vocabulary))
+    known = (column_of[slots] >= 0).all(axis=1)
+    columns = column_of[slots[known]]
+    # A word is at least as rare as the rarer of its slots.
+    values = weights[known] * vocabulary["rarity"].to_numpy()[columns].max(axis=1, keepdims=True)
+    rows, values = np.repeat(rows[known], _SLOTS_PER_WORD), values.ravel()
     lengths = np.sqrt(np.bincount(rows, values**2))
-    return rows, columns, (values / lengths[rows]).astype(np.float32)
+    return rows, columns.ravel(), (values / lengths[rows]).astype(np.float32)
 
 
 def _co_occurrence_times(texts: DataFrame, vocabulary: pa.Table, basis: np.ndarray) -> np.ndarray:
