@@ -52,6 +52,12 @@ def accepted_values(column: str, filters: Column | str = "filters") -> Column:
     )
 
 
+def require_columns(passages: DataFrame, columns: Sequence[str]) -> None:
+    """Raise ``ValueError`` unless the passages have all of the filter columns."""
+    if missing := sorted(set(columns) - set(passages.columns)):
+        raise ValueError(f"The passages lack the filter columns {missing}.")
+
+
 def held_values(passages: DataFrame, column: str) -> Column:
     """A filter column as a list of strings, whether it holds one value or several."""
     is_list = isinstance(passages.schema[column].dataType, ArrayType)
@@ -64,11 +70,11 @@ def accepts(accepted: Column, held: Column) -> Column:
 
 
 def permits(filters: Column | str = "filters", columns: Sequence[str] = FILTER_COLUMNS) -> Column:
-    """Whether the filters permit the passage whose string ``columns`` are in the same row.
+    """Whether the filters permit the passage whose single-valued ``columns`` are in that row.
 
     All keys must be met, each by any one of its values. An unknown key permits nothing.
     """
     allowed = may_read(ACCESS_KEY, claimed_names(filters)) & ~has_unknown_filter(filters, columns)
     for column in columns:
-        allowed &= accepts(accepted_values(column, filters), F.array(column))
+        allowed &= accepts(accepted_values(column, filters), F.array(column).cast("array<string>"))
     return allowed

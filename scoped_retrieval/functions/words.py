@@ -19,16 +19,18 @@ from scoped_retrieval.functions.ragged import list_lengths
 _WORD = re.compile(r"[^\W_]+")
 
 
-def search_words(text: Column | str) -> Column:
-    """The words of a text, in order; none for a null."""
+def word_counts(text: Column | str) -> Column:
+    """Each distinct ``word`` of a text with its ``repeats``; none for a null."""
 
-    @F.arrow_udf("array<string>")
-    def words(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf("array<struct<word: string, repeats: bigint>>")
+    def counted(texts: pa.Array) -> pa.Array:
         rows, codes, vocabulary = split_words(texts)
+        rows, codes, repeats = count_words(rows, codes)
         offsets = np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, vocabulary.take(codes))
+        entries = pa.StructArray.from_arrays([vocabulary.take(codes), repeats], ["word", "repeats"])
+        return pa.ListArray.from_arrays(offsets, entries)
 
-    return words(text)
+    return counted.asNondeterministic()(text)
 
 
 def split_words(texts: pa.Array | list[str]) -> tuple[np.ndarray, np.ndarray, pa.Array]:

@@ -1,142 +1,155 @@
-"""Keyword search by BM25 (Robertson and Zaragoza, 2009) under each query's access rights."""
+"""Keyword search by BM25 (Robertson and Zaragoza, 2009) under each query's access rights.
 
-from __future__ import annotations
+Texts are tokenized once into postings, and queries join them on name and word. A common word would
+pair nearly everything, so the join is cut down by exact bounds (Turtle and Flood, 1995). The best
+few postings of each word give a score that a query's hits must reach. Words that cannot reach it
+even together only add to the passages that the other words have found.
+"""
 
-import functools
-from collections.abc import Iterable, Iterator
+from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoped_retrieval.functions import ragged
-from scoped_retrieval.functions.words import count_words, search_words, split_words
-from scoped_retrieval.operators.scoring import FLOAT_ERROR
-from scoped_retrieval.operators.search import Scoring, Search, best_matches
+from scoped_retrieval.functions import access
+from scoped_retrieval.functions.words import word_counts
+from scoped_retrieval.operators.search import Search, merge_hits, principals_of
 from scoped_retrieval.plans import sizing
-from scoped_retrieval.plans.skew import skew_join
+from scoped_retrieval.plans.skew import fan_out_join, first_rows, skew_join
 
 # How quickly repeats of a word stop counting, and how much a passage's length discounts them.
 K1 = 1.2
 B = 0.75
 
-# This many of a block's commonest words are scored by a matrix product, the rest one by one.
-_COMMON_WORDS = 64
+# Postings are filed in so many tiers of strength, so that a join can leave out the weak ones.
+_TIERS = 16
+# Bounds give way by this much, which covers rounding and the width of a tie.
+_SLACK = 1e-6
 
 
 def keyword_join(queries: DataFrame, passages: DataFrame, search: Search = Search()) -> DataFrame:
     """Each ``query``'s best permitted passages among those whose ``chunk`` shares a word with it.
 
-    Word statistics come from the whole corpus, whoever may read it. Queries meet passages in tiles
-    and not by a join on words, where one common word would pair nearly everything.
+    Queries have distinct keys and their ``filters``. Word statistics come from the whole corpus,
+    whoever may read it.
     """
-    holders, corpus = word_statistics(passages)
-    rarity = F.log(1 + (corpus["texts"] - F.col("holders") + 0.5) / (F.col("holders") + 0.5))
-    asked = queries.select(
-        *search.keys, F.explode(F.array_distinct(search_words("query"))).alias("word")
+    if search != Search(search.keys, search.k, filter_columns=search.filter_columns):
+        raise ValueError("Keyword search takes only keys, k and filter columns.")
+    access.require_columns(passages, search.filter_columns)
+    keys, partial = list(search.keys), F.col("partial")
+    postings, texts = _postings(passages, search)
+    terms = _terms(queries, postings, texts, search)
+
+    asked = sizing.measure(_by_name(terms, "word").distinct()).for_join()
+    by_reader = _by_name(postings, "word", "id", "strength", "held")
+    lists = sizing.materialize(skew_join(by_reader, asked, ["principal", "word"], "left_semi"))
+    terms = sizing.materialize(_with_floors(terms, lists, search))
+
+    is_essential = F.col("with_weaker") >= F.col("floor")
+    weakest = (F.col("floor") - F.col("others")) / F.col("weight")
+    essential = terms.where(is_essential).withColumn(
+        "tier", F.explode(F.sequence(_tier(weakest), F.lit(_TIERS - 1)))
+    )
+    met = fan_out_join(
+        _by_name(essential, *keys, "word", "tier", "weight", "accepted"),
+        lists.withColumn("tier", _tier(F.col("strength"))),
+        ["principal", "word", "tier"],
+    )
+    optional = terms.where(~is_essential)
+    shortfall = F.min(F.col("floor") - F.col("with_weaker"))
+    needed = optional.groupBy(keys).agg(shortfall.alias("needed"))
+    hopeful = sizing.materialize(
+        skew_join(_partial_scores(met, search), needed, keys, "left")
+        .where(F.coalesce(partial >= F.col("needed"), F.lit(True)))
+        .drop("needed")
     )
-    weighted = (
-        skew_join(asked, holders, "word")
-        .groupBy(*search.keys)
-        .agg(F.sort_array(F.collect_set(F.struct("word", rarity.alias("weight")))).alias("words"))
+
+    lookups = skew_join(hopeful.drop("partial"), optional.select(*keys, "word", "weight"), keys)
+    strengths = lists.select("id", "word", "strength").distinct()
+    rest = skew_join(lookups, strengths, ["id", "word"]).select(*keys, "id", _term_score())
+    scores = hopeful.unionByName(rest).groupBy(*keys, "id").agg(F.sum(partial).alias("score"))
+    return merge_hits(scores, search).select(*keys, "rank", "id", "score")
+
+
+def _postings(passages: DataFrame, search: Search) -> tuple[DataFrame, int]:
+    """One row per passage and word with its ``strength``, and how many passages have any word."""
+    held = F.array(*(access.held_values(passages, name) for name in search.filter_columns))
+    length = F.aggregate("words.repeats", F.lit(0).cast("long"), lambda total, n: total + n)
+    counted, corpus = sizing.materialize_with(
+        passages.select(
+            "id",
+            access.name_set("access_list").alias("names"),
+            held.cast("ARRAY<ARRAY<STRING>>").alias("held"),
+            word_counts("chunk").alias("words"),
+        ).withColumn("length", length),
+        texts=F.count_if(F.col("length") > 0),
+        words=F.sum("length"),
     )
-    score = functools.partial(KeywordScore, mean_length=corpus["words"] / max(corpus["texts"], 1))
-    method = Scoring(score, query_columns=["words"], passage_columns=["chunk"])
-    return best_matches(queries.join(weighted, list(search.keys)), passages, method, search)
+    relative_length = F.col("length") * corpus["texts"] / (corpus["words"] or 1)
+    strength = F.col("repeats") * (K1 + 1) / (F.col("repeats") + K1 * (1 - B + B * relative_length))
+    postings = counted.select("id", "names", "held", "length", F.inline("words"))
+    return postings.withColumn("strength", strength), corpus["texts"]
 
 
-def word_statistics(passages: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    """How many ``holders`` each ``word`` has among the passages, and the corpus's totals.
+def _terms(queries: DataFrame, postings: DataFrame, texts: int, search: Search) -> DataFrame:
+    """One row per query and known word, with its ``weight`` and two bounds on a passage's score.
 
-    The totals are its ``words`` and the ``texts`` that have any. Each batch is counted before the
-    shuffle, and reports its own totals on its first word.
+    ``others`` is the most that the query's other words can add up to, and ``with_weaker`` the most
+    that this word and all weaker ones can.
     """
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, codes, vocabulary = split_words(batch["chunk"])
-            first = np.arange(len(vocabulary)) == 0
-            yield pa.record_batch(
-                {
-                    "word": vocabulary,
-                    "holders": np.bincount(count_words(rows, codes)[1]),
-                    "words": first * len(rows),
-                    "texts": first * np.count_nonzero(np.bincount(rows)),
-                }
-            )
-
-    sums = [F.sum(name).alias(name) for name in ("holders", "words", "texts")]
-    counts, totals = sizing.materialize_with(
-        sizing.spread(passages.select("chunk"))
-        .mapInArrow(count, "word STRING, holders LONG, words LONG, texts LONG")
-        .groupBy("word")
-        .agg(*sums),
-        **{name: F.coalesce(F.sum(name), F.lit(0)) for name in ("words", "texts")},
+    rarity = F.log(1 + (texts - F.count("*") + 0.5) / (F.count("*") + 0.5))
+    words = postings.groupBy("word").agg(
+        rarity.alias("weight"), (rarity * F.max("strength")).alias("most")
+    )
+    accepted = F.array(*map(access.accepted_values, search.filter_columns))
+    asked = queries.where(~access.has_unknown_filter(columns=search.filter_columns)).select(
+        *search.keys,
+        principals_of(queries).alias("names"),
+        accepted.cast("ARRAY<ARRAY<STRING>>").alias("accepted"),
+        word_counts("query").alias("words"),
+    )
+    each_word = asked.withColumn("word", F.explode("words.word")).drop("words")
+    query = Window.partitionBy(*search.keys)
+    bounds = {
+        "others": F.sum("most").over(query) - F.col("most"),
+        "with_weaker": F.sum("most").over(query.orderBy("most", "word")),
+    }
+    return sizing.materialize(skew_join(each_word, words, "word").withColumns(bounds))
+
+
+def _with_floors(terms: DataFrame, lists: DataFrame, search: Search) -> DataFrame:
+    """Add a ``floor`` that the query's last hit is sure to reach, from its words' best postings."""
+    keys, order = list(search.keys), [F.desc("strength"), "id"]
+    # A query with further filters needs the best postings for every value that it might accept.
+    by_value = first_rows(lists, ["principal", "word", "held"], order, search.k).drop("rank")
+    overall = first_rows(by_value, ["principal", "word"], order, search.k).drop("rank")
+    best = by_value.withColumn("narrowed", F.lit(True)).union(
+        overall.withColumn("narrowed", F.lit(False))
     )
-    return counts.select("word", "holders"), totals
-
-
-class KeywordScore:
-    """BM25 of a query's weighted words in a passage's text; minus infinity if they share none."""
-
-    def __init__(self, queries: pa.RecordBatch, mean_length: float):
-        entries = queries["words"].flatten()
-        coded = entries.field("word").dictionary_encode()
-        self.vocabulary, self.words = coded.dictionary, coded.indices.to_numpy()
-        self.weights = entries.field("weight").to_numpy()
-        self.counts = ragged.list_lengths(queries["words"])
-        self.starts = ragged.starts_of(self.counts)
-        self.mean_length = mean_length
-        highest = self.counts * (K1 + 1) * self.weights.max(initial=0)
-        self.slack = highest * (self.counts + 2) * FLOAT_ERROR
-
-    def load(self, rows):
-        texts, codes, seen = split_words(rows["chunk"])
-        asked_codes = ragged.encode(seen, self.vocabulary)[codes]
-        owners, self.row_words, repeats = count_words(texts, asked_codes)
-        self.keys = self._key(owners, self.row_words)
-        relative_length = np.bincount(texts)[owners] / self.mean_length
-        self.strengths = repeats * (K1 + 1) / (repeats + K1 * (1 - B + B * relative_length))
-        self.row_counts = np.bincount(owners, minlength=len(rows))
-        self.row_starts = ragged.starts_of(self.row_counts)
-
-    def pairs(self, q, r):
-        scores = np.zeros(len(q))
-        for pair, entry in ragged.walk(self.starts[q], self.counts[q]):
-            shared, at = ragged.find(self._key(r[pair], self.words[entry]), self.keys)
-            terms = self.weights[entry[shared]] * self.strengths[at[shared]]
-            np.add.at(scores, pair[shared], terms)
-        return np.where(scores > 0, scores, -np.inf)
-
-    def against(self, r, precision):
-        columns, held = ragged.walk_all(self.row_starts[r], self.row_counts[r])
-        by_word = np.argsort(self.row_words[held])
-        columns, held = columns[by_word], held[by_word]
-        strengths = self.strengths[held].astype(precision)
-        words, firsts, holders = np.unique(self.row_words[held], True, return_counts=True)
-
-        common = np.sort(np.argsort(-holders)[:_COMMON_WORDS])
-        common_strengths = np.zeros((len(common), len(r)), precision)
-        for line, at in ragged.walk(firsts[common], holders[common]):
-            common_strengths[line, columns[at]] = strengths[at]
-        holders[common] = 0
-
-        def matrix(q):
-            lines, asked = ragged.walk_all(self.starts[q], self.counts[q])
-            present, word = ragged.find(self.words[asked], words)
-            lines, word = lines[present], word[present]
-            weights = self.weights[asked[present]].astype(precision)
-
-            is_common, place = ragged.find(word, common)
-            common_weights = np.zeros((len(q), len(common)), precision)
-            common_weights[lines[is_common], place[is_common]] = weights[is_common]
-            scores = (common_weights @ common_strengths).ravel()
-            for i, at in ragged.walk(firsts[word], holders[word]):
-                np.add.at(scores, lines[i] * len(r) + columns[at], weights[i] * strengths[at])
-            return np.where(scores > 0, scores, -np.inf).reshape(len(q), len(r))
-
-        return matrix
-
-    def _key(self, rows: np.ndarray, words: np.ndarray) -> np.ndarray:
-        return rows * len(self.vocabulary) + words
+    narrowed = F.exists("accepted", lambda values: values.isNotNull()).alias("narrowed")
+    asking = _by_name(terms, *keys, "word", "weight", "accepted", narrowed)
+    tried = _partial_scores(skew_join(asking, best, ["principal", "word", "narrowed"]), search)
+    last = first_rows(tried, keys, [F.desc("partial")], search.k).where(F.col("rank") == search.k)
+    floors = last.select(*keys, (F.col("partial") - _SLACK).alias("floor"))
+    return terms.join(floors, keys, "left").fillna(0, ["floor"])
+
+
+def _partial_scores(met: DataFrame, search: Search) -> DataFrame:
+    """The sum over the words by which a query met a passage that its filters permit."""
+    for place in range(len(search.filter_columns)):
+        met = met.where(access.accepts(F.col("accepted")[place], F.col("held")[place]))
+    once = met.select(*search.keys, "id", "word", _term_score()).distinct()
+    return once.groupBy(*search.keys, "id").agg(F.sum("partial").alias("partial"))
+
+
+def _by_name(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    return rows.select(F.explode("names").alias("principal"), *columns)
+
+
+def _term_score() -> Column:
+    return (F.col("weight") * F.col("strength")).alias("partial")
+
+
+def _tier(strength: Column) -> Column:
+    tier = F.floor(strength * (_TIERS / (K1 + 1)))
+    return F.least(F.greatest(tier, F.lit(0)), F.lit(_TIERS - 1)).cast("int")

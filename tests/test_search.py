@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from scoped_retrieval.jobs import search as search_jobs
 from scoped_retrieval.jobs import search_sql
-from scoped_retrieval.operators import reranking, scoring, search
+from scoped_retrieval.operators import keyword, reranking, scoring, search
 from scoped_retrieval.operators.access_review import visible_to
 from scoped_retrieval.operators.search import Search
+from scoped_retrieval.plans.skew import fan_out_join
 from scoped_retrieval.sources.inputs import Inputs
 from tests.support import brute_force
 from tests.support.compare import assert_same, read_distinct, read_rows, run_sql
-from tests.support.sessions import configured
+from tests.support.sessions import configured, final_plan
 
 PASSAGES = [
     ("1_0", [1.0, 0.0], ["ben", "cy"], "en", "a"),
@@ -159,3 +160,25 @@ def test_unreadable_passages_change_no_answer(spark, sample_dir):
     )
     padded = passages.unionByName(perfect, allowMissingColumns=True)
     assert_same(search.knn_join(requests, padded, 64), search.knn_join(requests, passages, 64))
+
+
+def test_a_word_in_every_passage_is_not_joined_with_every_passage(spark, monkeypatch):
+    texts = [f"common rare{n // 2} " + "filler " * (n % 50) for n in range(1000)]
+    passages = spark.createDataFrame(
+        [(f"{n:03}", text, ["all"]) for n, text in enumerate(texts)],
+        "id STRING, chunk STRING, access_list ARRAY<STRING>",
+    )
+    queries = spark.createDataFrame(
+        [(n, text, {"access_list": ["all"]}) for n, text in enumerate(["Common rare7", "common"])],
+        "request_id INT, query STRING, filters MAP<STRING, ARRAY<STRING>>",
+    )
+    joined = []
+    monkeypatch.setattr(
+        keyword, "fan_out_join", lambda *sides: joined.append(fan_out_join(*sides)) or joined[0]
+    )
+    hits = keyword.keyword_join(queries, passages, Search(filter_columns=()))
+    expected = [(0, 1, "014"), (0, 2, "015"), (1, 1, "000"), (1, 2, "050")]
+    assert sorted(hits.drop("score").collect()) == expected
+    pairs = dict(joined[0].groupBy("request_id").count().collect())
+    assert pairs[0] == 2 and pairs[1] < 200
+    assert "chunk" not in final_plan(hits)
