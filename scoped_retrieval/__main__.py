@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 import pkgutil
+import tomllib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +21,11 @@ from scoped_retrieval.jobs import (
     serving,
     steps,
     streams,
+    upkeep,
 )
 from scoped_retrieval.settings import Settings
 
-JOB_MODULES = (ingest, indexing, serving, search, access, audits, quality, streams, steps)
+JOB_MODULES = (ingest, indexing, upkeep, serving, search, access, audits, quality, streams, steps)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -52,10 +54,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--settings", help="TOML file of the deployment; default: a trial run")
     parser.add_argument("--embedder", help="module:function that makes an Embedder from a session")
     parser.add_argument("--output", help="new folder for the result; default: show some rows")
+    parser.add_argument(
+        "--set", action="append", default=[], help="a further argument of the job, written in TOML"
+    )
     options = parser.parse_args(arguments)
 
-    job, extras = jobs[options.job], {}
+    job, extras = jobs[options.job], tomllib.loads("\n".join(options.set))
     parameters = inspect.signature(job).parameters
+    if unknown := sorted(extras.keys() - parameters.keys()):
+        parser.error(f"{options.job} has no argument {unknown[0]}")
     embedder = parameters.get("embedder")
     if options.embedder and not embedder:
         parser.error(f"{options.job} takes no embedder")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoped_retrieval.embedders.base import Embedder, embed
@@ -15,23 +15,22 @@ from scoped_retrieval.plans.skew import skew_join
 from scoped_retrieval.sources import files
 from scoped_retrieval.sources.batch_folder import BatchFolder
 
+_FIRST_TEXTS_PER_CORE = 4
+
 
 class EmbeddingStore:
     """One embedder's vectors, filed under the digests of their texts.
 
-    Work is saved in instalments of about ``texts_per_commit`` texts. A run that is stopped loses at
-    most the instalment in progress, and the next run embeds only what is still missing.
+    Work is saved in instalments, which start small and double until each core of the cluster has
+    ``texts_per_core`` texts in one. A run that is stopped loses at most the instalment in progress,
+    and the next run embeds only what is still missing.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        embedder: Embedder,
-        texts_per_commit: int = 1_000_000,
+        self, spark: SparkSession, folder: str, embedder: Embedder, texts_per_core: int = 10_000
     ):
         self.embedder = embedder
-        self.texts_per_commit = texts_per_commit
+        self.texts_per_core = texts_per_core
         own_folder = f"{folder}/{quote(embedder.name, safe='')}"
         self.saved = BatchFolder(spark, own_folder, "text_digest BINARY, embedding ARRAY<FLOAT>")
 
@@ -47,8 +46,10 @@ class EmbeddingStore:
         spark = texts.sparkSession
         distinct = texts.dropDuplicates(["text_digest"])
         missing = sizing.measure(distinct.join(self.saved.read(), "text_digest", "left_anti"))
-        count = math.ceil(missing.count / self.texts_per_commit)
-        instalment = F.pmod(F.xxhash64("text_digest"), F.lit(max(count, 1)))
+        cores = spark.sparkContext.defaultParallelism
+        per_core = math.ceil(missing.count / cores)
+        place = F.pmod(F.xxhash64("text_digest"), F.lit(max(per_core, 1)))
+        count, instalment = self._instalments(per_core, place)
         waiting = missing.rows.withColumn("instalment", instalment)
         if count > 1:
             # Filed by instalment, so that each one reads only its own texts.
@@ -57,7 +58,16 @@ class EmbeddingStore:
             waiting = spark.read.parquet(folder)
         for number in range(count):
             own = waiting.where(F.col("instalment") == number)
-            dealt = own.repartition(spark.sparkContext.defaultParallelism, "text_digest")
+            dealt = own.repartition(cores, "text_digest")
             self.saved.add(
                 dealt.select("text_digest", embed("text", self.embedder).alias("embedding"))
             )
+
+    def _instalments(self, per_core: int, place: Column) -> tuple[int, Column]:
+        """How many instalments so many texts per core make, and the one that holds each place."""
+        size, start, small, number = _FIRST_TEXTS_PER_CORE, 0, 0, F.lit(0)
+        while size < self.texts_per_core and start + size < per_core:
+            size, start, small = 2 * size, start + size, small + 1
+            number += (place >= start).cast("int")
+        full = F.floor(F.greatest(place - start, F.lit(0)) / self.texts_per_core)
+        return small + math.ceil((per_core - start) / self.texts_per_core), number + full

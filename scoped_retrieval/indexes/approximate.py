@@ -6,12 +6,14 @@ many hits as an exact search would give it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import dataclasses
+from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoped_retrieval.functions.access import claimed_names, name_set
+from scoped_retrieval.functions.access import FILTER_COLUMNS, claimed_names, name_set
 from scoped_retrieval.functions.vectors import is_usable
 from scoped_retrieval.indexes.cell_index import CellIndex
 from scoped_retrieval.operators.access_review import by_principal
@@ -26,18 +28,18 @@ from scoped_retrieval.operators.search import (
 )
 from scoped_retrieval.plans import sizing
 from scoped_retrieval.plans.skew import skew_join
-from scoped_retrieval.sources import files
 from scoped_retrieval.sources.versions import Versions
 
-_DIRECTORY = "principal STRING, broad BOOLEAN, cells ARRAY<INT>"
-_TUNING_QUERIES = 1000
+_DIRECTORY = "principal STRING, held BINARY"
+# A query reads so many cells at first, and so many times as many whenever it is short of hits.
+_FIRST_CELLS, _WIDENING = 4, 32
 
 
 class ApproximateSearch:
-    """Searches a broad name only in the cells nearest to the query, and a narrow name in full.
+    """Searches each name only in those of its cells that could hold a better hit.
 
-    A name is narrow if scoring all its passages costs no more than choosing cells would. A saved
-    directory says which names those are and which cells hold their passages.
+    A saved directory has each cell's radius and the cells that hold each name's passages. A query
+    reads its few most promising cells, and its last hit there rules out all whose bound is lower.
     """
 
     def __init__(self, index: CellIndex):
@@ -45,88 +47,92 @@ class ApproximateSearch:
         self.spark = index.spark
         self.versions = Versions(index.spark, f"{index.versions.folder}/search")
 
-    def is_tuned(self) -> bool:
-        """Whether :meth:`tune` has been run."""
-        return self.versions.count() > 0
-
-    def tune(self, queries: DataFrame, recall: float = 0.95, search: Search = Search()) -> int:
-        """Save and return how many cells to read for ``recall`` on queries like these.
-
-        How well cells predict hits depends on the data, so it is measured: up to a thousand
-        queries under broad names are searched exactly, to see how far down their hits' cells rank.
-        """
-        note = self._with_directory({})
-        broad = self._by_name(queries, note, search).where("broad")
-        keys = [*search.keys, "principal"]
-        trial = sizing.materialize(
-            broad.orderBy(F.xxhash64(*keys))
-            .limit(_TUNING_QUERIES)
-            .withColumn("principals", F.array("principal"))
-        )
-        exact = Search(keys, search.k, carry=["cell"], filter_columns=search.filter_columns)
-        hits = knn_join(trial, self.index.read(), self.index.dimension, exact).join(trial, keys)
-        cells = Cells(self.spark, self.index.centres())
-        depths = hits.select(cells.places("embedding", F.array("cell"))[0].alias("depth"))
-        probes = depths.agg(F.percentile_approx("depth", recall)).first()[0] or cells.count
-        self.versions.publish(note | {"probes": probes})
-        return probes
-
-    def search(self, queries: DataFrame, search: Search = Search()) -> DataFrame:
+    def search(
+        self, queries: DataFrame, search: Search = Search(), reach: float | None = None
+    ) -> DataFrame:
         """Each query's nearest permitted passages, with their true cosines.
 
-        The first search after a sync of the index also brings the directory up to date.
+        ``reach`` is that of :func:`~scoped_retrieval.operators.clustering.score_bounds`, so 1 gives
+        the exact hits. The default is three times the cosine of two random directions, or more.
         """
-        note = self.versions.current()
-        if note["index_version"] != self.index.versions.count():
-            note = self._with_directory(note)
-            self.versions.publish(note)
-
-        named = self._by_name(queries, note, search)
-        nearest = Cells(self.spark, self.index.centres()).nearest("embedding", note["probes"])
-        broad = named.where("broad").withColumn("cells", nearest)
-        routed = sizing.materialize(broad.unionByName(named.where(~F.col("broad"))))
-        # There are no more distinct cells than centres.
-        needed = [row[0] for row in routed.select(F.explode("cells")).distinct().collect()]
-
-        name, dimension = F.array("principal"), self.index.dimension
-        scopes = F.when(F.col("broad"), _scopes(name, "cells")).otherwise(_scopes(name))
-        nearby = _scoped(self.index.read(needed))
-        hits = sizing.materialize(
-            knn_join(routed.withColumn("principals", scopes), nearby, dimension, search)
-        )
-
-        # Narrow filters can leave too few hits in the cells read. Those queries read all cells.
-        keys = list(search.keys)
-        answered = hits.where(F.col("rank") == search.k).select(keys)
-        short = routed.where("broad").join(answered, keys, "left_anti")
-        rest = knn_join(short.withColumn("principals", name), self.index.read(), dimension, search)
-        return merge_hits(hits.unionByName(rest).drop("rank"), search).select(hits.columns)
-
-    def _with_directory(self, note: dict) -> dict:
-        index_version, folder = self.index.versions.count(), self.versions.new_folder()
-        broad = F.count("*") > 2 * len(self.index.centres())
-        directory = (
-            by_principal(self.index.read(), "cell")
-            .groupBy("principal")
-            .agg(broad.alias("broad"), F.when(~broad, F.collect_set("cell")).alias("cells"))
-        )
-        files.write_parquet(directory, folder)
-        return note | {"index_version": index_version, "directory": folder}
-
-    def _by_name(self, queries: DataFrame, note: dict, search: Search) -> DataFrame:
-        """One row per usable query and name that reads anything, with the name's directory row."""
+        reach = reach or min(1, max(3 / 8, 3 / self.index.dimension**0.5))
         filters = ["filters"] if "filters" in queries.columns else []
-        names = queries.where(is_usable("embedding", self.index.dimension)).select(
-            *search.keys,
-            "embedding",
-            *filters,
-            F.explode(principals_of(queries)).alias("principal"),
-        )
-        directory = self.spark.read.schema(_DIRECTORY).parquet(note["directory"])
-        return skew_join(names, directory, "principal")
+        each_name = F.explode(principals_of(queries)).alias("principal")
+        names = queries.select(*search.keys, "embedding", *filters, each_name)
+        directory = self.spark.read.schema(_DIRECTORY).parquet(self._note()["directory"])
+        return self._read_cells(skew_join(names, directory, "principal"), _scoped, search, reach)
 
+    def search_unrestricted(self, queries: DataFrame, search: Search = Search()) -> DataFrame:
+        """The exact hits if nothing were restricted, each with its ``access_list``.
 
-def recall_curve(requests: DataFrame, index: CellIndex, percents: Sequence[int]) -> DataFrame:
+        This ignores access and is meant for audits, never for answers.
+        """
+        everyone = F.lit("everyone")
+        all_cells = np.packbits(np.ones(len(self.index.centres()), bool)).tobytes()
+        asking = queries.select(*search.keys, "embedding")
+        asking = asking.withColumns({"principal": everyone, "held": F.lit(all_cells)})
+
+        def opened(passages: DataFrame) -> DataFrame:
+            lists = {"_readers": F.col("access_list"), "access_list": F.array(everyone)}
+            return _scoped(passages.withColumns(lists))
+
+        search = dataclasses.replace(search, carry=[*search.carry, "_readers"])
+        hits = self._read_cells(asking, opened, search, reach=1)
+        return hits.withColumnRenamed("_readers", "access_list")
+
+    def _read_cells(
+        self,
+        asking: DataFrame,
+        scoped: Callable[[DataFrame], DataFrame],
+        search: Search,
+        reach: float,
+    ) -> DataFrame:
+        """Search in rounds. Each opens only the cells that some query has asked for."""
+        keys, dimension = list(search.keys), self.index.dimension
+        cells, radii = Cells(self.spark, self.index.centres()), np.array(self._note()["radii"])
+        floor = F.lit(None).cast("double")
+        asking = asking.where(is_usable("embedding", dimension)).withColumn("floor", floor)
+        hits, done, depth = None, 0, _FIRST_CELLS
+        while True:
+            chosen = cells.promising(radii, reach, done, depth)("embedding", "held", "floor")
+            routed = sizing.materialize(sizing.spread(asking).withColumn("cells", chosen))
+            # There are no more distinct cells than centres.
+            needed = [row[0] for row in routed.select(F.explode("cells")).distinct().collect()]
+            visits = routed.withColumn("principals", _scopes(F.array("principal"), "cells"))
+            found = knn_join(visits, scoped(self.index.read(needed)), dimension, search)
+            if hits is not None:
+                candidates = hits.unionByName(found).drop("rank")
+                found = merge_hits(candidates, search).select(hits.columns)
+            if depth >= cells.count or not needed:
+                return found
+
+            hits, done, depth = sizing.materialize(found), depth, depth * _WIDENING
+            last = hits.where(F.col("rank") == search.k).withColumnRenamed("score", "floor")
+            unsettled = routed.where(F.col("floor").isNull() & (F.array_size("cells") > 0))
+            asking = unsettled.drop("floor", "cells").join(last.select(*keys, "floor"), keys, "left")
+
+    def _note(self) -> dict:
+        """The directory and the radii, which are saved anew after every change of the index."""
+        note, index_version = self.versions.latest(), self.index.versions.count()
+        if note and note["index_version"] == index_version:
+            return note
+        passages, cells = self.index.read(), Cells(self.spark, self.index.centres())
+        folder, radii = self.versions.new_folder(), [0.0] * cells.count
+        listed = by_principal(passages, "cell").groupBy("principal").agg(F.collect_set("cell"))
+        listed.select("principal", cells.bitmap(listed[1]).alias("held")).write.parquet(folder)
+        for cell, radius in passages.groupBy("cell").agg(F.sqrt(F.max("distance"))).collect():
+            radii[cell] = radius
+        note = {"index_version": index_version, "directory": folder, "radii": radii}
+        self.versions.publish(note)
+        return note
+
+
+def recall_curve(
+    requests: DataFrame,
+    index: CellIndex,
+    percents: Sequence[int],
+    filter_columns: Sequence[str] = FILTER_COLUMNS,
+) -> DataFrame:
     """What each request finds when it reads only the nearest share of the cells, and no further.
 
     There is a row for each percentage and each request that has exact hits. A setting that reaches
@@ -134,21 +140,23 @@ def recall_curve(requests: DataFrame, index: CellIndex, percents: Sequence[int])
     """
     passages, keys = index.read(), ["percent_read", "request_id"]
     requests = requests.select("request_id", "filters", "embedding")
-    exact_hits = knn_join(requests, passages, index.dimension, Search(carry=["cell"]))
+    with_cells = Search(carry=["cell"], filter_columns=filter_columns)
+    exact_hits = knn_join(requests, passages, index.dimension, with_cells)
     answers = with_hit_lists(requests, exact_hits, ["request_id"], exact="id", exact_cells="cell")
     answered = sizing.materialize(answers.where(F.size("exact") > 0))
 
     reached = F.filter("exact", lambda _, i: F.array_contains("cells", F.col("exact_cells")[i]))
     unsettled = F.size("reached") < F.least(F.size("exact"), "scored")
     trials = sizing.materialize(
-        _with_cells_read(answered, index, percents)
+        _with_cells_read(answered, index, percents, filter_columns)
         .withColumn("reached", reached)
         .withColumn("cells", F.when(unsettled, F.col("cells")))
         .select(*keys, "exact", "reached", "scored", "cells")
     )
     again = trials.where(unsettled).join(answered.drop("exact"), "request_id")
     again = again.withColumn("principals", _scopes(claimed_names(), "cells"))
-    hits = knn_join(again, _scoped(passages), index.dimension, Search(keys))
+    by_setting = Search(keys, filter_columns=filter_columns)
+    hits = knn_join(again, _scoped(passages), index.dimension, by_setting)
     return with_hit_lists(trials, hits, keys, searched="id").select(
         *keys,
         F.size("exact").alias("exact_hits"),
@@ -158,7 +166,9 @@ def recall_curve(requests: DataFrame, index: CellIndex, percents: Sequence[int])
     )
 
 
-def _with_cells_read(requests: DataFrame, index: CellIndex, percents: Sequence[int]) -> DataFrame:
+def _with_cells_read(
+    requests: DataFrame, index: CellIndex, percents: Sequence[int], filter_columns: Sequence[str]
+) -> DataFrame:
     """Each request once per ``percent_read``, with the ``cells`` read and the passages ``scored``.
 
     Cells in which the request may read nothing are left out of the list.
@@ -166,7 +176,7 @@ def _with_cells_read(requests: DataFrame, index: CellIndex, percents: Sequence[i
     cells = Cells(index.spark, index.centres())
     # A request has at most one entry per cell.
     stock = (
-        count_permitted(requests, index.read(), by=["cell"])
+        count_permitted(requests, index.read(), filter_columns, by=["cell"])
         .where(F.col("permitted") > 0)
         .groupBy("request_id")
         .agg(F.collect_list(F.struct("cell", "permitted")).alias("stock"))
@@ -191,18 +201,13 @@ def recall_summary(curve: DataFrame) -> DataFrame:
     )
 
 
-def _scopes(names: Column, cells: Column | str | None = None) -> Column:
-    """Names as scopes that reach only the given cells, or all cells if none are given."""
-    if cells is None:
-        return F.transform(names, lambda name: F.concat(F.lit("*:"), name))
+def _scopes(names: Column, cells: Column | str) -> Column:
+    """Names as scopes that reach only the given cells."""
     return F.flatten(
         F.transform(names, lambda name: F.transform(cells, lambda c: F.concat_ws(":", c, name)))
     )
 
 
 def _scoped(passages: DataFrame) -> DataFrame:
-    """Passages whose lists answer to both kinds of scope."""
-    names = name_set("access_list")
-    return passages.withColumn(
-        "access_list", F.concat(_scopes(names), _scopes(names, F.array("cell")))
-    )
+    """Passages whose lists answer to the scopes of their own cell."""
+    return passages.withColumn("access_list", _scopes(name_set("access_list"), F.array("cell")))

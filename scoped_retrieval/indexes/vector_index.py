@@ -5,17 +5,21 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoped_retrieval.embedders.base import Embedder, embed, embed_or_blank
+from scoped_retrieval.functions.access import name_set
 from scoped_retrieval.functions.vectors import unpack
 from scoped_retrieval.operators.changes import last_entries, latest_versions, outranks
 from scoped_retrieval.plans import sizing
+from scoped_retrieval.sources import files
 from scoped_retrieval.sources.chunk_table import ChunkTable
-from scoped_retrieval.sources.keyed_table import KeyedTable
+from scoped_retrieval.sources.keyed_table import KeyedTable, Snapshot
 
-_OWN_COLUMNS = ("id", "commit_version", "deleted", "embedding", "embedder_id")
+_OWN_COLUMNS = ("id", "commit_version", "deleted", "embedding", "embedder_id", "reader_set")
+_DIRECTORY = "principal STRING, reader_set LONG"
+_DIRECTORY_FOLDERS = 16
 
 
 class InvalidKeyError(ValueError):
@@ -26,6 +30,10 @@ class EmbedderMismatchError(ValueError):
     """The index holds vectors of another embedder."""
 
 
+class SourceMismatchError(ValueError):
+    """The index was not built from the chunk table that it is asked to follow."""
+
+
 @dataclass(frozen=True)
 class IndexInfo:
     """An index's live rows, the length and origin of its vectors, and its completed syncs."""
@@ -36,11 +44,47 @@ class IndexInfo:
     syncs: int
 
 
+@dataclass(frozen=True)
+class OpenIndex:
+    """One complete state of an index, with packed vectors. Later syncs don't change it."""
+
+    stored: Snapshot
+
+    @property
+    def syncs(self) -> int:
+        """The number of syncs that this state reflects."""
+        return self.stored.properties["syncs"]
+
+    def entries(self) -> DataFrame:
+        """One row per id, deletion markers included."""
+        return self.stored.rows().where(~_is_vacated())
+
+    def live_rows(self, buckets: set[str] | None = None) -> DataFrame:
+        """The searchable rows of all buckets or of the given ones."""
+        return self.stored.rows(buckets).where(~F.col("deleted")).drop("deleted")
+
+    def readable_by(self, names: DataFrame) -> DataFrame:
+        """The rows of the buckets in which any ``principal`` of ``names`` may read something."""
+        if not self.stored.properties["directory"]:
+            return self.live_rows()
+        asking = sizing.measure(names.select("principal").distinct()).for_join()
+        listed = _read_directory(names.sparkSession, self.stored.properties["directory"])
+        return self.beside(listed.join(asking, "principal", "left_semi"))
+
+    def beside(self, rows: DataFrame) -> DataFrame:
+        """The rows of the buckets that hold any ``reader_set`` of ``rows``."""
+        return self.live_rows(self.stored.buckets_of(rows))
+
+
 class VectorIndex:
     """A keyed copy of a chunk table with an ``embedding`` of each text.
 
     Whatever the table calls them, the key is stored as ``id`` and the text as ``chunk``. A deleted
     row stays behind as an empty marker with its version, so that a late change cannot revive it.
+
+    Rows with the same readers share a ``reader_set`` and thus a bucket, and a directory leads from
+    each name to its reader sets, so a search opens only the buckets that its users can read in. The
+    directory may list too much, and decides nothing about access.
     """
 
     def __init__(
@@ -54,7 +98,7 @@ class VectorIndex:
         self.embedder = embedder
         self.key_column = key_column
         self.text_column = text_column
-        self.table = KeyedTable(spark, folder, ["id"])
+        self.table = KeyedTable(spark, folder, ["id", "reader_set"], placed_by=["reader_set"])
 
     def exists(self) -> bool:
         """Whether a complete index is stored."""
@@ -62,33 +106,33 @@ class VectorIndex:
 
     def build_id(self) -> str:
         """A name that changes whenever the index is built anew, but not when it is synced."""
-        return self.table.snapshot()[1]["build_id"]
+        return self.table.snapshot().properties["build_id"]
 
-    def snapshot(self) -> tuple[DataFrame, int]:
-        """The latest complete index as it is stored, and the number of syncs that it reflects.
+    def open(self) -> OpenIndex:
+        """The latest complete index.
 
-        Vectors are packed and deletion markers are included.
         Raises :class:`EmbedderMismatchError` unless this embedder built it.
         """
-        entries, properties = self.table.snapshot()
+        opened = OpenIndex(self.table.snapshot())
+        properties = opened.stored.properties
         stored = properties["embedder_id"], properties["dimension"]
         if stored != (self.embedder.name, self.embedder.dimension):
             raise EmbedderMismatchError(
                 f"The index was built by {stored[0]} with {stored[1]} dimensions, "
                 f"not by {self.embedder.name} with {self.embedder.dimension}."
             )
-        return entries, properties["syncs"]
+        return opened
 
     def read(self, packed: bool = False) -> DataFrame:
         """The searchable rows of the latest complete index. Search is fastest on packed vectors."""
-        rows = live_rows(self.snapshot()[0])
+        rows = self.open().live_rows().drop("reader_set")
         return rows if packed else rows.withColumn("embedding", unpack("embedding"))
 
     def describe(self) -> IndexInfo:
         """Open the index and report its state."""
-        entries, syncs = self.snapshot()
-        rows = live_rows(entries).count()
-        return IndexInfo(rows, self.embedder.dimension, self.embedder.name, syncs)
+        opened = self.open()
+        rows = opened.live_rows().count()
+        return IndexInfo(rows, self.embedder.dimension, self.embedder.name, opened.syncs)
 
     def create(self, chunks: DataFrame, **properties) -> None:
         """Embed all chunks and store them in place of any earlier index.
@@ -96,47 +140,79 @@ class VectorIndex:
         Raises :class:`InvalidKeyError`, before anything is written, on a null or repeated key.
         """
         chunks = self._renamed(chunks)
-        _check_key(chunks)
-        self._build(chunks, properties)
+        self._build(chunks, _count_keys(chunks), properties)
 
     def sync(self, changes: DataFrame, **properties) -> None:
         """Merge a change feed by key, embedding only new or changed text.
 
         Changes that are no newer than the stored row do nothing, so any feed may be replayed.
         """
-        entries, syncs = self.snapshot()
-        content = [name for name in entries.columns if name not in _OWN_COLUMNS]
-        feed = self.table.with_stored(last_entries(self._renamed(changes), content))
+        opened = self.open()
+        columns = opened.entries().columns
+        content = [name for name in columns if name not in _OWN_COLUMNS]
+        feed, ids = sizing.measure_keys(last_entries(self._renamed(changes), content), ["id"])
+
+        # Ids are looked up in the narrow columns. Texts and vectors are read only where they lie.
+        def stored(rows: DataFrame, name: str, *fields: str) -> DataFrame:
+            return rows.join(ids, "id", "left_semi").select("id", F.struct(*fields).alias(name))
+
+        old, twin, live = F.col("_old"), F.col("_twin"), ~F.col("deleted")
+        places = stored(opened.entries(), "_old", "commit_version", "reader_set")
+        winners = feed.join(places, "id", "left").where(outranks(old["commit_version"]))
+        marker_set = F.coalesce(old["reader_set"], F.xxhash64("id"))
+        winners = sizing.materialize(
+            winners.withColumn("reader_set", F.when(live, _reader_set()).otherwise(marker_set))
+        )
+        edited = winners.where(live & old.isNotNull()).select("_old.reader_set")
+        twins = stored(opened.beside(edited), "_twin", "chunk", "embedding")
 
-        old = F.col("stored")
-        live = ~F.col("deleted")
-        reused = F.when(live & F.col("chunk").eqNullSafe(old["chunk"]), old["embedding"])
+        reused = F.when(live & F.col("chunk").eqNullSafe(twin["chunk"]), twin["embedding"])
         new_text = F.when(live & reused.isNull(), F.coalesce("chunk", F.lit("")))
         updates = (
-            sizing.spread(feed.where(outranks(old["commit_version"])))
+            sizing.spread(winners.join(twins, "id", "left"))
             .withColumn("_fresh", embed(new_text, self.embedder, packed=True))
             .withColumn("embedding", F.coalesce(reused, "_fresh"))
             .withColumn("embedder_id", F.lit(self.embedder.name))
         )
-        self.table.upsert(updates.select(entries.columns), syncs=syncs + 1, **properties)
+        vacated = winners.where(F.col("reader_set") != old["reader_set"]).select(
+            "id", "_old.reader_set", F.lit(True).alias("deleted")
+        )
+        directory = opened.stored.properties["directory"]
+        self.table.upsert(
+            updates.select(columns).unionByName(vacated, allowMissingColumns=True),
+            syncs=opened.syncs + 1,
+            directory=directory and self._extended(directory, winners),
+            **properties,
+        )
+        self._start_directory()
 
-    def follow(self, table: ChunkTable) -> None:
+    def follow(self, table: ChunkTable, rebuild: bool = False) -> None:
         """Bring the index up to date with a chunk table, reading only commits not yet applied.
 
-        The index is built anew if there is none or the table was replaced. Where unchecked appends
-        have repeated a key, the last one counts.
+        The index is built if there is none. Where unchecked appends have repeated a key, the last
+        one counts. An index of another source may know of deletions that this table lacks, so it
+        is replaced only if ``rebuild`` allows it; otherwise :class:`SourceMismatchError` is raised.
         """
         applied = self.table.properties()
         position = {"feed": table.feed_folder(), "feed_version": table.version()}
-        if applied.get("feed") != position["feed"]:
-            chunks = self._renamed(table.read())
-            if not chunks.where(F.col("id").isNull()).isEmpty():
-                raise InvalidKeyError(f"{table.name} has rows without a key.")
-            self._build(latest_versions(chunks), position)
-        elif applied["feed_version"] < position["feed_version"]:
-            self.sync(table.changes(after=applied["feed_version"]), **position)
-
-    def _build(self, chunks: DataFrame, properties: dict) -> None:
+        if applied.get("feed") == position["feed"]:
+            if applied["feed_version"] < position["feed_version"]:
+                self.sync(table.changes(after=applied["feed_version"]), **position)
+            return
+        if applied and not rebuild:
+            raise SourceMismatchError(f"The index was not built from this edition of {table.name}.")
+        chunks = self._renamed(table.read())
+        rows, keyed = chunks.agg(F.count("*"), F.count("id")).first()
+        if keyed < rows:
+            raise InvalidKeyError(f"{table.name} has rows without a key.")
+        self._build(latest_versions(chunks), rows, position)
+
+    def followed_version(self, table: ChunkTable) -> int | None:
+        """The table's last commit that was applied; ``None`` if the index doesn't follow it."""
+        applied = self.table.properties()
+        return applied["feed_version"] if applied.get("feed") == table.feed_folder() else None
+
+    def _build(self, chunks: DataFrame, rows: int, properties: dict) -> None:
         if "commit_version" not in chunks.columns:
             chunks = chunks.withColumn("commit_version", F.lit(0).cast("long"))
         name, dimension = self.embedder.name, self.embedder.dimension
@@ -145,10 +221,28 @@ class VectorIndex:
                 "deleted": F.lit(False),
                 "embedding": embed_or_blank("chunk", self.embedder, packed=True),
                 "embedder_id": F.lit(name),
+                "reader_set": _reader_set(),
             }
         )
         identity = {"embedder_id": name, "dimension": dimension, "build_id": uuid.uuid4().hex}
-        self.table.replace(entries, syncs=0, **identity, **properties)
+        self.table.replace(entries, rows, syncs=0, directory=[], **identity, **properties)
+        self._start_directory()
+
+    def _start_directory(self) -> None:
+        """List all names once there are several buckets. Until then, searches read everything."""
+        stored = self.table.snapshot()
+        if stored.buckets > 1 and not stored.properties["directory"]:
+            self.table.set_properties(directory=self._extended([], stored.rows()))
+
+    def _extended(self, directory: list[str], rows: DataFrame) -> list[str]:
+        """The directory's folders after adding the names of ``rows``, with small ones merged."""
+        listed = rows.select(F.explode(name_set("access_list")).alias("principal"), "reader_set")
+        if len(directory) >= _DIRECTORY_FOLDERS:
+            listed = listed.union(_read_directory(self.table.spark, directory[1:]))
+            directory = directory[:1]
+        folder = self.table.versions.new_folder()
+        files.write_parquet(listed.distinct(), folder)
+        return [*directory, folder]
 
     def _renamed(self, rows: DataFrame) -> DataFrame:
         others = rows.drop(self.key_column, self.text_column, "id", "chunk", "embedding").columns
@@ -156,13 +250,23 @@ class VectorIndex:
         return rows.select(key.alias("id"), text.alias("chunk"), *others)
 
 
-def live_rows(entries: DataFrame) -> DataFrame:
-    """An index without its deletion markers."""
-    return entries.where(~F.col("deleted")).drop("deleted")
+def _reader_set() -> Column:
+    return F.xxhash64(name_set("access_list"))
+
+
+def _is_vacated() -> Column:
+    """Whether a stored row only hides an id that has moved on to another reader set."""
+    return F.col("deleted") & F.col("commit_version").isNull()
+
+
+def _read_directory(spark: SparkSession, folders: list[str]) -> DataFrame:
+    return spark.read.schema(_DIRECTORY).parquet(*folders)
 
 
-def _check_key(chunks: DataFrame) -> None:
+def _count_keys(chunks: DataFrame) -> int:
     counts = chunks.groupBy("id").agg(F.count("*").alias("copies"))
-    faults = counts.where(F.col("id").isNull() | (F.col("copies") > 1))
-    if fault := faults.first():
+    faulty = F.when(F.col("id").isNull() | (F.col("copies") > 1), F.struct("id", "copies"))
+    keys, fault = counts.agg(F.count("*"), F.min(faulty)).first()
+    if fault:
         raise InvalidKeyError(f"Keys must be unique and not null, but {fault} was found.")
+    return keys

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from scoped_retrieval.functions.access import name_set
 from scoped_retrieval.operators import access_review, grants, groups, readership
-from scoped_retrieval.settings import Settings
+from scoped_retrieval.settings import Settings, filter_columns_of
+from scoped_retrieval.sources.chunk_table import ChunkTable
 from scoped_retrieval.sources.inputs import Inputs
 from scoped_retrieval.workspace import Workspace
 
@@ -30,10 +31,13 @@ def acl_filter(
     return views.select("audience", "id", "parent_id", "chunk")
 
 
-def metadata_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def metadata_filter(
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
+) -> DataFrame:
     """Count what each request's filters leave to search, to explain short or empty answers."""
     inputs = Inputs(spark, data_dir)
-    return readership.count_permitted(inputs.distinct("requests"), inputs.read("passages"))
+    requests, passages = inputs.distinct("requests"), inputs.read("passages")
+    return readership.count_permitted(requests, passages, filter_columns_of(settings))
 
 
 def acl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,13 +57,10 @@ def acl_apply_grants(
 
     The table is first filled with the passages if it does not exist.
     """
-    inputs, table = Inputs(spark, data_dir), Workspace(spark, settings).chunk_table()
-    if not table.exists():
-        table.create(inputs.read("passages"))
-    table.recover()
-    decisions = grants.latest_decisions(inputs.read("grant_events"))
-    table.merge(grants.access_updates(table.read(), decisions))
-    changed = F.col("commit_version") == table.version()
+    inputs = Inputs(spark, data_dir)
+    table = open_or_create_passage_table(inputs, Workspace(spark, settings))
+    changed = F.col("commit_version") > table.version()
+    merge_grants(table, inputs)
     return table.read().select(
         "id", "parent_id", name_set("access_list").alias("access_list"), changed.alias("changed")
     )
@@ -103,3 +104,23 @@ def effective_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what each user can really read once nested groups are resolved."""
     inputs = Inputs(spark, data_dir)
     return readership.effective_coverage(inputs.read("memberships"), inputs.read("passages"))
+
+
+def open_or_create_passage_table(inputs: Inputs, workspace: Workspace) -> ChunkTable:
+    """The chunk table, which is first filled with the passages if it does not exist."""
+    table = workspace.chunk_table()
+    if not table.exists():
+        bookkeeping = {
+            "source_version": F.col("commit_version"),
+            "article_digest": F.lit(None).cast("binary"),
+        }
+        passages = inputs.read("passages").withColumn("access_list", name_set("access_list"))
+        table.create(passages.withColumns(bookkeeping))
+    return table
+
+
+def merge_grants(table: ChunkTable, inputs: Inputs) -> None:
+    """Update the lists that the owners' latest decisions change."""
+    table.recover()
+    decisions = grants.latest_decisions(inputs.read("grant_events"))
+    table.merge(grants.access_updates(table.read(), decisions))

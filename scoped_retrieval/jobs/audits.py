@@ -4,25 +4,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scoped_retrieval.jobs.indexing import open_or_create_cell_index
 from scoped_retrieval.jobs.serving import TEST_USERS
 from scoped_retrieval.operators import audits, usage
-from scoped_retrieval.settings import Settings
-from scoped_retrieval.sources.inputs import MODEL_DIMENSION, Inputs
+from scoped_retrieval.settings import Settings, dimension_of
+from scoped_retrieval.sources.inputs import Inputs
 from scoped_retrieval.workspace import Workspace
 
 
-def acl_audit(spark: SparkSession, data_dir: str, users: tuple[str, ...] = TEST_USERS) -> DataFrame:
+def acl_audit(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings | None = None,
+    users: tuple[str, ...] = TEST_USERS,
+) -> DataFrame:
     """Ask the same questions as each user, counting leaked hits and withheld best passages."""
     inputs = Inputs(spark, data_dir)
     index, changes = inputs.read("passages"), inputs.read("passage_changes")
-    return audits.probe_audit(inputs.read("probes"), index, changes, users, MODEL_DIMENSION)
+    return audits.probe_audit(inputs.read("probes"), index, changes, users, dimension_of(settings))
 
 
-def access_explain(spark: SparkSession, data_dir: str) -> DataFrame:
+def access_explain(
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
+) -> DataFrame:
     """Say through which name or nested group each caller may read each of their hits."""
     inputs = Inputs(spark, data_dir)
     requests, passages = inputs.distinct("requests"), inputs.read("passages")
-    return audits.explain_hits(requests, passages, inputs.read("memberships"), MODEL_DIMENSION)
+    memberships = inputs.read("memberships")
+    return audits.explain_hits(requests, passages, memberships, dimension_of(settings))
 
 
 def claim_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,11 +58,13 @@ def served_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.served_texts(responses, requests, inputs.read("passages"))
 
 
-def withheld_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def withheld_demand(
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
+) -> DataFrame:
     """Tell owners which restricted articles would have answered requests that were denied them."""
     inputs = Inputs(spark, data_dir)
-    requests, passages = inputs.distinct("requests"), inputs.read("passages")
-    return audits.withheld_demand(requests, passages, MODEL_DIMENSION)
+    index = open_or_create_cell_index(inputs, Workspace(spark, settings))
+    return audits.withheld_demand(inputs.distinct("requests"), index)
 
 
 def served_reach_estimate(

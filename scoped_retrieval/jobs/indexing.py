@@ -15,8 +15,8 @@ from scoped_retrieval.indexes.projection import Projection
 from scoped_retrieval.indexes.vector_index import VectorIndex
 from scoped_retrieval.jobs import ingest
 from scoped_retrieval.operators import changes, health
-from scoped_retrieval.settings import Settings
-from scoped_retrieval.sources.inputs import MODEL_DIMENSION, Inputs
+from scoped_retrieval.settings import Settings, dimension_of
+from scoped_retrieval.sources.inputs import Inputs
 from scoped_retrieval.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -61,7 +61,7 @@ def index_follow_table(
     """Index the first export, append the later one, and sync from the chunk table's own feed."""
     inputs, workspace = Inputs(spark, data_dir), Workspace(spark, settings)
     table, index = ingest.load_first_export(inputs, workspace), workspace.index(embedder)
-    index.follow(table)
+    index.follow(table, rebuild=True)
     table.append(ingest.further_batch(inputs, workspace))
     index.follow(table)
     return index.read().select("id", "chunk", "access_list", "commit_version", "embedding")
@@ -97,8 +97,9 @@ def index_vector_check(
     spark: SparkSession, data_dir: str, settings: Settings | None = None
 ) -> DataFrame:
     """Count sound and faulty vectors by site, and quarantine the ids to be embedded again."""
-    checked = health.with_vector_state(Inputs(spark, data_dir).read("passages"), MODEL_DIMENSION)
-    faulty = checked.where(~is_usable("embedding", MODEL_DIMENSION)).select("id", "state")
+    dimension = dimension_of(settings)
+    checked = health.with_vector_state(Inputs(spark, data_dir).read("passages"), dimension)
+    faulty = checked.where(~is_usable("embedding", dimension)).select("id", "state")
     Workspace(spark, settings).save(faulty, "quarantine/vectors")
     return health.vector_report(checked)
 
@@ -107,7 +108,7 @@ def index_partition(
     spark: SparkSession, data_dir: str, settings: Settings | None = None, seed: int = 0
 ) -> DataFrame:
     """Learn cells of similar vectors, store the passages by cell and list each one's cell."""
-    index = Workspace(spark, settings).cell_index(MODEL_DIMENSION)
+    index = Workspace(spark, settings).cell_index()
     index.create(Inputs(spark, data_dir).read("passages"), seed)
     return index.read().select("id", "cell", "distance")
 
@@ -129,9 +130,9 @@ def index_reduce_vectors(
 ) -> DataFrame:
     """Learn and save a projection to a quarter of the dimensions, and apply it to the passages."""
     folder = Workspace(spark, settings).folder("models/projection")
-    passages = Inputs(spark, data_dir).read("passages")
-    usable = passages.where(is_usable("embedding", MODEL_DIMENSION))
-    Projection.fit(usable, MODEL_DIMENSION, MODEL_DIMENSION // 4).save(spark, folder)
+    passages, dimension = Inputs(spark, data_dir).read("passages"), dimension_of(settings)
+    usable = passages.where(is_usable("embedding", dimension))
+    Projection.fit(usable, dimension, dimension // 4).save(spark, folder)
     reduced = Projection.load(spark, folder).apply("embedding")
     return usable.select("id", reduced.alias("result")).select("id", "result.*")
 
@@ -148,7 +149,7 @@ def open_or_create_index(
 
 def open_or_create_cell_index(inputs: Inputs, workspace: Workspace) -> CellIndex:
     """The index stored by cell, which is first built from the passages if it does not exist."""
-    index = workspace.cell_index(MODEL_DIMENSION)
+    index = workspace.cell_index()
     if not index.exists():
         index.create(inputs.read("passages"))
     return index

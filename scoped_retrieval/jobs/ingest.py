@@ -65,56 +65,50 @@ def ingest_merge_export(
     The first export is loaded beforehand if there is no table yet.
     """
     inputs, workspace = Inputs(spark, data_dir), Workspace(spark, settings)
-    first, later = inputs.read("articles"), inputs.read("articles_next")
     table = workspace.chunk_table()
     if not table.exists():
-        chunks = table_rows(inputs.distinct("articles"), workspace)
-        table.create(exports.stamp(chunks, FIRST_READERS))
-    table.recover()
-
-    # An article that was loaded without text has no chunk to remember its readers by.
-    blank = first.where(F.coalesce(F.octet_length("text"), F.lit(0)) == 0).select("id").distinct()
-    loaded_blank = sizing.measure(exports.stamp(blank, FIRST_READERS)).for_join()
-    readers = F.coalesce("access_list", F.lit(list(LATER_READERS)))
-    export = exports.stamp(skew_join(later, loaded_blank, "id", "left"), readers)
-    version_before = table.version()
-    table.merge(exports.merge_changes(table.read(), export, token_chunker(workspace)))
-
-    inserts = table.changes(after=version_before).where(F.col("change_type") == "insert")
+        load_distinct_articles(inputs, workspace)
+    merge_later_export(table, inputs, workspace)
+
+    # Outcomes come from the exports and the feed, so they don't depend on which run did the work.
+    digests = (exports.with_article_digest(inputs.read(n)) for n in ("articles", "articles_next"))
+    edited = exports.differing_articles(*digests).for_join()
+    edited = edited.select(F.col("id").alias("parent_id"), F.lit(True).alias("edited"))
+    inserts = table.changes(after=table.first_version()).where(F.col("change_type") == "insert")
     outcome = (
-        F.when(F.col("commit_version") <= version_before, "kept")
+        F.when(F.col("edited").isNull(), "kept")
         .when(F.col("change_type").isNull(), "updated")
         .otherwise("inserted")
     )
     columns = "id", "parent_id", "chunk_no", "chunk", "title", "revision_id", "access_list"
-    merged = table.read().join(inserts.select("id", "change_type"), "id", "left")
-    return merged.select(*columns, outcome.alias("outcome"))
+    keys = ["id", "commit_version"]
+    return (
+        skew_join(table.read(), edited, "parent_id", "left")
+        .join(inserts.select(*keys, "change_type").distinct(), keys, "left")
+        .select(*columns, outcome.alias("outcome"))
+    )
 
 
 def change_feed(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
-    """Write the inserted, updated and deleted chunks between the two exports as feed files."""
+    """Write the inserted, updated and deleted chunks between the two exports as feed files.
+
+    The files hold whole rows of the chunk table, under a version that outranks all that the
+    deployment has, so any of its indexes can be synced from them.
+    """
     inputs, workspace = Inputs(spark, data_dir), Workspace(spark, settings)
-    columns = "id", "title", "lang", "site", "text"
+    content = "chunk", "title", "lang", "site"
     changes = exports.chunk_changes(
-        inputs.read("articles").select(*columns),
-        inputs.read("articles_next").select(*columns),
-        token_chunker(workspace),
+        inputs.read("articles"), inputs.read("articles_next"), token_chunker(workspace), content
     )
     same_text = (F.col("change_type") == "update") & (F.col("chunk") == F.col("old.chunk"))
-    feed = skew_join(changes, inputs.read("sites"), "site", "left").select(
-        "id",
-        "change_type",
-        "chunk",
-        "title",
-        "lang",
-        "site",
-        "access_list",
-        (~same_text).alias("text_changed"),
-        "parent_id",
-        "chunk_no",
-        F.lit(2).cast("long").alias("commit_version"),
-    )
-    return workspace.save(feed, "change_feed").drop("parent_id", "chunk_no", "commit_version")
+    stamps = {
+        "text_changed": ~same_text,
+        "commit_version": F.lit(workspace.take_version()).cast("long"),
+        "committed_at": F.current_timestamp(),
+    }
+    feed = skew_join(changes, inputs.read("sites"), "site", "left").withColumns(stamps).drop("old")
+    saved = workspace.save(feed, "change_feed")
+    return saved.select("id", "change_type", *content, "access_list", "text_changed")
 
 
 def export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,6 +181,25 @@ def load_first_export(inputs: Inputs, workspace: Workspace) -> ChunkTable:
     return table
 
 
+def load_distinct_articles(inputs: Inputs, workspace: Workspace) -> ChunkTable:
+    """Create the chunk table from the first export, each article once, so that ids are unique."""
+    table = workspace.chunk_table()
+    table.create(exports.stamp(table_rows(inputs.distinct("articles"), workspace), FIRST_READERS))
+    return table
+
+
+def merge_later_export(table: ChunkTable, inputs: Inputs, workspace: Workspace) -> None:
+    """Make the table's chunks those of the later export, finishing any merge that was stopped."""
+    first, later = inputs.read("articles"), inputs.read("articles_next")
+    # An article that was loaded without text has no chunk to remember its readers by.
+    blank = first.where(F.coalesce(F.octet_length("text"), F.lit(0)) == 0).select("id").distinct()
+    loaded_blank = sizing.measure(exports.stamp(blank, FIRST_READERS)).for_join()
+    readers = F.coalesce("access_list", F.lit(list(LATER_READERS)))
+    export = exports.stamp(skew_join(later, loaded_blank, "id", "left"), readers)
+    table.recover()
+    table.merge(exports.merge_changes(table.read(), export, token_chunker(workspace)))
+
+
 def load_both_exports(inputs: Inputs, workspace: Workspace) -> ChunkTable:
     """Create the chunk table from the first export and append the later one's further rows."""
     table = load_first_export(inputs, workspace)

@@ -18,8 +18,8 @@ from scoped_retrieval.operators.access_review import visible_to
 from scoped_retrieval.operators.requests import ask_as
 from scoped_retrieval.operators.search import Search, knn_join, with_hit_lists
 from scoped_retrieval.plans import sizing
-from scoped_retrieval.settings import Settings
-from scoped_retrieval.sources.inputs import MODEL_DIMENSION, Inputs
+from scoped_retrieval.settings import Settings, dimension_of, filter_columns_of
+from scoped_retrieval.sources.inputs import Inputs
 from scoped_retrieval.workspace import Workspace
 
 logger = logging.getLogger(__name__)
@@ -28,23 +28,32 @@ logger = logging.getLogger(__name__)
 HOLD_OUT_EVERY = 5
 
 
-def retrieval_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrieval_quality(
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
+) -> DataFrame:
     """Measure search against raters' labels, telling what filters hid from what ranking missed."""
     inputs = Inputs(spark, data_dir)
     requests, passages = inputs.distinct("requests"), inputs.read("passages")
-    hits = knn_join(requests, passages, MODEL_DIMENSION)
-    return evaluation.quality(hits, inputs.read("judgments"), requests, passages)
+    columns = filter_columns_of(settings)
+    hits = knn_join(requests, passages, dimension_of(settings), Search(filter_columns=columns))
+    return evaluation.quality(hits, inputs.read("judgments"), requests, passages, columns)
 
 
-def answer_drift_after_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def answer_drift_after_sync(
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
+) -> DataFrame:
     """Show which answers the pending sync will change, and which cached hits must be purged."""
     inputs = Inputs(spark, data_dir)
     index, changes = inputs.read("passages"), inputs.read("passage_changes")
-    return evaluation.answer_drift(inputs.distinct("requests"), index, changes, MODEL_DIMENSION)
+    requests, columns = inputs.distinct("requests"), filter_columns_of(settings)
+    return evaluation.answer_drift(requests, index, changes, dimension_of(settings), columns)
 
 
 def embedder_swap_compare(
-    spark: SparkSession, data_dir: str, embedder: Embedder | None = None
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings | None = None,
+    embedder: Embedder | None = None,
 ) -> DataFrame:
     """Compare the stored vectors' answers to the test questions with another embedder's."""
     inputs, embedder = Inputs(spark, data_dir), embedder or hashing_embedder()
@@ -52,7 +61,7 @@ def embedder_swap_compare(
     asked = ask_as(inputs.read("probes"), TEST_USERS)
     passages = sizing.spread(visible_to(inputs.read("passages"), TEST_USERS))
 
-    stored_hits = knn_join(asked, passages, MODEL_DIMENSION, Search(keys))
+    stored_hits = knn_join(asked, passages, dimension_of(settings), Search(keys))
     new_hits = knn_join(
         asked.withColumn("embedding", embed_or_blank("question", embedder, packed=True)),
         passages.withColumn("embedding", embed_or_blank("chunk", embedder, packed=True)),
@@ -72,7 +81,8 @@ def relevance_model(
     labelled = inputs.read("judgments").dropna(subset="relevant")
     split = labelled.withColumn("held_out", F.col("request_id") % HOLD_OUT_EVERY == 0)
     requests, passages = inputs.distinct("requests"), inputs.read("passages")
-    pairs = sizing.materialize(relevance.with_features(split, requests, passages, MODEL_DIMENSION))
+    described = relevance.with_features(split, requests, passages, dimension_of(settings))
+    pairs = sizing.materialize(described)
 
     folder = Workspace(spark, settings).run_folder("models/relevance")
     relevance.fit(pairs.where(~F.col("held_out")), folder)
@@ -109,5 +119,6 @@ def embed_with_model(
     """Embed every chunk of the articles with one's own model, resuming where a run was stopped."""
     workspace = Workspace(spark, settings)
     articles = Inputs(spark, data_dir).distinct("articles").select("id", "text")
-    store = EmbeddingStore(spark, workspace.folder("embeddings"), embedder)
+    folder, instalment = workspace.folder("embeddings"), workspace.settings.texts_per_core
+    store = EmbeddingStore(spark, folder, embedder, instalment)
     return store.embed(token_chunker(workspace)(articles))

@@ -5,100 +5,126 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoped_retrieval.functions.access import FILTER_COLUMNS
+from scoped_retrieval.functions.access import require_columns
 from scoped_retrieval.functions.messages import last_message
 from scoped_retrieval.indexes import approximate, quantized
 from scoped_retrieval.jobs.indexing import open_or_create_cell_index
-from scoped_retrieval.operators import changes, groups, reranking, search
+from scoped_retrieval.operators import changes, evaluation, groups, reranking, search
 from scoped_retrieval.operators.keyword import keyword_join
 from scoped_retrieval.operators.scoring import METRICS
 from scoped_retrieval.operators.search import Search
 from scoped_retrieval.plans import sizing
-from scoped_retrieval.settings import Settings
-from scoped_retrieval.sources.inputs import MODEL_DIMENSION, Inputs
+from scoped_retrieval.settings import Settings, dimension_of, filter_columns_of
+from scoped_retrieval.sources.inputs import Inputs
 from scoped_retrieval.workspace import Workspace
 
 
-def knn_join(spark: SparkSession, data_dir: str, wanted: Search = Search()) -> DataFrame:
+def search_for(settings: Settings | None, *keys: str, **options) -> Search:
+    """A search with the deployment's filter columns, for requests or for queries of other keys."""
+    return Search(keys or Search.keys, filter_columns=filter_columns_of(settings), **options)
+
+
+def knn_join(
+    spark: SparkSession, data_dir: str, settings: Settings | None = None, **options
+) -> DataFrame:
     """Find the exact two nearest permitted passages for every request."""
-    inputs = Inputs(spark, data_dir)
+    inputs, wanted = Inputs(spark, data_dir), search_for(settings, **options)
     requests, passages = inputs.distinct("requests"), inputs.read("passages")
-    return search.knn_join(requests, passages, MODEL_DIMENSION, wanted)
+    return search.knn_join(requests, passages, dimension_of(settings), wanted)
 
 
-def retrieve_above_threshold(spark: SparkSession, data_dir: str, cosine: float = 0.75) -> DataFrame:
+def retrieve_above_threshold(
+    spark: SparkSession, data_dir: str, settings: Settings | None = None, cosine: float = 0.75
+) -> DataFrame:
     """Return every permitted passage that is close enough to a request, however many there are."""
-    return knn_join(spark, data_dir, Search(k=None, min_score=cosine))
+    return knn_join(spark, data_dir, settings, k=None, min_score=cosine)
 
 
-def retrieve_distinct_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrieve_distinct_articles(
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
+) -> DataFrame:
     """Answer each request from two different articles."""
-    return knn_join(spark, data_dir, Search(one_per="parent_id"))
+    return knn_join(spark, data_dir, settings, one_per="parent_id")
 
 
-def similarity_topk(spark: SparkSession, data_dir: str, user: str = "user_b") -> DataFrame:
+def similarity_topk(
+    spark: SparkSession, data_dir: str, settings: Settings | None = None, user: str = "user_b"
+) -> DataFrame:
     """Rank what one user may read against each test question, under each of the three metrics."""
     inputs = Inputs(spark, data_dir)
     passages = inputs.read("passages")
     probes = inputs.read("probes").withColumn("principals", F.lit([user]))
-    hits = search.knn_join(probes, passages, MODEL_DIMENSION, Search(["probe_id"]), METRICS)
+    hits = search.knn_join(probes, passages, dimension_of(settings), Search(["probe_id"]), METRICS)
     return search.fetch(hits, passages, ["chunk"])
 
 
 def retrieve_with_context(
-    spark: SparkSession, data_dir: str, columns: tuple[str, ...] = ("title", "site", "chunk")
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings | None = None,
+    columns: tuple[str, ...] = ("title", "site", "chunk"),
 ) -> DataFrame:
     """Return each hit with the chosen columns and with its permitted neighbouring chunks."""
     inputs = Inputs(spark, data_dir)
-    hits = knn_join(spark, data_dir, Search(carry=["parent_id", "chunk_no"])).drop("score")
+    hits = knn_join(spark, data_dir, settings, carry=["parent_id", "chunk_no"]).drop("score")
     filtered = hits.join(inputs.distinct("requests").select("request_id", "filters"), "request_id")
-    return reranking.with_context(filtered, inputs.read("passages"), columns).drop("chunk_no")
+    passages, filter_columns = inputs.read("passages"), filter_columns_of(settings)
+    return reranking.with_context(filtered, passages, columns, filter_columns).drop("chunk_no")
 
 
-def retrieve_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrieve_trusted(
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
+) -> DataFrame:
     """Search under the names that the caller really holds, so that a false claim gains nothing."""
     inputs = Inputs(spark, data_dir)
     requests = inputs.distinct("requests")
     held = sizing.materialize(groups.callers_names(requests, inputs.read("memberships")))
-    queries = groups.with_trusted_principals(requests, held)
-    return search.knn_join(queries, inputs.read("passages"), MODEL_DIMENSION)
+    queries, passages = groups.with_trusted_principals(requests, held), inputs.read("passages")
+    return search.knn_join(queries, passages, dimension_of(settings), search_for(settings))
 
 
-def retrieve_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrieve_as_of(
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
+) -> DataFrame:
     """Replay each request against the vectors and access lists in force when it arrived."""
     inputs = Inputs(spark, data_dir)
     periods = changes.periods_in_force(
         inputs.read("passages"),
         inputs.read("passage_changes"),
-        ["embedding", "access_list", *FILTER_COLUMNS],
+        ["embedding", "access_list", *filter_columns_of(settings)],
     )
-    wanted = Search(carry=["commit_version"], as_of="received_at")
+    wanted = search_for(settings, carry=["commit_version"], as_of="received_at")
     requests = inputs.distinct("requests")
-    return search.knn_join(requests, sizing.materialize(periods), MODEL_DIMENSION, wanted)
+    return search.knn_join(requests, sizing.materialize(periods), dimension_of(settings), wanted)
 
 
-def retrieve_diverse(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrieve_diverse(
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
+) -> DataFrame:
     """Choose a second hit that is close to the request but unlike the first."""
     inputs = Inputs(spark, data_dir)
     requests, passages = inputs.distinct("requests"), inputs.read("passages")
-    return reranking.diverse_join(requests, passages, MODEL_DIMENSION)
+    return reranking.diverse_join(requests, passages, dimension_of(settings), search_for(settings))
 
 
-def retrieve_keyword(spark: SparkSession, data_dir: str, wanted: Search = Search()) -> DataFrame:
+def retrieve_keyword(
+    spark: SparkSession, data_dir: str, settings: Settings | None = None, k: int = search.DEFAULT_K
+) -> DataFrame:
     """Search permitted passages by their words, for the rare terms that vectors miss."""
     inputs = Inputs(spark, data_dir)
     requests = inputs.distinct("requests")
     queries = requests.select("request_id", last_message().alias("query"), "filters")
-    return keyword_join(queries, inputs.read("passages"), wanted)
+    return keyword_join(queries, inputs.read("passages"), search_for(settings, k=k))
 
 
-def retrieve_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrieve_hybrid(
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
+) -> DataFrame:
     """Fuse each request's vector ranking and keyword ranking into one answer."""
-    deeper = Search(k=reranking.CANDIDATES)
     return reranking.fuse(
         {
-            "vector_rank": knn_join(spark, data_dir, deeper),
-            "keyword_rank": retrieve_keyword(spark, data_dir, deeper),
+            "vector_rank": knn_join(spark, data_dir, settings, k=reranking.CANDIDATES),
+            "keyword_rank": retrieve_keyword(spark, data_dir, settings, k=reranking.CANDIDATES),
         }
     )
 
@@ -106,15 +132,12 @@ def retrieve_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
 def ann_join(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Find each request's two nearest permitted passages while scoring only part of the index.
 
-    The cells and the number of them to read are learned and saved in the first run.
+    The cells are learned and saved in the first run.
     """
     inputs = Inputs(spark, data_dir)
     requests = inputs.distinct("requests")
     index = open_or_create_cell_index(inputs, Workspace(spark, settings))
-    searcher = approximate.ApproximateSearch(index)
-    if not searcher.is_tuned():
-        searcher.tune(requests)
-    return searcher.search(requests)
+    return approximate.ApproximateSearch(index).search(requests, search_for(settings))
 
 
 def ann_recall_curve(
@@ -126,8 +149,8 @@ def ann_recall_curve(
     """Show what each request misses as fewer cells are read, and save the overall figures."""
     inputs, workspace = Inputs(spark, data_dir), Workspace(spark, settings)
     index = open_or_create_cell_index(inputs, workspace)
-    curve = approximate.recall_curve(inputs.distinct("requests"), index, percents)
-    curve = sizing.materialize(curve)
+    requests, columns = inputs.distinct("requests"), filter_columns_of(settings)
+    curve = sizing.materialize(approximate.recall_curve(requests, index, percents, columns))
     workspace.save(approximate.recall_summary(curve), "reports/recall")
     return curve
 
@@ -137,7 +160,33 @@ def quantized_search(
 ) -> DataFrame:
     """Save the vectors in 72 bytes each, and answer the requests from that copy alone."""
     inputs, workspace = Inputs(spark, data_dir), Workspace(spark, settings)
-    passages = inputs.read("passages").select("id", "embedding", "access_list", *FILTER_COLUMNS)
-    name = f"{workspace.settings.index_name}_quantized"
-    saved = workspace.save(quantized.compress(passages, MODEL_DIMENSION), name)
-    return quantized.quantized_join(inputs.distinct("requests"), saved, MODEL_DIMENSION)
+    dimension, wanted = dimension_of(settings), search_for(settings)
+    columns = "id", "embedding", "access_list", *wanted.filter_columns
+    codes = quantized.compress(inputs.read("passages").select(*columns), dimension)
+    saved = workspace.save(codes, f"{workspace.settings.index_name}_quantized")
+    return quantized.quantized_join(inputs.distinct("requests"), saved, dimension, wanted)
+
+
+def retrieve_by_columns(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings | None = None,
+    within: tuple[str, ...] = ("title", "parent_id"),
+) -> DataFrame:
+    """Ask each judged request again within the judged passage's title, and within its article.
+
+    Filters may name only the settings' filter columns. A trial adds ``within`` to the default ones.
+    """
+    inputs, workspace = Inputs(spark, data_dir), Workspace(spark, settings)
+    columns = filter_columns_of(settings) + (() if settings else tuple(within))
+    require_columns(inputs.read("passages"), columns)
+    vectors = inputs.read("passages").select("id", "embedding", "access_list", *columns)
+    saved = workspace.save(vectors, f"{workspace.settings.index_name}_filterable")
+
+    keys, requests = ["judgment_id", "filter_column"], inputs.distinct("requests")
+    asking = evaluation.narrowed_requests(
+        inputs.read("judgments"), requests, inputs.read("passages"), within
+    )
+    wanted = Search(keys, filter_columns=columns)
+    hits = search.knn_join(asking, saved, dimension_of(settings), wanted)
+    return search.with_hit_lists(asking.select(keys), hits, keys, hit_ids="id")

@@ -10,6 +10,7 @@ from scoped_retrieval.jobs.shared_sql import (
     other_filters_pass,
     permitted,
     ranked,
+    readable,
     usable,
     words,
 )
@@ -128,3 +129,28 @@ _FUSED_SCORES = f"""(
 
 RETRIEVE_HYBRID = f"""
     SELECT request_id, rank, id, score, vector_rank, keyword_rank FROM {ranked(_FUSED_SCORES)}"""
+
+_NARROWED = f"""(
+    SELECT judgment_id, filter_column, r.filters, r.embedding,
+        if(filter_column = 'title', p.title, p.parent_id::VARCHAR) AS wanted
+    FROM judgments JOIN {DISTINCT_REQUESTS} r USING (request_id)
+        JOIN passages p ON p.id = passage_id,
+        (VALUES ('title'), ('parent_id')) AS columns(filter_column))"""
+
+_VALUES = """MAP {
+    'lang': p.lang, 'site': p.site, 'title': p.title, 'parent_id': p.parent_id::VARCHAR}"""
+
+_WITHIN = f"""r.wanted IN (p.title, p.parent_id::VARCHAR) AND {readable()}
+    AND ({_VALUES})[r.filter_column] = r.wanted
+    AND len(list_filter(map_entries(r.filters), lambda f:
+        f.key NOT IN ('access_list', r.filter_column)
+        AND NOT coalesce(list_contains(f.value, ({_VALUES})[f.key]), false))) = 0"""
+
+_JUDGMENT_KEYS = "judgment_id, filter_column"
+
+RETRIEVE_BY_COLUMNS = f"""
+    SELECT {_JUDGMENT_KEYS}, coalesce(ids, []) AS hit_ids
+    FROM {_NARROWED} LEFT JOIN (
+        SELECT {_JUDGMENT_KEYS}, list(id ORDER BY rank) AS ids
+        FROM {ranked(cosines(_NARROWED, condition=_WITHIN, keys=_JUDGMENT_KEYS), 2, _JUDGMENT_KEYS)}
+        GROUP BY ALL) USING ({_JUDGMENT_KEYS})"""

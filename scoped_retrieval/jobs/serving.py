@@ -10,10 +10,10 @@ from scoped_retrieval.embedders.hashing import hashing_embedder
 from scoped_retrieval.functions.messages import filter_entries, last_message
 from scoped_retrieval.jobs.indexing import open_or_create_index
 from scoped_retrieval.jobs.ingest import FIRST_READERS, LATER_READERS, load_both_exports
+from scoped_retrieval.jobs.search import search_for
 from scoped_retrieval.operators import requests, retrieval
-from scoped_retrieval.operators.search import Search
 from scoped_retrieval.plans import sizing
-from scoped_retrieval.settings import Settings
+from scoped_retrieval.settings import Settings, filter_columns_of
 from scoped_retrieval.sources import files
 from scoped_retrieval.sources.inputs import Inputs
 from scoped_retrieval.workspace import Workspace
@@ -32,7 +32,7 @@ def retrieve(
     inputs = Inputs(spark, data_dir)
     index = open_or_create_index(inputs, Workspace(spark, settings), embedder)
     calls = requests.project(inputs.distinct("requests"))
-    answers = retrieval.retrieve(calls, index.read(packed=True), index.embedder)
+    answers = retrieval.retrieve(calls, index.open(), index.embedder, search_for(settings))
     return answers.select("request_id", "chunks", "error")
 
 
@@ -47,9 +47,10 @@ def serve_request_log(
     index = open_or_create_index(inputs, workspace, embedder)
     calls = sizing.materialize(requests.parse(inputs.distinct("request_lines")))
 
-    rejected = requests.validate(calls).where(F.col("error").isNotNull())
+    checked = requests.validate(calls, filter_columns_of(settings))
+    rejected = checked.where(F.col("error").isNotNull())
     workspace.save(rejected.select("request_id", "body", "error"), "quarantine/requests")
-    answers = retrieval.retrieve(calls, index.read(packed=True), index.embedder)
+    answers = retrieval.retrieve(calls, index.open(), index.embedder, search_for(settings))
     return files.write_json_lines(
         answers.select("request_id", "chunks", "error"),
         workspace.run_folder("answers"),
@@ -66,11 +67,11 @@ def articles_to_answers(
     """Load both exports, index the chunk table and ask each test question as each test user."""
     inputs, workspace = Inputs(spark, data_dir), Workspace(spark, settings)
     index = workspace.index(embedder)
-    index.follow(load_both_exports(inputs, workspace))
+    index.follow(load_both_exports(inputs, workspace), rebuild=True)
 
     keys = ["probe_id", "principal"]
     calls = requests.ask_as(inputs.read("probes").select("probe_id", "question"), TEST_USERS)
-    answers = retrieval.retrieve(calls, index.read(packed=True), index.embedder, Search(keys))
+    answers = retrieval.retrieve(calls, index.open(), index.embedder, search_for(settings, *keys))
     return answers.select(*keys, "hit_ids", "chunks", "error")
 
 
@@ -85,9 +86,12 @@ def request_parse(
     return calls.select("request_id", "malformed", "messages", filter_entries().alias("filters"))
 
 
-def request_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_validate(
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
+) -> DataFrame:
     """Check every request against the service's input rules, and say why a bad one is rejected."""
-    checked = requests.validate(Inputs(spark, data_dir).distinct("requests"))
+    calls = Inputs(spark, data_dir).distinct("requests")
+    checked = requests.validate(calls, filter_columns_of(settings))
     return checked.select("request_id", "query", "principals", "error")
 
 

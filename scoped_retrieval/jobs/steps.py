@@ -12,6 +12,7 @@ from scoped_retrieval.jobs import ingest
 from scoped_retrieval.jobs.indexing import open_or_create_index
 from scoped_retrieval.jobs.search import knn_join
 from scoped_retrieval.operators import chunking, exports, requests, search
+from scoped_retrieval.plans import sizing
 from scoped_retrieval.settings import Settings
 from scoped_retrieval.sources import catalog, files
 from scoped_retrieval.sources.inputs import Inputs
@@ -93,14 +94,16 @@ def table_overwrite(
 ) -> DataFrame:
     """Save the first export's word windows as a table, then replace them by the later one's."""
     inputs, workspace = Inputs(spark, data_dir), Workspace(spark, settings)
-    _save_word_table(inputs.distinct("articles"), workspace)
-    return spark.table(_save_word_table(inputs.distinct("articles_next"), workspace))
+    _, replaced = _save_word_table(inputs.distinct("articles"), workspace)
+    name, _ = _save_word_table(inputs.distinct("articles_next"), workspace)
+    files.remove_own(spark, [replaced])
+    return spark.table(name)
 
 
 def table_append(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Save the first export's word windows as a table, then append those of unseen articles."""
     inputs, workspace = Inputs(spark, data_dir), Workspace(spark, settings)
-    name = _save_word_table(inputs.distinct("articles"), workspace)
+    name, _ = _save_word_table(inputs.distinct("articles"), workspace)
     unseen = exports.new_rows(inputs.distinct("articles_next"), inputs.read("articles"), key="id")
     windows = chunking.chunk_words(unseen.select("id", "text"))
     catalog.append_table(windows, name, workspace.settings.table_format)
@@ -117,12 +120,15 @@ def table_scan(spark: SparkSession, data_dir: str, settings: Settings | None = N
 
 
 def table_drop(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
-    """Save the word windows as a plain table and drop it, listing what it held per article."""
-    articles = Inputs(spark, data_dir).distinct("articles")
-    name = _save_word_table(articles, Workspace(spark, settings))
-    held = spark.table(name).groupBy("parent_id").agg(F.count("*").alias("chunks"))
+    """Save the word windows as a table, count them per article, and drop it with its files."""
+    workspace = Workspace(spark, settings)
+    name, folder = _save_word_table(Inputs(spark, data_dir).distinct("articles"), workspace)
+    counts = spark.table(name).groupBy("parent_id").agg(F.count("*").alias("chunks"))
+    held = sizing.materialize(counts)
     catalog.drop_table(spark, name)
-    return held.withColumn("dropped", F.lit(not spark.catalog.tableExists(name)))
+    files.remove_own(spark, [folder])
+    gone = not spark.catalog.tableExists(name) and not files.exists(spark, folder)
+    return held.withColumn("dropped", F.lit(gone))
 
 
 def embed_chunks(spark: SparkSession, data_dir: str, embedder: Embedder | None = None) -> DataFrame:
@@ -193,22 +199,27 @@ def response_json(
 
 
 def result_project(
-    spark: SparkSession, data_dir: str, columns: tuple[str, ...] = ("title", "chunk")
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings | None = None,
+    columns: tuple[str, ...] = ("title", "chunk"),
 ) -> DataFrame:
     """Return each request's nearest permitted passages with the chosen columns."""
     passages = Inputs(spark, data_dir).read("passages")
-    return search.fetch(knn_join(spark, data_dir), passages, columns)
+    return search.fetch(knn_join(spark, data_dir, settings), passages, columns)
 
 
-def collect_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+def collect_chunks(
+    spark: SparkSession, data_dir: str, settings: Settings | None = None
+) -> DataFrame:
     """Reduce each request's nearest permitted passages to a list of texts, best first."""
     calls = Inputs(spark, data_dir).distinct("requests").select("request_id")
-    hits = result_project(spark, data_dir, ("chunk",))
+    hits = result_project(spark, data_dir, settings, ("chunk",))
     return search.with_hit_lists(calls, hits, ["request_id"], chunks="chunk")
 
 
-def _save_word_table(articles: DataFrame, workspace: Workspace) -> str:
+def _save_word_table(articles: DataFrame, workspace: Workspace) -> tuple[str, str]:
     name, folder = workspace.table_name(WORD_TABLE), workspace.run_folder(WORD_TABLE)
     windows = chunking.chunk_words(articles.select("id", "text"))
     catalog.overwrite_table(windows, name, folder, workspace.settings.table_format)
-    return name
+    return name, folder

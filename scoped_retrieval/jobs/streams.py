@@ -12,6 +12,7 @@ from scoped_retrieval.embedders.base import Embedder
 from scoped_retrieval.functions.vectors import unpack
 from scoped_retrieval.jobs.indexing import open_or_create_index
 from scoped_retrieval.jobs.ingest import FIRST_READERS, table_rows
+from scoped_retrieval.jobs.search import search_for
 from scoped_retrieval.operators.exports import stamp
 from scoped_retrieval.plans import sizing
 from scoped_retrieval.settings import Settings
@@ -51,7 +52,7 @@ def stream_index_sync(
     index = open_or_create_index(inputs, workspace, embedder)
     changes = inputs.stream("passage_changes").drop("embedding")
     loading.sync_index(changes, index, workspace.folder("streams/index_sync")).awaitTermination()
-    entries = index.snapshot()[0].withColumn("embedding", unpack("embedding"))
+    entries = index.open().entries().withColumn("embedding", unpack("embedding"))
     return entries.select("id", "commit_version", "deleted", "chunk", "access_list", "embedding")
 
 
@@ -64,7 +65,8 @@ def stream_retrieve(
     """Answer raw JSON calls as they arrive, each exactly once."""
     inputs, workspace = Inputs(spark, data_dir), Workspace(spark, settings)
     index = open_or_create_index(inputs, workspace, embedder)
-    service = AnswerService(spark, workspace.folder("streams/retrieve"), index)
+    folder = workspace.folder("streams/retrieve")
+    service = AnswerService(spark, folder, index, search_for(settings))
     service.start(inputs.stream("request_lines")).awaitTermination()
     return service.read().select("request_id", "received_at", "chunks", "error")
 
@@ -81,7 +83,8 @@ def stream_retrieve_during_sync(
     """
     inputs, workspace = Inputs(spark, data_dir), Workspace(spark, settings)
     index = open_or_create_index(inputs, workspace, embedder)
-    service = AnswerService(spark, workspace.folder("streams/retrieve_during_sync"), index)
+    folder = workspace.folder("streams/retrieve_during_sync")
+    service = AnswerService(spark, folder, index, search_for(settings))
     changes = inputs.stream("passage_changes").drop("embedding")
     syncing = loading.sync_index(changes, index, workspace.folder("streams/index_sync"))
     try:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from scoped_retrieval.functions.access import claimed_names, may_read
 from scoped_retrieval.functions.text import digest, row_digest
+from scoped_retrieval.indexes.approximate import ApproximateSearch
+from scoped_retrieval.indexes.cell_index import CellIndex
 from scoped_retrieval.operators import changes as feeds
 from scoped_retrieval.operators import groups
 from scoped_retrieval.operators.access_review import by_principal
@@ -159,13 +161,19 @@ def served_texts(responses: DataFrame, requests: DataFrame, passages: DataFrame)
     )
 
 
-def withheld_demand(requests: DataFrame, passages: DataFrame, dimension: int) -> DataFrame:
-    """The articles that would have been the best answers to requests that may not read them."""
-    asking = requests.withColumn("claims", claimed_names()).where(F.size("claims") > 0)
-    ideal = knn_join_unrestricted(asking, passages, dimension, Search(carry=["parent_id"]))
+def withheld_demand(requests: DataFrame, index: CellIndex) -> DataFrame:
+    """The articles that would have been the best answers to requests that may not read them.
+
+    Each distinct vector is searched once, in the cells that an exact bound cannot rule out.
+    """
+    asking = requests.withColumns({"claims": claimed_names(), "vector": row_digest("embedding")})
+    asking = asking.where(F.size("claims") > 0)
+    vectors = asking.select("vector", "embedding").dropDuplicates(["vector"])
+    search = Search(["vector"], carry=["parent_id"])
+    ideal = ApproximateSearch(index).search_unrestricted(vectors, search)
     withheld = ~may_read("access_list", "claims")
     return (
-        ideal.join(asking.select("request_id", "caller", "claims"), "request_id")
+        skew_join(asking.select("vector", "request_id", "caller", "claims"), ideal, "vector")
         .groupBy("parent_id")
         .agg(
             F.count("*").alias("ideal_hits"),

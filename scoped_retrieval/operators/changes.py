@@ -8,6 +8,7 @@ repeated rows matter.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from scoped_retrieval.plans.skew import first_rows, running_min, skew_join
 # An id has at most one state per commit, so this bounds the rows that one window holds.
 VERSIONS_PER_WINDOW = 4096
 
+_MARKER_COLUMNS = ("id", "parent_id", "chunk_no", "commit_version", "change_type", "committed_at")
+
 
 def is_delete() -> Column:
     """Whether a feed row removes its id. Any other row is the id's content."""
@@ -47,15 +50,17 @@ def change_type(old: Column, new: Column) -> Column:
     return kind.alias("change_type")
 
 
-def diff_snapshots(old: DataFrame, new: DataFrame) -> DataFrame:
+def diff_snapshots(old: DataFrame, new: DataFrame, compared: Sequence[str]) -> DataFrame:
     """The inserts, updates and deletes between two snapshots with unique ids.
 
     A row holds the new values, or the last ones for a delete, and the previous row as ``old``.
+    Only a difference in the ``compared`` columns makes an update.
     """
     before, after = F.col("old"), F.col("new")
+    was, becomes = (F.struct(*(side[n].alias(n) for n in compared)) for side in (before, after))
     return (
         paired(old.select(new.columns), new)
-        .where(~before.eqNullSafe(after))
+        .where(before.isNull() | after.isNull() | ~was.eqNullSafe(becomes))
         .withColumn("row", F.coalesce(after, before))
         .select("id", change_type(before, after), "row.*", "old")
     )
@@ -225,3 +230,66 @@ def describe_lag(index: DataFrame, changes: DataFrame) -> DataFrame:
         F.max(old["commit_version"]).alias("indexed_version"),
         F.max("commit_version").alias("source_version"),
     )
+
+
+def count_differences(index: DataFrame, table: DataFrame, filters: Sequence[str]) -> DataFrame:
+    """One row that counts the ids of a table and of its index, and those on which they differ."""
+
+    def summary(rows: DataFrame) -> DataFrame:
+        guards = F.struct("access_list", *filters).alias("guards")
+        return rows.select("id", "commit_version", digest("chunk").alias("text"), guards)
+
+    old, new = F.col("old"), F.col("new")
+    in_both = old.isNotNull() & new.isNotNull()
+    return paired(summary(index), latest_versions(summary(table))).agg(
+        F.count(new).alias("table_rows"),
+        F.count(old).alias("indexed_rows"),
+        F.count_if(old.isNull()).alias("missing_rows"),
+        F.count_if(new.isNull()).alias("surplus_rows"),
+        F.count_if(in_both & ~old["text"].eqNullSafe(new["text"])).alias("stale_text"),
+        F.count_if(in_both & ~old["guards"].eqNullSafe(new["guards"])).alias("stale_filters"),
+    )
+
+
+def unmerged_changes(stored: DataFrame, own_feed: DataFrame, changes: DataFrame) -> DataFrame:
+    """What a table must still merge of another system's feed, in that table's columns.
+
+    The table numbers its own commits and keeps the other system's as ``source_version``. Its own
+    feed remembers that version for deleted ids, so a replayed change neither undoes nor revives.
+    """
+    merged = (
+        stored.select("id", "source_version", F.lit(True).alias("_live"))
+        .union(own_feed.where(is_delete()).select("id", "source_version", F.lit(False)))
+        .groupBy("id")
+        .agg(F.max("source_version").alias("_merged"), F.max("_live").alias("_live"))
+    )
+    kind = F.when(is_delete(), "delete").when(F.col("_live"), "update").otherwise("insert")
+    due = latest_versions(changes).join(merged, "id", "left").where(outranks(F.col("_merged")))
+    due = due.withColumns({"source_version": F.col("commit_version"), "change_type": kind})
+    return in_columns_of(stored.withColumn("change_type", F.lit("")), due)
+
+
+def in_columns_of(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows with exactly the table's columns, of which those that they lack are null."""
+    return table.limit(0).unionByName(rows, allowMissingColumns=True).select(table.columns)
+
+
+def whole_history(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """One row per id and version in a snapshot and its feed. The snapshot's have no commit time."""
+    rows = changes.unionByName(snapshot, allowMissingColumns=True)
+    order = [F.col("committed_at").asc_nulls_first()]
+    return first_rows(rows, ["id", "commit_version"], order, 1).drop("rank")
+
+
+def purge_history(history: DataFrame, cut_off: datetime) -> DataFrame:
+    """A :func:`whole_history` without what had been replaced or deleted by ``cut_off``.
+
+    An id's last version at that moment stays, but if it is a delete, without any content.
+    """
+    in_force = F.coalesce(F.col("committed_at") <= cut_off, F.lit(True))
+    bases = history.where(in_force).groupBy("id").agg(F.max("commit_version").alias("_base"))
+    kept = skew_join(history, bases, "id", "left").where(outranks(F.col("_base") - 1))
+    is_marker = is_delete() & F.col("commit_version").eqNullSafe(F.col("_base"))
+    content = history.drop(*_MARKER_COLUMNS).columns
+    blanked = kept.withColumns({name: F.when(~is_marker, F.col(name)) for name in content})
+    return blanked.select(history.columns)

@@ -7,6 +7,7 @@ the rows and the seed but, unlike those of MLlib's k-means, not on how the rows
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +19,11 @@ from scoped_retrieval.functions.vectors import from_matrix, to_matrix, unit_rows
 from scoped_retrieval.plans import sizing
 from scoped_retrieval.plans.sums import sum_over
 
-# Centres go to every task, so their size is capped. Beyond it, cells grow instead of multiplying.
-MAX_CENTRE_BYTES = 64 << 20
-
 _GRID = 1 << 20
 _MATRIX_CELLS = 1 << 19
+_CENTRES_PER_BLOCK = 1 << 10
+# Bounds give way by this much, which covers the snapping of a query.
+_BOUND_SLACK = 1e-4
 _TOLERANCE = 0.002
 
 
@@ -34,7 +35,7 @@ def learn_centres(vectors: DataFrame, dimension: int, seed: int = 0) -> np.ndarr
     """
     copies = sizing.spread(vectors.groupBy("embedding").count())
     points, totals = sizing.materialize_with(copies, n=F.coalesce(F.sum("count"), F.lit(0)))
-    count = min(math.ceil(math.sqrt(totals["n"])), MAX_CENTRE_BYTES // (8 * dimension))
+    count = math.ceil(math.sqrt(totals["n"]))
     if count == 0:
         return np.zeros((1, dimension))
 
@@ -53,7 +54,7 @@ class Cells:
 
     def __init__(self, spark: SparkSession, centres: np.ndarray):
         self.count = len(centres)
-        self.shared = spark.sparkContext.broadcast(np.rint(centres * _GRID))
+        self.shared = spark.sparkContext.broadcast(np.rint(centres * _GRID).astype(np.int32))
 
     def assign(self, vector: Column | str) -> Column:
         """A vector's nearest ``cell`` and its squared ``distance`` there; null if unusable."""
@@ -73,17 +74,51 @@ class Cells:
 
         return assign.asNondeterministic()(vector)
 
-    def nearest(self, vector: Column | str, count: int) -> Column:
-        """A usable vector's ``count`` nearest cells, nearest first."""
+    def promising(
+        self, radii: np.ndarray, reach: float, done: int, depth: int
+    ) -> Callable[[Column | str, Column | str, Column | str], Column]:
+        """A function from a usable vector, a bitmap of cells and a score to the cells to read next.
+
+        The cells of the bitmap are ranked by :func:`score_bounds`, and the first ``done`` are
+        passed over. Of the rest, all are chosen whose bound reaches the score. Without a score,
+        those up to rank ``depth`` are.
+        """
         shared = self.shared
 
-        @F.arrow_udf("array<int>")
-        def nearest(vectors: pa.Array) -> pa.Array:
-            strips = _remoteness(_snapped(vectors), shared.value)
-            cells = [strip.argsort(kind="stable")[:, :count].astype(np.int32) for strip in strips]
-            return from_matrix(np.concatenate(cells))
+        def nth_highest(bounds: np.ndarray, n: int) -> np.ndarray:
+            if not 0 < n < bounds.shape[1]:
+                return np.full((len(bounds), 1), -np.inf if n else np.inf)
+            return np.partition(bounds, -n, axis=1)[:, -n, None]
 
-        return nearest.asNondeterministic()(vector)
+        @F.arrow_udf("array<int>")
+        def promising(vectors: pa.Array, bitmaps: pa.Array, scores: pa.Array) -> pa.Array:
+            chosen, step = [], max(1, _MATRIX_CELLS // len(radii))
+            centres = shared.value / _GRID
+            for start in range(0, len(vectors), step):
+                strip = slice(start, start + step)
+                bounds = score_bounds(_snapped(vectors[strip]) / _GRID, centres, radii, reach)
+                bits = np.frombuffer(b"".join(bitmaps[strip].to_pylist()), np.uint8)
+                held = np.unpackbits(bits.reshape(len(bounds), -1), axis=1, count=len(radii)) > 0
+                bounds[~held] = -np.inf
+                floors = scores[strip].to_numpy(zero_copy_only=False)[:, None]
+                floors = np.where(np.isnan(floors), nth_highest(bounds, depth), floors)
+                wanted = held & (bounds >= floors) & (bounds < nth_highest(bounds, done))
+                offsets = np.append(0, wanted.sum(axis=1).cumsum()).astype(np.int32)
+                chosen.append(pa.ListArray.from_arrays(offsets, wanted.nonzero()[1].astype("i4")))
+            return pa.concat_arrays(chosen)
+
+        return promising.asNondeterministic()
+
+    def bitmap(self, cells: Column | str) -> Column:
+        """A list of cells as one bit per cell."""
+        count = self.count
+
+        @F.arrow_udf("binary")
+        def bitmap(lists: pa.Array) -> pa.Array:
+            marks = (np.bincount(cells.values, minlength=count) for cells in lists)
+            return pa.array([np.packbits(mark).tobytes() for mark in marks])
+
+        return bitmap(cells)
 
     def places(self, vector: Column | str, cells: Column | str) -> Column:
         """Where each listed cell stands, from 1, among all cells by nearness to a usable vector."""
@@ -103,9 +138,27 @@ class Cells:
         return places.asNondeterministic()(vector, cells)
 
 
+def score_bounds(
+    queries: np.ndarray, centres: np.ndarray, radii: np.ndarray, reach: float
+) -> np.ndarray:
+    """For each unit query and cell, the highest cosine to expect of a unit vector in that cell.
+
+    A vector lies within the cell's radius of its centre. It gains most by deviating straight
+    towards the query, which a ``reach`` of 1 allows for and which makes the bound certain. A
+    smaller reach is the cosine that the deviation is assumed to have, at most, with that direction.
+    """
+    lengths = np.maximum(np.linalg.norm(centres, axis=1), 1e-12)
+    widest = np.clip((1 + lengths**2 - radii**2 - 1e-9) / (2 * lengths), -1, 1)
+    along = queries @ centres.T / lengths
+    across = reach * np.sqrt(np.maximum(1 - along**2, 0) + _BOUND_SLACK)
+    peak = np.sqrt(along**2 + across**2)
+    at_rim = along * widest + across * np.sqrt(1 - widest**2)
+    return np.where(along >= widest * peak, peak, at_rim) + _BOUND_SLACK
+
+
 def _improve(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, float]:
     """One pass: the mean of the points nearest to each centre, and their total squared distance."""
-    shared = points.sparkSession.sparkContext.broadcast(centres)
+    shared = points.sparkSession.sparkContext.broadcast(centres.astype(np.int32))
     shape = len(centres), centres.shape[1] + 2
 
     def addend(batch: pa.RecordBatch) -> np.ndarray:
@@ -130,6 +183,7 @@ def _snapped(vectors: pa.Array) -> np.ndarray:
 
 def _remoteness(vectors: np.ndarray, centres: np.ndarray):
     """Strips of a matrix that orders the centres, for each vector, as their distances do."""
+    centres = centres.astype(np.float64)
     half_squares = (centres**2).sum(axis=1) / 2
     step = max(1, _MATRIX_CELLS // len(centres))
     for start in range(0, len(vectors), step):
@@ -137,4 +191,10 @@ def _remoteness(vectors: np.ndarray, centres: np.ndarray):
 
 
 def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.concatenate([strip.argmin(axis=1) for strip in _remoteness(vectors, centres)])
+    """Each vector's first nearest centre. Centres are taken in blocks, however many there are."""
+    cells, least = np.zeros(len(vectors), np.int64), np.full(len(vectors), np.inf)
+    for first in range(0, len(centres), _CENTRES_PER_BLOCK):
+        strips = _remoteness(vectors, centres[first : first + _CENTRES_PER_BLOCK])
+        winners, values = map(np.concatenate, zip(*((s.argmin(1), s.min(1)) for s in strips)))
+        cells, least = np.where(values < least, first + winners, cells), np.minimum(values, least)
+    return cells

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,15 +14,17 @@ from scoped_retrieval.functions.messages import last_message
 from scoped_retrieval.functions.text import digest
 from scoped_retrieval.functions.vectors import cosine
 from scoped_retrieval.operators import changes as feeds
-from scoped_retrieval.operators.search import knn_join, with_hit_lists
+from scoped_retrieval.operators.search import Search, knn_join, with_hit_lists
 from scoped_retrieval.plans import sizing
 from scoped_retrieval.plans.skew import skew_join
 
-_GUARDS = ("access_list", *access.FILTER_COLUMNS)
-
 
 def quality(
-    hits: DataFrame, judgments: DataFrame, requests: DataFrame, passages: DataFrame
+    hits: DataFrame,
+    judgments: DataFrame,
+    requests: DataFrame,
+    passages: DataFrame,
+    filter_columns: Sequence[str] = access.FILTER_COLUMNS,
 ) -> DataFrame:
     """Per request, its relevant passages, those that its filters permit, and those it was given.
 
@@ -31,11 +35,11 @@ def quality(
         .agg((F.count_if("relevant") > F.count_if(~F.col("relevant"))).alias("upheld"))
         .where("upheld")
     )
-    known = skew_join(relevant, passages.select("id", *_GUARDS), "id")
+    known = skew_join(relevant, passages.select("id", "access_list", *filter_columns), "id")
     judged = skew_join(known, requests.select("request_id", "filters"), "request_id")
     reachable, found = F.count_if("permitted"), F.count("rank")
     return (
-        judged.select("request_id", "id", access.permits().alias("permitted"))
+        judged.select("request_id", "id", access.permits(columns=filter_columns).alias("permitted"))
         .join(hits, ["request_id", "id"], "left")
         .groupBy("request_id")
         .agg(
@@ -48,21 +52,42 @@ def quality(
     )
 
 
+def narrowed_requests(
+    judgments: DataFrame, requests: DataFrame, passages: DataFrame, columns: Sequence[str]
+) -> DataFrame:
+    """Each judgment's request once per ``filter_column``, held to the judged passage's value."""
+    values = F.map_from_arrays(
+        F.lit(list(columns)), F.array(*(access.held_values(passages, name) for name in columns))
+    )
+    judged = passages.select(F.col("id").alias("passage_id"), values.alias("values"))
+    asked = skew_join(skew_join(judgments, judged, "passage_id"), requests, "request_id")
+    column, value = F.col("filter_column"), F.col("accepted")
+    others = F.map_filter("filters", lambda key, _: key != column)
+    each_column = F.explode("values").alias("filter_column", "accepted")
+    copies = asked.select("judgment_id", "embedding", "filters", each_column)
+    return copies.withColumn("filters", F.map_concat(others, F.create_map(column, value)))
+
+
 def answer_drift(
-    requests: DataFrame, index: DataFrame, changes: DataFrame, dimension: int
+    requests: DataFrame,
+    index: DataFrame,
+    changes: DataFrame,
+    dimension: int,
+    filter_columns: Sequence[str] = access.FILTER_COLUMNS,
 ) -> DataFrame:
     """Each request's hits before and after the changes, and what became of the earlier ones."""
-    keys = ["request_id"]
+    keys, guards = ["request_id"], ["access_list", *filter_columns]
+    search = Search(filter_columns=filter_columns)
     requests = sizing.materialize(requests.select(*keys, "filters", "embedding"))
-    searched = index.select("id", "commit_version", "embedding", *_GUARDS)
-    before = sizing.materialize(knn_join(requests, searched, dimension))
-    after = knn_join(requests, feeds.apply_changes(searched, changes), dimension)
+    searched = index.select("id", "commit_version", "embedding", *guards)
+    before = sizing.materialize(knn_join(requests, searched, dimension, search))
+    after = knn_join(requests, feeds.apply_changes(searched, changes), dimension, search)
 
     text = digest("chunk")
     fates = feeds.before_and_after(
-        index.withColumn("text", text), changes.withColumn("text", text), ["text", *_GUARDS]
+        index.withColumn("text", text), changes.withColumn("text", text), ["text", *guards]
     ).select("id", "new.*", F.col("old.text").alias("old_text"))
-    still_permitted = access.permits()
+    still_permitted = access.permits(columns=filter_columns)
     edited = ~F.col("text").eqNullSafe(F.col("old_text"))
     outcomes = (
         skew_join(before, fates, "id")

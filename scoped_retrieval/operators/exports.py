@@ -55,6 +55,29 @@ def new_rows(export: DataFrame, loaded: DataFrame, key: str | None = None) -> Da
     return skew_join(export, loaded.select(key).distinct(), key, "left_anti").select(export.columns)
 
 
+def unloaded_articles(export: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The rows of ``export`` whose id has no chunk yet. Only the chunks' parent ids are read."""
+    arriving = sizing.measure(export.select("id")).for_join()
+    parents = chunks.select(F.col("parent_id").alias("id"))
+    loaded = sizing.measure(skew_join(parents, arriving, "id", "left_semi").distinct())
+    return export.join(loaded.for_join(), "id", "left_anti")
+
+
+def untaken_rows(export: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The rows of ``export`` less those that ``chunks`` were cut from, as multisets.
+
+    Rows are compared by ``article_digest``, which is added, so the chunks' texts are not read.
+    """
+    export = with_article_digest(export)
+    offered = export.select("article_digest", F.lit(1).alias("copies"))
+    taken = chunks.where(F.col("chunk_no") == 0).select("article_digest", F.lit(-1))
+    balance = offered.union(taken).groupBy("article_digest").agg(F.sum("copies").alias("_copies"))
+    due = sizing.measure(balance.where(F.col("_copies") > 0)).for_join()
+    each_once = skew_join(export, due, "article_digest").dropDuplicates(["article_digest"])
+    copied = each_once.withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies")))
+    return copied.select(export.columns).hint("rebalance")
+
+
 def compare_exports(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each article's ``state`` between two exports, with its revision in both."""
     labels = [name for name in new.columns if name not in ("id", "text")]
@@ -78,14 +101,24 @@ def compare_exports(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def chunk_changes(old: DataFrame, new: DataFrame, chunker: Chunker) -> DataFrame:
-    """The change feed between the chunk tables of two exports.
+def chunk_changes(
+    old: DataFrame, new: DataFrame, chunker: Chunker, compared: Sequence[str]
+) -> DataFrame:
+    """The change feed between the chunk tables of two exports, in whole rows of such a table.
 
-    Digests single out the articles that differ, and only those are shuffled and chunked.
+    A chunk is updated if one of the ``compared`` columns differs. Digests single out the articles
+    that differ, and only those are shuffled and chunked.
     """
-    digests = [with_article_digest(export).select("id", "article_digest") for export in (old, new)]
-    differing = _differing_ids(*digests)
-    return diff_snapshots(chunker(_pick(old, differing)), chunker(_pick(new, differing)))
+    old, new = with_article_digest(old), with_article_digest(new)
+    differing = differing_articles(old, new)
+    return diff_snapshots(chunker(_pick(old, differing)), chunker(_pick(new, differing)), compared)
+
+
+def differing_articles(old: DataFrame, new: DataFrame) -> sizing.Measured:
+    """The ids that have an ``article_digest`` on one side which they lack on the other."""
+    old, new = (side.select("id", "article_digest").distinct() for side in (old, new))
+    sides = old.union(new).groupBy(old.columns).count()
+    return sizing.measure(sides.where(F.col("count") == 1).select("id").distinct())
 
 
 def with_article_digest(export: DataFrame) -> DataFrame:
@@ -102,10 +135,7 @@ def merge_changes(stored: DataFrame, export: DataFrame, chunker: Chunker) -> Dat
     export's own ``access_list`` applies only to articles that have no stored chunk.
     """
     export = with_article_digest(export)
-    touched = _differing_ids(
-        stored.select(F.col("parent_id").alias("id"), "article_digest"),
-        export.select("id", "article_digest"),
-    )
+    touched = differing_articles(stored.withColumn("id", F.col("parent_id")), export)
     touched_parents = touched.for_join().withColumnRenamed("id", "parent_id")
     outdated = latest_versions(skew_join(stored, touched_parents, "parent_id", "left_semi"))
 
@@ -126,11 +156,5 @@ def merge_changes(stored: DataFrame, export: DataFrame, chunker: Chunker) -> Dat
     )
 
 
-def _differing_ids(old: DataFrame, new: DataFrame) -> sizing.Measured:
-    """The ids that have a digest on one side which they lack on the other."""
-    sides = old.distinct().union(new.distinct()).groupBy(old.columns).count()
-    return sizing.measure(sides.where(F.col("count") == 1).select("id").distinct())
-
-
 def _pick(export: DataFrame, ids: sizing.Measured) -> DataFrame:
     return skew_join(export, ids.for_join(), "id", "left_semi").dropDuplicates(["id"])

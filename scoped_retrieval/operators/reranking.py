@@ -65,7 +65,12 @@ def fuse(rankings: Mapping[str, DataFrame], search: Search = Search()) -> DataFr
     return best.select(*search.keys, "rank", "id", "score", *rankings)
 
 
-def with_context(hits: DataFrame, passages: DataFrame, columns: Sequence[str]) -> DataFrame:
+def with_context(
+    hits: DataFrame,
+    passages: DataFrame,
+    columns: Sequence[str],
+    filter_columns: Sequence[str] = access.FILTER_COLUMNS,
+) -> DataFrame:
     """Add the chosen passage columns to hits, and the texts ``chunk_before`` and ``chunk_after``.
 
     Hits must carry ``parent_id``, ``chunk_no`` and their request's ``filters``. A neighbour is
@@ -81,12 +86,13 @@ def with_context(hits: DataFrame, passages: DataFrame, columns: Sequence[str]) -
         F.struct("id", *columns).alias("_row"),
         "chunk",
         "access_list",
-        *access.FILTER_COLUMNS,
+        *sorted(set(filter_columns) - {"parent_id", "chunk"}),
     )
     around = skew_join(candidates, sizing.measure(wanted).for_join(), ["parent_id", "_number"])
 
     def neighbour(step: int):
-        return F.min(F.when((F.col("_step") == step) & access.permits(), F.col("chunk")))
+        permitted = access.permits(columns=filter_columns)
+        return F.min(F.when((F.col("_step") == step) & permitted, F.col("chunk")))
 
     own_row = F.first(F.when(F.col("_row.id") == F.col("id"), F.col("_row")), ignorenulls=True)
     return (

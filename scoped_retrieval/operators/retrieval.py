@@ -8,14 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoped_retrieval.embedders.base import Embedder, embed
+from scoped_retrieval.indexes.vector_index import OpenIndex
 from scoped_retrieval.operators.requests import validate
 from scoped_retrieval.operators.search import Search, fetch, knn_join, with_hit_lists
-from scoped_retrieval.plans.sizing import spread
+from scoped_retrieval.plans import sizing
 
 
 def retrieve(
     requests: DataFrame,
-    index: DataFrame,
+    index: DataFrame | OpenIndex,
     embedder: Embedder,
     search: Search = Search(),
     trusted: Column | str | None = None,
@@ -26,18 +27,25 @@ def retrieve(
     Adds ``hit_ids`` and ``chunks``, best first, or else ``error``: a bad request gets its own
     error and never fails the job. Request keys must be unique, and ``index`` must have been built
     by ``embedder``. ``trusted`` and ``role`` are those of
-    :func:`~scoped_retrieval.operators.requests.validate`.
+    :func:`~scoped_retrieval.operators.requests.validate`. Of an opened index, only the buckets
+    that the requests' names can read in are searched, and only those of the hits give their texts.
 
     This filters rows. It does not authenticate callers or protect the files of the index.
     """
-    known_filters = [name for name in search.filter_columns if name in index.columns]
+    is_opened = isinstance(index, OpenIndex)
+    columns = index.stored.columns if is_opened else index.columns
+    known_filters = [name for name in search.filter_columns if name in columns]
     search = dataclasses.replace(search, filter_columns=known_filters)
     checked = validate(requests, known_filters, trusted, role)
     accepted = F.col("error").isNull()
 
     queries = checked.where(accepted).select(*search.keys, "query", "principals", "filters")
-    queries = spread(queries).withColumn("embedding", embed("query", embedder, packed=True))
-    hits = fetch(knn_join(queries, index, embedder.dimension, search), index, ["chunk"])
+    names = queries.select(F.explode("principals").alias("principal"))
+    queries = sizing.spread(queries).withColumn("embedding", embed("query", embedder, packed=True))
+    passages = index.readable_by(names) if is_opened else index
+    located = dataclasses.replace(search, carry=["reader_set"] if is_opened else [])
+    found = sizing.measure(knn_join(queries, passages, embedder.dimension, located))
+    hits = fetch(found, index.beside(found.rows) if is_opened else index, ["chunk"])
 
     answers = with_hit_lists(checked, hits, search.keys, hit_ids="id", chunks="chunk")
     return answers.select(

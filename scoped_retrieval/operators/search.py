@@ -147,6 +147,7 @@ def best_matches(
 ) -> DataFrame:
     """Each query's best permitted passages under any method of scoring."""
     if "filters" in queries.columns:
+        access.require_columns(passages, search.filter_columns)
         queries = queries.where(~access.has_unknown_filter(columns=search.filter_columns))
     asking, held, filters = _conditions(queries, passages, search)
     keys, hit_columns = list(search.keys), search.hit_columns
@@ -223,10 +224,13 @@ def merge_hits(candidates: DataFrame, search: Search) -> DataFrame:
     return ranked.dropDuplicates([*keys, "rank", "id"])
 
 
-def fetch(hits: DataFrame, passages: DataFrame, columns: Sequence[str]) -> DataFrame:
+def fetch(
+    hits: DataFrame | sizing.Measured, passages: DataFrame, columns: Sequence[str]
+) -> DataFrame:
     """Add the chosen passage columns to hits. The passages are not shuffled if the hits are few."""
-    joined = skew_join(passages.select("id", *columns), sizing.measure(hits).for_join(), "id")
-    return joined.select(*hits.columns, *columns)
+    hits = hits if isinstance(hits, sizing.Measured) else sizing.measure(hits)
+    joined = skew_join(passages.select("id", *columns), hits.for_join(), "id")
+    return joined.select(*hits.rows.columns, *columns)
 
 
 def with_hit_lists(

@@ -15,8 +15,14 @@ from scoped_retrieval.sources import files
 BROADCAST_BYTES = "spark.scoped_retrieval.broadcastBytes"
 TILE_ROWS = "spark.scoped_retrieval.tileRows"
 TASK_ROWS = "spark.scoped_retrieval.taskRows"
-
-_DEFAULT_LIMITS = {BROADCAST_BYTES: 64 << 20, TILE_ROWS: 16_384, TASK_ROWS: 500_000}
+BUCKET_ROWS = "spark.scoped_retrieval.bucketRows"
+
+_DEFAULT_LIMITS = {
+    BROADCAST_BYTES: 64 << 20,
+    TILE_ROWS: 16_384,
+    TASK_ROWS: 500_000,
+    BUCKET_ROWS: 200_000,
+}
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SCAN_BYTES_PER_CORE = 128 << 20
 _SPREAD_BYTES_PER_TASK = 256 << 10
@@ -86,6 +92,13 @@ def measure(rows: DataFrame) -> Measured:
     return Measured(stored, **totals)
 
 
+def measure_keys(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Materialize rows, and return them and their keys, which are marked for broadcast if small."""
+    size = total_bytes(rows.select(keys).schema)
+    stored, totals = materialize_with(rows, count=F.count("*"), size=size)
+    return stored, Measured(stored.select(keys), **totals).for_join()
+
+
 def total_bytes(schema: T.StructType) -> Column:
     """An aggregate of the uncompressed size of the columns in ``schema``."""
     per_row = sum(_bytes(F.col(f"`{field.name}`"), field.dataType) for field in schema)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -26,8 +27,7 @@ Compare = Callable[[pa.RecordBatch, Iterable[pa.RecordBatch]], Iterator[pa.Recor
 _SHARD_FILL = 0.75
 _MAX_SHARDS = 65_536
 _MAX_TASKS = 200_000
-# Up to this many scopes are written into the plan, so that other rows never leave the JVM.
-_MAX_LITERAL_SCOPES = 256
+_MAX_FILTER_WORDS = 1 << 15
 
 
 def compare_by_scope(
@@ -54,13 +54,25 @@ def compare_by_scope(
 
 def _scan(queries: DataFrame, rows: DataFrame, compare: Compare, schema: T.StructType) -> DataFrame:
     block = pa.concat_batches(queries.toArrow().to_batches())
-    scopes = pc.unique(block["scopes"].flatten())
-    if len(scopes) <= _MAX_LITERAL_SCOPES:
-        rows = rows.where(F.exists("scopes", lambda scope: scope.isin(scopes.to_pylist())))
+    rows = rows.where(F.exists("scopes", _may_be_among(pc.unique(block["scopes"].flatten()))))
     shared = rows.sparkSession.sparkContext.broadcast(block)
     return sizing.spread(rows).mapInArrow(lambda batches: compare(shared.value, batches), schema)
 
 
+def _may_be_among(scopes: pa.Array) -> Callable[[Column], Column]:
+    """A test that all of the scopes pass and few others, so that other rows never leave the JVM."""
+    bits = np.zeros(64 * min(len(scopes), _MAX_FILTER_WORDS), bool)
+    bits[[zlib.crc32(scope.encode()) % len(bits) for scope in scopes.to_pylist()]] = True
+    words = np.packbits(bits, bitorder="little").view("<i8").tolist()
+
+    def test(scope: Column) -> Column:
+        place = (F.crc32(scope.cast("binary")) % len(bits)).cast("int")
+        word = F.from_json(F.lit(str(words)), "ARRAY<LONG>")[F.shiftright(place, 6)]
+        return F.getbit(word, place % 64) == 1
+
+    return test
+
+
 def _shuffle(
     queries: DataFrame, scopes: int, rows: DataFrame, compare: Compare, schema: T.StructType
 ) -> DataFrame:

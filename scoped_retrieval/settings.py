@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import tomllib
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+from scoped_retrieval.functions.access import FILTER_COLUMNS
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -20,6 +23,9 @@ class Settings:
         text_column: Column of the chunk table that is embedded.
         table_format: File format of the chunk table.
         vocabulary: Path of a ``.tiktoken`` rank file; by default the one in ``$TOKENIZER_DIR``.
+        filter_columns: Columns that a request's filters may name besides the access list.
+        dimension: Length of the vectors that come with the passages, requests and probes.
+        texts_per_core: The most texts that a core embeds with a costly model between two saves.
     """
 
     root: str
@@ -31,9 +37,22 @@ class Settings:
     text_column: str = "chunk"
     table_format: str = "parquet"
     vocabulary: str | None = None
+    filter_columns: Sequence[str] = FILTER_COLUMNS
+    dimension: int = 64
+    texts_per_core: int = 10_000
 
     @classmethod
     def load(cls, path: str) -> Settings:
         """Read settings from a TOML file whose keys are the attribute names."""
         with open(path, "rb") as file:
             return cls(**tomllib.load(file))
+
+
+def dimension_of(settings: Settings | None) -> int:
+    """The stored vectors' length under these settings, or under the defaults."""
+    return (settings or Settings).dimension
+
+
+def filter_columns_of(settings: Settings | None) -> tuple[str, ...]:
+    """The filter columns under these settings, or under the defaults."""
+    return tuple((settings or Settings).filter_columns)

@@ -5,7 +5,12 @@ The tables are external, so dropping or replacing one never removes files under
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+_EDITION = "scoped_retrieval.edition"
 
 
 def qualify(*parts: str) -> str:
@@ -39,8 +44,44 @@ def append_table(rows: DataFrame, name: str, file_format: str = "parquet") -> No
     rows.write.format(file_format).mode("append").saveAsTable(name)
 
 
-def move_table(spark: SparkSession, name: str, folder: str) -> None:
-    """Switch a table to other files of the same schema in one step."""
+def create_partitioned(
+    spark: SparkSession, name: str, schema: StructType, by: str, folder: str, file_format: str
+) -> None:
+    """Create a table without partitions yet, partitioned by a further whole-number column."""
     spark.sql(
-        "ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", {"name": name, "folder": folder}
+        f"""CREATE TABLE IDENTIFIER(:name) ({schema.toNullable().toDDL()}, {qualify(by)} BIGINT)
+        USING {qualify(file_format)} PARTITIONED BY ({qualify(by)}) LOCATION :folder""",
+        {"name": name, "folder": folder},
     )
+
+
+def add_partitions(spark: SparkSession, name: str, by: str, folders: Mapping[int, str]) -> None:
+    """Add the numbered partitions that a table lacks, in one step."""
+    if folders:
+        places = " ".join(f"PARTITION ({qualify(by)} = {n}) LOCATION :p{n}" for n in folders)
+        paths = {f"p{number}": folder for number, folder in folders.items()}
+        statement = f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {places}"
+        spark.sql(statement, {"name": name, **paths})
+
+
+def move_partition(
+    spark: SparkSession, name: str, by: str, number: int, folder: str | None
+) -> None:
+    """Switch a partition to other files in one step, or drop it if there are none."""
+    partition = f"PARTITION ({qualify(by)} = {number})"
+    action = f"{partition} SET LOCATION :folder" if folder else f"DROP IF EXISTS {partition}"
+    spark.sql(f"ALTER TABLE IDENTIFIER(:name) {action}", {"name": name, "folder": folder or ""})
+
+
+def edition_of(spark: SparkSession, name: str) -> str:
+    """What :func:`mark_edition` last noted on a table; empty without a note or a table."""
+    if not spark.catalog.tableExists(name):
+        return ""
+    properties = spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", {"name": name})
+    return dict(properties.collect()).get(_EDITION, "")
+
+
+def mark_edition(spark: SparkSession, name: str, edition: str) -> None:
+    """Note on a table which edition of its data the catalog points to."""
+    statement = f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ('{_EDITION}' = :edition)"
+    spark.sql(statement, {"name": name, "edition": edition})

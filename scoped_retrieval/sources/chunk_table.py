@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -11,6 +13,12 @@ from scoped_retrieval.plans.skew import skew_join
 from scoped_retrieval.sources import catalog, files
 from scoped_retrieval.sources.versions import Versions
 
+logger = logging.getLogger(__name__)
+
+# The partition column: the commit that brought a row, times so many, plus the task that wrote it.
+PART = "table_part"
+_PARTS_PER_COMMIT = 10_000
+
 _FEED_COLUMNS = ("change_type", "committed_at")
 
 
@@ -20,6 +28,9 @@ class ChunkTable:
     The feed is a folder with one subfolder of Parquet files per commit. Its rows are table rows
     plus ``change_type`` and ``committed_at``; table and feed both carry ``commit_version``.
 
+    Rows are partitioned as they arrive, without a shuffle, and an id stays in its partition. A
+    merge rewrites only the partitions that hold a changed id, and switches each in one step.
+
     A commit reaches the feed first and the table second. If a job stops in between, the table
     stays readable and the next write finishes that commit before it starts its own.
     """
@@ -38,6 +49,10 @@ class ChunkTable:
         """The last commit that the table holds."""
         return self._state()["version"]
 
+    def first_version(self) -> int:
+        """The commit that created the table."""
+        return self._state()["first_version"]
+
     def feed_folder(self) -> str:
         """The change feed's folder. A table that is created again gets a new one."""
         return self._state()["feed"]
@@ -45,14 +60,15 @@ class ChunkTable:
     def read(self) -> DataFrame:
         """The table, read by its qualified name."""
         self._register(self._state())
-        return self.spark.table(self.name)
+        return self.spark.table(self.name).drop(PART)
 
     def changes(self, after: int | None = None) -> DataFrame:
         """The whole change feed, or only the commits since the table was at version ``after``."""
         state = self._state()
         if after is None:
             return self._feed_reader(state).parquet(f"{state['feed']}/*")
-        commits = [self._commit(state, n) for n in range(after + 1, state["version"] + 1)]
+        logged = map(int, files.names_in(self.spark, state["feed"]))
+        commits = [self._commit(state, n) for n in logged if after < n <= state["version"]]
         return self._feed_reader(state).parquet(*commits)
 
     def change_stream(self) -> DataFrame:
@@ -60,11 +76,20 @@ class ChunkTable:
         state = self._state()
         return self.spark.readStream.schema(_feed_schema(state)).parquet(f"{state['feed']}/*")
 
-    def drop(self) -> None:
-        """Forget the table and its feed; harmless when there is none."""
+    def drop(self) -> list[str]:
+        """Drop the table and its feed; harmless when there is none.
+
+        The files that this run wrote for it are removed. Folders that earlier runs wrote are
+        returned and logged, for whoever looks after the storage to erase.
+        """
         if self.exists():
             self.versions.publish({})
         catalog.drop_table(self.spark, self.name)
+        home = f"{self.versions.folder}/changes"
+        feeds = [f"{home}/{name}" for name in files.names_in(self.spark, home)]
+        if left := files.remove_own(self.spark, feeds + self.versions.data_folders()):
+            logger.warning("Texts of the dropped table %s remain in %s", self.name, left)
+        return left
 
     def create(self, chunks: DataFrame, batches: dict[str, int] | None = None) -> None:
         """Replace any old table by ``chunks``, and start a feed in which they are inserts.
@@ -78,16 +103,13 @@ class ChunkTable:
             chunks = chunks.withColumn("commit_version", F.lit(version).cast("long"))
         state = {
             "schema": chunks.schema.jsonValue(),
-            "data": self.versions.new_folder(),
             "feed": files.new_folder(f"{self.versions.folder}/changes"),
+            "first_version": version,
             "version": version,
             "batches": batches or {},
+            "parts": {},
         }
-        logged = self._log(chunks.withColumn("change_type", F.lit("insert")), state)
-        logged.drop(*_FEED_COLUMNS).write.format(self.file_format).save(state["data"])
-        catalog.drop_table(self.spark, self.name)
-        self.versions.publish(state)
-        self._register(state)
+        self._apply(self._log(chunks.withColumn("change_type", F.lit("insert")), state))
 
     def append(self, chunks: DataFrame, batches: dict[str, int] | None = None) -> None:
         """Add ``chunks`` as inserts, matching columns by name and leaving old files alone.
@@ -101,18 +123,20 @@ class ChunkTable:
         batches = batches or {}
         if any(batch <= state["batches"].get(stream, -1) for stream, batch in batches.items()):
             return
-        state |= {"version": state["version"] + 1, "batches": state["batches"] | batches}
-        inserts = chunks.withColumn("change_type", F.lit("insert"))
-        logged = self._log(_numbered(inserts, state), state)
-        catalog.append_table(logged.drop(*_FEED_COLUMNS), self.name, self.file_format)
-        self.versions.publish(state)
+        state["batches"] |= batches
+        self._add_commit(chunks.withColumn("change_type", F.lit("insert")), state)
 
     def merge(self, changes: DataFrame) -> None:
-        """Upsert and delete by ``id``. ``changes`` holds whole rows and their ``change_type``."""
+        """Upsert and delete by ``id``. ``changes`` holds whole rows and their ``change_type``.
+
+        Without any change there is no commit.
+        """
+        self._add_commit(changes, self.recover())
+
+    def reserve(self, version: int) -> None:
+        """Count on from ``version``, which a feed made outside the table has taken."""
         state = self.recover()
-        state["version"] += 1
-        self._log(_numbered(changes, state), state)
-        self._rewrite(state)
+        self.versions.publish(state | {"version": max(state["version"], version)})
 
     def recover(self) -> dict:
         """Finish a commit that a stopped job left in the feed, and return the table's state."""
@@ -120,42 +144,89 @@ class ChunkTable:
         self._register(state)
         unfinished = f"{self._commit(state, state['version'] + 1)}/_state.json"
         if files.exists(self.spark, unfinished):
-            state = self._rewrite(files.read_note(self.spark, unfinished))
+            state = self._apply(files.read_note(self.spark, unfinished))
         return state
 
-    def _log(self, changes: DataFrame, state: dict) -> DataFrame:
+    def _add_commit(self, changes: DataFrame, state: dict) -> None:
+        state["version"] += 1
+        numbered = changes.withColumn("commit_version", F.lit(state["version"]).cast("long"))
+        if logged := self._log(numbered, state):
+            self._apply(logged)
+
+    def _log(self, changes: DataFrame, state: dict) -> dict | None:
+        """Add a commit to the feed and return its state, unless it would change nothing."""
         changes = changes.withColumn("committed_at", F.current_timestamp())
         schema = _feed_schema(state)
         if sorted(changes.columns) != sorted(schema.names):
             differing = sorted(set(changes.columns) ^ set(schema.names))
             raise ValueError(f"The rows and {self.name} differ in columns {differing}.")
-        staged, commit = self.versions.new_folder(), self._commit(state, state["version"])
-        changes.to(schema).write.parquet(staged)
+        staged, observation = self.versions.new_folder(), Observation()
+        kinds = F.collect_set("change_type").alias("kinds")
+        changes.to(schema).observe(observation, kinds).write.parquet(staged)
+        if not observation.get["kinds"] and state["version"] > state["first_version"]:
+            files.remove_own(self.spark, [staged])
+            return None
+        state = state | {"only_inserts": set(observation.get["kinds"]) <= {"insert"}}
         files.write_note(self.spark, f"{staged}/_state.json", state)
-        files.publish(self.spark, staged, commit)
-        return self._feed_reader(state).parquet(commit)
+        files.publish(self.spark, staged, self._commit(state, state["version"]))
+        return state
 
-    def _rewrite(self, state: dict) -> dict:
-        """Apply a logged commit to a copy of the table, then switch readers to the copy."""
+    def _apply(self, state: dict) -> dict:
+        """Write the partitions that a logged commit adds or changes, and switch to them."""
         changes = self._feed_reader(state).parquet(self._commit(state, state["version"]))
-        replaced = sizing.measure(changes.where(F.col("change_type") != "insert").select("id"))
-        older = self.spark.table(self.name).where(F.col("commit_version") < state["version"])
-        newer = changes.where(F.col("change_type") != "delete").drop(*_FEED_COLUMNS)
-        rows = newer.unionByName(skew_join(older, replaced.for_join(), "id", "left_anti"))
-
-        state = state | {"data": self.versions.new_folder()}
-        rows.write.format(self.file_format).save(state["data"])
-        catalog.move_table(self.spark, self.name, state["data"])
+        first_part = F.lit(state["version"] * _PARTS_PER_COMMIT).cast("long")
+        rows = changes.where(F.col("change_type") != "delete").drop(*_FEED_COLUMNS)
+        rows = rows.withColumn(PART, first_part + F.spark_partition_id() % _PARTS_PER_COMMIT)
+        touched = []
+        if not state["only_inserts"]:
+            rows, touched = self._with_neighbours(rows, changes)
+
+        folder, observation = self.versions.new_folder(), Observation()
+        writer = rows.observe(observation, F.collect_set(PART).alias("parts")).write
+        writer.partitionBy(PART).format(self.file_format).save(folder)
+        folders = dict.fromkeys(touched) | {
+            part: f"{folder}/{PART}={part}" for part in observation.get["parts"]
+        }
+        placed = {str(part): [state["version"], path] for part, path in folders.items()}
+        state = state | {"parts": state["parts"] | placed}
         self.versions.publish(state)
+        self._register(state)
         return state
 
+    def _with_neighbours(self, rows: DataFrame, changes: DataFrame) -> tuple[DataFrame, list[int]]:
+        """``rows`` with the rest of the partitions in which they replace an id; and those."""
+        replaced = changes.where(F.col("change_type") != "insert").select("id")
+        replaced, stored = sizing.measure(replaced).for_join(), self.spark.table(self.name)
+        found, parts = sizing.materialize_with(
+            skew_join(stored.select("id", PART), replaced, "id", "left_semi"),
+            touched=F.collect_set(PART),
+        )
+        neighbours = stored.where(F.col(PART).isin(parts["touched"]))
+        kept = skew_join(neighbours, replaced, "id", "left_anti")
+        homes = found.groupBy("id").agg(F.min(PART).alias("_home"))
+        at_home = rows.join(homes, "id", "left").withColumn(PART, F.coalesce("_home", PART))
+        merged = kept.unionByName(at_home.drop("_home").hint("rebalance", PART))
+        return merged, parts["touched"]
+
     def _register(self, state: dict) -> None:
-        if self.spark.catalog.tableExists(self.name):
+        """Point the catalog at a state's partitions, also if it has forgotten the whole table."""
+        feed, _, version = catalog.edition_of(self.spark, self.name).rpartition("@")
+        known = int(version) if feed == state["feed"] else -1
+        if known >= state["version"]:
             self.spark.catalog.refreshTable(self.name)
-        else:
-            # Also after a restart, because a session without a metastore forgets its tables.
-            schema = T.StructType.fromJson(state["schema"])
-            self.spark.catalog.createTable(self.name, state["data"], self.file_format, schema)
+            return
+        if known < 0:
+            catalog.drop_table(self.spark, self.name)
+            schema, home = T.StructType.fromJson(state["schema"]), self.versions.new_folder()
+            catalog.create_partitioned(self.spark, self.name, schema, PART, home, self.file_format)
+        added = {}
+        for part, (written, folder) in state["parts"].items():
+            if written > known >= int(part) // _PARTS_PER_COMMIT:
+                catalog.move_partition(self.spark, self.name, PART, int(part), folder)
+            elif written > known and folder:
+                added[int(part)] = folder
+        catalog.add_partitions(self.spark, self.name, PART, added)
+        catalog.mark_edition(self.spark, self.name, f"{state['feed']}@{state['version']}")
 
     def _state(self) -> dict:
         state = self.versions.latest()
@@ -174,7 +245,3 @@ class ChunkTable:
 def _feed_schema(state: dict) -> T.StructType:
     table = T.StructType.fromJson(state["schema"]).toNullable()
     return table.add("change_type", T.StringType()).add("committed_at", T.TimestampType())
-
-
-def _numbered(changes: DataFrame, state: dict) -> DataFrame:
-    return changes.withColumn("commit_version", F.lit(state["version"]).cast("long"))

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import contextlib
+import functools
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextvars import ContextVar
 from datetime import UTC, datetime
 
@@ -14,26 +15,50 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _scoped_scratch: ContextVar[list | None] = ContextVar("scoped_scratch", default=None)
+# Part of the name of every folder that this process makes, by which it knows its own.
+_RUN = uuid.uuid4().hex[:12]
 
 
 def shared_folder(spark: SparkSession) -> str:
     """This library's part of the folder that ``spark.checkpoint.dir`` names.
 
-    Only a local session may leave the setting out; it is then given a temporary folder.
+    Only a local session may leave the setting out; it is then given a temporary folder, which is
+    removed when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
-        folder = context.getCheckpointDir()
+        folder = _temporary_folder(spark)
     return f"{folder.rstrip('/')}/scoped_retrieval"
 
 
 def new_folder(parent: str) -> str:
     """An unused path below ``parent``. Such paths sort by age."""
-    return f"{parent}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    return f"{parent}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{_RUN}-{uuid.uuid4().hex[:12]}"
+
+
+def remove_own(spark: SparkSession, folders: Iterable[str]) -> list[str]:
+    """Remove those folders that :func:`new_folder` named in this run, and return the others.
+
+    What an earlier run or anyone else wrote is never removed, whatever a saved note says.
+    """
+    foreign = []
+    for folder in sorted(set(folders)):
+        system, location = _locate(spark, folder)
+        if f"-{_RUN}-" in location.getName():
+            system.delete(location, True)
+        elif system.exists(location):
+            foreign.append(folder)
+    return foreign
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what lies directly in a folder; none if there is no such folder."""
+    system, location = _locate(spark, folder)
+    found = system.listStatus(location) if system.exists(location) else []
+    return sorted(status.getPath().getName() for status in found)
 
 
 def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
@@ -119,6 +144,13 @@ def scratch_scope() -> Iterator[None]:
             system.delete(location, True)
 
 
+@functools.cache
+def _temporary_folder(spark: SparkSession) -> str:
+    system, location = _locate(spark, f"file:{tempfile.mkdtemp(prefix='checkpoints-')}")
+    system.deleteOnExit(location)
+    return location.toString()
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

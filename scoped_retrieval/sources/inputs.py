@@ -6,9 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoped_retrieval.sources import files
 
-# Length of the vectors that the hosted model put into passages, requests and probes.
-MODEL_DIMENSION = 64
-
 _ARTICLE = """
     id BIGINT, title STRING, revision_id BIGINT, revised_at TIMESTAMP, lang STRING, site STRING,
     text STRING"""
@@ -47,7 +44,7 @@ COPY_KEYS = {
     "responses": "response_id",
 }
 
-# Exports may have further columns, which the chunk table keeps.
+# Exports may have further columns, which the chunk table keeps. So may tables of other names.
 _OPEN_SCHEMA = ("articles", "articles_next")
 
 
@@ -63,7 +60,7 @@ class Inputs:
         """All rows of a table, copies included. Every call sees the files that the first saw."""
         if table not in self._opened:
             reader = self.spark.read
-            if table not in _OPEN_SCHEMA:
+            if table in SCHEMAS and table not in _OPEN_SCHEMA:
                 reader = reader.schema(SCHEMAS[table])
             self._opened[table] = reader.parquet(f"{self.folder}/{table}.parquet")
         return self._opened[table]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import dataclasses
+import math
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,20 +13,73 @@ from pyspark.sql import types as T
 from scoped_retrieval.plans import sizing
 from scoped_retrieval.sources.versions import Versions
 
+# A bucket is folded once writing its patches has cost this share of writing its base.
+FOLD_SHARE = 0.5
+# Rows are dealt into new buckets once these are so many times as full as they were meant to be.
+_OVERFILL = 4
 
-class KeyedTable:
-    """One row per key, stored as a large base and a small patch of newer rows.
 
-    An upsert rewrites only the patch. A read drops the patched keys from the base with a
-    broadcast join, so it shuffles nothing. A patch whose keys are measured to be too many to
-    broadcast is folded into a new base before any reader sees it.
+@dataclasses.dataclass(frozen=True)
+class Snapshot:
+    """One state of a :class:`KeyedTable`, which later writes don't change.
 
-    Properties are small JSON values that change together with the rows.
+    ``bases`` and ``patches`` map a bucket's number, as text, to its folder and its sizes.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str]):
+    table: KeyedTable
+    schema: dict
+    properties: dict
+    buckets: int
+    bases: dict[str, dict]
+    patches: dict[str, dict]
+
+    @property
+    def columns(self) -> list[str]:
+        """The names of the table's columns."""
+        return T.StructType.fromJson(self.schema).names
+
+    def rows(self, buckets: Collection[str] | None = None) -> DataFrame:
+        """The rows of all buckets or of the given ones. No other folder is opened."""
+        buckets = set(self.bases | self.patches if buckets is None else buckets)
+        patched = buckets & self.patches.keys()
+        if not patched:
+            return self.scan(self.bases, buckets)
+        patch = self.scan(self.patches, patched)
+        keys = patch.select(self.table.keys)
+        if sizing.can_broadcast(patch.sparkSession, _total(self.patches, patched, "key_bytes")):
+            keys = F.broadcast(keys)
+        rows = _overlay(self.scan(self.bases, patched), patch, keys)
+        plain = buckets - patched
+        return rows.unionByName(self.scan(self.bases, plain)) if plain else rows
+
+    def buckets_of(self, rows: DataFrame) -> set[str]:
+        """The buckets in which rows with these values of the placing columns belong."""
+        if self.buckets == 1:
+            return {"0"}
+        numbers = rows.select(self.table.bucket(self.buckets)).distinct()
+        return {str(number) for (number,) in numbers.collect()}
+
+    def scan(self, folders: dict[str, dict], buckets: Iterable[str]) -> DataFrame:
+        """The given buckets of the bases or of the patches, as they are stored."""
+        schema, spark = T.StructType.fromJson(self.schema), self.table.spark
+        paths = sorted(folders[bucket]["path"] for bucket in buckets if bucket in folders)
+        return spark.read.schema(schema).parquet(*paths) if paths else sizing.empty(spark, schema)
+
+
+class KeyedTable:
+    """One row per key, in buckets that each have a large base and a small patch of newer rows.
+
+    Rows are placed by a hash of the key, or of those of its columns named in ``placed_by``. An
+    upsert rewrites only the patches of the buckets that it touches, and each bucket folds its patch
+    into its base when that has become worth it. Properties are small JSON values that change
+    together with the rows.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, keys: Sequence[str], placed_by: Sequence[str] = ()
+    ):
         self.spark = spark
-        self.keys = list(keys)
+        self.keys, self.placed_by = list(keys), list(placed_by or keys)
         self.versions = Versions(spark, folder)
 
     def exists(self) -> bool:
@@ -35,74 +90,112 @@ class KeyedTable:
         """The current properties; empty if nothing was stored yet."""
         return (self.versions.latest() or {}).get("properties", {})
 
-    def snapshot(self) -> tuple[DataFrame, dict]:
-        """The current rows with their properties. Later writes change neither."""
-        note = self.versions.current()
-        rows = self._scan(note, "base")
-        if note["patch"]:
-            patch = self._scan(note, "patch")
-            rows = self._overlay(rows, patch, F.broadcast(patch.select(self.keys)))
-        return rows, note["properties"]
+    def snapshot(self) -> Snapshot:
+        """The current state."""
+        return Snapshot(self, **self.versions.current())
+
+    def bucket(self, buckets: int) -> Column:
+        """A row's bucket among so many."""
+        return F.pmod(F.xxhash64(*self.placed_by), F.lit(buckets)).alias("bucket")
 
     def read(self, schema_if_absent: T.StructType | str | None = None) -> DataFrame:
         """The current rows. With a schema given, a table that was never written is empty."""
         if schema_if_absent is not None and not self.exists():
             return sizing.empty(self.spark, schema_if_absent)
-        return self.snapshot()[0]
+        return self.snapshot().rows()
 
     def with_stored(self, rows: DataFrame) -> DataFrame:
         """Add to rows with distinct, non-null keys their ``stored`` row as a struct, or null.
 
-        The table is only scanned, not shuffled, unless there are too many keys to broadcast.
+        Only their buckets are read, and not shuffled unless there are too many keys to broadcast.
         """
-        rows, totals = sizing.materialize_with(rows, key_bytes=self._key_bytes(rows))
-        stored = self.read()
-        if sizing.can_broadcast(self.spark, totals["key_bytes"]):
-            stored = stored.join(F.broadcast(rows.select(self.keys)), self.keys, "left_semi")
+        rows, keys = sizing.measure_keys(rows, self.keys)
+        current = self.snapshot()
+        stored = current.rows(current.buckets_of(rows)).join(keys, self.keys, "left_semi")
         content = F.struct(stored.drop(*self.keys).columns).alias("stored")
         return rows.join(stored.select(*self.keys, content), self.keys, "left")
 
-    def replace(self, rows: DataFrame, **properties) -> None:
-        """Store ``rows`` and ``properties`` in place of whatever was there."""
-        note = {"schema": rows.schema.jsonValue(), "properties": properties}
-        self.versions.publish(note | {"base": self._write(rows), "patch": None})
+    def replace(self, rows: DataFrame, expected_rows: int = 0, **properties) -> None:
+        """Store ``rows`` and ``properties`` in place of whatever was there.
+
+        If many more rows come than were expected, they are written a second time in more buckets.
+        """
+        buckets = self._buckets_for(expected_rows)
+        bases = self._write(rows, buckets)
+        self._publish(Snapshot(self, rows.schema.jsonValue(), properties, buckets, bases, {}))
 
     def upsert(self, rows: DataFrame, **properties) -> None:
         """Insert or replace ``rows``, whose keys must differ, and update the given properties."""
-        note = self.versions.latest()
-        if note is None:
+        if not self.exists():
             self.replace(rows, **properties)
             return
-        properties = note["properties"] | properties
-        if note["patch"]:
+        old = self.snapshot()
+        rows = rows.to(T.StructType.fromJson(old.schema).toNullable())
+        if old.patches:
             rows = sizing.materialize(rows)
-            rows = self._overlay(self._scan(note, "patch"), rows, rows.select(self.keys))
-
-        observation = Observation()
-        note["patch"] = self._write(rows.observe(observation, self._key_bytes(rows).alias("bytes")))
-        if sizing.can_broadcast(self.spark, observation.get["bytes"]):
-            self.versions.publish(note | {"properties": properties})
-        else:
-            base, patch = self._scan(note, "base"), self._scan(note, "patch")
-            self.replace(self._overlay(base, patch, patch.select(self.keys)), **properties)
+            touched = old.scan(old.patches, old.buckets_of(rows))
+            rows = _overlay(touched, rows, rows.select(self.keys))
+        written, due = self._write(rows, old.buckets), set()
+        for bucket, patch in written.items():
+            patch["cost"] = patch["rows"] + _total(old.patches, [bucket], "cost")
+            if patch["cost"] > FOLD_SHARE * _total(old.bases, [bucket], "rows"):
+                due.add(bucket)
+        new = dataclasses.replace(
+            old, properties=old.properties | properties, patches=old.patches | written
+        )
+        self._publish(self._folded(new, due))
+
+    def set_properties(self, **properties) -> None:
+        """Update the given properties and leave the rows alone."""
+        note = self.versions.current()
+        self.versions.publish(note | {"properties": note["properties"] | properties})
 
     def compact(self) -> None:
-        """Fold the patch into the base, so that no current file holds a replaced row."""
-        rows, properties = self.snapshot()
-        self.replace(rows, **properties)
-
-    def _key_bytes(self, rows: DataFrame) -> Column:
-        return sizing.total_bytes(rows.select(self.keys).schema)
-
-    def _overlay(self, older: DataFrame, newer: DataFrame, newer_keys: DataFrame) -> DataFrame:
-        same_key = [F.col(f"older.{key}").eqNullSafe(F.col(f"newer.{key}")) for key in self.keys]
-        kept = older.alias("older").join(newer_keys.alias("newer"), same_key, "left_anti")
-        return kept.unionByName(newer)
+        """Fold all patches, so that no current file holds a replaced row."""
+        current = self.snapshot()
+        self._publish(self._folded(current, current.patches.keys()))
+
+    def _folded(self, state: Snapshot, buckets: Collection[str]) -> Snapshot:
+        if not buckets:
+            return state
+        bases = state.bases | self._write(state.rows(buckets), state.buckets)
+        patches = {bucket: state.patches[bucket] for bucket in state.patches.keys() - buckets}
+        return dataclasses.replace(state, bases=bases, patches=patches)
+
+    def _publish(self, state: Snapshot) -> None:
+        rows = _total(state.bases, state.bases, "rows")
+        if self._buckets_for(rows) > _OVERFILL * state.buckets:
+            self.replace(state.rows(), rows, **state.properties)
+        else:
+            self.versions.publish({k: v for k, v in vars(state).items() if k != "table"})
 
-    def _scan(self, note: dict, part: str) -> DataFrame:
-        return self.spark.read.schema(T.StructType.fromJson(note["schema"])).parquet(note[part])
+    def _buckets_for(self, rows: int) -> int:
+        return max(1, math.ceil(rows / sizing.limit(self.spark, sizing.BUCKET_ROWS)))
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, buckets: int) -> dict[str, dict]:
+        """Write rows by bucket and describe each folder. A crowded bucket gets several files."""
         folder = self.versions.new_folder()
-        rows.write.parquet(folder)
-        return folder
+        key_bytes = sizing.total_bytes(rows.select(self.keys).schema)
+        sizes = F.count("*").alias("rows"), key_bytes.alias("key_bytes")
+        if buckets == 1:
+            rows.observe(observation := Observation(), *sizes).write.parquet(folder)
+            return {"0": {"path": folder, **observation.get}} if observation.get["rows"] else {}
+
+        placed = rows.select("*", self.bucket(buckets))
+        ordered = placed.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self.keys)
+        ordered.write.partitionBy("bucket").parquet(folder)
+        written = self.spark.read.schema(placed.schema).parquet(folder)
+        return {
+            str(bucket): {"path": f"{folder}/bucket={bucket}", "rows": count, "key_bytes": size}
+            for bucket, count, size in written.groupBy("bucket").agg(*sizes).collect()
+        }
+
+
+def _total(folders: dict[str, dict], buckets: Iterable[str], size: str) -> int:
+    return sum(folders[bucket][size] for bucket in buckets if bucket in folders)
+
+
+def _overlay(older: DataFrame, newer: DataFrame, newer_keys: DataFrame) -> DataFrame:
+    same = [F.col(f"older.{key}").eqNullSafe(F.col(f"newer.{key}")) for key in newer_keys.columns]
+    kept = older.alias("older").join(newer_keys.alias("newer"), same, "left_anti")
+    return kept.unionByName(newer)

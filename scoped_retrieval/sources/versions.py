@@ -25,6 +25,11 @@ class Versions:
         """An unused folder for data that a later note may point to."""
         return files.new_folder(f"{self.folder}/data")
 
+    def data_folders(self) -> list[str]:
+        """All folders that were made for data, whether or not a note points to them."""
+        home = f"{self.folder}/data"
+        return [f"{home}/{name}" for name in files.names_in(self.spark, home)]
+
     def count(self) -> int:
         """How many notes there are, found by bisection so that old streams list no folder."""
         bound = 1

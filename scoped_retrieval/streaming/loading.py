@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scoped_retrieval.indexes.vector_index import VectorIndex
 from scoped_retrieval.operators.chunking import Chunker
+from scoped_retrieval.operators.exports import unloaded_articles
 from scoped_retrieval.sources.chunk_table import ChunkTable
 from scoped_retrieval.streaming import runner
 
@@ -14,9 +15,12 @@ from scoped_retrieval.streaming import runner
 def ingest(
     articles: DataFrame, chunker: Chunker, table: ChunkTable, folder: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each article's chunks to the table and its feed, once for each id in the stream."""
+    """Append each article's chunks to the table and its feed, unless the table has that id."""
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        if table.exists():
+            table.recover()
+            batch = unloaded_articles(batch, table.read())
         table.append(chunker(batch), batches={folder: batch_id})
 
     return runner.start(articles.dropDuplicates(["id"]), folder, load, every)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scoped_retrieval.indexes.vector_index import VectorIndex, live_rows
+from scoped_retrieval.indexes.vector_index import VectorIndex
 from scoped_retrieval.operators.requests import parse
 from scoped_retrieval.operators.retrieval import retrieve
+from scoped_retrieval.operators.search import Search
 from scoped_retrieval.sources.batch_folder import BatchFolder
 from scoped_retrieval.streaming import runner
 
@@ -24,9 +25,11 @@ class AnswerService:
     completed and never half way through one. ``index_syncs`` records how many syncs an answer saw.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, index: VectorIndex):
+    def __init__(
+        self, spark: SparkSession, folder: str, index: VectorIndex, search: Search = Search()
+    ):
         self.folder = folder
-        self.index = index
+        self.index, self.search = index, search
         self.answers = BatchFolder(spark, f"{folder}/answers", _ANSWERS)
 
     def start(
@@ -45,11 +48,11 @@ class AnswerService:
     def _answer(self, requests: DataFrame, batch_id: int) -> None:
         if self.answers.has(batch_id):
             return
-        entries, syncs = self.index.snapshot()
-        answers = retrieve(requests, live_rows(entries), self.index.embedder).select(
+        opened = self.index.open()
+        answers = retrieve(requests, opened, self.index.embedder, self.search).select(
             "request_id",
             "received_at",
-            F.lit(syncs).alias("index_syncs"),
+            F.lit(opened.syncs).alias("index_syncs"),
             "hit_ids",
             "chunks",
             "error",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scoped_retrieval.embedders.base import Embedder
 from scoped_retrieval.embedders.hashing import hashing_embedder
@@ -13,6 +14,7 @@ from scoped_retrieval.indexes.vector_index import VectorIndex
 from scoped_retrieval.settings import Settings
 from scoped_retrieval.sources import catalog, files
 from scoped_retrieval.sources.chunk_table import ChunkTable
+from scoped_retrieval.sources.versions import Versions
 
 
 class Workspace:
@@ -65,6 +67,25 @@ class Workspace:
             self.settings.text_column,
         )
 
-    def cell_index(self, dimension: int) -> CellIndex:
+    def cell_index(self) -> CellIndex:
         """The edition of the index that is stored by cell. It need not exist yet."""
-        return CellIndex(self.spark, self.folder(f"{self.settings.index_name}_cells"), dimension)
+        folder = self.folder(f"{self.settings.index_name}_cells")
+        return CellIndex(self.spark, folder, self.settings.dimension)
+
+    def take_version(self) -> int:
+        """A commit version for a feed that is made outside the chunk table.
+
+        It is above those of a first load, the table, the index and earlier such feeds, and the
+        table's next commit will be above it in turn. Otherwise a sync would pass over changes.
+        """
+        taken, table = Versions(self.spark, self.folder("feed_versions")), self.chunk_table()
+        versions = [(taken.latest() or {"version": 1})["version"]]
+        if table.exists():
+            versions.append(table.recover()["version"])
+        if (stored := self.index().table).exists():
+            versions.append(stored.read().agg(F.max("commit_version")).first()[0] or 0)
+        version = max(versions) + 1
+        taken.publish({"version": version})
+        if table.exists():
+            table.reserve(version)
+        return version

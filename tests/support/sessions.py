@@ -11,6 +11,7 @@ LARGE_PLANS = {
     sizing.BROADCAST_BYTES: 0,
     sizing.TILE_ROWS: 24,
     sizing.TASK_ROWS: 12,
+    sizing.BUCKET_ROWS: 16,
     "spark.sql.autoBroadcastJoinThreshold": -1,
 }
 

@@ -1,18 +1,22 @@
 """Cells, approximate search, compression and projection, each against its stated error."""
 
 import math
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from scoped_retrieval.functions.vectors import unit_rows
+from scoped_retrieval.indexes import quantized
 from scoped_retrieval.indexes.approximate import ApproximateSearch
 from scoped_retrieval.indexes.cell_index import CellIndex
 from scoped_retrieval.indexes.projection import Projection
 from scoped_retrieval.jobs import indexing, search, shared_sql
-from scoped_retrieval.operators.clustering import learn_centres
-from scoped_retrieval.operators.search import knn_join
+from scoped_retrieval.operators import clustering
+from scoped_retrieval.operators.clustering import learn_centres, score_bounds
+from scoped_retrieval.operators.search import Search, knn_join
 from scoped_retrieval.workspace import Workspace
 from tests.support import brute_force
 from tests.support.compare import by_key, read_distinct, read_rows, rows_of, run_sql
@@ -138,27 +142,44 @@ def test_approximate_hits_are_permitted_complete_and_mostly_right(spark, data_di
     assert np.mean(right) >= 0.9
 
 
-def test_tuning_reads_more_cells_where_vectors_do_not_cluster(spark, tmp_path):
-    probes = {}
+def test_more_cells_are_read_after_a_rebuild_on_vectors_that_do_not_cluster(spark, tmp_path):
+    index, cells_read = CellIndex(spark, str(tmp_path), 16), {}
+    searcher = ApproximateSearch(index)
     for topics, noise in [(30, 0.1), (1, 100.0)]:
-        rows = random_passages(spark, 1100, topics, noise)
+        rows = random_passages(spark, 1000, topics, noise)
         passages, queries = rows.where("int(id) < 900"), as_queries(rows.where("int(id) >= 900"))
-        index = CellIndex(spark, str(tmp_path / str(topics)), 16)
         index.create(passages)
-        probes[topics] = ApproximateSearch(index).tune(queries.where("int(request_id) < 1000"))
-
-        unseen = queries.where("int(request_id) >= 1000")
-        found = set(ApproximateSearch(index).search(unseen).select("request_id", "id").collect())
-        exact = set(knn_join(unseen, passages, 16).select("request_id", "id").collect())
+        found = set(searcher.search(queries).select("request_id", "id").collect())
+        exact = set(knn_join(queries, passages, 16).select("request_id", "id").collect())
         assert len(found & exact) >= 0.9 * len(exact)
-    assert probes[30] <= 4 < probes[1]
+
+        with mock.patch.object(index, "read", wraps=index.read) as read:
+            searcher.search(queries.where("request_id = '900'"))
+        cells_read[topics] = sum(len(call.args[0]) for call in read.call_args_list)
+    assert cells_read[30] <= 12 < cells_read[1]
+
+
+def test_with_full_reach_no_member_of_a_cell_beats_its_bound():
+    random = np.random.default_rng(0)
+    for noise in (0, 0.1, 1, 100):
+        members = unit_rows(random.normal(size=3) + noise * random.normal(size=(50, 3)))
+        queries, centre = unit_rows(random.normal(size=(500, 3))), members.mean(axis=0)
+        radius = np.linalg.norm(members - centre, axis=1).max(keepdims=True)
+        assert (score_bounds(queries, centre[None], radius, 1) >= queries @ members.T).all()
+
+
+def test_centres_do_not_depend_on_the_blocks_that_they_are_taken_in(spark, monkeypatch):
+    passages = random_passages(spark, 300, topics=10, noise=0.3)
+    centres = learn_centres(passages, 16)
+    monkeypatch.setattr(clustering, "_CENTRES_PER_BLOCK", 5)
+    assert len(centres) == 18 and np.array_equal(centres, learn_centres(passages, 16))
 
 
 def test_approximate_search_sees_a_sync(spark, tmp_path):
     passages, index = random_passages(spark, 100, 10, 0.05), CellIndex(spark, str(tmp_path), 16)
     index.create(passages)
     searcher = ApproximateSearch(index)
-    searcher.tune(as_queries(passages))
+    assert searcher.search(as_queries(passages)).count() == 200
     original = passages.where("id = '7'")
     moved = original.withColumns({"access_list": F.lit(["new"]), "commit_version": F.lit(2)})
     index.sync(moved.withColumn("change_type", F.lit("update")))
@@ -169,7 +190,7 @@ def test_approximate_search_sees_a_sync(spark, tmp_path):
 def test_the_recall_curve_reads_exactly_the_nearest_cells(spark, data_dir, settings):
     curve = search.ann_recall_curve(spark, data_dir, settings).collect()
     workspace = Workspace(spark, settings)
-    index = workspace.cell_index(64)
+    index = workspace.cell_index()
     centres, cells = index.centres(), dict(index.read().select("id", "cell").collect())
     requests, expected = by_key(read_rows(data_dir, "requests"), "request_id"), []
     for key, ranking in exact_rankings(data_dir).items():
@@ -195,6 +216,19 @@ def test_compressed_vectors_give_nearly_the_true_cosines(spark, data_dir, settin
     assert "embedding" not in saved.columns and {len(row.code) for row in saved.collect()} == {72}
 
 
+def test_compression_keeps_its_error_for_the_worst_vectors(spark):
+    vectors = [[255.0] + [0.49] * 63, [500.0] + [0.499] * 63, [-1.0] * 64, [1.0] + [0.0] * 63]
+    passages = spark.createDataFrame(
+        [(str(n), vector, ["all"]) for n, vector in enumerate(vectors)],
+        "id STRING, embedding ARRAY<FLOAT>, access_list ARRAY<STRING>",
+    )
+    query = [0.0] + [1.0] * 63
+    queries = as_queries(passages.limit(1)).withColumn("embedding", F.lit(query))
+    hits = quantized.quantized_join(queries, quantized.compress(passages, 64), 64, Search(k=4))
+    expected = dict(zip("0123", unit_rows(np.array(vectors)) @ brute_force.unit(query)))
+    assert dict(hits.select("id", "score").collect()) == pytest.approx(expected, abs=0.008)
+
+
 def test_the_projection_loses_as_little_as_possible(spark, data_dir, settings):
     units = unit_vectors(read_rows(data_dir, "passages"))
     rows = rows_of(indexing.index_reduce_vectors(spark, data_dir, settings))

@@ -19,9 +19,20 @@ def test_a_job_runs_with_a_settings_file_and_an_embedder(spark, awkward_dir, tmp
     assert index.describe().rows == spark.read.parquet(output).count() > 0
 
 
+def test_a_jobs_further_arguments_can_be_set(spark, awkward_dir, tmp_path):
+    output = str(tmp_path / "result")
+    main(["acl_filter", awkward_dir, "--set", 'audiences.mine = ["user_b"]', "--output", output])
+    assert spark.read.parquet(output).select("audience").distinct().collect() == [("mine",)]
+
+
 @pytest.mark.parametrize(
     "arguments",
-    [["nothing", "."], ["embed_with_model", "."], ["acl_filter", ".", "--embedder", "x"]],
+    [
+        ["nothing", "."],
+        ["embed_with_model", "."],
+        ["acl_filter", ".", "--embedder", "x"],
+        ["acl_filter", ".", "--set", "colour = 1"],
+    ],
 )
 def test_wrong_usage_is_reported(arguments):
     with pytest.raises(SystemExit):

@@ -11,6 +11,7 @@ from scoped_retrieval.embedders.latent import fit_latent_model, latent_embedder
 from scoped_retrieval.embedders.onnx_model import onnx_embedder
 from scoped_retrieval.embedders.store import EmbeddingStore
 from scoped_retrieval.jobs import quality
+from scoped_retrieval.settings import Settings
 from tests.support import brute_force
 from tests.support.compare import assert_same, pick, read_distinct
 from tests.support.faults import counting_embedder, stopped_before_publishing
@@ -74,18 +75,28 @@ def test_an_onnx_model_sees_every_token_of_a_long_text(spark):
 
 def test_a_stopped_run_embeds_no_saved_text_again(spark, tmp_path):
     embedder, embedded = counting_embedder(spark)
-    store = EmbeddingStore(spark, str(tmp_path), embedder, texts_per_commit=10)
-    chunks = spark.range(90).selectExpr("id", "nullif(string(id % 30), '0') AS chunk")
+    store = EmbeddingStore(spark, str(tmp_path), embedder, texts_per_core=1)
+    texts = 4 * spark.sparkContext.defaultParallelism
+    chunks = spark.range(3 * texts).selectExpr("id", f"nullif(string(id % {texts}), '0') AS chunk")
     with stopped_before_publishing(3):
         store.embed(chunks)
     saved, before = store.saved.read().count(), embedded.value
-    assert 0 < saved < 30
+    assert 0 < saved < texts
     for _ in range(2):
         rows = store.embed(chunks).collect()
-        assert len(rows) == 90 and embedded.value - before == 30 - saved
+        assert len(rows) == 3 * texts and embedded.value - before == texts - saved
         assert all(row.embedding == brute_force.text_vector(row.chunk) for row in rows)
 
 
+def test_a_stopped_job_keeps_its_work_under_the_default_settings(spark, sample_dir, tmp_path):
+    (embedder, embedded), deployment = counting_embedder(spark), Settings(str(tmp_path))
+    with stopped_before_publishing(2):
+        quality.embed_with_model(spark, sample_dir, deployment, embedder=embedder)
+    before = embedded.value
+    chunks = quality.embed_with_model(spark, sample_dir, deployment, embedder=embedder)
+    assert 0 < embedded.value - before < chunks.select("chunk").distinct().count()
+
+
 def test_every_chunk_gets_the_vector_of_its_text(spark, awkward_dir):
     expected = brute_force.text_index(brute_force.chunks(read_distinct(awkward_dir, "articles")))
     embedded = quality.embed_with_model(spark, awkward_dir, embedder=hashing_embedder())
@@ -106,3 +117,14 @@ def test_a_learned_embedder_relates_words_that_never_meet(spark, tmp_path):
     car, automobile, apple, unknown = model(["car", "automobile", "apple", "zebra"])
     assert car @ automobile > 0.9 > 0.3 > abs(car @ apple)
     assert not unknown.any()
+
+
+def test_a_passage_is_found_by_its_only_word_among_very_many(spark, tmp_path):
+    texts = [f"name{n}" for n in range(45_000)]
+    chunks = spark.createDataFrame([(text,) for text in texts], "chunk STRING")
+    fit_latent_model(chunks, str(tmp_path), 32)
+    model = latent_embedder(spark, str(tmp_path)).load()
+    wanted = range(0, 45_000, 450)
+    cosines = model([f"NAME{n}?" for n in wanted]) @ model(texts).T
+    assert np.allclose(cosines[range(100), wanted], 1, atol=1e-5)
+    assert np.mean(cosines.argmax(axis=1) == wanted) >= 0.95

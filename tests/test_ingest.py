@@ -1,10 +1,12 @@
 import dataclasses
+import shutil
 
 import pytest
 
-from scoped_retrieval.jobs import ingest
+from scoped_retrieval.jobs import ingest, steps, streams
 from scoped_retrieval.operators.chunking import chunk_with
 from scoped_retrieval.operators.exports import merge_changes, stamp, with_article_digest
+from scoped_retrieval.sources.chunk_table import PART
 from scoped_retrieval.workspace import Workspace
 from tests.support import brute_force
 from tests.support.compare import assert_same, by_key, pick, read_distinct, read_rows, rows_of
@@ -29,7 +31,7 @@ def test_initial_load_is_repeatable_and_logged(spark, data_dir, settings):
     expected = brute_force.chunks(read_rows(data_dir, "articles"), access_list=FIRST)
     for _ in range(2):
         assert_same(ingest.ingest_initial_load(spark, data_dir, settings), expected)
-    table = spark.table(f"spark_catalog.{settings.schema}.chunks")
+    table = spark.table(f"spark_catalog.{settings.schema}.chunks").drop(PART)
     assert_same(table.drop(*ingest.BOOKKEEPING), expected)
     feed = Workspace(spark, settings).chunk_table().changes().drop("committed_at")
     assert_same(feed, [row | {"change_type": "insert"} for row in rows_of(table)])
@@ -83,8 +85,10 @@ def test_load_by_site_holds_back_unreadable_articles(spark, data_dir, settings):
 def test_merge_and_merge_again(spark, data_dir, settings):
     expected = merged_chunks(data_dir)
     assert_same(ingest.ingest_merge_export(spark, data_dir, settings), expected)
-    again = ingest.ingest_merge_export(spark, data_dir, settings)
-    assert_same(again, [chunk | {"outcome": "kept"} for chunk in expected])
+    table = Workspace(spark, settings).chunk_table()
+    before = table.version(), set(table.read().inputFiles())
+    assert_same(ingest.ingest_merge_export(spark, data_dir, settings), expected)
+    assert (table.version(), set(table.read().inputFiles())) == before
 
 
 def test_a_merge_clears_up_after_unchecked_appends(spark, awkward_dir, settings):
@@ -99,8 +103,8 @@ def test_a_stopped_merge_is_finished_by_the_next_run(spark, awkward_dir, setting
     with stopped_before_publishing(step):
         ingest.ingest_merge_export(spark, awkward_dir, settings)
     assert Workspace(spark, settings).chunk_table().read().count() > 0
-    finished = ingest.ingest_merge_export(spark, awkward_dir, settings).drop("outcome")
-    assert_same(finished, pick(merged_chunks(awkward_dir), finished.columns))
+    finished = ingest.ingest_merge_export(spark, awkward_dir, settings)
+    assert_same(finished, merged_chunks(awkward_dir))
 
 
 def test_merge_chunks_only_edited_articles_and_keeps_their_readers(spark):
@@ -149,3 +153,42 @@ def test_change_feed_turns_the_old_index_into_the_new(spark, data_dir, settings)
     index.create(spark.createDataFrame([{"id": key, **row} for key, row in old.items()], schema))
     index.sync(spark.read.parquet(workspace.folder("change_feed/*")))
     assert {row.pop("id"): row for row in rows_of(index.read().select(schema.names))} == new
+
+
+def test_successive_feeds_and_later_commits_all_reach_the_index(
+    spark, awkward_dir, settings, tmp_path
+):
+    swapped = {"articles": "articles_next", "articles_next": "articles", "sites": "sites"}
+    for source, name in swapped.items():
+        shutil.copy(f"{awkward_dir}/{source}.parquet", tmp_path / f"{name}.parquet")
+    workspace = Workspace(spark, settings)
+    steps.index_build(spark, awkward_dir, settings)
+    table, index = workspace.chunk_table(), workspace.index()
+    columns = ["id", "parent_id", "chunk_no", "chunk", "title", "lang", "site", "embedding"]
+    for folder in (awkward_dir, str(tmp_path)):
+        index.sync(spark.read.parquet(*ingest.change_feed(spark, folder, settings).inputFiles()))
+        rebuilt = brute_force.text_index(brute_force.chunks(read_distinct(folder, "articles_next")))
+        assert_same(index.read().select(columns), pick(rebuilt, columns))
+
+    table.merge(table.read().selectExpr("*", "'delete' AS change_type"))
+    index.follow(table)
+    assert index.describe().rows == 0
+
+
+def test_a_stream_skips_the_articles_that_a_batch_has_loaded(spark, awkward_dir, settings):
+    loaded = rows_of(ingest.ingest_initial_load(spark, awkward_dir, settings))
+    streamed = streams.stream_ingest(spark, awkward_dir, settings)
+    assert_same(streamed, pick(loaded, streamed.columns))
+
+
+def test_a_scan_loads_the_first_export_only_if_there_is_no_table(spark, awkward_dir, settings):
+    first = brute_force.chunks(read_rows(awkward_dir, "articles"), access_list=FIRST)
+    assert_same(steps.table_scan(spark, awkward_dir, settings), first)
+    ingest.ingest_append_batch(spark, awkward_dir, settings)
+    assert_same(steps.table_scan(spark, awkward_dir, settings), both_batches(awkward_dir))
+
+
+def test_a_dropped_table_leaves_no_text_behind(spark, awkward_dir, settings, tmp_path):
+    held = steps.table_drop(spark, awkward_dir, settings).collect()
+    assert {row.dropped for row in held} == {True}
+    assert not list(tmp_path.rglob("*.parquet"))

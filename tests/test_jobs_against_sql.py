@@ -22,9 +22,12 @@ SIZE_DEPENDENT = """
     index_sync chunk_table_restore retrieve knn_join retrieve_above_threshold
     retrieve_distinct_articles similarity_topk retrieve_with_context retrieve_trusted retrieve_as_of
     retrieve_hybrid metadata_filter acl_apply_grants acl_copy_conflicts access_domains
-    effective_coverage served_text_audit withheld_demand stream_acl_coverage
+    effective_coverage served_text_audit withheld_demand stream_acl_coverage updates_to_answers
 """.split()
 
+# The jobs that give rows even for empty tables, and have no statement.
+REPORTS = ["index_lag", "index_status"]
+
 
 def run_side_by_side(request, spark, folders: list[str]) -> dict[tuple[str, str], Future]:
     """Run the jobs of a class's selected tests on each folder. One alone leaves most cores idle."""
@@ -63,7 +66,13 @@ class TestPlansForLargeData:
         assert_same(results[name, awkward_dir].result(), run_sql(awkward_dir, STATEMENTS[name]))
 
 
-@pytest.mark.parametrize("name", sorted(set(JOBS) - {"embed_with_model"}))
+@pytest.mark.parametrize("name", REPORTS)
+def test_a_report_on_empty_tables_counts_nothing(spark, empty_dir, name):
+    rows = rows_of(JOBS[name](spark, empty_dir))
+    assert {row[n] for row in rows for n in ("table_rows", "indexed_rows", "stale_text")} == {0}
+
+
+@pytest.mark.parametrize("name", sorted(set(JOBS) - {"embed_with_model", *REPORTS}))
 class TestEmptyTables:
     @pytest.fixture(scope="class")
     @classmethod

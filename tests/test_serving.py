@@ -1,10 +1,14 @@
+import dataclasses
 import json
+import shutil
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from scoped_retrieval.embedders.base import embed
 from scoped_retrieval.embedders.hashing import hashing_embedder
-from scoped_retrieval.jobs import serving, streams
+from scoped_retrieval.jobs import search, serving, streams
 from scoped_retrieval.operators import requests, retrieval
 from scoped_retrieval.workspace import Workspace
 from tests.support import brute_force
@@ -112,6 +116,25 @@ def test_articles_to_answers_after_a_stop(spark, data_dir, settings):
     assert_same(serving.articles_to_answers(spark, data_dir, settings), expected)
 
 
+def test_filter_columns_come_from_the_settings(spark, sample_dir, settings, tmp_path):
+    passages = read_rows(sample_dir, "passages")
+    target = next(p for p in passages if p["title"] and p["chunk"] and "user_b" in p["access_list"])
+    filters = {"access_list": ["user_b"], "title": [target["title"]]}
+    request = {"request_id": 1, "messages": [{"content": "anything"}], "filters": filters}
+    schema = pq.read_schema(f"{sample_dir}/requests.parquet")
+    pq.write_table(pa.Table.from_pylist([request], schema), tmp_path / "requests.parquet")
+    shutil.copy(f"{sample_dir}/passages.parquet", tmp_path)
+
+    assert serving.retrieve(spark, str(tmp_path), settings).first().error == "unknown_filter"
+    by_title = dataclasses.replace(settings, filter_columns=["title"])
+    chunks = serving.retrieve(spark, str(tmp_path), by_title).first().chunks
+    assert chunks and set(chunks) <= {p["chunk"] for p in passages if p["title"] == target["title"]}
+    with pytest.raises(ValueError, match="colour"):
+        search.retrieve_by_columns(
+            spark, sample_dir, dataclasses.replace(settings, filter_columns=["colour"])
+        )
+
+
 @pytest.fixture
 def library(spark):
     passages = [

@@ -53,17 +53,39 @@ def test_a_stopped_batch_is_appended_exactly_once(table, rows, step):
     assert content(table.read()) == content(table.changes()) == [("1", "a"), ("2", "b")]
 
 
-def test_drop_is_harmless_and_leaves_running_readers_alone(spark, table, rows):
+def test_drop_is_harmless_and_removes_the_files_of_this_run(spark, table, rows, tmp_path):
     table.drop()
     table.create(rows(("1", "a")))
-    reader = table.read()
-    table.drop()
+    assert table.drop() == [] and not list(tmp_path.rglob("*.parquet"))
     assert not table.exists() and not spark.catalog.tableExists(table.name)
-    assert content(reader) == [("1", "a")]
     with pytest.raises(FileNotFoundError):
         table.read()
 
 
+def test_drop_lists_the_files_of_earlier_runs(table, rows, tmp_path, monkeypatch):
+    table.create(rows(("1", "a")))
+    written = set(tmp_path.rglob("*.parquet"))
+    monkeypatch.setattr(files, "_RUN", "another")
+    left = tuple(table.drop())
+    assert set(tmp_path.rglob("*.parquet")) == written
+    assert written and all(str(path).startswith(left) for path in written)
+
+
+def test_a_merge_rewrites_only_the_partitions_of_its_ids(spark, table, rows):
+    table.create(spark.range(0, 40, 1, 4).selectExpr("string(id) AS id", "'old' AS chunk"))
+    before = set(table.read().inputFiles())
+    table.merge(rows().selectExpr("*", "'update' AS change_type"))
+    assert (table.version(), set(table.read().inputFiles())) == (1, before)
+
+    table.merge(rows(("7", "new")).selectExpr("*", "'update' AS change_type"))
+    assert len(before) == 4 and len(before - set(table.read().inputFiles())) == 1
+    table.merge(table.read().where("int(id) >= 30").selectExpr("*", "'delete' AS change_type"))
+    expected = sorted(((str(n), "new" if n == 7 else "old") for n in range(30)), key=str)
+    assert content(spark.table(table.name)) == expected
+    catalog.drop_table(spark, table.name)
+    assert content(table.read()) == expected
+
+
 def test_a_table_outlives_the_catalog(spark, table, rows):
     table.create(rows(("1", "a")))
     catalog.drop_table(spark, table.name)
@@ -83,8 +105,28 @@ def test_upserts_replace_rows_by_key(spark, tmp_path, rows, broadcast_bytes):
     assert keyed.properties() == {"kept": 1, "changed": 2}
     assert {row.chunk for row in early_reader.collect()} == {"a"}
     assert "Exchange hashpartitioning" not in final_plan(keyed.read())
-    base_kept = set(early_reader.inputFiles()) <= set(keyed.read().inputFiles())
-    assert base_kept == (broadcast_bytes > 0)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_an_upsert_costs_only_the_buckets_that_it_touches(spark, tmp_path, rows, broadcast_bytes):
+    keyed = KeyedTable(spark, str(tmp_path), ["id"])
+    with configured(spark, {sizing.BUCKET_ROWS: 20, sizing.BROADCAST_BYTES: broadcast_bytes}):
+        keyed.upsert(rows(*[(str(n), "old") for n in range(200)]))
+        first = keyed.snapshot()
+        keyed.upsert(rows(("7", "new")))
+        patched = keyed.snapshot()
+        assert first.buckets == 10 and patched.bases == first.bases and len(patched.patches) == 1
+        looked_up = keyed.with_stored(rows(("7", None)))
+        assert looked_up.first().stored.chunk == "new"
+        assert sum("/bucket=" in file for file in looked_up.inputFiles()) == 2
+
+        crowded = first.rows(patched.patches).where("id != '7'").selectExpr("id", "'new' AS chunk")
+        keyed.upsert(crowded)
+        folded = keyed.snapshot()
+        assert {b for b in first.bases if folded.bases[b] != first.bases[b]} == set(patched.patches)
+        assert not folded.patches and keyed.read().count() == 200
+        renewed = keyed.read().where("chunk = 'new'")
+        assert content(renewed) == content(crowded.union(rows(("7", "new"))))
 
 
 def test_compaction_leaves_no_replaced_row_in_current_files(spark, tmp_path, rows):

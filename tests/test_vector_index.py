@@ -4,14 +4,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoped_retrieval.embedders.hashing import hashing_embedder
-from scoped_retrieval.indexes.vector_index import EmbedderMismatchError, IndexInfo, InvalidKeyError
+from scoped_retrieval.indexes.vector_index import (
+    EmbedderMismatchError,
+    IndexInfo,
+    InvalidKeyError,
+    SourceMismatchError,
+)
 from scoped_retrieval.jobs import indexing, serving, steps
 from scoped_retrieval.operators.changes import describe_lag
+from scoped_retrieval.operators.requests import ask_as
+from scoped_retrieval.operators.retrieval import retrieve
+from scoped_retrieval.plans import sizing
 from scoped_retrieval.workspace import Workspace
 from tests.support import brute_force
 from tests.support.compare import assert_same, by_key, pick, read_distinct
 from tests.support.expected import both_batches
 from tests.support.faults import counting_embedder, stopped_before_publishing
+from tests.support.sessions import configured
 
 CHUNKS = "id STRING, chunk STRING, access_list ARRAY<STRING>, commit_version BIGINT"
 BEFORE = [
@@ -78,10 +87,34 @@ def test_an_index_follows_its_table(spark, settings, chunks, changes):
     assert (embedded.value, index.describe().syncs) == (6, 1)
 
     table.create(chunks)
-    index.follow(table)
+    with pytest.raises(SourceMismatchError):
+        index.follow(table)
+    index.follow(table, rebuild=True)
     assert_holds(index, BEFORE)
 
 
+def test_a_narrow_user_opens_few_files_and_follows_changes_of_access(spark, settings):
+    rows = [(str(n), f"word{n % 7}", [f"user{n % 40}", "boss"], 1) for n in range(400)]
+    index = Workspace(spark, settings).index()
+    with configured(spark, {sizing.BUCKET_ROWS: 20}):
+        index.create(spark.createDataFrame(rows, CHUNKS))
+    question = spark.createDataFrame([("word0",)], "question STRING")
+
+    def ask(user: str) -> tuple[list[str], int]:
+        calls, opened = ask_as(question, [user]).withColumn("request_id", F.lit(0)), index.open()
+        hit_ids = retrieve(calls, opened, index.embedder).first().hit_ids
+        return hit_ids, len(opened.readable_by(calls).inputFiles())
+
+    assert ask("user0") == (["0", "280"], 1)
+    assert ask("boss") == (["0", "105"], len(index.read().inputFiles()))
+    for version, readers in enumerate([["newcomer"], ["user0", "boss"]], 2):
+        change = spark.createDataFrame([("0", "word0", readers, version)], CHUNKS)
+        index.sync(change.withColumn("change_type", F.lit("update")))
+        assert ask("newcomer")[0] == ["0"] * ("newcomer" in readers)
+        assert ("0" in ask("user0")[0]) == ("user0" in readers)
+        assert index.open().entries().count() == 400
+
+
 @pytest.mark.parametrize("key", ["1_0", None])
 def test_a_bad_key_fails_before_anything_is_written(spark, settings, tmp_path, key):
     index = Workspace(spark, settings).index()
