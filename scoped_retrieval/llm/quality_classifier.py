@@ -7,13 +7,11 @@ stochastic gradient descent in several tasks, whose models are averaged after ev
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +23,7 @@ SHORTEST_NGRAM, LONGEST_NGRAM = 3, 5
 
 _MARGIN = " " * (LONGEST_NGRAM - 1)
 _SLICE_BYTES = 1 << 18
+_BLOCK_PARAMETERS = 100_000
 
 
 @dataclass(frozen=True)
@@ -125,18 +124,8 @@ def fit_classifier(
     spread = training.dimension**-0.5
     model.weights[:] = np.random.default_rng(training.seed).normal(0, spread, model.weights.shape)
 
-    shares = examples.repartitionById(training.tasks, "task").groupBy("task")
     for done in range(training.passes):
-        start = docs.sparkSession.sparkContext.broadcast(model.parameters)
-        descend = functools.partial(_descend, start, training, done)
-        results = shares.applyInArrow(
-            lambda share: descend(share), "task INT, rows LONG, parameters BINARY"
-        ).collect()
-        start.destroy()
-        model.parameters[:] = sum(
-            np.frombuffer(parameters, np.float32) * (rows / totals["count"])
-            for _, rows, parameters in sorted(results)
-        )
+        _run_pass(examples, model.parameters, training, done)
     return model
 
 
@@ -198,18 +187,43 @@ def _examples(
     )
 
 
-def _descend(start: Broadcast, training: Training, done: int, share: pa.Table) -> pa.Table:
-    """One task's pass over its examples, with a rate that falls to zero over all passes."""
-    model = Classifier(training.hash_bits, training.dimension, start.value.copy())
-    share, task = share.sort_by("draw"), share["task"][0].as_py()
-    texts, labels = share["text"].combine_chunks(), share["label"].to_numpy()
-    order = np.random.default_rng([training.seed, done, task]).permutation(len(share))
-    order = np.resize(order, max(len(order), training.min_steps))
-    for step, row in enumerate(order):
-        progress = (done + step / len(order)) / training.passes
-        model.step(texts[row : row + 1], labels[row], training.learning_rate * (1 - progress))
-    result = {"rows": [len(share)], "parameters": [model.parameters.tobytes()]}
-    return pa.table({"task": pa.array([task], pa.int32()), **result})
+def _run_pass(examples: DataFrame, parameters: np.ndarray, training: Training, done: int) -> None:
+    """Let every task descend from ``parameters``, and replace them by the mean of the results.
+
+    The mean is taken by Spark, block by block, so that only one model is collected.
+    """
+    start = examples.sparkSession.sparkContext.broadcast(parameters)
+    bounds = np.append(np.arange(0, len(parameters), _BLOCK_PARAMETERS), len(parameters))
+
+    def descend(share: pa.Table) -> pa.Table:
+        model = Classifier(training.hash_bits, training.dimension, start.value.copy())
+        share, task = share.sort_by("draw"), share["task"][0].as_py()
+        texts, labels = share["text"].combine_chunks(), share["label"].to_numpy()
+        order = np.random.default_rng([training.seed, done, task]).permutation(len(share))
+        order = np.resize(order, max(len(order), training.min_steps))
+        for step, row in enumerate(order):
+            progress = (done + step / len(order)) / training.passes
+            model.step(texts[row : row + 1], labels[row], training.learning_rate * (1 - progress))
+        blocks = arrays.binary_array(model.parameters, bounds)
+        parts = np.arange(len(blocks), dtype=np.int32)
+        return pa.table({"part": parts, "task": np.full_like(parts, task), "block": blocks})
+
+    def average(same: pa.Table) -> pa.Table:
+        blocks = arrays.flat_bytes(same.sort_by("task")["block"].combine_chunks()).view(np.float32)
+        mean = blocks.reshape(len(same), -1).mean(axis=0)
+        return pa.table({"part": same["part"][:1], "block": [mean.tobytes()]})
+
+    means = (
+        examples.repartitionById(training.tasks, "task")
+        .groupBy("task")
+        .applyInArrow(descend, "part INT, task INT, block BINARY")
+        .repartitionById(len(bounds) - 1, "part")
+        .groupBy("part")
+        .applyInArrow(average, "part INT, block BINARY")
+    )
+    for part, block in means.collect():
+        parameters[bounds[part] : bounds[part + 1]] = np.frombuffer(block, np.float32)
+    start.destroy()
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
