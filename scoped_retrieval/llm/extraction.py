@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoped_retrieval.llm import arrays, batches, page_slots
-from scoped_retrieval.llm.page_tokens import TEXT, read_page
+from scoped_retrieval.llm.page_tokens import KIND_MASK, TEXT, read_page
 from scoped_retrieval.llm.url_filter import host_of
 from scoped_retrieval.plans import sizing
 from scoped_retrieval.plans.skew import skew_join
@@ -91,7 +91,8 @@ def deduce_templates(
 
     def sight(tokens: pa.Array, prose: pa.Array, hosts: pa.Array, classes: pa.Array) -> pa.Array:
         known, sightings = {}, []
-        for row, (own, amounts, host) in enumerate(zip(*map(arrays.objects, (tokens, prose, hosts)))):
+        rows = zip(*map(arrays.objects, (tokens, prose, hosts)))
+        for row, (own, amounts, host) in enumerate(rows):
             if host not in known:
                 known[host] = {
                     token: page_slots.TokenClass(one["pages"], len(one["tokens"]), one["vector"])
@@ -175,8 +176,9 @@ def _valid_classes(sightings: DataFrame) -> DataFrame:
     )
     elected = F.filter("votes", lambda vote: 2 * vote["count"] > F.col("pages"))["token"]
     main = F.coalesce(F.sort_array(elected), F.array()).alias("main")
-    return valid.join(votes, keys, "left").select(*keys, "pages", "usual.order", "usual.parent", main)
+    with_votes = valid.join(votes, keys, "left")
+    return with_votes.select(*keys, "pages", "usual.order", "usual.parent", main)
 
 
 def _is_text(token: Column) -> Column:
-    return token.bitwiseAND(3) == TEXT
+    return token.bitwiseAND(KIND_MASK) == TEXT

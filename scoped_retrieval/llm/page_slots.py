@@ -7,9 +7,10 @@ from collections.abc import Collection, Iterator, Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from scoped_retrieval.llm.page_tokens import CLOSE, CONTAINER, TEXT, Page, kind_of
+from scoped_retrieval.llm.page_tokens import CLOSE, CONTAINER, HEADLINE, TEXT, Page, kind_of
 
-MAIN_SHARE = 2 / 3
+# The share of a page's prose that makes a container the article's, without and with the headline.
+MAIN_SHARE, HEADED_SHARE = 2 / 3, 1 / 4
 
 
 class TokenClass(NamedTuple):
@@ -72,12 +73,25 @@ def sight_classes(
 
 
 def main_containers(tokens: Sequence[int], prose: Sequence[int]) -> set[int]:
-    """The container roles that hold most of the given prose."""
-    so_far, held = list(accumulate(prose)), Counter()
+    """The container roles that hold most of the given prose.
+
+    Comments can outweigh an article. So if a lighter container has the headline, several further
+    blocks and a fair share, then it and those around it are taken instead.
+    """
+    running = [
+        list(accumulate(counts))
+        for counts in (prose, map(bool, prose), (kind_of(token) == HEADLINE for token in tokens))
+    ]
+    held, blocks, headlines = totals = Counter(), Counter(), Counter()
     for start, end in _elements(tokens):
         if kind_of(tokens[start]) == CONTAINER:
-            held[tokens[start]] += so_far[end] - so_far[start]
-    return {token for token, amount in held.items() if amount > MAIN_SHARE * so_far[-1]}
+            for total, so_far in zip(totals, running):
+                total[tokens[start]] += so_far[end] - so_far[start]
+    whole = sum(prose)
+    heavy = {role for role in held if held[role] > MAIN_SHARE * whole}
+    fair = (role for role in held if held[role] > HEADED_SHARE * whole)
+    headed = {role for role in fair if headlines[role] and blocks[role] > 2}
+    return headed if headed - heavy else heavy
 
 
 def main_text(page: Page, fixed: Collection[int], main: Collection[int]) -> str:

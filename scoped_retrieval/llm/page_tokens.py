@@ -13,8 +13,10 @@ from typing import NamedTuple
 
 import xxhash
 
-# What a token is, in its two lowest bits. A container is an element that can hold an article.
-CONTAINER, OPEN, CLOSE, TEXT = range(4)
+# What a token is, in its lowest bits. The first three open an element: one that can hold an
+# article, a first-level heading outside the page furniture, or any other.
+CONTAINER, HEADLINE, OPEN, CLOSE, TEXT = range(5)
+KIND_MASK = 7
 
 # Kinds of elements, after the HTML standard.
 CONTAINERS = frozenset("article body div main section td".split())
@@ -26,9 +28,12 @@ BLOCKS = CONTAINERS | frozenset(
 VOIDS = frozenset("area base br col embed head hr img input link meta source track wbr".split())
 # Elements that end an open one of their kind, unless one of the second group was opened since.
 SIBLINGS = {
-    name: (names.split(), parents.split())
-    for names, parents in [("li", "ul ol menu"), ("dd dt", "dl"), ("td th", "table"), ("tr", "table")]
-    for name in names.split()
+    "li": (["li"], ["ul", "ol", "menu"]),
+    "dd": (["dd", "dt"], ["dl"]),
+    "dt": (["dd", "dt"], ["dl"]),
+    "td": (["td", "th"], ["table"]),
+    "th": (["td", "th"], ["table"]),
+    "tr": (["tr"], ["table"]),
 }
 
 # Elements, and words in a class, id or role, that mark something other than the article.
@@ -78,8 +83,8 @@ class _Element(NamedTuple):
 
 
 def kind_of(token: int) -> int:
-    """One of ``CONTAINER``, ``OPEN``, ``CLOSE`` and ``TEXT``."""
-    return token & 3
+    """One of ``CONTAINER``, ``HEADLINE``, ``OPEN``, ``CLOSE`` and ``TEXT``."""
+    return token & KIND_MASK
 
 
 def read_page(source: str) -> Page:
@@ -128,7 +133,8 @@ class _Reader:
         furniture = furniture or (parent.furniture and tag != "main")
         if tag in BLOCKS:
             role = _number(f"<{tag} {name}", parent.role)
-            self._emit(role | (CONTAINER if tag in CONTAINERS else OPEN), tag, 0)
+            plain = HEADLINE if tag == "h1" and not furniture else OPEN
+            self._emit(role | (CONTAINER if tag in CONTAINERS else plain), tag, 0)
             self._stack.append(_Element(tag, role, depth, furniture, parent.link))
         else:
             link = parent.link or (tag == "a" and "href" in attributes.lower())
@@ -153,7 +159,8 @@ class _Reader:
     def end_block(self) -> None:
         if not self._texts:
             return
-        text, block = " ".join("".join(self._texts).split()), self._stack[self._stack[-1].block_depth]
+        text = " ".join("".join(self._texts).split())
+        block = self._stack[self._stack[-1].block_depth]
         is_menu = self._link_characters >= 0.8 * len(text) and block.tag != "h1"
         self._texts, self._link_characters = [], 0
         if text:
@@ -194,4 +201,4 @@ class _Reader:
 
 
 def _number(text: str, parent: int) -> int:
-    return xxhash.xxh3_64_intdigest(text.encode(), parent) >> 3 << 2
+    return xxhash.xxh3_64_intdigest(text.encode(), parent) >> 1 & ~KIND_MASK

@@ -20,8 +20,11 @@ SINGLE_PAGES = {
     "<P>one\n\t<B>bo</B>ld<p title='a>b'>two<br>three</div><p class=": "one bold\ntwo\nthree",
     '<title>T</title><script>"</p><p>x"</script><style>p{}</style><!-- <p>no --><p>yes': "yes",
     "<ul><li>a<li>b<ol><li>c</ol></ul><table><tr><td>d<td>e<tr><td>f</table>": "a\nb\nc\nd\ne\nf",
-    "<p>See <a href=x>this</a> page<span class=ad>Buy</span>.<p><a href=y>Next</a>": "See this page.",
+    "<p>See <a href=x>this</a> one<span class=ad>Buy</span>.<p><a href=y>Next</a>": "See this one.",
     "<nav>Menu</nav><footer>Legal</footer>": "",
+    f"<div id=x><h1>Title</h1><p>First part.<p>Second part.</div><div id=y>{'Me too! ' * 9}": (
+        "Title\nFirst part.\nSecond part."
+    ),
     "<div>" * 5000 + "deep": "deep",
     """<header><h1>Site</h1></header><div class="cookie-notice">Cookies!</div>
     <div class="page has-sidebar"><article><header><h1>Title</h1></header>
@@ -30,6 +33,8 @@ SINGLE_PAGES = {
     <section id=comments><article><p>A reader goes on and on and on and on and on and on and on.
     </article></section></div>""": "Title\nA first long paragraph.\nAnd then the second one.",
 }
+FRAGMENTS = """< > </ = ' x <!-- <p> </p> <div> </div> <a/href> </a> <li> <td> <h1> <svg> </svg>
+    <article>"""
 
 
 def unmarked_page(number: int, paragraphs: list[str], teaser: str) -> str:
@@ -45,7 +50,7 @@ def test_a_page_without_a_template_is_one_slot(source):
     assert main_text(read_page(source), (), ()) == SINGLE_PAGES[source]
 
 
-@given(st.lists(st.sampled_from("< > </ = ' <p> </p> <div> </div> <a href> </a> <li> <td> <h1> <svg> </svg> x <!-- <article>".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS.split())))
 @settings(deadline=None, max_examples=500)
 def test_any_markup_gives_clean_blocks(fragments):
     text = main_text(read_page("".join(fragments)), (), ())
@@ -72,7 +77,7 @@ def test_the_template_tells_what_the_markup_does_not(spark):
     ]
     expected = ["\n".join([f"Story {n}", *articles[n]]) for n in range(12)]
 
-    mirrored = [(f"http://mirror.example/{n}", f"<nav>{n}</nav><div><p>{prose(7)}") for n in range(5)]
+    mirrored = [(f"http://copy.example/{n}", f"<nav>{n}</nav><div><p>{prose(7)}") for n in range(5)]
     odd = [(None, "<p>No address"), ("http://daily.example/gone", None), (None, None), rows[2]]
     expected += [prose(7)] * 5 + ["No address", "", "", expected[2]]
     pages = spark.createDataFrame(rows + mirrored + odd, "url STRING, html STRING")
