@@ -44,9 +44,9 @@ def assign_shards(
     """Add each document's ``size``, its ``shard`` from 0 and its gapless ``slot`` in that shard.
 
     A size is the text's UTF-8 bytes plus eight for the id; a null text has no bytes. Each shard is
-    within ``tolerance`` of the mean size, or else as near as whole documents allow. Equal texts
-    share a shard unless the tolerance forces a boundary between them. Rows that agree in text and
-    id, null or not, always share one and get neighbouring slots. With few rows, or none, shards
+    within ``tolerance`` of the mean size, or within the largest document if that is more. Equal
+    texts share a shard unless this bound forces a boundary between them. Rows that agree in text
+    and id, null or not, always share one and get neighbouring slots. With few rows, or none, shards
     stay empty.
 
     A shard larger than ``task_bytes`` is sorted as several key ranges. The histogram has counted
@@ -60,11 +60,11 @@ def assign_shards(
         F.shiftrightunsigned(F.xxhash64(F.lit(seed), doc_id), 1).alias("minor"),
     )
     keys, totals = sizing.materialize_with(
-        docs.select(key.alias("key"), size.alias("size")), size=F.sum("size")
+        docs.select(key.alias("key"), size.alias("size")), size=F.sum("size"), most=F.max("size")
     )
     total = totals["size"] or 0
     per_shard = max(1, math.ceil(total / shards / task_bytes))
-    splitters = _find_splitters(keys, total, shards * per_shard, tolerance)
+    splitters = _find_splitters(keys, total, shards * per_shard, tolerance, totals["most"])
 
     rows_below = np.array([0, *(splitter.rows_below for splitter in splitters)])
     first_slots = rows_below - rows_below[np.arange(len(rows_below)) // per_shard * per_shard]
@@ -89,7 +89,9 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
-def _find_splitters(keys: DataFrame, total: int, ranges: int, tolerance: float) -> list[_Splitter]:
+def _find_splitters(
+    keys: DataFrame, total: int, ranges: int, tolerance: float, largest: int
+) -> list[_Splitter]:
     """The boundaries between ``ranges`` key ranges of nearly equal size, in rising order."""
     targets = [total * i / ranges for i in range(1, ranges)] if total else []
     slack = tolerance * total / ranges / 2
@@ -107,7 +109,8 @@ def _find_splitters(keys: DataFrame, total: int, ranges: int, tolerance: float)
             nearer = min(at, at + 1, key=lambda edge: abs(bytes_below[edge] - target))
             first = cells["min_major"][at], cells["min_minor"][at]
             last = cells["max_major"][at], cells["max_minor"][at]
-            if abs(bytes_below[nearer] - target) <= slack or first == last:
+            stays_whole = first == last or (first[0] == last[0] and cells["size"][at] <= largest)
+            if abs(bytes_below[nearer] - target) <= slack or stays_whole:
                 found.append(_Splitter(starts[nearer], int(rows_below[nearer])))
             else:
                 unmet.append(target)

@@ -42,7 +42,8 @@ def test_shards_meet_the_tolerance_despite_a_crowd_of_copies(skewed, task_bytes)
 def test_odd_rows_all_get_a_slot_whatever_the_layout(spark):
     docs = documents(spark, ODD_TEXTS * 2, [None, 1] * len(ODD_TEXTS))
     first, second = (assign_shards(docs.repartition(n), 5).collect() for n in (1, 7))
-    assert sum(shard_sizes(first).values()) == 2 * sum(len((t or "").encode()) + 8 for t in ODD_TEXTS)
+    total = 2 * sum(len((text or "").encode()) + 8 for text in ODD_TEXTS)
+    assert sum(shard_sizes(first).values()) == total
     assert sorted(first, key=str) == sorted(second, key=str)
     assert {row.shard for row in first} <= set(range(5))
 
@@ -57,7 +58,8 @@ def test_files_hold_their_shard_in_slot_order(skewed, tmp_path):
 
 def test_the_job_balances_the_sample_to_within_one_document(spark, sample_dir):
     rows = jobs.shard_documents(spark, sample_dir).collect()
-    expected = {d["doc_id"]: len(d["text"].encode()) + 8 for d in read_rows(sample_dir, "documents")}
+    docs = read_rows(sample_dir, "documents")
+    expected = {doc["doc_id"]: len(doc["text"].encode()) + 8 for doc in docs}
     assert sorted((row.doc_id, row.size) for row in rows) == sorted(expected.items())
     mean = sum(expected.values()) / 24
     even = pytest.approx(dict.fromkeys(range(24), mean), abs=max(expected.values()))
