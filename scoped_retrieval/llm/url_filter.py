@@ -87,7 +87,7 @@ def judge_urls(
     A null url, or one without ``://``, has an empty host and path and is never listed. Such entries
     of the list are ignored, as are its repeats. Repeated pages are each judged, and either table
     may be empty. The filter never outgrows the broadcast limit: a longer list only lets more rows
-    through to the exact join.
+    through to the exact join. Site rules are written into the plan, and are meant to be few.
     """
     key, listed = batches.unused_name(pages, "address"), batches.unused_name(pages, "listed")
     addresses = blocklist.select(canonical(F.col("url")).alias(key)).distinct()
@@ -121,7 +121,7 @@ def judge_urls(
 def _probe(
     rows: DataFrame, addresses: DataFrame, key: str, flag: str, filter_bytes: float
 ) -> DataFrame:
-    """Add ``flag``, which is true for all rows whose key is in ``addresses``, and for few others."""
+    """Add ``flag``, which is true for all rows whose key is in ``addresses`` and for few others."""
     most = sizing.limit(rows.sparkSession, sizing.BROADCAST_BYTES)
     blocks = max(1, math.ceil(min(filter_bytes, most) / _BLOCK_BYTES))
     block, words = batches.unused_name(rows, "block"), batches.unused_name(rows, "words")

@@ -32,12 +32,14 @@ JOBS = [
     corpus_pipeline.run,
 ]
 
+ONE_RULE = quality_rules.DEFAULT_RULES[:1]
+
 # Each operator that adds columns, with their names.
 ADDING = {
     "host path rule listed verdict": lambda rows: url_filter.judge_urls(rows, rows),
     "size shard slot": lambda rows: sharding.assign_shards(rows, 2),
     "text": extraction.extract_text,
-    "kept rejected_by": lambda rows: quality_rules.apply_rules(rows, quality_rules.DEFAULT_RULES[:1]),
+    "kept rejected_by": lambda rows: quality_rules.apply_rules(rows, ONE_RULE),
     "ids decoded": lambda rows: sentence_pieces.decode_ids(sentence_pieces.encode_texts(rows)),
     "n_tokens": token_counts.count_tokens,
     "score": lambda rows: quality_classifier.score_texts(rows, quality_classifier.Classifier(4, 2)),

@@ -45,7 +45,8 @@ def assert_classes(found, texts: list) -> None:
 @pytest.mark.parametrize("spread", [0.1, 0.5, 2])
 def test_samples_agree_as_often_as_the_weighted_similarity_says(size, spread):
     random, sampler = np.random.default_rng(size), Sampler(2000)
-    shingles, weights = np.sort(random.integers(1 << 64, size=size, dtype="u8")), random.gamma(2, 2, size)
+    shingles = np.sort(random.integers(1 << 64, size=size, dtype="u8"))
+    weights = random.gamma(2, 1, size)
     a = WeightedSet(shingles, weights)
     b = WeightedSet(shingles[1:], (weights * random.lognormal(0, spread, size))[1:])
     agreement = np.mean([x == y for x, y in zip(sampler.sketch(a), sampler.sketch(b))])
@@ -54,7 +55,7 @@ def test_samples_agree_as_often_as_the_weighted_similarity_says(size, spread):
 
 def test_no_link_is_lost_when_crowded_buckets_are_cut_into_blocks(spark, large_plans):
     crowd = [edited(prose(0, 200), n, 1 + n % 5) for n in range(60)]
-    chain = itertools.accumulate(range(12), lambda text, n: edited(text, n, 2), initial=prose(1, 200))
+    chain = itertools.accumulate([prose(1, 200), *range(12)], lambda text, n: edited(text, n, 2))
     quoting = [f"{prose(2, 100)} {prose(10 + n, 30)}" for n in range(25)]
     texts = [*crowd, *chain, *quoting, *[prose(0, 200)] * 50, prose(0, 200).upper(), *ODD_TEXTS]
     assert 30 < len(set(plain_classes(texts))) < 90
@@ -73,7 +74,8 @@ def test_exactly_one_row_of_each_class_stays(spark):
         (9, " "),
     ]
     ids, texts = zip(*rows)
-    docs = documents(spark, texts, ids).selectExpr("*", "1 AS digest", "2 AS _digest", "3 AS keeper")
+    docs = documents(spark, texts, ids)
+    docs = docs.selectExpr("*", "1 AS digest", "2 AS _digest", "3 AS keeper")
     kept = drop_near_duplicates(docs).collect()
     expected = [(*rows[n], 1, 2, 3) for n in (1, 3, 5, 7, 8)]
     assert sorted(map(tuple, kept), key=str) == sorted(expected, key=str)

@@ -74,6 +74,7 @@ def test_unusable_rows_take_no_part_and_lengths_do_not_mix(spark):
 def test_the_job_reaches_its_recall_on_the_sample(spark, sample_dir):
     vectors = np.array([row["embedding"] for row in read_rows(sample_dir, "embeddings")])
     expected = exact_hits(vectors, range(0, len(vectors), 100))
-    found = {(h.query_id, h.vec_id): h.score for h in jobs.find_neighbours(spark, sample_dir).collect()}
-    right = [pair for pair in expected if found.get(pair) == pytest.approx(expected[pair], rel=1e-12)]
+    hits = jobs.find_neighbours(spark, sample_dir).collect()
+    found = {(hit.query_id, hit.vec_id): pytest.approx(hit.score, rel=1e-12) for hit in hits}
+    right = [pair for pair in expected if found.get(pair) == expected[pair]]
     assert len(found) == len(expected) and len(right) >= 0.9 * len(expected)

@@ -15,7 +15,7 @@ from scoped_retrieval.llm.word_memo import WordMemo
 from tests.llm.support import ODD_TEXTS, documents, library_ids, tokenizer_path
 from tests.support.compare import read_rows
 
-FRAGMENTS = [*"'sSJa.,!<=>1 \n\u030c\u0338\u00a0Σ", "re", "<|endoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS = [*"'sSJaéß.,!<=>1 \n\u030c\u0338\u00a0Σ", "re", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @functools.cache
@@ -36,7 +36,8 @@ def sequence_lengths(pieces) -> list[int]:
 @given(st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
 @settings(deadline=None, max_examples=200)
 def test_ids_equal_those_of_the_library(name, texts):
-    assert encoder(name).encode(pa.array(texts)).to_pylist() == [library_ids(t, name) for t in texts]
+    expected = [library_ids(text, name) for text in texts]
+    assert encoder(name).encode(pa.array(texts)).to_pylist() == expected
 
 
 def test_a_full_memo_keeps_its_commonest_words():
@@ -67,11 +68,11 @@ def test_every_id_of_every_odd_row_lies_in_one_piece(spark):
     assert sorted(sequence_lengths(pieces)) == sorted(row.n_tokens for row in sequences.collect())
     assert max(sequence_lengths(pieces)) == 64
     expected = [
-        (doc_id, len(tokens), start, tokens[start : start + 64])
+        (doc_id, len(tokens), start, np.array(tokens[start : start + 64], ID_TYPE).tobytes())
         for doc_id, tokens in zip(ids, (library_ids(text) + [7] for text in ODD_TEXTS))
         for start in range(0, len(tokens), 64)
     ]
-    found = [(p.doc_id, p.doc_tokens, p.start, np.frombuffer(p.ids, ID_TYPE).tolist()) for p in pieces]
+    found = [(p.doc_id, p.doc_tokens, p.start, bytes(p.ids)) for p in pieces]
     assert sorted(found, key=str) == sorted(expected, key=str)
 
 

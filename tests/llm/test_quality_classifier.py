@@ -49,7 +49,7 @@ def test_a_score_is_the_softmax_of_the_mean_embedding(spark, model):
 
 def test_unseen_texts_are_judged_by_all_of_their_text(spark, model):
     texts = [prose(100), spam(101), prose(102, 1000) + spam(103, 20_000)]
-    assert [row.doc_id for row in keep_accepted(documents(spark, texts), model, 0.5).collect()] == [0]
+    assert keep_accepted(documents(spark, texts), model, 0.5).collect() == [(0, texts[0])]
 
 
 def test_unusable_labels_repeats_and_layout_change_nothing(spark, training_set, model):

@@ -8,7 +8,13 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from scoped_retrieval.llm import jobs, text_measures
-from scoped_retrieval.llm.quality_rules import DEFAULT_RULES, Measured, Rule, apply_rules, order_rules
+from scoped_retrieval.llm.quality_rules import (
+    DEFAULT_RULES,
+    Measured,
+    Rule,
+    apply_rules,
+    order_rules,
+)
 from scoped_retrieval.llm.text_measures import n_words
 from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support.compare import by_key, read_rows, rows_of

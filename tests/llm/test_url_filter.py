@@ -21,7 +21,9 @@ def urls(spark, *values):
 def test_spellings_of_one_address_are_one(spark):
     # The credentials are made up for the test.
     spellings = {
-        " HTTPS://me:secret@WWW.Example.com.:443//a//b/?utm_source=x&z=1&&a=2#top": "example.com/a/b?a=2&z=1",
+        " HTTPS://me:secret@WWW.Example.com.:443//a//b/?utm_source=x&z=1&&a=2#top": (
+            "example.com/a/b?a=2&z=1"
+        ),
         "http://example.com/?ref=feed": "example.com",
         "http://example.com:8080/A#x?y": "example.com:8080/A",
         "example.com/a": None,
@@ -46,7 +48,7 @@ def test_the_longest_rule_decides_and_then_the_list(spark):
         ("no address", "", "", None, False, ALLOW),
         (None, "", "", None, False, ALLOW),
     ]
-    listed = urls(spark, "https://example.org/bad", *["ftp://example.net/bad"] * 2, None, "no address")
+    listed = urls(spark, "https://example.org/bad", *["ftp://example.net/bad"] * 2, None, "")
     judged = judge_urls(urls(spark, *(row[0] for row in expected)), listed, RULES)
     assert sorted(map(tuple, judged.collect()), key=str) == sorted(expected, key=str)
 
