@@ -17,14 +17,27 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 # JSON can spell half of a surrogate pair, which UTF-8 cannot hold.
 _LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
+_UP_TO_LONE_SURROGATE = (
+    r"(?i)\G((?:[^\\]++|\\[^u]|\\ud[89ab]..\\ud[c-f]..|\\u(?!d[89a-f])....)*+)\\u...."
+)
+
+# The grammar of a JSON list of strings. Nothing in it backtracks, so any length can be matched.
+_BLANK = r"[ \t\n\r]*+"
+_STRING = rf"""{_BLANK}"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{{4}})*+"{_BLANK}"""
+_STRING_LIST = rf"\A{_BLANK}\[(?:{_STRING}(?:,{_STRING})*+|{_BLANK})\]{_BLANK}\z"
+
+
+def strict_string_list(text: Column) -> Column:
+    """Decode a JSON list that holds only strings, within the JVM; null for any other text."""
+    mended = F.regexp_replace(text, _UP_TO_LONE_SURROGATE, "$1\N{REPLACEMENT CHARACTER}")
+    return F.when(text.rlike(_STRING_LIST), F.from_json(mended, "ARRAY<STRING>"))
 
 
 def strict_json(text: Column | str, kind: T.DataType) -> Column:
     """Decode one JSON document per row as ``kind``; null unless all of it fits.
 
-    ``kind`` is built from strings, arrays, maps and structs. Inner values may be null or absent,
-    except in an array that is declared without nulls. Undeclared fields are ignored, and the last
-    of a repeated name counts.
+    ``kind`` is built from strings, arrays, maps and structs. Inner values may be null or absent.
+    Undeclared fields are ignored, and the last of a repeated name counts.
     """
     arrow_type = to_arrow_type(kind)
 
@@ -51,7 +64,7 @@ def _conform(value, kind: T.DataType):
             return None
         case str(), T.StringType():
             return _LONE_SURROGATE.sub("\N{REPLACEMENT CHARACTER}", value)
-        case list(), T.ArrayType() if kind.containsNull or None not in value:
+        case list(), T.ArrayType():
             return [_conform(item, kind.elementType) for item in value]
         case dict(), T.MapType():
             return {

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from scoped_retrieval.functions import access
 from scoped_retrieval.functions.messages import filters_for, last_message, single_message
-from scoped_retrieval.functions.strict_json import strict_json
+from scoped_retrieval.functions.strict_json import strict_json, strict_string_list
 
 _MESSAGE = T.StructType().add("role", T.StringType()).add("content", T.StringType())
 
@@ -20,7 +20,6 @@ REQUEST_BODY = (
     .add("filters", T.MapType(T.StringType(), T.ArrayType(T.StringType())))
 )
 REQUEST_LINE_SCHEMA = T.StructType([T.StructField("request_id", T.LongType()), *REQUEST_BODY])
-RESPONSE_BODY = T.ArrayType(T.StringType(), containsNull=False)
 ANSWER_SCHEMA = "request_id BIGINT, chunks ARRAY<STRING>, error STRING"
 STATUS_OK = 200
 
@@ -97,5 +96,5 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     error = F.when(~succeeded, F.coalesce("body", F.lit(""))).when(
         F.col("chunks").isNull(), "malformed_response"
     )
-    chunks = strict_json(F.when(succeeded, F.col("body")), RESPONSE_BODY)
+    chunks = F.when(succeeded, strict_string_list(F.col("body")))
     return responses.withColumn("chunks", chunks).withColumn("error", error)

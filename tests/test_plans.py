@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoped_retrieval.jobs import access, search, serving
-from scoped_retrieval.operators import chunking, readership
+from scoped_retrieval.operators import chunking, readership, requests
 from scoped_retrieval.plans import sizing, skew, sums
 from scoped_retrieval.sources.inputs import Inputs
 from tests.support.sessions import configured, final_plan
@@ -55,9 +55,10 @@ def test_access_reports_read_neither_texts_nor_vectors(spark, sample_dir):
         assert not re.search(r"\b(chunk|embedding)#", final_plan(job(spark, sample_dir)))
 
 
-def test_a_body_is_decoded_once(spark, sample_dir):
-    plan = final_plan(serving.response_decode(spark, sample_dir).where("error IS NULL"))
-    assert plan.count("ArrowEvalPython") == 1
+def test_a_request_is_decoded_once_and_a_response_in_the_jvm(spark, sample_dir):
+    calls = requests.parse(Inputs(spark, sample_dir).read("request_lines"))
+    assert final_plan(calls.where("NOT malformed")).count("ArrowEvalPython") == 1
+    assert "Python" not in final_plan(serving.response_decode(spark, sample_dir))
 
 
 def test_a_hot_key_is_split_even_between_aggregations_on_it(spark):

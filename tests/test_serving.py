@@ -57,6 +57,21 @@ def test_a_body_is_taken_whole_or_not_at_all(spark):
     assert parsed == dict.fromkeys(MALFORMED, (True, None, None)) | accepted
 
 
+def test_a_response_is_one_strict_list_of_strings(spark):
+    # These bodies are made up for the test, and the last ones are deliberately broken.
+    bodies = {
+        " [ ]\n": [],
+        r'["a\"\\ud83d\/" , "\uD83D\ude42 \ud83d\u0041 \ude42"]': [
+            'a"\\ud83d/',
+            "\N{SLIGHTLY SMILING FACE} \N{REPLACEMENT CHARACTER}A \N{REPLACEMENT CHARACTER}",
+        ],
+        json.dumps(["é\n" * 50_000, *"x" * 50_000]): ["é\n" * 50_000, *"x" * 50_000],
+    }
+    bodies |= dict.fromkeys([None, "", "[1]", "[null]", '["a",]', "['a']", '["\t"]', '["a"] x'])
+    responses = spark.createDataFrame([(200, body) for body in bodies], ["status_code", "body"])
+    assert dict(requests.decode_responses(responses).select("body", "chunks").collect()) == bodies
+
+
 def test_request_parse_quarantines_malformed_bodies(spark, data_dir, settings):
     expected, malformed = [], []
     for line in read_distinct(data_dir, "request_lines"):
