@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from scoped_retrieval.llm import arrays, batches
 
 _DRAW_BITS = 16
-_SHINGLES_PER_STEP = 256
+_SHINGLES_PER_STEP = 2048
 
 
 class WeightedSet(NamedTuple):
@@ -56,36 +56,46 @@ class Sampler:
     Two sets agree in a sample with a probability equal to their weighted Jaccard similarity. The
     random r, c and beta of a shingle in a sample are looked up in fixed tables by a hash of both.
     One byte is kept of each sample, which adds a chance agreement of 1 in 256.
+
+    The value a that a sample minimizes never rises with the weight. The tables are sorted by its
+    value at ``usual_weight``, so for all shingles up to that weight the hash alone is a lower bound,
+    and only the few that it does not rule out are evaluated.
     """
 
-    def __init__(self, samples: int, seed: int = 0):
+    def __init__(self, samples: int, seed: int = 0, usual_weight: float = 2):
         random = np.random.default_rng(seed)
-        self._multipliers = random.integers(1 << 64, size=(samples, 1), dtype=np.uint64) | 1
-        self._r, c = random.gamma(2, size=(2, 1 << _DRAW_BITS)).astype(np.float32)
-        self._beta = random.random(1 << _DRAW_BITS, np.float32)
-        self._log_a_at_zero = np.log(c) - self._r * (1 - self._beta)
+        self._multipliers = random.integers(1 << 32, size=(samples, 1), dtype=np.uint32) | 1
+        r, c = random.gamma(2, size=(2, 1 << _DRAW_BITS))
+        self._table = np.column_stack([r, np.log(c), random.random(1 << _DRAW_BITS)])
+        self._usual_weight = usual_weight
+        log_a, _ = self._evaluate(np.arange(1 << _DRAW_BITS) << (32 - _DRAW_BITS), usual_weight)
+        self._table, self._bounds = self._table[np.argsort(log_a)], np.sort(log_a)
 
     def sketch(self, weighted: WeightedSet) -> bytes:
         """For each sample, a byte of the shingle k and level t with the least value a."""
-        samples = np.arange(len(self._multipliers))
-        least, chosen = np.full(len(samples), np.inf), np.zeros(len(samples), np.uint64)
-        log_weights = np.log(weighted.weights, dtype=np.float32)
-        for start in range(0, len(log_weights), _SHINGLES_PER_STEP):
-            step = slice(start, start + _SHINGLES_PER_STEP)
-            draws = self._multipliers * weighted.shingles[step]
-            draws >>= np.uint64(64 - _DRAW_BITS)
-            r, t, log_a = (
-                table.take(draws.view(np.int64), mode="wrap")
-                for table in (self._r, self._beta, self._log_a_at_zero)
-            )
-            t += log_weights[step] / r
-            np.floor(t, out=t)
-            r *= t
-            log_a -= r
-
-            k = log_a.argmin(axis=1)
-            better = log_a[samples, k] < least
-            identity = weighted.shingles[step][k] + t[samples, k].astype(np.int64).view(np.uint64)
-            least[better], chosen[better] = log_a[samples, k][better], identity[better]
+        least, chosen = np.inf, np.uint64(0)
+        for start in range(0, len(weighted.shingles), _SHINGLES_PER_STEP):
+            log_a, identity = self._sample(*(part[start:][:_SHINGLES_PER_STEP] for part in weighted))
+            least, chosen = np.minimum(log_a, least), np.where(log_a < least, identity, chosen)
         mixed = (chosen ^ self._multipliers[:, 0]) * arrays.GOLDEN
         return (mixed >> np.uint64(56)).astype(np.uint8).tobytes()
+
+    def _sample(self, shingles: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        draws = self._multipliers * (shingles >> np.uint64(32)).astype(np.uint32)
+        samples, likeliest = np.arange(len(draws)), draws.argmin(axis=1)
+        to_beat, _ = self._evaluate(draws[samples, likeliest], weights[likeliest])
+        limits = (np.searchsorted(self._bounds, to_beat, "right") << (32 - _DRAW_BITS)) - 1
+        contending = draws <= limits.astype(np.uint32)[:, None]
+        contending |= weights > self._usual_weight
+
+        sample, k = np.divmod(np.flatnonzero(contending), len(shingles))
+        log_a, t = self._evaluate(draws[sample, k], weights[k])
+        least = np.minimum.reduceat(log_a, np.searchsorted(sample, samples))
+        winners = np.flatnonzero(log_a == least[sample])
+        winners = winners[np.searchsorted(sample[winners], samples)]
+        return least, shingles[k[winners]] + t[winners].astype(np.int64).view(np.uint64)
+
+    def _evaluate(self, draws: np.ndarray, weights) -> tuple[np.ndarray, np.ndarray]:
+        r, log_c, beta = self._table.take(draws >> (32 - _DRAW_BITS), axis=0).T
+        t = np.floor(np.log(weights, dtype=float) / r + beta)
+        return log_c - r * (t - beta + 1), t
