@@ -133,9 +133,9 @@ class _Linker:
 
     def __init__(self, texts: DataFrame, sketched: DataFrame, similarity: Similarity):
         self._texts, self._sketched, self._similarity = texts, sketched, similarity
-        self._sketches = sketched.select("digest", "sketch", "shingles").distinct()
+        self._sketches = sketched.select("digest", "sketch", "shingles").dropDuplicates(["digest"])
 
-    def components(self) -> DataFrame:
+    def components(self) -> sizing.Measured:
         """The ``component`` of each ``digest`` that has a near duplicate."""
         entries = sizing.materialize(self._shared_buckets())
         alone = {"tile": F.col("block"), "side": F.lit(_EVERYONE), "component": F.col("digest")}
@@ -158,31 +158,37 @@ class _Linker:
         entries = self._sketches.select(
             "digest", "shingles", F.posexplode(F.array(*keys)).alias("band", "bucket")
         )
-        sizes = entries.groupBy("bucket").agg(F.count("*").alias("n"), self._blocks().alias("blocks"))
+        blocks = self._blocks(F.count("*"), F.sum("shingles")).alias("blocks")
+        sizes = entries.groupBy("bucket").agg(F.count("*").alias("n"), blocks)
         shared = sizing.measure(sizes.where(F.col("n") > 1).drop("n"))
-        return entries.join(shared.for_join(), "bucket").withColumn("block", _dealt("blocks"))
+        sharing = entries.drop("shingles").join(shared.for_join(), "bucket")
+        return sharing.join(self._sketches, "digest").withColumn("block", _dealt("blocks"))
 
     def _seats_across_blocks(self, entries: DataFrame) -> DataFrame:
         """Tiles in which each block of a bucket's strays meets each block of the whole bucket."""
-        counts = entries.groupBy("bucket", "component").count()
-        largest = F.max(F.struct("count", "component"))["component"].alias("largest")
-        flagged = skew_join(entries, counts.groupBy("bucket").agg(largest), "bucket")
-        strays = sizing.materialize(flagged.where(F.col("component") != F.col("largest")))
-        shares = strays.groupBy("bucket").agg(self._blocks().alias("shares"))
+        classes = entries.groupBy("bucket", "component").agg(
+            F.count("*").alias("texts"), F.sum("shingles").alias("shingles")
+        )
+        largest = F.max(F.struct("texts", "shingles", "component"))
+        shares = self._blocks(*(F.sum(size) - largest[size] for size in ("texts", "shingles")))
+        plans = classes.groupBy("bucket").agg(
+            largest["component"].alias("largest"), shares.alias("shares")
+        )
+        entries = entries.join(sizing.measure(plans.where("shares > 0")).for_join(), "bucket")
+        strays = entries.where(F.col("component") != F.col("largest"))
 
         def seats(rows: DataFrame, side: int, share: Column, block: Column) -> DataFrame:
-            placed = skew_join(rows, shares, "bucket").withColumns({"share": share, "block": block})
             tile = F.col("share") * F.col("blocks") + F.col("block")
-            return placed.withColumns({"tile": tile, "side": F.lit(side)}).drop("largest")
+            placed = rows.withColumns({"share": share, "block": block})
+            return placed.withColumns({"tile": tile, "side": F.lit(side)})
 
         return seats(strays, _STRAYS, _dealt("shares"), _each("blocks")).unionByName(
             seats(entries, _MEMBERS, _each("shares"), F.col("block"))
         )
 
-    def _blocks(self) -> Column:
-        by_texts = F.count("*") / self._similarity.block_texts
-        by_shingles = F.least(F.sum("shingles") / self._similarity.block_shingles, F.count("*"))
-        return F.ceil(F.greatest(by_texts, by_shingles))
+    def _blocks(self, texts: Column, shingles: Column) -> Column:
+        by_shingles = F.least(shingles / self._similarity.block_shingles, texts)
+        return F.ceil(F.greatest(texts / self._similarity.block_texts, by_shingles))
 
     def _links(self, seats: DataFrame) -> DataFrame:
         """Verified links ``a`` to ``b``. Only texts with a plausible partner are read again."""
@@ -193,13 +199,13 @@ class _Linker:
             needed = np.flatnonzero(agreement.any(axis=0) | agreement.any(axis=1))
             return (tile[seat][: len(_SCREENED)] for seat in needed)
 
-        seats = skew_join(seats, self._sketches, "digest").select(*_SCREENED)
+        seats = seats.select(*_SCREENED)
         screened = sizing.materialize(_by_tile(seats, screen, seats.schema))
         wanted = sizing.measure(screened.select("digest").distinct())
         links = StructType().add("a", "string").add("b", "string")
         if wanted.count == 0:
             return sizing.empty(spark, links)
-        loaded = skew_join(screened, self._weighted_sets(wanted.for_join()), "digest")
+        loaded = screened.join(self._weighted_sets(wanted.for_join()), "digest")
         verified = _by_tile(loaded.select(*_Seat._fields), lambda t: _verify(t, similarity), links)
         return sizing.materialize(verified)
 
@@ -273,13 +279,13 @@ def _by_tile(
     return tiled.mapInArrow(run, result)
 
 
-def _components(links: DataFrame) -> DataFrame:
+def _components(links: DataFrame) -> sizing.Measured:
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    return connected_components(nodes, links).withColumnRenamed("node", "digest")
+    return sizing.measure(connected_components(nodes, links).withColumnRenamed("node", "digest"))
 
 
-def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    joined = skew_join(rows, components, "digest", "left")
+def _with_component(rows: DataFrame, components: sizing.Measured) -> DataFrame:
+    joined = rows.join(components.for_join(), "digest", "left")
     return joined.withColumn("component", F.coalesce("component", "digest"))
 
 
