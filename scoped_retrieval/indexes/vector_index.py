@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoped_retrieval.embedders.base import Embedder, embed, embed_or_blank
-from scoped_retrieval.functions.access import name_set
+from scoped_retrieval.functions.access import name_set, no_names
 from scoped_retrieval.functions.vectors import unpack
 from scoped_retrieval.operators.changes import last_entries, latest_versions, outranks
 from scoped_retrieval.plans import sizing
@@ -159,9 +159,10 @@ class VectorIndex:
         old, twin, live = F.col("_old"), F.col("_twin"), ~F.col("deleted")
         places = stored(opened.entries(), "_old", "commit_version", "reader_set")
         winners = feed.join(places, "id", "left").where(outranks(old["commit_version"]))
+        own_set = F.xxhash64(_readers(winners))
         marker_set = F.coalesce(old["reader_set"], F.xxhash64("id"))
         winners = sizing.materialize(
-            winners.withColumn("reader_set", F.when(live, _reader_set()).otherwise(marker_set))
+            winners.withColumn("reader_set", F.when(live, own_set).otherwise(marker_set))
         )
         edited = winners.where(live & old.isNotNull()).select("_old.reader_set")
         twins = stored(opened.beside(edited), "_twin", "chunk", "embedding")
@@ -221,7 +222,7 @@ class VectorIndex:
                 "deleted": F.lit(False),
                 "embedding": embed_or_blank("chunk", self.embedder, packed=True),
                 "embedder_id": F.lit(name),
-                "reader_set": _reader_set(),
+                "reader_set": F.xxhash64(_readers(chunks)),
             }
         )
         identity = {"embedder_id": name, "dimension": dimension, "build_id": uuid.uuid4().hex}
@@ -236,7 +237,7 @@ class VectorIndex:
 
     def _extended(self, directory: list[str], rows: DataFrame) -> list[str]:
         """The directory's folders after adding the names of ``rows``, with small ones merged."""
-        listed = rows.select(F.explode(name_set("access_list")).alias("principal"), "reader_set")
+        listed = rows.select(F.explode(_readers(rows)).alias("principal"), "reader_set")
         if len(directory) >= _DIRECTORY_FOLDERS:
             listed = listed.union(_read_directory(self.table.spark, directory[1:]))
             directory = directory[:1]
@@ -250,8 +251,8 @@ class VectorIndex:
         return rows.select(key.alias("id"), text.alias("chunk"), *others)
 
 
-def _reader_set() -> Column:
-    return F.xxhash64(name_set("access_list"))
+def _readers(rows: DataFrame) -> Column:
+    return name_set("access_list") if "access_list" in rows.columns else no_names()
 
 
 def _is_vacated() -> Column:
