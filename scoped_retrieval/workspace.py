@@ -22,13 +22,14 @@ class Workspace:
 
     Jobs that are given the same settings share their tables, indexes and stream checkpoints.
     Without settings the workspace is a trial: a new schema and a new folder below the cluster's
-    shared checkpoint folder, so that it cannot touch a real deployment.
+    shared checkpoint folder, so that it cannot touch a real deployment. That folder is removed
+    when the application ends.
     """
 
     def __init__(self, spark: SparkSession, settings: Settings | None = None):
         self.spark = spark
         self.settings = settings or Settings(
-            root=files.shared_folder(spark), schema=f"trial_{uuid.uuid4().hex[:12]}"
+            root=files.scratch_folder(spark), schema=f"trial_{uuid.uuid4().hex[:12]}"
         )
 
     def folder(self, name: str) -> str:
