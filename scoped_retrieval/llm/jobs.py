@@ -55,13 +55,9 @@ def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document as SentencePiece ids, and say whether they decode to its text."""
-    encoded = sentence_pieces.encode_texts(tables.read(spark, folder, "documents"))
-    return sentence_pieces.decode_ids(encoded).select(
-        "doc_id",
-        "ids",
-        F.array_size("ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
-    )
+    encoded = sentence_pieces.encode_verified(tables.read(spark, folder, "documents"))
+    n_tokens = F.array_size("ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "ids", n_tokens, "round_trip")
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:

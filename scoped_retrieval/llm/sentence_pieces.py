@@ -56,6 +56,24 @@ def decode_ids(rows: DataFrame, model: str | None = None, ids: str = "ids") -> D
     return rows.withColumn("decoded", F.make_valid_utf8(decode(F.col(ids)).cast("string")))
 
 
+def encode_verified(docs: DataFrame, model: str | None = None, text: str = "text") -> DataFrame:
+    """Add ``ids`` as :func:`encode_texts` does, and whether their ``round_trip`` gives the text.
+
+    Each slice is decoded where it was encoded, so the ids leave Python only once.
+    """
+    content = _read_model(model)
+    codec = batches.share(docs.sparkSession, (_encoder(content), PieceDecoder(content)))
+
+    def encode(texts: pa.Array) -> pa.Array:
+        encoder, decoder = codec.value
+        ids = encoder.encode(texts)
+        exact = pc.equal(decoder.decode(ids), texts.cast(pa.binary()))
+        return pa.StructArray.from_arrays([ids, exact], ["ids", "round_trip"])
+
+    encoded = batches.sliced_udf(encode, "ids ARRAY<INT>, round_trip BOOLEAN", _SLICE_BYTES)
+    return batches.with_fields(docs, encoded(batches.text_of(text)))
+
+
 class PieceEncoder:
     """Turns slices of texts into piece ids."""
 

@@ -8,7 +8,13 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from scoped_retrieval.llm import jobs
-from scoped_retrieval.llm.sentence_pieces import PieceDecoder, PieceEncoder, decode_ids, encode_texts
+from scoped_retrieval.llm.sentence_pieces import (
+    PieceDecoder,
+    PieceEncoder,
+    decode_ids,
+    encode_texts,
+    encode_verified,
+)
 from tests.llm.support import ODD_TEXTS, documents, tokenizer_path
 from tests.support.compare import by_key, read_rows, rows_of
 
@@ -48,6 +54,8 @@ def test_odd_texts_survive_a_round_trip(spark):
     rows = decode_ids(encode_texts(documents(spark, ODD_TEXTS))).collect()
     assert [row.ids for row in rows] == codec()[0].encode([text or "" for text in ODD_TEXTS])
     assert [row.decoded for row in rows] == [(text or "").replace("▁", " ") for text in ODD_TEXTS]
+    verified = encode_verified(documents(spark, ODD_TEXTS)).select("ids", "round_trip").collect()
+    assert verified == [(row.ids, row.decoded == (row.text or "")) for row in rows]
 
 
 def test_ids_that_are_no_text_are_decoded_harmlessly(spark):
