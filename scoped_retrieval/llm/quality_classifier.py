@@ -1,8 +1,9 @@
 """A text classifier on learned subword embeddings (Joulin et al., 2017).
 
 Words, word pairs and character n-grams are hashed to rows of an embedding table. A document is the
-mean of its rows, and a softmax layer turns that mean into class probabilities. Both are learned by
-stochastic gradient descent in several tasks, whose models are averaged after every pass.
+average of its rows, in which each kind of feature has an equal say, and a softmax layer turns that
+average into class probabilities. Both are learned by stochastic gradient descent in several tasks,
+whose models are averaged after every pass.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ CLASSES = 2
 SHORTEST_NGRAM, LONGEST_NGRAM = 3, 5
 
 _MARGIN = " " * (LONGEST_NGRAM - 1)
+_KINDS = 2 + LONGEST_NGRAM - SHORTEST_NGRAM + 1
 _SLICE_BYTES = 1 << 18
 _BLOCK_PARAMETERS = 100_000
 
@@ -39,7 +41,7 @@ class Training:
     tasks: int = 4
     passes: int = 3
     min_steps: int = 400
-    learning_rate: float = 0.3
+    learning_rate: float = 1.0
     hash_bits: int = 18
     dimension: int = 8
     seed: int = 0
@@ -59,9 +61,10 @@ class Classifier:
 
     def step(self, text: pa.Array, label: int, rate: float) -> None:
         """One step down the gradient of the cross-entropy on one text."""
-        found = np.concatenate([rows for rows, _ in features(text, self.hash_bits)])
-        rows, counts = np.unique(found.astype(np.int32), return_counts=True)
-        shares = (counts / len(found)).astype(np.float32)
+        kinds = [rows.astype(np.int32) for rows, _ in features(text, self.hash_bits)]
+        rows, places = np.unique(np.concatenate(kinds), return_inverse=True)
+        sizes = list(map(len, kinds))
+        shares = np.bincount(places, 1 / (_KINDS * np.repeat(sizes, sizes))).astype(np.float32)
         vectors = self.embeddings.take(rows, axis=0)
         mean = shares @ vectors
         error = _softmax(mean @ self.weights + self.bias)
@@ -150,14 +153,13 @@ def _score(spark: SparkSession, model: Classifier, text: str) -> Column:
     bias, hash_bits = model.bias.copy(), model.hash_bits
 
     def score(texts: pa.Array) -> pa.Array:
-        sums, counts = np.zeros((len(texts), CLASSES)), np.zeros(len(texts))
+        means = np.zeros((len(texts), CLASSES))
         for rows, bounds in features(texts, hash_bits):
-            counts += np.diff(bounds)
-            filled = np.flatnonzero(np.diff(bounds))
+            filled = np.flatnonzero(counts := np.diff(bounds))
             for label, table in enumerate(logits.value):
-                found = table.take(rows)
-                sums[filled, label] += np.add.reduceat(found, bounds[filled], dtype=float)
-        return pa.array(_softmax(sums / counts[:, None] + bias)[:, 1])
+                sums = np.add.reduceat(table.take(rows), bounds[filled], dtype=float)
+                means[filled, label] += sums / (_KINDS * counts[filled])
+        return pa.array(_softmax(means + bias)[:, 1])
 
     return batches.sliced_udf(score, "DOUBLE", _SLICE_BYTES)(batches.text_of(text))
 

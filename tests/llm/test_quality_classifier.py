@@ -42,7 +42,8 @@ def model(training_set):
 def test_a_score_is_the_softmax_of_the_mean_embedding(spark, model):
     for row in score_texts(documents(spark, ODD_TEXTS).coalesce(1), model).collect():
         own = features(pa.array([row.text or ""]), model.hash_bits)
-        mean = model.embeddings[np.concatenate([rows for rows, _ in own])].mean(axis=0, dtype=float)
+        kinds = [model.embeddings[rows].astype(float) for rows, _ in own]
+        mean = np.mean([kind.sum(axis=0) / max(len(kind), 1) for kind in kinds], axis=0)
         odds = np.exp(mean @ model.weights + model.bias)
         assert row.score == pytest.approx(odds[1] / odds.sum(), abs=1e-5)
 
