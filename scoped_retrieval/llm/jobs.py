@@ -28,7 +28,8 @@ END_ID = 1
 def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the main text of every page with the template of its host."""
     extracted = extraction.extract_text(tables.read(spark, folder, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +46,7 @@ def find_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Count every document's bytes and tokens, and flag those too long for one sequence."""
-    return token_counts.count_tokens(tables.read(spark, folder, "documents")).select(
+    return token_counts.count_tokens(tables.read_spread(spark, folder, "documents")).select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
         "n_tokens",
@@ -55,7 +56,7 @@ def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document as SentencePiece ids, and say whether they decode to its text."""
-    encoded = sentence_pieces.encode_verified(tables.read(spark, folder, "documents"))
+    encoded = sentence_pieces.encode_verified(tables.read_spread(spark, folder, "documents"))
     n_tokens = F.array_size("ids").cast("long").alias("n_tokens")
     return encoded.select("doc_id", "ids", n_tokens, "round_trip")
 
@@ -102,14 +103,15 @@ def check_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     base_failed = (words < quality_rules.MIN_WORDS) | (
         100 * repeated > quality_rules.MAX_REPEATED_PERCENT * words
     )
-    judged = quality_rules.apply_rules(tables.read(spark, folder, "documents"), report=report)
+    docs = tables.read_spread(spark, folder, "documents")
+    judged = quality_rules.apply_rules(docs, report=report)
     counts = [measure.__name__ for measure in report]
     return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept")
 
 
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document with a classifier learned from four fifths of the labels."""
-    docs = tables.read(spark, folder, "documents")
+    docs = tables.read_spread(spark, folder, "documents")
     scored = quality_classifier.score_texts(docs, learn_quality(spark, folder))
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
     return scored.select(

@@ -53,7 +53,8 @@ class Merges:
             apart[pairs[crossed]] = False
             go_on = ~crossed & (np.minimum(tail_ends, head_ends) < NEVER)
             tail_first = tail_ends <= head_ends
-            pairs, tail, head = pairs[go_on], (tail + tail_first)[go_on], (head + ~tail_first)[go_on]
+            tail, head = tail + tail_first, head + ~tail_first
+            pairs, tail, head = pairs[go_on], tail[go_on], head[go_on]
         return apart
 
     def followers(self, left: int) -> np.ndarray:

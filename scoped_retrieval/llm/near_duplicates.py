@@ -124,7 +124,8 @@ def _members(docs: DataFrame, similarity: Similarity, text: str, doc_id: str) ->
 
     rows = _with_component(sketched.select("doc_id", "digest"), components)
     keeper = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest"))
-    classes = rows.groupBy("component").agg(keeper.alias("keeper"), F.count("*").alias("class_size"))
+    size = F.count("*").alias("class_size")
+    classes = rows.groupBy("component").agg(keeper.alias("keeper"), size)
     return skew_join(rows, classes, "component")
 
 
@@ -231,8 +232,8 @@ def _plausible_pairs(tile: list[_Seat], similarity: Similarity) -> np.ndarray:
 
     A pair that shares several bands is left to the first of them.
     """
-    sketches = np.frombuffer(b"".join(seat.sketch for seat in tile), np.uint8).reshape(len(tile), -1)
-    by_sample = sketches.T.copy()
+    sketches = np.frombuffer(b"".join(seat.sketch for seat in tile), np.uint8)
+    by_sample = sketches.reshape(len(tile), -1).T.copy()
     equal = by_sample[:, :, None] == by_sample[:, None, :]
     by_band = equal.reshape(similarity.bands, -1, len(tile), len(tile))
     wanted = np.tril(~by_band[: tile[0].band].all(axis=1).any(axis=0), -1)

@@ -86,11 +86,11 @@ def pack_documents(
     32-bit numbers without padding, and its ``pieces``. A piece gives its ``doc_id``, that
     document's ``doc_tokens``, its ``start`` there, its ``length`` and its ``offset`` here.
 
-    A document is its text's ids under the ``tokenizer`` file, followed by ``end_id``. It is cut only
-    if it is longer than a sequence, into full sequences and a rest. A null or empty text is just
-    the end id. Every row is packed, also a repeated one or one with a null id, and other columns
-    are ignored. An empty table gives no sequence. Which documents share a sequence depends on how
-    the table is partitioned, so the result is stored before it is returned.
+    A document is its text's ids under the ``tokenizer`` file, followed by ``end_id``. It is cut
+    only if it is longer than a sequence, into full sequences and a rest. A null or empty text is
+    just the end id. Every row is packed, also a repeated one or one with a null id, and other
+    columns are ignored. An empty table gives no sequence. Which documents share a sequence depends
+    on how the table is partitioned, so the result is stored before it is returned.
     """
     if capacity < 1 or open_windows < 1:
         raise ValueError("A sequence holds at least one token, and at least one window is open.")
@@ -144,7 +144,8 @@ def list_pieces(sequences: DataFrame) -> DataFrame:
 def _pieces(doc_id: object, ids: bytes, capacity: int) -> Iterator[Piece]:
     width = ID_TYPE.itemsize
     for start in range(0, len(ids) // width, capacity):
-        yield Piece(doc_id, len(ids) // width, start, ids[start * width : (start + capacity) * width])
+        own = ids[start * width : (start + capacity) * width]
+        yield Piece(doc_id, len(ids) // width, start, own)
 
 
 def _sequence_schema(id_type: pa.DataType) -> pa.Schema:

@@ -9,7 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scoped_retrieval.plans import sizing
+
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """All rows and columns of a table."""
     return spark.read.parquet(f"{str(folder).rstrip('/')}/{table}.parquet")
+
+
+def read_spread(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A table for a costly step: dealt out to the cores if it is too small to occupy them."""
+    return sizing.spread(read(spark, folder, table))

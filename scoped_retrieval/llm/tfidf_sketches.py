@@ -78,7 +78,8 @@ def sketch_documents(texts: DataFrame, width: int, sampler: Sampler) -> DataFram
     )
     id_type = texts.schema["doc_id"].dataType.simpleString()
     sketched = f"doc_id {id_type}, digest STRING, sketch BINARY, shingles LONG, weights BINARY"
-    return dealt.groupBy("batch").cogroup(answers.groupBy("asker")).applyInArrow(sketch_batch, sketched)
+    answered = dealt.groupBy("batch").cogroup(answers.groupBy("asker"))
+    return answered.applyInArrow(sketch_batch, sketched)
 
 
 def rarity(frequencies: np.ndarray, documents: int) -> np.ndarray:

@@ -58,8 +58,8 @@ class Sampler:
     One byte is kept of each sample, which adds a chance agreement of 1 in 256.
 
     The value a that a sample minimizes never rises with the weight. The tables are sorted by its
-    value at ``usual_weight``, so for all shingles up to that weight the hash alone is a lower bound,
-    and only the few that it does not rule out are evaluated.
+    value at ``usual_weight``, so for all shingles up to that weight the hash alone is a lower
+    bound, and only the few that it does not rule out are evaluated.
     """
 
     def __init__(self, samples: int, seed: int = 0, usual_weight: float = 2):
@@ -75,7 +75,8 @@ class Sampler:
         """For each sample, a byte of the shingle k and level t with the least value a."""
         least, chosen = np.inf, np.uint64(0)
         for start in range(0, len(weighted.shingles), _SHINGLES_PER_STEP):
-            log_a, identity = self._sample(*(part[start:][:_SHINGLES_PER_STEP] for part in weighted))
+            step = slice(start, start + _SHINGLES_PER_STEP)
+            log_a, identity = self._sample(weighted.shingles[step], weighted.weights[step])
             least, chosen = np.minimum(log_a, least), np.where(log_a < least, identity, chosen)
         mixed = (chosen ^ self._multipliers[:, 0]) * arrays.GOLDEN
         return (mixed >> np.uint64(56)).astype(np.uint8).tobytes()
