@@ -103,15 +103,27 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the :func:`duplicate_classes`: one that has the class's id."""
     digest, keeper = batches.unused_name(docs, "digest"), batches.unused_name(docs, "keeper")
+
+    def is_keeper(own_id: str, own_digest: str, chosen: Column) -> Column:
+        return F.col(own_id).eqNullSafe(chosen["doc_id"]) & (F.col(own_digest) == chosen["digest"])
+
     members = _members(docs, similarity, text, doc_id).where(F.col("class_size") > 1)
-    copied = sizing.measure(members.select("digest", "keeper").distinct().toDF(digest, keeper))
-    keyed = docs.withColumn(digest, F.md5(batches.text_of(text)))
-    is_keeper = F.col(doc_id).eqNullSafe(F.col(keeper)["doc_id"]) & (
-        F.col(digest) == F.col(keeper)["digest"]
+    repeated = F.count_if(is_keeper("doc_id", "digest", F.col("keeper"))) > 1
+    copied = sizing.measure(
+        members.groupBy(F.col("digest").alias(digest), "keeper")
+        .agg(F.col("keeper").withField("repeated", repeated).alias(keeper))
+        .drop("keeper")
+    )
+    kept = (
+        docs.withColumn(digest, F.md5(batches.text_of(text)))
+        .join(copied.for_join(), digest, "left")
+        .where(F.col(keeper).isNull() | is_keeper(doc_id, digest, F.col(keeper)))
     )
-    keepers = keyed.join(copied.for_join(), digest).where(is_keeper).dropDuplicates([digest])
-    singles = keyed.join(copied.for_join(), digest, "left_anti")
-    return singles.unionByName(keepers.drop(keeper)).drop(digest)
+    # Only where a keeper's id and text occur more than once do whole rows have to be compared.
+    is_repeated = F.col(keeper)["repeated"].eqNullSafe(True)
+    if not copied.rows.where(is_repeated).isEmpty():
+        kept = kept.where(~is_repeated).union(kept.where(is_repeated).dropDuplicates([digest]))
+    return kept.drop(digest, keeper)
 
 
 def _members(docs: DataFrame, similarity: Similarity, text: str, doc_id: str) -> DataFrame:
