@@ -8,15 +8,16 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_LEAVES_PER_RERANK = 32
+_LEAVES_PER_RERANK = 64
 
 
 @dataclass(frozen=True)
 class Forest:
     """Complete binary trees that halve their rows along a random direction at every node.
 
-    Nodes are numbered from 1, with the children of ``n`` at ``2n`` and ``2n + 1``. ``directions``
-    and ``thresholds`` are indexed by tree and node. ``orders`` lists each tree's rows leaf by leaf.
+    Nodes are numbered from 1, with the children of ``n`` at ``2n`` and ``2n + 1``. ``thresholds``
+    are indexed by tree and node, and ``directions`` by tree and level, as the nodes of a level
+    share theirs (Hyvönen et al., 2016). ``orders`` lists each tree's rows leaf by leaf.
     """
 
     directions: np.ndarray
@@ -29,16 +30,17 @@ class Forest:
     ) -> Forest:
         """Split at the median by rank, so that even equal vectors fill the leaves evenly."""
         rows, dimension = vectors.shape
-        leaves = 1 << (math.ceil(rows / leaf_rows) - 1).bit_length()
-        directions = random.standard_normal((trees, leaves, dimension), np.float32)
+        depth = (math.ceil(rows / leaf_rows) - 1).bit_length()
+        directions = random.standard_normal((trees, depth, dimension))
         directions /= np.linalg.norm(directions, axis=2, keepdims=True)
-        thresholds = np.zeros((trees, leaves))
-        orders = np.tile(np.arange(rows, dtype=np.int32), (trees, 1))
+        thresholds = np.zeros((trees, 1 << depth))
+        orders = np.tile(np.arange(rows, dtype=np.min_scalar_type(rows)), (trees, 1))
         for tree, order in enumerate(orders):
-            for node in range(1, leaves):
+            by_level = directions[tree] @ vectors.T
+            for node in range(1, 1 << depth):
                 own, left = _rows_of(node, rows), _rows_of(2 * node, rows)
                 middle = left.stop - own.start
-                projections = vectors[order[own]] @ directions[tree, node].astype(float)
+                projections = by_level[node.bit_length() - 1, order[own]]
                 ranked = np.argpartition(projections, middle)
                 thresholds[tree, node] = projections[ranked[middle]]
                 order[own] = order[own][ranked]
@@ -47,16 +49,15 @@ class Forest:
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf of the first tree that each vector falls into."""
         nodes = np.ones(len(vectors), np.int32)
-        for _ in range(self.thresholds.shape[1].bit_length() - 1):
-            projections = (self.directions[0, nodes] * vectors).sum(axis=1)
-            nodes = 2 * nodes + (projections >= self.thresholds[0, nodes])
+        for direction in self.directions[0]:
+            nodes = 2 * nodes + ((vectors * direction).sum(axis=1) >= self.thresholds[0, nodes])
         return nodes
 
     def leaves_near(self, query: np.ndarray, distance: float, reach: float) -> np.ndarray:
         """The leaves of the first tree that are likely to hold rows within ``distance``."""
         nodes, limit = np.ones(1, np.int32), _margin_limit(query, distance, reach)
-        for _ in range(self.thresholds.shape[1].bit_length() - 1):
-            margins = self.directions[0, nodes] @ query - self.thresholds[0, nodes]
+        for projection in self.directions[0] @ query:
+            margins = projection - self.thresholds[0, nodes]
             nodes = np.concatenate([2 * nodes[margins <= limit], 2 * nodes[margins >= -limit] + 1])
         return nodes
 
@@ -76,29 +77,28 @@ class Forest:
         best margin is out of reach of the ``k``-th distance. Rows marked ``seen`` are skipped, and
         those examined are marked.
         """
-        trees, leaves = self.thresholds.shape
-        margins = (self.directions @ query - self.thresholds).tolist()
-        queue = [(0.0, tree, 1) for tree in range(trees)]
+        projections, threshold = (self.directions @ query).tolist(), self.thresholds.item
+        queue = [(0.0, tree, 1) for tree in range(len(projections))]
         best, distances = np.empty(0, np.int64), np.empty(0)
 
         while queue and queue[0][0] <= (limit := _margin_limit(query, within, reach)):
-            opened = np.zeros(len(vectors), bool)
-            for _ in range(_LEAVES_PER_RERANK):
-                if not queue or queue[0][0] > limit:
-                    break
+            opened = []
+            while queue and queue[0][0] <= limit and len(opened) < _LEAVES_PER_RERANK:
                 crossed, tree, node = heapq.heappop(queue)
-                while node < leaves:
-                    margin = margins[tree][node]
+                for projection in projections[tree][node.bit_length() - 1 :]:
+                    margin = projection - threshold(tree, node)
                     node = 2 * node + (margin >= 0)
-                    if abs(margin) <= limit:
+                    if -limit <= margin <= limit:
                         heapq.heappush(queue, (max(crossed, abs(margin)), tree, node ^ 1))
-                opened[self.orders[tree, _rows_of(node, len(vectors))]] = True
+                opened.append(self.orders[tree, _rows_of(node, len(vectors))])
 
-            fresh = np.flatnonzero(opened & ~seen)
-            seen[fresh] = True
-            offsets = vectors[fresh] - query
+            before = seen.copy()
+            seen[np.concatenate(opened)] = True
+            fresh = np.flatnonzero(seen != before)
+            offsets = vectors.take(fresh, axis=0).astype(float, copy=False)
+            offsets -= query
             best = np.concatenate([best, fresh])
-            distances = np.concatenate([distances, np.sqrt((offsets * offsets).sum(axis=1))])
+            distances = np.append(distances, np.sqrt(np.einsum("ij,ij->i", offsets, offsets)))
             close = np.flatnonzero(distances <= within)
             winners = close[np.lexsort((best[close], distances[close]))[:k]]
             best, distances = best[winners], distances[winners]

@@ -100,7 +100,7 @@ def search(
     skip_own: bool = True,
     block_rows: int = 1024,
 ) -> DataFrame:
-    """For each ``query_id``, the ``rank``, ``id`` and exact ``distance`` of the ``k`` nearest found.
+    """For each ``query_id``, the ``rank``, ``id`` and exact ``distance`` of its ``k`` best hits.
 
     Equal distances go to the smaller id. Queries are cleaned like indexed rows, and meet only
     vectors of their own length; with ``skip_own``, not the row that has their id. A query without
@@ -211,5 +211,5 @@ def _pack(ids: np.ndarray, vectors: np.ndarray, forest: Forest) -> bytes:
 
 def _unpack(content: bytes) -> tuple[np.ndarray, np.ndarray, Forest]:
     saved = np.load(io.BytesIO(content))
-    forest = Forest(saved["directions"].astype(float), saved["thresholds"], saved["orders"])
+    forest = Forest(saved["directions"], saved["thresholds"], saved["orders"])
     return saved["ids"], saved["vectors"], forest
