@@ -16,6 +16,8 @@ from scoped_retrieval.llm.word_memo import WordMemo, join_lists
 
 # Combining marks, with which a small letter may compose although its capital does not.
 _COMBINING_MARK = r"[\x{300}-\x{36f}]"
+# Small Latin letters, a run of which the tokenizer neither changes nor cuts before merging it.
+_PLAIN_WORD = re.compile("[a-zß-öø-ÿ]+")
 
 
 class TextEncoder:
@@ -53,7 +55,14 @@ class TextEncoder:
             self._tokenizer = Tokenizer.from_str(self._json)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
-        encode = self._tokenizer.encode
-        ids = [encode(text, add_special_tokens=False).ids for text in arrays.objects(texts)]
+        merge = self._tokenizer.model.tokenize
+
+        def encode(text: str) -> list[int]:
+            if self._by_word and _PLAIN_WORD.fullmatch(text):
+                symbols = text.encode().decode("latin-1").translate(word_bpe.BYTE_SYMBOLS)
+                return [token.id for token in merge(symbols)]
+            return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+        ids = list(map(encode, arrays.objects(texts)))
         flat = np.fromiter(itertools.chain.from_iterable(ids), np.int32)
         return arrays.list_array(flat, arrays.bounds_of(list(map(len, ids))))

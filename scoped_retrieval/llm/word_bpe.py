@@ -34,7 +34,7 @@ PRE_TOKENIZERS = [
 
 # A vocabulary writes visible Latin-1 bytes as themselves, and the others in order from U+0100.
 _HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_SYMBOLS = [chr(256 + _HIDDEN.index(byte) if byte in _HIDDEN else byte) for byte in range(256)]
+BYTE_SYMBOLS = [chr(256 + _HIDDEN.index(byte) if byte in _HIDDEN else byte) for byte in range(256)]
 _WORD_END = "\0"
 
 _SPACE, _LETTER, _DIGIT, _OTHER = "space", "letter", "digit", "other"
@@ -148,7 +148,7 @@ class Machine:
         for byte in text.encode():
             going_on, opened = [], ()
             for thread, finished in zip(live[::2], live[1::2]):
-                longer, completed = self._advance(thread, _SYMBOLS[byte])
+                longer, completed = self._advance(thread, BYTE_SYMBOLS[byte])
                 if longer is not None:
                     going_on += longer, finished
                 if completed is not None:
