@@ -14,7 +14,6 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scoped_retrieval.embedders.base import Embedder, Model
 from scoped_retrieval.functions.vectors import from_matrix, unit_rows

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoped_retrieval.functions.access import FILTER_COLUMNS, claimed_names, name_set
+from scoped_retrieval.functions.text import row_digest
 from scoped_retrieval.functions.vectors import is_usable
 from scoped_retrieval.indexes.cell_index import CellIndex
 from scoped_retrieval.operators.access_review import by_principal
@@ -87,7 +88,7 @@ class ApproximateSearch:
         search: Search,
         reach: float,
     ) -> DataFrame:
-        """Search in rounds. Each opens only the cells that some query has asked for."""
+        """Search in passes. Each opens only the cells that some query has asked for."""
         keys, dimension = list(search.keys), self.index.dimension
         cells, radii = Cells(self.spark, self.index.centres()), np.array(self._note()["radii"])
         floor = F.lit(None).cast("double")
@@ -109,7 +110,8 @@ class ApproximateSearch:
             hits, done, depth = sizing.materialize(found), depth, depth * _WIDENING
             last = hits.where(F.col("rank") == search.k).withColumnRenamed("score", "floor")
             unsettled = routed.where(F.col("floor").isNull() & (F.array_size("cells") > 0))
-            asking = unsettled.drop("floor", "cells").join(last.select(*keys, "floor"), keys, "left")
+            floors = last.select(*keys, "floor")
+            asking = unsettled.drop("floor", "cells").join(floors, keys, "left")
 
     def _note(self) -> dict:
         """The directory and the radii, which are saved anew after every change of the index."""
@@ -174,16 +176,19 @@ def _with_cells_read(
     Cells in which the request may read nothing are left out of the list.
     """
     cells = Cells(index.spark, index.centres())
-    # A request has at most one entry per cell.
+    # Requests with equal filters share one list, which has at most one entry per cell.
+    requests = requests.withColumn("reader", row_digest("filters"))
+    readers = requests.select(F.col("reader").alias("request_id"), "filters")
+    readers = readers.dropDuplicates(["request_id"])
     stock = (
-        count_permitted(requests, index.read(), filter_columns, by=["cell"])
+        count_permitted(readers, index.read(), filter_columns, by=["cell"])
         .where(F.col("permitted") > 0)
-        .groupBy("request_id")
+        .groupBy(F.col("request_id").alias("reader"))
         .agg(F.collect_list(F.struct("cell", "permitted")).alias("stock"))
     )
     scored = F.aggregate("read.permitted", F.lit(0).cast("long"), lambda total, n: total + n)
     return (
-        requests.join(stock, "request_id")
+        skew_join(requests, stock, "reader")
         .withColumn("places", cells.places("embedding", "stock.cell"))
         .withColumn("percent_read", F.explode(F.lit(list(percents))))
         .withColumn("depth", F.ceil(F.col("percent_read") * cells.count / 100))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoped_retrieval.functions import ragged
-from scoped_retrieval.functions.vectors import from_matrix, to_matrix, unit_rows, usable_rows
+from scoped_retrieval.functions.vectors import to_matrix, unit_rows, usable_rows
 from scoped_retrieval.plans import sizing
 from scoped_retrieval.plans.sums import sum_over
 
