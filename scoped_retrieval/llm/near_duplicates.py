@@ -37,7 +37,7 @@ from scoped_retrieval.operators.components import connected_components
 from scoped_retrieval.plans import sizing
 from scoped_retrieval.plans.skew import skew_join
 
-# Texts of the first side meet each other; strays meet only the members, and the other way round.
+# The sides of a tile: either all texts meet each other, or strays meet the bucket's members.
 _EVERYONE, _STRAYS, _MEMBERS = range(3)
 _SCREEN_DEVIATIONS = 4.5
 

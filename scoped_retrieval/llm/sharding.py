@@ -24,7 +24,7 @@ ID_BYTES = 8
 
 _Key = tuple[int, int]
 _KEY_END = 1 << 63
-_PROBES_PER_ROUND = 1 << 16
+_PROBES_PER_PASS = 1 << 16
 
 
 class _Splitter(NamedTuple):
@@ -120,7 +120,7 @@ def _find_splitters(
 
 
 def _fan_out(targets: int) -> int:
-    return min(64, max(4, _PROBES_PER_ROUND // targets))
+    return min(64, max(4, _PROBES_PER_PASS // targets))
 
 
 def _between(first: _Key, last: _Key, steps: int) -> list[_Key]:
