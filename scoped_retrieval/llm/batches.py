@@ -1,7 +1,9 @@
-"""Runs array code over a column in slices of bounded size, and names its results safely."""
+"""Runs array code over a column in slices of bounded memory, and names its results safely."""
 
 from __future__ import annotations
 
+import contextlib
+import ctypes
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 
@@ -16,6 +18,11 @@ from scoped_retrieval.llm import arrays
 SLICE_SIZE = 1 << 20
 
 _ROWS_PER_CONVERSION = 512
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
 
 
 def text_of(column: str) -> Column:
@@ -48,11 +55,38 @@ def sliced_udf(
             for part in slices(leading, size):
                 yield compute(part, *(other.slice(done, len(part)) for other in others))
                 done += len(part)
+            release_memory()
 
     # The mark keeps the optimizer from evaluating the function again for a filter on its result.
     return F.arrow_udf(by_slice, returns).asNondeterministic()
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system.
+
+    Spark reuses worker processes, and each would otherwise keep the most that any step has needed.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
+@contextlib.contextmanager
+def frugal(spark: SparkSession) -> Iterator[None]:
+    """Within the block, move wide rows in small batches and free shuffle files after each query.
+
+    This is for steps that store their results. The session's own settings return afterwards.
+    """
+    before = {key: spark.conf.get(key) for key in _FRUGAL_SETTINGS}
+    try:
+        for key, value in _FRUGAL_SETTINGS.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def python_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of some batches as tuples, converted a few at a time."""
     for batch in batches:

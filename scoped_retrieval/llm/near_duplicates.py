@@ -130,7 +130,7 @@ def _members(docs: DataFrame, similarity: Similarity, text: str, doc_id: str) ->
     """For each row: ``doc_id``, ``digest``, ``class_size``, and both keys of the class's keeper."""
     texts = docs.select(F.col(doc_id).alias("doc_id"), batches.text_of(text).alias("text"))
     sampler = Sampler(similarity.bands * similarity.band_samples, similarity.seed)
-    with sizing.shuffles_released(docs.sparkSession):
+    with batches.frugal(docs.sparkSession):
         sketched = sizing.materialize(sketch_documents(texts, similarity.shingle_words, sampler))
         components = _Linker(texts, sketched, similarity).components()
 
@@ -287,6 +287,7 @@ def _by_tile(
         tiles = (list(tile) for _, tile in itertools.groupby(in_order, lambda seat: seat[:2]))
         for made in itertools.batched(itertools.chain.from_iterable(map(work, tiles)), 4096):
             yield pa.RecordBatch.from_struct_array(pa.array(made, row_type))
+        batches.release_memory()
 
     tiled = seats.repartition("bucket", "tile").sortWithinPartitions("bucket", "tile", "digest")
     return tiled.mapInArrow(run, result)

@@ -25,9 +25,9 @@ from scoped_retrieval.plans import sizing
 
 ID_TYPE = np.dtype("<u4")
 
-_SLICE_BYTES = 4 << 20
-_TOKENS_PER_BATCH = 1 << 20
-_TOKENS_PER_MERGE = 1 << 23
+_SLICE_BYTES = 9 << 18
+_TOKENS_PER_BATCH = 1 << 18
+_TOKENS_PER_MERGE = 1 << 22
 
 
 class Piece(NamedTuple):
@@ -107,6 +107,7 @@ def pack_documents(
                 flat = ids.flatten().to_numpy().astype(ID_TYPE)
                 for (first, stop), name in zip(itertools.pairwise(arrays.bounds(ids)), names):
                     yield from _pieces(name, flat[first:stop].tobytes() + end, capacity)
+            batches.release_memory()
 
     def pack_partition(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, packer = TaskContext.get().partitionId(), OpenWindows(capacity, open_windows)
@@ -125,7 +126,8 @@ def pack_documents(
         return pa.Table.from_batches(_sequences(windows, numbers, None, capacity, schema), schema)
 
     columns = from_arrow_schema(schema)
-    packed = sizing.materialize(sizing.spread(texts).mapInArrow(pack_partition, columns))
+    with batches.frugal(docs.sparkSession):
+        packed = sizing.materialize(sizing.spread(texts).mapInArrow(pack_partition, columns))
     is_closed = F.col("merge_group").isNull()
     merged = packed.where(~is_closed).groupBy("merge_group").applyInArrow(merge, columns)
     return packed.where(is_closed).unionByName(merged).drop("merge_group")

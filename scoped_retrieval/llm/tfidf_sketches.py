@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from scoped_retrieval.llm import arrays
 from scoped_retrieval.llm.weighted_minhash import Sampler, WeightedSet, count_shingles
 
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 2 << 20
 _SMALLEST_BATCH_BYTES = 1 << 18
 # A range is chosen by a hash's high bits, and has so few shingles that the low six bytes tell them
 # apart, whatever the size of the corpus.

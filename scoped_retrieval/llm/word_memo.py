@@ -15,7 +15,7 @@ _LONGEST_WORD_BYTES = 64
 class WordMemo:
     """The ids of up to ``capacity`` short words. When it is full, the least used ones go."""
 
-    def __init__(self, capacity: int = 400_000):
+    def __init__(self, capacity: int = 250_000):
         self._capacity = capacity
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
