@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import contextlib
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -23,7 +21,6 @@ _DEFAULT_LIMITS = {
     TASK_ROWS: 500_000,
     BUCKET_ROWS: 200_000,
 }
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SCAN_BYTES_PER_CORE = 128 << 20
 _SPREAD_BYTES_PER_TASK = 256 << 10
 
@@ -58,20 +55,6 @@ def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     return materialize(rows.observe(observation, *named)), observation.get
 
 
-@contextlib.contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each query's shuffle files when it ends, instead of at some later time.
-
-    This is for a chain of steps that store their results, whose shuffles would otherwise add up.
-    """
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
-
-
 @dataclass(frozen=True)
 class Measured:
     """Stored rows with their number and their approximate size in memory."""
