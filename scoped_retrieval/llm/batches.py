@@ -22,6 +22,7 @@ _FRUGAL_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "parquet.block.size": str(4 << 20),
 }
 
 
@@ -77,14 +78,17 @@ def frugal(spark: SparkSession) -> Iterator[None]:
 
     This is for steps that store their results. The session's own settings return afterwards.
     """
-    before = {key: spark.conf.get(key) for key in _FRUGAL_SETTINGS}
+    before = {key: spark.conf.get(key, None) for key in _FRUGAL_SETTINGS}
     try:
         for key, value in _FRUGAL_SETTINGS.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def python_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

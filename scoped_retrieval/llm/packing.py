@@ -127,9 +127,12 @@ def pack_documents(
 
     columns = from_arrow_schema(schema)
     with batches.frugal(docs.sparkSession):
-        packed = sizing.materialize(sizing.spread(texts).mapInArrow(pack_partition, columns))
-    is_closed = F.col("merge_group").isNull()
-    merged = packed.where(~is_closed).groupBy("merge_group").applyInArrow(merge, columns)
+        packed, totals = sizing.materialize_with(
+            sizing.spread(texts).mapInArrow(pack_partition, columns), last=F.max("merge_group")
+        )
+    is_closed, merges = F.col("merge_group").isNull(), (totals["last"] or 0) + 1
+    left_open = packed.where(~is_closed).repartitionById(merges, "merge_group")
+    merged = left_open.groupBy("merge_group").applyInArrow(merge, columns)
     return packed.where(is_closed).unionByName(merged).drop("merge_group")
 
 
