@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import contextlib
 import ctypes
 import pickle
 from collections.abc import Callable, Iterable, Iterator
@@ -18,12 +17,6 @@ from scoped_retrieval.llm import arrays
 SLICE_SIZE = 1 << 20
 
 _ROWS_PER_CONVERSION = 512
-_FRUGAL_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
-    "spark.sql.parquet.columnarReaderBatchSize": "256",
-    "parquet.block.size": str(4 << 20),
-}
 
 
 def text_of(column: str) -> Column:
@@ -72,25 +65,6 @@ def release_memory() -> None:
         trim(0)
 
 
-@contextlib.contextmanager
-def frugal(spark: SparkSession) -> Iterator[None]:
-    """Within the block, move wide rows in small batches and free shuffle files after each query.
-
-    This is for steps that store their results. The session's own settings return afterwards.
-    """
-    before = {key: spark.conf.get(key, None) for key in _FRUGAL_SETTINGS}
-    try:
-        for key, value in _FRUGAL_SETTINGS.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def python_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of some batches as tuples, converted a few at a time."""
     for batch in batches:

@@ -26,6 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from scoped_retrieval.llm import batches
+from scoped_retrieval.llm.sessions import frugal
 from scoped_retrieval.llm.tfidf_sketches import sketch_documents
 from scoped_retrieval.llm.weighted_minhash import (
     Sampler,
@@ -130,7 +131,7 @@ def _members(docs: DataFrame, similarity: Similarity, text: str, doc_id: str) ->
     """For each row: ``doc_id``, ``digest``, ``class_size``, and both keys of the class's keeper."""
     texts = docs.select(F.col(doc_id).alias("doc_id"), batches.text_of(text).alias("text"))
     sampler = Sampler(similarity.bands * similarity.band_samples, similarity.seed)
-    with batches.frugal(docs.sparkSession):
+    with frugal(docs.sparkSession):
         sketched = sizing.materialize(sketch_documents(texts, similarity.shingle_words, sampler))
         components = _Linker(texts, sketched, similarity).components()
 

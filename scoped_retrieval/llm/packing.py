@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
 from scoped_retrieval.llm import arrays, batches, word_bpe
+from scoped_retrieval.llm.sessions import frugal
 from scoped_retrieval.llm.token_ids import TextEncoder
 from scoped_retrieval.plans import sizing
 
@@ -126,7 +127,7 @@ def pack_documents(
         return pa.Table.from_batches(_sequences(windows, numbers, None, capacity, schema), schema)
 
     columns = from_arrow_schema(schema)
-    with batches.frugal(docs.sparkSession):
+    with frugal(docs.sparkSession):
         packed, totals = sizing.materialize_with(
             sizing.spread(texts).mapInArrow(pack_partition, columns), last=F.max("merge_group")
         )

@@ -1,4 +1,5 @@
 import functools
+import struct
 from pathlib import Path
 
 import pyarrow as pa
@@ -50,6 +51,22 @@ def test_a_unigram_model_gets_the_path_of_the_highest_score(texts):
         assert sum(map(library.get_score, ids)) == pytest.approx(best)
 
 
+def test_without_byte_pieces_a_run_of_foreign_characters_is_one_unknown():
+    def entry(name: str, score: float, kind: int = 1) -> bytes:
+        text = name.encode()
+        fields = b"\x0a%c%b\x15%b\x18%c" % (len(text), text, struct.pack("<f", score), kind)
+        return b"\x0a%c%b" % (len(fields), fields)
+
+    # This model file is made up for the test: five pieces, of which the first is the unknown one.
+    scores = {"▁": -1, "a": -2, "b": -2, "ab": -3}
+    model = entry("<unk>", 0, kind=2) + b"".join(map(entry, scores, scores.values())) + AS_UNIGRAM
+    library, samples = SentencePieceProcessor(model_proto=model), ["abxyz  ba?", "??", "", "aab"]
+    ids = PieceEncoder(model).encode(pa.array(samples))
+    assert ids.to_pylist() == library.encode(samples)
+    decoded = PieceDecoder(model).decode(ids).cast(pa.string())
+    assert decoded.to_pylist() == library.decode(ids.to_pylist())
+
+
 def test_odd_texts_survive_a_round_trip(spark):
     rows = decode_ids(encode_texts(documents(spark, ODD_TEXTS))).collect()
     assert [row.ids for row in rows] == codec()[0].encode([text or "" for text in ODD_TEXTS])
