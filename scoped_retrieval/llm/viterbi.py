@@ -7,6 +7,7 @@ position is a maximum over that lattice, whose argument is kept as a backpointer
 A unigram model scores a path by its pieces alone. A byte-pair model's scores are only merge ranks,
 and their best sum is not what merging gives. There, a step between two pieces that merging would
 not leave side by side scores minus infinity, so the one path that survives is the true encoding.
+That path depends on neighbours alone, which lets a long word be searched as overlapping windows.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from scoped_retrieval.llm.merges import Merges
 _NO_PIECE = -1
 _PAIR_BITS = 21
 _MATRIX_CHARACTERS = 1 << 17
+# A long word, its windows and their overlap, in lengths of the longest piece.
+_LONG_WORD, _WINDOW, _OVERLAP = 32, 8, 2
 
 
 class Segmenter:
@@ -47,9 +50,13 @@ class Segmenter:
         """The piece ids of each word. Words are not empty, and each character is a piece."""
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         bounds, characters = arrays.bounds_of(lengths), arrays.code_points("".join(words))
-        ending_here = np.empty(len(characters), np.int32)
-        for length in np.unique(lengths).tolist():
-            starts = bounds[:-1][lengths == length]
+        ending_here, waiting = np.empty(len(characters), np.int32), np.ones(len(words), bool)
+        if self._merges is not None:
+            for word in np.flatnonzero(lengths > _LONG_WORD * self._longest):
+                own = slice(bounds[word], bounds[word + 1])
+                waiting[word] = not self._splice_windows(characters[own], ending_here[own])
+        for length in np.unique(lengths[waiting]).tolist():
+            starts = bounds[:-1][waiting & (lengths == length)]
             width = max(1, _MATRIX_CHARACTERS // length)
             for first in range(0, len(starts), width):
                 places = np.arange(length)[:, None] + starts[first : first + width]
@@ -57,6 +64,35 @@ class Segmenter:
         ends = np.flatnonzero(ending_here != _NO_PIECE)
         return arrays.list_array(ending_here[ends], np.searchsorted(ends, bounds))
 
+    def _splice_windows(self, word: np.ndarray, path: np.ndarray) -> bool:
+        """Fill in a long word's ``path`` from windows that advance together; false if none fits on.
+
+        Two encodings that have the same piece in the same place can be joined there, and all
+        neighbours still stay apart. A window that shares no piece with the path so far is out of
+        step, as in a run of one letter, so the next windows start from a boundary of that path.
+        """
+        width, overlap = _WINDOW * self._longest, _OVERLAP * self._longest
+        start = done = 0
+        count = most = max(1, _MATRIX_CHARACTERS // width)
+        while done < len(word):
+            length, joined = min(width, len(word) - start), 0
+            starts = range(start, len(word) - length + 1, width - overlap)[:count]
+            windows = self._best_paths(self._lattice(word[np.arange(length)[:, None] + starts]))
+            for first, window in zip(starts, windows.T):
+                known = path[first:done]
+                shared = np.flatnonzero((known == window[: len(known)]) & (known != _NO_PIECE))
+                if done and not shared.size:
+                    break
+                seam = shared[0] if done else 0
+                done, joined = first + length, joined + 1
+                path[first + seam : done] = window[seam:]
+            if not joined:
+                return False
+            start, count = done - overlap, min(most, 4 * joined)
+            while path[start - 1] == _NO_PIECE:
+                start -= 1
+        return True
+
     def _lattice(self, matrix: np.ndarray) -> np.ndarray:
         """By position, length less one and word: the piece that ends there, if any."""
         length, count = matrix.shape

@@ -1,4 +1,5 @@
 import functools
+import random
 import struct
 from pathlib import Path
 
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from scoped_retrieval.llm import jobs
+from scoped_retrieval.llm import jobs, viterbi
 from scoped_retrieval.llm.sentence_pieces import (
     PieceDecoder,
     PieceEncoder,
@@ -41,6 +42,35 @@ def test_a_byte_pair_model_encodes_like_the_library_and_decodes_back(texts):
     assert decoder.decode(ids).to_pylist() == [text.replace("▁", " ").encode() for text in texts]
 
 
+@given(st.lists(st.tuples(st.text("aeinst", min_size=1), st.integers(1, 300)), max_size=6))
+@settings(deadline=None, max_examples=40)
+def test_long_words_of_runs_encode_like_the_library(runs):
+    library, encoder, _ = codec()
+    word = "".join(unit * times for unit, times in runs)
+    assert encoder.encode(pa.array([word])).to_pylist() == library.encode([word])
+
+
+@pytest.mark.parametrize("alphabet", ["acgt", "a", "=", " ", "-="])
+def test_a_long_word_takes_far_fewer_steps_than_it_has_characters(alphabet, monkeypatch):
+    library, encoder, _ = codec()
+    steps, search = [], viterbi.Segmenter._best_paths
+
+    def counted(segmenter, lattice):
+        steps.append(len(lattice))
+        return search(segmenter, lattice)
+
+    monkeypatch.setattr(viterbi.Segmenter, "_best_paths", counted)
+    word = "".join(random.Random(0).choices(alphabet, k=100_003))
+    assert encoder.encode(pa.array([word])).to_pylist() == library.encode([word])
+    assert sum(steps) < len(word) / 20
+
+
+def test_a_long_word_whose_windows_do_not_join_is_searched_whole(monkeypatch):
+    library, encoder, _ = codec()
+    monkeypatch.setattr(viterbi, "_OVERLAP", 0)
+    assert encoder.encode(pa.array(["tea" * 400])).to_pylist() == library.encode(["tea" * 400])
+
+
 @given(st.lists(st.text("abehinorstT.é\n", max_size=40), min_size=1))
 @settings(deadline=None)
 def test_a_unigram_model_gets_the_path_of_the_highest_score(texts):
