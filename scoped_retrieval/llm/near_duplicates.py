@@ -132,10 +132,10 @@ def _members(docs: DataFrame, similarity: Similarity, text: str, doc_id: str) ->
     texts = docs.select(F.col(doc_id).alias("doc_id"), batches.text_of(text).alias("text"))
     sampler = Sampler(similarity.bands * similarity.band_samples, similarity.seed)
     with frugal(docs.sparkSession):
-        sketched = sizing.materialize(sketch_documents(texts, similarity.shingle_words, sampler))
-        components = _Linker(texts, sketched, similarity).components()
+        sketched = sketch_documents(texts, similarity.shingle_words, sampler)
+        components = _Linker(texts, sketched.texts, similarity).components()
 
-    rows = _with_component(sketched.select("doc_id", "digest"), components)
+    rows = _with_component(sketched.rows, components)
     keeper = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "digest"))
     size = F.count("*").alias("class_size")
     classes = rows.groupBy("component").agg(keeper.alias("keeper"), size)

@@ -3,13 +3,15 @@
 Document frequencies are exact, but no row is shuffled per shingle. Documents are dealt into small
 batches. A batch counts its own shingles and sends them, as one packed array per hash range, to the
 task that owns the range. That task adds up all batches' counts and answers each array with the
-totals in the same order. A shingle in every document thus costs one entry per batch.
+totals in the same order. A shingle in every document thus costs one entry per batch, and a text
+with many copies is shingled and sketched once per batch.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,28 +20,46 @@ from pyspark.sql import functions as F
 
 from scoped_retrieval.llm import arrays
 from scoped_retrieval.llm.weighted_minhash import Sampler, WeightedSet, count_shingles
+from scoped_retrieval.plans import sizing
+from scoped_retrieval.plans.skew import skew_join
 
 _BATCH_BYTES = 2 << 20
 _SMALLEST_BATCH_BYTES = 1 << 18
+_ROW_BYTES = 64
 # A range is chosen by a hash's high bits, and has so few shingles that the low six bytes tell them
 # apart, whatever the size of the corpus.
 _SENT_BYTES = 6
 
 
-def sketch_documents(texts: DataFrame, width: int, sampler: Sampler) -> DataFrame:
-    """Turn rows of ``doc_id`` and ``text`` into ``doc_id``, ``digest``, ``sketch`` and ``weights``.
+class Sketched(NamedTuple):
+    """A corpus as two stored tables, which share the MD5 ``digest`` of each text.
 
-    ``digest`` is the text's MD5, and ``weights`` are 32-bit floats in the order of its shingles'
-    hashes, of which there are ``shingles``. Texts must not be null.
+    ``rows`` has every row's ``doc_id``. ``texts`` has each text at least once, with its ``sketch``
+    and its ``weights``: 32-bit floats in the order of the hashes of its ``shingles``.
     """
-    documents, size = texts.agg(F.count("*"), F.sum(F.octet_length("text") + 64)).first()
-    size, cores = size or 1, texts.sparkSession.sparkContext.defaultParallelism
+
+    rows: DataFrame
+    texts: DataFrame
+
+
+def sketch_documents(texts: DataFrame, width: int, sampler: Sampler) -> Sketched:
+    """Sketch rows of ``doc_id`` and ``text``. Texts must not be null."""
+    keyed = texts.withColumn("key", F.xxhash64("doc_id", "text"))
+    facts = {"digest": F.md5("text"), "size": F.octet_length("text") + _ROW_BYTES}
+    rows, totals = sizing.materialize_with(
+        keyed.withColumns(facts).drop("text"), documents=F.count("*"), size=F.sum("size")
+    )
+    documents, size = totals["documents"], totals["size"] or 1
+    cores = texts.sparkSession.sparkContext.defaultParallelism
     batches = math.ceil(max(size / _BATCH_BYTES, min(cores, size / _SMALLEST_BATCH_BYTES)))
     ranges = math.ceil(batches / 2)
 
     def count_batch(batch: pa.Table) -> pa.Table:
-        sets = count_shingles(batch["text"].combine_chunks(), width)
+        contents, copies = _distinct_texts(batch)
+        sets = count_shingles(contents, width)
         hashes, counts = np.unique(np.concatenate([s.shingles for s in sets]), return_counts=True)
+        for copied in np.flatnonzero(copies > 1):
+            counts[np.searchsorted(hashes, sets[copied].shingles)] += copies[copied] - 1
         owners, sizes = np.unique((hashes >> 32) * ranges >> 32, return_counts=True)
         low_bytes = hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_SENT_BYTES]
         return pa.table(
@@ -52,7 +72,7 @@ def sketch_documents(texts: DataFrame, width: int, sampler: Sampler) -> DataFram
         )
 
     def sketch_batch(batch: pa.Table, answers: pa.Table) -> pa.Table:
-        contents = batch["text"].combine_chunks()
+        contents, _ = _distinct_texts(batch)
         sets = count_shingles(contents, width)
         places = np.unique(np.concatenate([s.shingles for s in sets]), return_inverse=True)[1]
         frequencies = _values(answers.sort_by("hash_range")["counts"], "<f4")[places]
@@ -61,7 +81,6 @@ def sketch_documents(texts: DataFrame, width: int, sampler: Sampler) -> DataFram
         weighted = map(WeightedSet, (s.shingles for s in sets), np.split(weights, bounds[1:-1]))
         return pa.table(
             {
-                "doc_id": batch["doc_id"],
                 "digest": [hashlib.md5(text.as_buffer()).hexdigest() for text in contents],
                 "sketch": list(map(sampler.sketch, weighted)),
                 "shingles": np.diff(bounds),
@@ -69,17 +88,37 @@ def sketch_documents(texts: DataFrame, width: int, sampler: Sampler) -> DataFram
             }
         )
 
-    dealt = texts.withColumn("batch", F.pmod(F.xxhash64("doc_id", "text"), F.lit(batches)))
+    folded = fold_repeats(keyed.select("key", "text"), rows)
+    dealt = folded.select(F.pmod("key", F.lit(batches)).alias("batch"), "text", "copies")
     answers = (
         dealt.groupBy("batch")
         .applyInArrow(count_batch, "hash_range LONG, asker LONG, hashes BINARY, counts BINARY")
         .groupBy("hash_range")
         .applyInArrow(_add_up_range, "hash_range LONG, asker LONG, counts BINARY")
     )
-    id_type = texts.schema["doc_id"].dataType.simpleString()
-    sketched = f"doc_id {id_type}, digest STRING, sketch BINARY, shingles LONG, weights BINARY"
-    answered = dealt.groupBy("batch").cogroup(answers.groupBy("asker"))
-    return answered.applyInArrow(sketch_batch, sketched)
+    sketched = (
+        dealt.groupBy("batch")
+        .cogroup(answers.groupBy("asker"))
+        .applyInArrow(sketch_batch, "digest STRING, sketch BINARY, shingles LONG, weights BINARY")
+    )
+    return Sketched(rows.select("doc_id", "digest"), sizing.materialize(sketched))
+
+
+def fold_repeats(texts: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Rows of ``key`` and ``text``, each with the number of ``copies`` that it stands for.
+
+    No hash can deal out rows that are equal. Those whose repeats would swell a batch, going by each
+    row's ``key`` and ``size`` in ``sizes``, are counted where they lie and go on as one row.
+    """
+    surplus = sizes.groupBy("key").agg((F.sum("size") - F.max("size")).alias("surplus"))
+    crowded = sizing.measure(surplus.where(F.col("surplus") > _SMALLEST_BATCH_BYTES).select("key"))
+    texts = texts.withColumn("copies", F.lit(1).cast("long"))
+    if crowded.count == 0:
+        return texts
+    repeated, others = (
+        skew_join(texts, crowded.for_join(), "key", how) for how in ("left_semi", "left_anti")
+    )
+    return others.unionByName(repeated.groupBy("key", "text").agg(F.count("*").alias("copies")))
 
 
 def rarity(frequencies: np.ndarray, documents: int) -> np.ndarray:
@@ -91,6 +130,11 @@ def rarity(frequencies: np.ndarray, documents: int) -> np.ndarray:
     return 1 + np.log(documents / frequencies.astype(float)) / math.log(max(documents, 2))
 
 
+def _distinct_texts(batch: pa.Table) -> tuple[pa.Array, np.ndarray]:
+    coded = batch["text"].combine_chunks().dictionary_encode()
+    return coded.dictionary, np.bincount(coded.indices, batch["copies"]).astype(np.int64)
+
+
 def _add_up_range(asked: pa.Table) -> pa.Table:
     low_bytes = _values(asked["hashes"], np.uint8).reshape(-1, _SENT_BYTES)
     hashes = np.pad(low_bytes, [(0, 0), (0, 8 - _SENT_BYTES)]).view("<u8").ravel()

@@ -7,6 +7,7 @@ import pytest
 
 from scoped_retrieval.llm import jobs
 from scoped_retrieval.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_classes
+from scoped_retrieval.llm.tfidf_sketches import fold_repeats, sketch_documents
 from scoped_retrieval.llm.weighted_minhash import Sampler, WeightedSet, weighted_jaccard
 from tests.llm.support import ODD_TEXTS, documents, edited, prose
 from tests.support.compare import read_rows
@@ -81,6 +82,22 @@ def test_exactly_one_row_of_each_class_stays(spark):
     assert sorted(map(tuple, kept), key=str) == sorted(expected, key=str)
 
 
+def test_a_row_that_is_repeated_often_goes_on_as_one(spark):
+    rows = [(1, prose(0))] * 1000 + [(2, prose(1))] * 2 + [(3, "long " * 100_000)]
+    texts = spark.createDataFrame(rows, "key LONG, text STRING")
+    folded = fold_repeats(texts, texts.selectExpr("key", "octet_length(text) AS size"))
+    assert sorted(folded.select("key", "copies").collect()) == [(1, 1000), (2, 1), (2, 1), (3, 1)]
+
+
+def test_every_repeat_and_copy_counts_in_the_document_frequencies(spark, large_plans):
+    texts = [prose(0)] * 1000 + [prose(1)] * 30 + [prose(2)]
+    docs = documents(spark, texts, [None] * 1000 + list(range(31)))
+    sketched = sketch_documents(docs, 5, Sampler(4))
+    weights = {w for row in sketched.texts.collect() for w in np.frombuffer(row.weights, "<f4")}
+    assert sorted(weights) == pytest.approx([1 + math.log(1031 / n, 1031) for n in (1000, 30, 1)])
+    assert sketched.rows.count() == 1031 and sketched.texts.count() < 10
+
+
 def test_the_job_finds_the_classes_of_the_sample(spark, sample_dir):
     rows = sorted(read_rows(sample_dir, "documents"), key=lambda row: row["doc_id"])
     assert_classes(jobs.find_near_duplicates(spark, sample_dir), [row["text"] for row in rows])
