@@ -1,5 +1,6 @@
 """Reads results and inputs as plain Python rows, and compares them regardless of order."""
 
+from collections.abc import Iterable
 from datetime import datetime
 from pathlib import Path
 
@@ -31,9 +32,9 @@ def pick(rows: list[dict], columns: list[str]) -> list[dict]:
     return [{name: row[name] for name in columns} for row in rows]
 
 
-def run_sql(data_dir: str, statement: str) -> list[dict]:
+def run_sql(data_dir: str, statement: str, tables: Iterable[str] = SCHEMAS) -> list[dict]:
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
+        for table in tables:
             path = Path(data_dir) / f"{table}.parquet"
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
