@@ -7,7 +7,7 @@ import pyarrow as pa
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from scoped_retrieval.llm import jobs, text_measures
+from scoped_retrieval.llm import jobs, jobs_sql, text_measures
 from scoped_retrieval.llm.quality_rules import (
     DEFAULT_RULES,
     Measured,
@@ -17,7 +17,7 @@ from scoped_retrieval.llm.quality_rules import (
 )
 from scoped_retrieval.llm.text_measures import n_words
 from tests.llm.support import ODD_TEXTS, documents, prose
-from tests.support.compare import by_key, read_rows, rows_of
+from tests.support.compare import assert_same, by_key, read_rows, rows_of, run_sql
 
 
 def plain_measures(text: str) -> dict[str, int]:
@@ -92,6 +92,13 @@ def test_rules_run_by_rejections_per_cost_and_only_on_survivors(spark):
     assert seen.value - before == 20
 
 
+def test_the_job_equals_its_sql(spark, sample_dir, tmp_path):
+    documents(spark, ODD_TEXTS).write.parquet(str(tmp_path / "documents.parquet"))
+    for folder in (sample_dir, str(tmp_path)):
+        expected = run_sql(folder, jobs_sql.CHECK_QUALITY_RULES, ["documents"])
+        assert_same(jobs.check_quality_rules(spark, folder), expected)
+
+
 def test_the_job_keeps_good_documents_and_no_junk(spark, sample_dir):
     found = by_key(rows_of(jobs.check_quality_rules(spark, sample_dir)), "doc_id")
     for document in read_rows(sample_dir, "documents"):
