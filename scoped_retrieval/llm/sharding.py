@@ -28,8 +28,11 @@ _PROBES_PER_PASS = 1 << 16
 
 
 class _Splitter(NamedTuple):
+    """A boundary, which is ``displaced`` if a crowd of rows with one key keeps it off target."""
+
     key: _Key
     rows_below: int
+    displaced: bool
 
 
 def assign_shards(
@@ -45,9 +48,9 @@ def assign_shards(
 
     A size is the text's UTF-8 bytes plus eight for the id; a null text has no bytes. Each shard is
     within ``tolerance`` of the mean size, or within the largest document if that is more. Equal
-    texts share a shard unless this bound forces a boundary between them. Rows that agree in text
-    and id, null or not, always share one and get neighbouring slots. With few rows, or none, shards
-    stay empty.
+    texts share a shard unless this bound forces a boundary between them. If it forces one between
+    rows that agree in their id too, null or not, the table is first stored with row numbers, which
+    tell them apart. With few rows, or none, shards stay empty.
 
     A shard larger than ``task_bytes`` is sorted as several key ranges. The histogram has counted
     the rows before each range, so its task numbers them without seeing the others.
@@ -65,6 +68,11 @@ def assign_shards(
     total = totals["size"] or 0
     per_shard = max(1, math.ceil(total / shards / task_bytes))
     splitters = _find_splitters(keys, total, shards * per_shard, tolerance, totals["most"])
+    if any(splitter.displaced for splitter in splitters):
+        number = batches.unused_name(docs, "number")
+        numbered = sizing.materialize(docs.withColumn(number, F.monotonically_increasing_id()))
+        sharded = assign_shards(numbered, shards, text, number, tolerance, seed, task_bytes)
+        return sharded.drop(number)
 
     rows_below = np.array([0, *(splitter.rows_below for splitter in splitters)])
     first_slots = rows_below - rows_below[np.arange(len(rows_below)) // per_shard * per_shard]
@@ -109,9 +117,10 @@ def _find_splitters(
             nearer = min(at, at + 1, key=lambda edge: abs(bytes_below[edge] - target))
             first = cells["min_major"][at], cells["min_minor"][at]
             last = cells["max_major"][at], cells["max_minor"][at]
-            stays_whole = first == last or (first[0] == last[0] and cells["size"][at] <= largest)
-            if abs(bytes_below[nearer] - target) <= slack or stays_whole:
-                found.append(_Splitter(starts[nearer], int(rows_below[nearer])))
+            stays_whole = first[0] == last[0] and cells["size"][at] <= largest
+            met = abs(bytes_below[nearer] - target) <= slack or stays_whole
+            if met or first == last:
+                found.append(_Splitter(starts[nearer], int(rows_below[nearer]), not met))
             else:
                 unmet.append(target)
                 probes += _between(first, last, _fan_out(len(targets)))

@@ -39,6 +39,14 @@ def test_shards_meet_the_tolerance_despite_a_crowd_of_copies(skewed, task_bytes)
     assert final_plan(sharded).count("Exchange") == 1
 
 
+def test_a_crowd_of_repeated_rows_is_parted_too(skewed):
+    repeated = skewed.selectExpr("if(doc_id % 3 = 0, NULL, doc_id) AS doc_id", "text", "7 _number")
+    rows = assign_shards(repeated, 12, tolerance=0.01).collect()
+    sizes = shard_sizes(rows)
+    assert sizes == pytest.approx(dict.fromkeys(range(12), sum(sizes.values()) / 12), rel=0.01)
+    assert collections.Counter(row[:-3] for row in rows) == collections.Counter(repeated.collect())
+
+
 def test_odd_rows_all_get_a_slot_whatever_the_layout(spark):
     docs = documents(spark, ODD_TEXTS * 2, [None, 1] * len(ODD_TEXTS))
     first, second = (assign_shards(docs.repartition(n), 5).collect() for n in (1, 7))
