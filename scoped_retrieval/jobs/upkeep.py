@@ -144,6 +144,37 @@ def history_purge(
     return history.read().select("id", "commit_version", deleted, "title", "chunk", "access_list")
 
 
+def chunk_table_compact(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings | None = None,
+    part_rows: int = 200_000,
+) -> DataFrame:
+    """Gather the small partitions that appends and streams leave in the chunk table.
+
+    Reports the table's partitions and rows before and after. A trial has no deployment, so it
+    first loads one export and appends the next.
+    """
+    workspace = Workspace(spark, settings)
+    table = workspace.chunk_table()
+    if settings is None:
+        inputs = Inputs(spark, data_dir)
+        ingest.load_first_export(inputs, workspace).append(ingest.further_batch(inputs, workspace))
+
+    def report(stage: str) -> DataFrame:
+        layout = table.partition_sizes().select(
+            F.lit(stage).alias("stage"),
+            F.count("*").alias("partitions"),
+            F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"),
+        )
+        return sizing.materialize(layout)
+
+    table.recover()
+    before = report("before")
+    table.compact(part_rows)
+    return before.union(report("after"))
+
+
 def _lag(workspace: Workspace, embedder: Embedder | None) -> DataFrame:
     table, index = workspace.chunk_table(), workspace.index(embedder)
     filter_columns = workspace.settings.filter_columns

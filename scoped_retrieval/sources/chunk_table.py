@@ -28,7 +28,7 @@ class ChunkTable:
     The feed is a folder with one subfolder of Parquet files per commit. Its rows are table rows
     plus ``change_type`` and ``committed_at``; table and feed both carry ``commit_version``.
 
-    Rows are partitioned as they arrive, without a shuffle, and an id stays in its partition. A
+    Rows are partitioned as they arrive, without a shuffle, and only compaction moves an id. A
     merge rewrites only the partitions that hold a changed id, and switches each in one step.
 
     A commit reaches the feed first and the table second. If a job stops in between, the table
@@ -133,6 +133,28 @@ class ChunkTable:
         """
         self._add_commit(changes, self.recover())
 
+    def partition_sizes(self) -> DataFrame:
+        """The number of ``rows`` in each partition."""
+        self._register(self._state())
+        return self.spark.table(self.name).groupBy(PART).agg(F.count("*").alias("rows"))
+
+    def compact(self, part_rows: int) -> None:
+        """Gather the partitions of less than half ``part_rows`` into ones of about that or more.
+
+        Other partitions keep their files. No row changes, so the feed gains nothing and an index
+        has nothing to embed. With fewer than two small partitions nothing is written.
+        """
+        state = self.recover()
+        # At most one row for each partition, all of which the state lists already.
+        small = dict(self.partition_sizes().where(2 * F.col("rows") < part_rows).collect())
+        if len(small) < 2:
+            return
+        state["version"] += 1
+        parts = min(max(1, sum(small.values()) // part_rows), _PARTS_PER_COMMIT)
+        part = state["version"] * _PARTS_PER_COMMIT + F.pmod(F.xxhash64("id"), F.lit(parts))
+        rows = self.spark.table(self.name).where(F.col(PART).isin(*small))
+        self._switch(rows.withColumn(PART, part).hint("rebalance", PART), list(small), state)
+
     def reserve(self, version: int) -> None:
         """Count on from ``version``, which a feed made outside the table has taken."""
         state = self.recover()
@@ -180,7 +202,10 @@ class ChunkTable:
         touched = []
         if not state["only_inserts"]:
             rows, touched = self._with_neighbours(rows, changes)
+        return self._switch(rows, touched, state)
 
+    def _switch(self, rows: DataFrame, touched: list[int], state: dict) -> dict:
+        """Write ``rows`` by partition, and publish them in place of the ``touched`` partitions."""
         folder, observation = self.versions.new_folder(), Observation()
         writer = rows.observe(observation, F.collect_set(PART).alias("parts")).write
         writer.partitionBy(PART).format(self.file_format).save(folder)

@@ -25,8 +25,13 @@ SIZE_DEPENDENT = """
     effective_coverage served_text_audit withheld_demand stream_acl_coverage updates_to_answers
 """.split()
 
-# The jobs that give rows even for empty tables, and have no statement.
-REPORTS = ["index_lag", "index_status"]
+# The jobs that give rows even for empty tables, and have no statement; each with its counts.
+LAG_COUNTS = "table_rows", "indexed_rows", "stale_text"
+REPORTS = {
+    "chunk_table_compact": ("partitions", "rows"),
+    "index_lag": LAG_COUNTS,
+    "index_status": LAG_COUNTS,
+}
 
 
 def run_side_by_side(request, spark, folders: list[str]) -> dict[tuple[str, str], Future]:
@@ -69,7 +74,7 @@ class TestPlansForLargeData:
 @pytest.mark.parametrize("name", REPORTS)
 def test_a_report_on_empty_tables_counts_nothing(spark, empty_dir, name):
     rows = rows_of(JOBS[name](spark, empty_dir))
-    assert {row[n] for row in rows for n in ("table_rows", "indexed_rows", "stale_text")} == {0}
+    assert {row[n] for row in rows for n in REPORTS[name]} == {0}
 
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - {"embed_with_model", *REPORTS}))

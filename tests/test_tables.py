@@ -86,6 +86,28 @@ def test_a_merge_rewrites_only_the_partitions_of_its_ids(spark, table, rows):
     assert content(table.read()) == expected
 
 
+def test_compaction_gathers_small_partitions_and_changes_no_row(spark, table, rows):
+    table.create(spark.range(0, 40, 1, 1).selectExpr("string(id) AS id", "'old' AS chunk"))
+    large = set(table.read().inputFiles())
+    for batch, name in enumerate(["a", "a", None]):
+        table.append(rows((name, "new")), {"stream": batch})
+    before, version = sorted(table.read().collect(), key=str), table.version()
+
+    with stopped_before_publishing(1):
+        table.compact(part_rows=20)
+    assert (table.version(), table.partition_sizes().count()) == (version, 4)
+    for _ in range(2):
+        table.compact(part_rows=20)
+    table.append(rows((None, "new")), {"stream": 2})
+    assert sorted(row.rows for row in table.partition_sizes().collect()) == [3, 40]
+    assert sorted(table.read().collect(), key=str) == before
+    assert large < set(table.read().inputFiles()) and table.changes(after=version).isEmpty()
+
+    table.merge(rows(("a", "new")).selectExpr("*", "'delete' AS change_type"))
+    catalog.drop_table(spark, table.name)
+    assert sorted(table.read().collect(), key=str) == [row for row in before if row.id != "a"]
+
+
 def test_a_table_outlives_the_catalog(spark, table, rows):
     table.create(rows(("1", "a")))
     catalog.drop_table(spark, table.name)

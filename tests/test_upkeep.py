@@ -130,3 +130,26 @@ def test_a_purge_lists_what_an_earlier_run_wrote(spark, awkward_dir, settings, m
     upkeep.history_purge(spark, awkward_dir, settings)
     listed = spark.read.parquet(Workspace(spark, settings).folder("reports/folders_to_erase/*"))
     assert {Path(row.folder).name for row in listed.collect() if Path(row.folder).exists()} == first
+
+
+def test_an_index_follows_its_table_across_a_compaction(spark, settings):
+    workspace = Workspace(spark, settings)
+    table, index = workspace.chunk_table(), workspace.index()
+    chunks = spark.range(0, 9, 1, 3).selectExpr(
+        "string(id) AS id", "concat('text ', id) AS chunk", "array('user_a') AS access_list"
+    )
+    table.create(chunks.where("int(id) < 6"))
+    index.follow(table)
+    report = upkeep.chunk_table_compact(spark, "unused", settings)
+    assert report.collect() == [("before", 2, 6), ("after", 1, 6)]
+    index.follow(table)
+    assert index.followed_version(table) == table.version()
+    table.append(chunks.where("int(id) >= 6"))
+    table.compact(part_rows=100)
+    index.follow(table)
+    assert sorted(row.id for row in index.read().collect()) == list("012345678")
+
+
+def test_a_trial_compaction_keeps_all_rows_in_one_partition(spark, awkward_dir):
+    before, after = upkeep.chunk_table_compact(spark, awkward_dir).collect()
+    assert before.partitions > after.partitions == 1 and before.rows == after.rows > 0
