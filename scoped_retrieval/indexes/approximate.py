@@ -18,7 +18,7 @@ from scoped_retrieval.functions.text import row_digest
 from scoped_retrieval.functions.vectors import is_usable
 from scoped_retrieval.indexes.cell_index import CellIndex
 from scoped_retrieval.operators.access_review import by_principal
-from scoped_retrieval.operators.clustering import Cells
+from scoped_retrieval.operators.clustering import EVERY_CELL, Cells
 from scoped_retrieval.operators.readership import count_permitted
 from scoped_retrieval.operators.search import (
     Search,
@@ -34,6 +34,8 @@ from scoped_retrieval.sources.versions import Versions
 _DIRECTORY = "principal STRING, held BINARY"
 # A query reads so many cells at first, and so many times as many whenever it is short of hits.
 _FIRST_CELLS, _WIDENING = 4, 32
+# A query is copied for each cell that it lists. Beyond so many, an exact search reads them all.
+_MOST_CELLS = 8
 
 
 class ApproximateSearch:
@@ -73,9 +75,9 @@ class ApproximateSearch:
         asking = queries.select(*search.keys, "embedding")
         asking = asking.withColumns({"principal": everyone, "held": F.lit(all_cells)})
 
-        def opened(passages: DataFrame) -> DataFrame:
+        def opened(passages: DataFrame, whole: bool) -> DataFrame:
             lists = {"_readers": F.col("access_list"), "access_list": F.array(everyone)}
-            return _scoped(passages.withColumns(lists))
+            return _scoped(passages.withColumns(lists), whole)
 
         search = dataclasses.replace(search, carry=[*search.carry, "_readers"])
         hits = self._read_cells(asking, opened, search, reach=1)
@@ -84,7 +86,7 @@ class ApproximateSearch:
     def _read_cells(
         self,
         asking: DataFrame,
-        scoped: Callable[[DataFrame], DataFrame],
+        scoped: Callable[[DataFrame, bool], DataFrame],
         search: Search,
         reach: float,
     ) -> DataFrame:
@@ -94,13 +96,16 @@ class ApproximateSearch:
         floor = F.lit(None).cast("double")
         asking = asking.where(is_usable("embedding", dimension)).withColumn("floor", floor)
         hits, done, depth = None, 0, _FIRST_CELLS
+        most = _MOST_CELLS if reach >= 1 else cells.count
         while True:
-            chosen = cells.promising(radii, reach, done, depth)("embedding", "held", "floor")
+            chosen = cells.promising(radii, reach, done, depth, most)("embedding", "held", "floor")
             routed = sizing.materialize(sizing.spread(asking).withColumn("cells", chosen))
             # There are no more distinct cells than centres.
             needed = [row[0] for row in routed.select(F.explode("cells")).distinct().collect()]
             visits = routed.withColumn("principals", _scopes(F.array("principal"), "cells"))
-            found = knn_join(visits, scoped(self.index.read(needed)), dimension, search)
+            whole = EVERY_CELL in needed
+            passages = scoped(self.index.read(None if whole else needed), whole)
+            found = knn_join(visits, passages, dimension, search)
             if hits is not None:
                 candidates = hits.unionByName(found).drop("rank")
                 found = merge_hits(candidates, search).select(hits.columns)
@@ -109,7 +114,8 @@ class ApproximateSearch:
 
             hits, done, depth = sizing.materialize(found), depth, depth * _WIDENING
             last = hits.where(F.col("rank") == search.k).withColumnRenamed("score", "floor")
-            unsettled = routed.where(F.col("floor").isNull() & (F.array_size("cells") > 0))
+            read_some = F.array_size(F.array_remove("cells", EVERY_CELL)) > 0
+            unsettled = routed.where(F.col("floor").isNull() & read_some)
             floors = last.select(*keys, "floor")
             asking = unsettled.drop("floor", "cells").join(floors, keys, "left")
 
@@ -213,6 +219,7 @@ def _scopes(names: Column, cells: Column | str) -> Column:
     )
 
 
-def _scoped(passages: DataFrame) -> DataFrame:
-    """Passages whose lists answer to the scopes of their own cell."""
-    return passages.withColumn("access_list", _scopes(name_set("access_list"), F.array("cell")))
+def _scoped(passages: DataFrame, whole: bool = False) -> DataFrame:
+    """Passages whose lists answer to the scopes of their own cell and, if ``whole``, of all."""
+    cells = F.array("cell", F.lit(EVERY_CELL)) if whole else F.array("cell")
+    return passages.withColumn("access_list", _scopes(name_set("access_list"), cells))

@@ -19,6 +19,9 @@ from scoped_retrieval.functions.vectors import to_matrix, unit_rows, usable_rows
 from scoped_retrieval.plans import sizing
 from scoped_retrieval.plans.sums import sum_over
 
+# Stands in a list of cells for all of them.
+EVERY_CELL = -1
+
 _GRID = 1 << 20
 _MATRIX_CELLS = 1 << 19
 _CENTRES_PER_BLOCK = 1 << 10
@@ -75,13 +78,13 @@ class Cells:
         return assign.asNondeterministic()(vector)
 
     def promising(
-        self, radii: np.ndarray, reach: float, done: int, depth: int
+        self, radii: np.ndarray, reach: float, done: int, depth: int, most: int
     ) -> Callable[[Column | str, Column | str, Column | str], Column]:
         """A function from a usable vector, a bitmap of cells and a score to the cells to read next.
 
         The cells of the bitmap are ranked by :func:`score_bounds`, and the first ``done`` are
         passed over. Of the rest, all are chosen whose bound reaches the score. Without a score,
-        those up to rank ``depth`` are.
+        those up to rank ``depth`` are. More than ``most`` cells are listed as :data:`EVERY_CELL`.
         """
         shared = self.shared
 
@@ -94,6 +97,7 @@ class Cells:
         def promising(vectors: pa.Array, bitmaps: pa.Array, scores: pa.Array) -> pa.Array:
             chosen, step = [], max(1, _MATRIX_CELLS // len(radii))
             centres = shared.value / _GRID
+            numbers = np.append(np.arange(len(radii)), EVERY_CELL).astype(np.int32)
             for start in range(0, len(vectors), step):
                 strip = slice(start, start + step)
                 bounds = score_bounds(_snapped(vectors[strip]) / _GRID, centres, radii, reach)
@@ -103,8 +107,10 @@ class Cells:
                 floors = scores[strip].to_numpy(zero_copy_only=False)[:, None]
                 floors = np.where(np.isnan(floors), nth_highest(bounds, depth), floors)
                 wanted = held & (bounds >= floors) & (bounds < nth_highest(bounds, done))
+                too_many = wanted.sum(axis=1, keepdims=True) > most
+                wanted = np.hstack([wanted & ~too_many, too_many])
                 offsets = np.append(0, wanted.sum(axis=1).cumsum()).astype(np.int32)
-                chosen.append(pa.ListArray.from_arrays(offsets, wanted.nonzero()[1].astype("i4")))
+                chosen.append(pa.ListArray.from_arrays(offsets, numbers[wanted.nonzero()[1]]))
             return pa.concat_arrays(chosen)
 
         return promising.asNondeterministic()

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import tempfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 
@@ -28,6 +29,10 @@ _SHARD_FILL = 0.75
 _MAX_SHARDS = 65_536
 _MAX_TASKS = 200_000
 _MAX_FILTER_WORDS = 1 << 15
+# Every further tile costs copies of rows, so a shard gets only enough to keep all cores busy.
+_TILES_PER_CORE = 3
+# A tile's rows wait in memory up to this size, and in a temporary file beyond it.
+_HELD_BYTES = 16 << 20
 
 
 def compare_by_scope(
@@ -79,8 +84,9 @@ def _shuffle(
     """Hash scopes into shards and cut each shard into a grid of query blocks by row blocks.
 
     An ordinary shard has one query block, so its rows are shuffled once. The shard of a popular
-    scope grows as many blocks as it needs on either side. Each tile is a task of its own, which
-    holds the tile's queries and streams its rows past them.
+    scope gets more blocks on either side until it fills the cluster, and larger ones from then on,
+    so the shuffle grows with the sum of the sides and not with their product. Each tile is a task
+    of its own, which streams the tile's rows past a bounded number of its queries at a time.
     """
     spark = rows.sparkSession
     side = sizing.limit(spark, sizing.TILE_ROWS)
@@ -110,8 +116,8 @@ def _shuffle(
         tiled("query", "row")
         .union(tiled("row", "query"))
         .repartitionById(tasks, (F.col("tile") % tasks).cast("int"))
-        .sortWithinPartitions("tile", "is_row")
-        .mapInArrow(lambda batches: _compare_tiles(batches, compare), schema)
+        .sortWithinPartitions("tile", F.desc("is_row"))
+        .mapInArrow(lambda batches: _compare_tiles(batches, compare, side), schema)
     )
 
 
@@ -134,24 +140,54 @@ def _plan_grids(queries: DataFrame, rows: DataFrame, side: int) -> tuple[DataFra
     The shards with the most queries come first, so that the longest tasks start early.
     """
 
-    def blocks(sharded: DataFrame, name: str) -> DataFrame:
-        return sharded.groupBy("shard").agg(F.ceil(F.count("*") / side).alias(name))
-
-    sizes = blocks(queries, "query_blocks").join(blocks(rows, "row_blocks"), "shard")
+    def counted(sharded: DataFrame, name: str) -> DataFrame:
+        return sharded.groupBy("shard").agg(F.count("*").cast("double").alias(name))
+
+    enough = _TILES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    edge = F.greatest(F.lit(side), F.sqrt(F.col("query") * F.col("row") / enough))
+    row_blocks = F.least(F.ceil(F.col("row") / side), F.floor(enough / F.col("query_blocks")))
+    sizes = (
+        counted(queries, "query")
+        .join(counted(rows, "row"), "shard")
+        .withColumn("query_blocks", F.ceil(F.col("query") / edge))
+        .select("shard", "query_blocks", F.greatest(row_blocks, F.lit(1)).alias("row_blocks"))
+    )
     grids = sizes.toArrow().sort_by([("query_blocks", "descending")])
     tiles = grids["query_blocks"].to_numpy() * grids["row_blocks"].to_numpy()
     numbered = grids.append_column("first_tile", pa.array(tiles.cumsum() - tiles))
     return rows.sparkSession.createDataFrame(numbered), int(tiles.sum())
 
 
-def _compare_tiles(batches: Iterable[pa.RecordBatch], compare: Compare) -> Iterator[pa.RecordBatch]:
-    block, block_tile = None, None
-    for (tile, is_row), run in itertools.groupby(_pieces(batches), key=lambda piece: piece[0]):
-        contents = (content for _, content in run)
-        if not is_row:
-            block, block_tile = pa.concat_batches(list(contents)), tile
-        elif tile == block_tile:
-            yield from compare(block, contents)
+def _compare_tiles(
+    batches: Iterable[pa.RecordBatch], compare: Compare, side: int
+) -> Iterator[pa.RecordBatch]:
+    """Set each tile's rows aside as they arrive, and read them once per block of its queries."""
+    for _, tile in itertools.groupby(_pieces(batches), key=lambda piece: piece[0][0]):
+        with tempfile.SpooledTemporaryFile(_HELD_BYTES) as held:
+            for (_, is_row), run in itertools.groupby(tile, key=lambda piece: piece[0]):
+                contents = (content for _, content in run)
+                if is_row:
+                    first = next(contents)
+                    with pa.ipc.new_stream(held, first.schema) as writer:
+                        for content in itertools.chain([first], contents):
+                            writer.write_batch(content)
+                elif held.tell():
+                    for block in _blocks(contents, side):
+                        held.seek(0)
+                        yield from compare(block, pa.ipc.open_stream(held))
+
+
+def _blocks(batches: Iterable[pa.RecordBatch], side: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of ``side``, the last of which may be shorter."""
+    waiting, room = [], side
+    for batch in batches:
+        while len(batch) >= room:
+            yield pa.concat_batches([*waiting, batch[:room]])
+            batch, waiting, room = batch[room:], [], side
+        waiting.append(batch)
+        room -= len(batch)
+    if room < side:
+        yield pa.concat_batches(waiting)
 
 
 def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:

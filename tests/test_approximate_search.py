@@ -17,6 +17,7 @@ from scoped_retrieval.jobs import indexing, search, shared_sql
 from scoped_retrieval.operators import clustering
 from scoped_retrieval.operators.clustering import learn_centres, score_bounds
 from scoped_retrieval.operators.search import Search, knn_join
+from scoped_retrieval.plans import tiles
 from scoped_retrieval.workspace import Workspace
 from tests.support import brute_force
 from tests.support.compare import by_key, read_distinct, read_rows, rows_of, run_sql
@@ -242,3 +243,22 @@ def test_the_projection_loses_as_little_as_possible(spark, data_dir, settings):
     saved = Projection.load(spark, Workspace(spark, settings).folder("models/projection"))
     assert np.allclose(saved.directions @ saved.directions.T, np.eye(16))
     assert np.allclose((vectors - saved.mean) @ saved.directions.T, reduced)
+
+
+def test_a_query_that_rules_out_no_cell_is_not_copied_for_each(spark, tmp_path):
+    vectors = np.random.default_rng(0).normal(size=(930, 64)).astype(np.float32)
+    stored, asked = vectors[:900], vectors[900:]
+    rows = [(f"{n:03}", vector, ["ana"]) for n, vector in enumerate(stored.tolist())]
+    schema = "id STRING, embedding ARRAY<FLOAT>, access_list ARRAY<STRING>"
+    index = CellIndex(spark, str(tmp_path), 64)
+    index.create(spark.createDataFrame(rows, schema))
+    queries = spark.createDataFrame(
+        list(enumerate(asked.tolist())), "request_id INT, embedding ARRAY<FLOAT>"
+    )
+    with mock.patch.object(tiles, "compare_by_scope", wraps=tiles.compare_by_scope) as passes:
+        hits = ApproximateSearch(index).search_unrestricted(queries).collect()
+    nearest = np.argsort(-unit_rows(asked) @ unit_rows(stored).T)[:, :2]
+    expected = [(n, place + 1, f"{row:03}") for (n, place), row in np.ndenumerate(nearest)]
+    assert sorted((hit.request_id, hit.rank, hit.id) for hit in hits) == expected
+    copies = sum(call.args[0].select(F.explode("scopes")).count() for call in passes.call_args_list)
+    assert copies <= 6 * len(asked)

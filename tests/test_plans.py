@@ -4,12 +4,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from scoped_retrieval.jobs import access, search, serving
 from scoped_retrieval.operators import chunking, readership, requests
-from scoped_retrieval.plans import sizing, skew, sums
+from scoped_retrieval.plans import sizing, skew, sums, tiles
 from scoped_retrieval.sources.inputs import Inputs
 from tests.support.sessions import configured, final_plan
 
@@ -50,6 +51,26 @@ def test_a_large_batch_is_tiled_and_never_cross_joined(spark, awkward_dir, large
     assert "Cartesian" not in plan and "NestedLoop" not in plan
 
 
+def test_a_growing_scope_gets_larger_tiles_and_all_its_pairs_meet_once(spark, large_plans):
+    side = sizing.limit(spark, sizing.TILE_ROWS)
+
+    def compare(queries, batches):
+        assert len(queries) <= side
+        total = sum(int(batch["id"].to_numpy().sum()) for batch in batches)
+        yield pa.record_batch({"id": queries["id"], "total": [total] * len(queries)})
+
+    def tasks_for(count: int) -> int:
+        rows = spark.range(count).withColumn("scopes", F.lit(["all"]))
+        schema = rows.select("id", F.col("id").alias("total")).schema.toNullable()
+        met = tiles.compare_by_scope(rows, rows, compare, schema)
+        totals = met.groupBy("id").agg(F.sum("total")).collect()
+        assert dict(totals) == dict.fromkeys(range(count), sum(range(count)))
+        return met.rdd.getNumPartitions()
+
+    crowd = 2 * side * spark.sparkContext.defaultParallelism
+    assert tasks_for(2 * crowd) == tasks_for(crowd)
+
+
 def test_access_reports_read_neither_texts_nor_vectors(spark, sample_dir):
     for job in (access.acl_coverage, access.acl_classes, access.acl_stale_exposure):
         assert not re.search(r"\b(chunk|embedding)#", final_plan(job(spark, sample_dir)))
