@@ -4,18 +4,30 @@ Texts are tokenized once into postings, and queries join them on name and word.
 pair nearly everything, so the join is cut down by exact bounds (Turtle and Flood, 1995). The best
 few postings of each word give a score that a query's hits must reach. Words that cannot reach it
 even together only add to the passages that the other words have found.
+
+Even so that join grows with queries times passages. If it could make more pairs than one task
+should, whole queries and passages meet in tiles instead, from which only the best hits come out.
 """
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoped_retrieval.functions import access
 from scoped_retrieval.functions.words import word_counts
-from scoped_retrieval.operators.search import Search, merge_hits, principals_of
+from scoped_retrieval.operators.search import (
+    Scoring,
+    Search,
+    best_matches,
+    merge_hits,
+    principals_of,
+)
+from scoped_retrieval.operators.word_scoring import WordScore
 from scoped_retrieval.plans import sizing
-from scoped_retrieval.plans.skew import fan_out_join, first_rows, skew_join
+from scoped_retrieval.plans.skew import fan_out_join, first_rows, reduce_repeats, skew_join
 
 # How quickly repeats of a word stop counting, and how much a passage's length discounts them.
 K1 = 1.2
@@ -36,14 +48,49 @@ def keyword_join(queries: DataFrame, passages: DataFrame, search: Search = Searc
     if search != Search(search.keys, search.k, filter_columns=search.filter_columns):
         raise ValueError("Keyword search takes only keys, k and filter columns.")
     access.require_columns(passages, search.filter_columns)
-    keys, partial = list(search.keys), F.col("partial")
-    postings, texts = _postings(passages, search)
-    terms = _terms(queries, postings, texts, search)
+    bags, texts = _word_bags(passages, search)
+    postings = bags.select("id", "names", "held", "damping", F.inline("words"))
+    postings = postings.withColumn("strength", _strength(F.col("repeats"), F.col("damping")))
+    terms, pairs = _terms(queries, postings, texts, search)
+    if pairs > sizing.limit(passages.sparkSession, sizing.TASK_ROWS):
+        return _search_tiles(terms, bags, search)
+    return _search_postings(terms, postings, search)
+
+
+def _search_tiles(terms: DataFrame, bags: DataFrame, search: Search) -> DataFrame:
+    """The hits, from tasks that score blocks of queries against the passages they may read."""
+    # Filter columns go by their places, so that their names cannot clash with any used here.
+    places = [f"filter_{place}" for place in range(len(search.filter_columns))]
+    filters = F.map_from_arrays(F.lit(places).cast("ARRAY<STRING>"), "accepted")
+    in_order = F.sort_array(F.collect_list(F.struct("word", "weight")))
+    gathered = terms.groupBy(*search.keys, "names", "accepted").agg(in_order.alias("terms"))
+    queries = gathered.select(
+        *search.keys,
+        F.col("names").alias("principals"),
+        F.map_filter(filters, lambda _, values: values.isNotNull()).alias("filters"),
+        F.col("terms.word").alias("words"),
+        F.col("terms.weight").alias("weights"),
+    )
+    held = {name: F.col("held")[place] for place, name in enumerate(places)}
+    spaced = {"words": F.col("words.word"), "repeats": F.col("words.repeats").cast("ARRAY<STRING>")}
+    passages = (
+        reduce_repeats(bags, "id", lambda copies: copies.distinct())
+        .withColumns({name: F.concat_ws(" ", items) for name, items in spaced.items()})
+        .withColumns({"access_list": F.col("names"), **held})
+    )
+    score = functools.partial(WordScore, strength=_strength, strongest=K1 + 1)
+    method = Scoring(score, ["words", "weights"], ["words", "repeats", "damping"])
+    by_place = Search(search.keys, search.k, filter_columns=places)
+    return best_matches(queries, passages, method, by_place)
+
 
+def _search_postings(terms: DataFrame, postings: DataFrame, search: Search) -> DataFrame:
+    """The hits, from a join with those postings that the bounds leave in the running."""
+    keys, partial = list(search.keys), F.col("partial")
     asked = sizing.measure(_by_name(terms, "word").distinct()).for_join()
     by_reader = _by_name(postings, "word", "id", "strength", "held")
     lists = sizing.materialize(skew_join(by_reader, asked, ["principal", "word"], "left_semi"))
-    terms = sizing.materialize(_with_floors(terms, lists, search))
+    terms = sizing.materialize(_with_floors(_with_bounds(terms, search), lists, search))
 
     is_essential = F.col("with_weaker") >= F.col("floor")
     weakest = (F.col("floor") - F.col("others")) / F.col("weight")
@@ -71,8 +118,8 @@ def keyword_join(queries: DataFrame, passages: DataFrame, search: Search = Searc
     return merge_hits(scores, search).select(*keys, "rank", "id", "score")
 
 
-def _postings(passages: DataFrame, search: Search) -> tuple[DataFrame, int]:
-    """One row per passage and word with its ``strength``, and how many passages have any word."""
+def _word_bags(passages: DataFrame, search: Search) -> tuple[DataFrame, int]:
+    """The passages that have any ``words``, each with its length's ``damping``; and how many."""
     held = F.array(*(access.held_values(passages, name) for name in search.filter_columns))
     length = F.aggregate("words.repeats", F.lit(0).cast("long"), lambda total, n: total + n)
     counted, corpus = sizing.materialize_with(
@@ -86,20 +133,23 @@ def _postings(passages: DataFrame, search: Search) -> tuple[DataFrame, int]:
         words=F.sum("length"),
     )
     relative_length = F.col("length") * corpus["texts"] / (corpus["words"] or 1)
-    strength = F.col("repeats") * (K1 + 1) / (F.col("repeats") + K1 * (1 - B + B * relative_length))
-    postings = counted.select("id", "names", "held", "length", F.inline("words"))
-    return postings.withColumn("strength", strength), corpus["texts"]
+    damping = K1 * (1 - B + B * relative_length)
+    bags = counted.where(F.col("length") > 0).withColumn("damping", damping)
+    return bags, corpus["texts"]
 
 
-def _terms(queries: DataFrame, postings: DataFrame, texts: int, search: Search) -> DataFrame:
-    """One row per query and known word, with its ``weight`` and two bounds on a passage's score.
+def _terms(
+    queries: DataFrame, postings: DataFrame, texts: int, search: Search
+) -> tuple[DataFrame, float]:
+    """One row per query and known word, and the most pairs that these can make with postings.
 
-    ``others`` is the most that the query's other words can add up to, and ``with_weaker`` the most
-    that this word and all weaker ones can.
+    A row has the word's ``weight`` and the ``most`` that it adds to any passage's score.
     """
     rarity = F.log(1 + (texts - F.count("*") + 0.5) / (F.count("*") + 0.5))
     words = postings.groupBy("word").agg(
-        rarity.alias("weight"), (rarity * F.max("strength")).alias("most")
+        rarity.alias("weight"),
+        (rarity * F.max("strength")).alias("most"),
+        F.sum(F.size("names")).cast("double").alias("listings"),
     )
     accepted = F.array(*map(access.accepted_values, search.filter_columns))
     asked = queries.where(~access.has_unknown_filter(columns=search.filter_columns)).select(
@@ -109,12 +159,24 @@ def _terms(queries: DataFrame, postings: DataFrame, texts: int, search: Search)
         word_counts("query").alias("words"),
     )
     each_word = asked.withColumn("word", F.explode("words.word")).drop("words")
+    # Spark sizes exploded rows by the files that they came from, and might broadcast either side.
+    known = skew_join(each_word, words.hint("merge"), "word")
+    terms, totals = sizing.materialize_with(known, pairs=F.sum("listings"))
+    return terms, totals["pairs"] or 0
+
+
+def _with_bounds(terms: DataFrame, search: Search) -> DataFrame:
+    """Add two bounds on a passage's score.
+
+    ``others`` is the most that the query's other words can add up to, and ``with_weaker`` the most
+    that this word and all weaker ones can.
+    """
     query = Window.partitionBy(*search.keys)
     bounds = {
         "others": F.sum("most").over(query) - F.col("most"),
         "with_weaker": F.sum("most").over(query.orderBy("most", "word")),
     }
-    return sizing.materialize(skew_join(each_word, words, "word").withColumns(bounds))
+    return terms.withColumns(bounds)
 
 
 def _with_floors(terms: DataFrame, lists: DataFrame, search: Search) -> DataFrame:
@@ -146,6 +208,11 @@ def _by_name(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select(F.explode("names").alias("principal"), *columns)
 
 
+def _strength(repeats, damping):
+    """What a word's repeats count for in a passage, from columns and from arrays alike."""
+    return repeats * (K1 + 1) / (repeats + damping)
+
+
 def _term_score() -> Column:
     return (F.col("weight") * F.col("strength")).alias("partial")
 

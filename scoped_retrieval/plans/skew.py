@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -88,6 +88,24 @@ def first_rows(
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
+def reduce_repeats(
+    rows: DataFrame, key: str, reduce: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``reduce``, which leaves a key's only row as it is, just where the key repeats.
+
+    Repeats are found from the keys alone. Unless they are very many, no other row is shuffled.
+    """
+    counts = rows.groupBy(key).agg(F.count("*").alias("_copies"))
+    repeated = sizing.measure(counts.where(F.col("_copies") > 1).select(F.col(key).alias("_key")))
+    if repeated.count == 0:
+        return rows
+    if not sizing.can_broadcast(rows.sparkSession, repeated.size):
+        return reduce(rows)
+    keys, same = F.broadcast(repeated.rows), F.col(key).eqNullSafe(F.col("_key"))
+    single, several = (rows.join(keys, same, how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(reduce(several))
+
+
 def rank_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Give every row its ``rank`` from 1 within its key, however many rows the key has.
 
