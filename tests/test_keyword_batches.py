@@ -24,3 +24,21 @@ def no_pair_join(spark):
 def test_long_rankings_are_fused_without_a_join_of_pairs(spark, data_dir, no_pair_join):
     expected = run_sql(data_dir, search_sql.RETRIEVE_HYBRID)
     assert_same(search.retrieve_hybrid(spark, data_dir), expected)
+
+
+def test_the_best_passages_are_found_without_a_join_of_pairs(spark, data_dir, no_pair_join):
+    expected = run_sql(data_dir, search_sql.RETRIEVE_KEYWORD)
+    assert_same(search.retrieve_keyword(spark, data_dir), expected)
+
+
+def test_a_repeated_passage_takes_one_place_and_an_unrelated_one_none(spark, no_pair_join):
+    texts = [("a", "fox")] * 3 + [("b", "red fox"), ("c", "sea"), ("d", None)]
+    passages = spark.createDataFrame(
+        [(*text, ["ana"]) for text in texts], "id STRING, chunk STRING, access_list ARRAY<STRING>"
+    )
+    queries = spark.createDataFrame(
+        [(None, "fox", {"access_list": ["ana"]})],
+        "request_id INT, query STRING, filters MAP<STRING, ARRAY<STRING>>",
+    )
+    hits = keyword.keyword_join(queries, passages, keyword.Search(k=3, filter_columns=()))
+    assert sorted(hits.select("rank", "id").collect()) == [(1, "a"), (2, "b")]
