@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from scoped_retrieval.functions.ragged import text_slices
 from scoped_retrieval.functions.vectors import from_matrix, pack_matrix
 
 Model = Callable[[list[str]], np.ndarray]
@@ -38,14 +39,14 @@ class Embedder:
 
 
 def embed(text: Column | str, embedder: Embedder, packed: bool = False) -> Column:
-    """Each text's vector. A null stays null and costs nothing, as do copies within a batch."""
+    """Each text's vector. A null stays null and costs nothing, as do copies within a slice."""
     to_column = pack_matrix if packed else from_matrix
 
     @F.arrow_udf("binary" if packed else "array<float>")
     def vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = embedder.load()
-        for batch in batches:
-            coded = batch.dictionary_encode()
+        for texts in text_slices(batches):
+            coded = texts.dictionary_encode()
             matrix = _run(model, embedder, coded.dictionary.to_pylist())
             yield to_column(matrix).take(coded.indices)
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 _PIECE = 1 << 18
+_TEXT_BYTES = 1 << 20
 
 
 def encode_lists(lists: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -61,6 +63,18 @@ def walk_all(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nda
     return runs, (starts - starts_of(counts))[runs] + np.arange(len(runs))
 
 
+def text_slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+    """All texts of the batches, each whole and in order, in slices of about a megabyte.
+
+    Spark fills a batch with thousands of texts, and working on them takes many times their size.
+    """
+    for texts in batches:
+        sizes = pc.binary_length(texts).fill_null(0).to_numpy()
+        cuts = np.flatnonzero(np.diff(starts_of(sizes) // _TEXT_BYTES)) + 1
+        for start, end in itertools.pairwise([0, *cuts, len(texts)]):
+            yield texts[start:end]
+
+
 def find(wanted: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Whether each wanted value is in a sorted array, and its position there if so."""
     if len(ordered) == 0:

@@ -7,6 +7,7 @@ once. That is several times faster than ``regexp_extract_all`` over every text.
 from __future__ import annotations
 
 import re
+from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scoped_retrieval.functions.ragged import list_lengths
+from scoped_retrieval.functions.ragged import list_lengths, text_slices
 
 _WORD = re.compile(r"[^\W_]+")
 
@@ -23,12 +24,8 @@ def word_counts(text: Column | str) -> Column:
     """Each distinct ``word`` of a text with its ``repeats``; none for a null."""
 
     @F.arrow_udf("array<struct<word: string, repeats: bigint>>")
-    def counted(texts: pa.Array) -> pa.Array:
-        rows, codes, vocabulary = split_words(texts)
-        rows, codes, repeats = count_words(rows, codes)
-        offsets = np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32)
-        entries = pa.StructArray.from_arrays([vocabulary.take(codes), repeats], ["word", "repeats"])
-        return pa.ListArray.from_arrays(offsets, entries)
+    def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(_counted, text_slices(batches))
 
     return counted.asNondeterministic()(text)
 
@@ -51,3 +48,11 @@ def count_words(rows: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.nda
     """Each distinct pair of row and word code, in order, with its count. Code -1 is left out."""
     pairs, counts = np.unique((rows << 32 | codes)[codes >= 0], return_counts=True)
     return pairs >> 32, pairs & 0xFFFFFFFF, counts
+
+
+def _counted(texts: pa.Array) -> pa.Array:
+    rows, codes, vocabulary = split_words(texts)
+    rows, codes, repeats = count_words(rows, codes)
+    offsets = np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32)
+    entries = pa.StructArray.from_arrays([vocabulary.take(codes), repeats], ["word", "repeats"])
+    return pa.ListArray.from_arrays(offsets, entries)

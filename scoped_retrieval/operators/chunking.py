@@ -10,11 +10,13 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoped_retrieval.functions.ragged import text_slices
 from scoped_retrieval.functions.text import spaced_words
 from scoped_retrieval.plans.sizing import spread
 from scoped_retrieval.sources.vocabulary import broadcast_encoding, encode
@@ -76,14 +78,16 @@ def chunk_with(
 ) -> DataFrame:
     """Chunk by any function from a text to a list of texts.
 
-    The function is not called for null text, nor twice for copies within a batch.
+    Texts are split a slice at a time. The function is not called for null text, nor twice for
+    copies within a slice.
     """
 
     @F.arrow_udf("array<string>")
-    def split(texts: pa.Array) -> pa.Array:
-        coded = texts.dictionary_encode()
-        pieces = [list(splitter(text)) for text in coded.dictionary.to_pylist()]
-        return pa.array(pieces, pa.list_(pa.string())).take(coded.indices)
+    def split(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in text_slices(batches):
+            coded = texts.dictionary_encode()
+            pieces = [list(splitter(text)) for text in coded.dictionary.to_pylist()]
+            yield pa.array(pieces, pa.list_(pa.string())).take(coded.indices)
 
     return explode_chunks(spread(articles), split(text_column), id_column, text_column)
 
