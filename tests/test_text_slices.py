@@ -58,3 +58,9 @@ def test_chunking_does_not_copy_a_whole_batch(long_texts):
         (n, f"{n:03}") for n in range(TEXTS)
     ]
     assert max(int(row.chunk) for row in chunks[1::2]) < TEXTS * TEXT_BYTES
+
+
+def test_an_index_is_built_in_slices(spark, settings, long_texts, measuring_embedder):
+    index = Workspace(spark, settings).index(measuring_embedder)
+    index.create(long_texts.withColumnRenamed("text", "chunk"))
+    assert_whole_and_sliced(index.read())
