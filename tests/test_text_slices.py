@@ -64,3 +64,8 @@ def test_an_index_is_built_in_slices(spark, settings, long_texts, measuring_embe
     index = Workspace(spark, settings).index(measuring_embedder)
     index.create(long_texts.withColumnRenamed("text", "chunk"))
     assert_whole_and_sliced(index.read())
+
+
+def test_a_store_embeds_each_instalment_in_slices(spark, tmp_path, long_texts, measuring_embedder):
+    store = EmbeddingStore(spark, str(tmp_path), measuring_embedder)
+    assert_whole_and_sliced(store.embed(long_texts, "text"))
