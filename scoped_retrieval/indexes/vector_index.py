@@ -13,6 +13,7 @@ from scoped_retrieval.functions.access import name_set, no_names
 from scoped_retrieval.functions.vectors import unpack
 from scoped_retrieval.operators.changes import last_entries, latest_versions, outranks
 from scoped_retrieval.plans import sizing
+from scoped_retrieval.plans.skew import reduce_repeats
 from scoped_retrieval.sources import files
 from scoped_retrieval.sources.chunk_table import ChunkTable
 from scoped_retrieval.sources.keyed_table import KeyedTable, Snapshot
@@ -206,7 +207,7 @@ class VectorIndex:
         rows, keyed = chunks.agg(F.count("*"), F.count("id")).first()
         if keyed < rows:
             raise InvalidKeyError(f"{table.name} has rows without a key.")
-        self._build(latest_versions(chunks), rows, position)
+        self._build(reduce_repeats(chunks, "id", latest_versions), rows, position)
 
     def followed_version(self, table: ChunkTable) -> int | None:
         """The table's last commit that was applied; ``None`` if the index doesn't follow it."""

@@ -17,6 +17,8 @@ from scoped_retrieval.sources.versions import Versions
 FOLD_SHARE = 0.5
 # Rows are dealt into new buckets once these are so many times as full as they were meant to be.
 _OVERFILL = 4
+# A fold without a shuffle adds files to its bucket, so after so many they are gathered again.
+_FOLDS_IN_PLACE = 3
 
 
 @dataclasses.dataclass(frozen=True)
@@ -156,9 +158,25 @@ class KeyedTable:
         self._publish(self._folded(current, current.patches.keys()))
 
     def _folded(self, state: Snapshot, buckets: Collection[str]) -> Snapshot:
-        if not buckets:
-            return state
-        bases = state.bases | self._write(state.rows(buckets), state.buckets)
+        """Fold patches where their rows lie, in groups whose keys can be broadcast."""
+        folds = {bucket: state.bases.get(bucket, {}).get("folds", 0) for bucket in buckets}
+        groups, size, shuffled = [], 0, []
+        for bucket in sorted(buckets):
+            own = state.patches[bucket]["key_bytes"]
+            if folds[bucket] >= _FOLDS_IN_PLACE or not sizing.can_broadcast(self.spark, own):
+                shuffled.append(bucket)
+            elif groups and sizing.can_broadcast(self.spark, size + own):
+                groups[-1].append(bucket)
+                size += own
+            else:
+                groups.append([bucket])
+                size = own
+        bases = dict(state.bases)
+        if shuffled:
+            bases |= self._write(state.rows(shuffled), state.buckets)
+        for group in groups:
+            for bucket, base in self._write(state.rows(group), state.buckets, gather=False).items():
+                bases[bucket] = base | {"folds": folds[bucket] + 1}
         patches = {bucket: state.patches[bucket] for bucket in state.patches.keys() - buckets}
         return dataclasses.replace(state, bases=bases, patches=patches)
 
@@ -172,8 +190,11 @@ class KeyedTable:
     def _buckets_for(self, rows: int) -> int:
         return max(1, math.ceil(rows / sizing.limit(self.spark, sizing.BUCKET_ROWS)))
 
-    def _write(self, rows: DataFrame, buckets: int) -> dict[str, dict]:
-        """Write rows by bucket and describe each folder. A crowded bucket gets several files."""
+    def _write(self, rows: DataFrame, buckets: int, gather: bool = True) -> dict[str, dict]:
+        """Write rows by bucket and describe each folder. A crowded bucket gets several files.
+
+        There is no need to ``gather`` rows that come straight from their buckets' files.
+        """
         folder = self.versions.new_folder()
         key_bytes = sizing.total_bytes(rows.select(self.keys).schema)
         sizes = F.count("*").alias("rows"), key_bytes.alias("key_bytes")
@@ -182,7 +203,8 @@ class KeyedTable:
             return {"0": {"path": folder, **observation.get}} if observation.get["rows"] else {}
 
         placed = rows.select("*", self.bucket(buckets))
-        ordered = placed.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self.keys)
+        together = placed.hint("rebalance", "bucket") if gather else placed
+        ordered = together.sortWithinPartitions("bucket", *self.keys)
         ordered.write.partitionBy("bucket").parquet(folder)
         written = self.spark.read.schema(placed.schema).parquet(folder)
         return {

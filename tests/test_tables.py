@@ -1,4 +1,5 @@
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 
@@ -151,6 +152,22 @@ def test_an_upsert_costs_only_the_buckets_that_it_touches(spark, tmp_path, rows,
         assert content(renewed) == content(crowded.union(rows(("7", "new"))))
 
 
+def test_only_every_fourth_fold_shuffles_the_buckets(spark, tmp_path, rows):
+    keyed, frame = KeyedTable(spark, str(tmp_path), ["id"]), type(spark.range(0))
+    expected, shuffles = {f"{n:02}": "old" for n in range(60)}, []
+    with configured(spark, {sizing.BUCKET_ROWS: 20, sizing.BROADCAST_BYTES: 80}):
+        keyed.replace(rows(*expected.items()), len(expected))
+        for edition in "abcd":
+            edits = {f"{n:02}": edition for n in range(9)}
+            keyed.upsert(rows(*edits.items()))
+            with mock.patch.object(frame, "hint", autospec=True, side_effect=frame.hint) as hints:
+                keyed.compact()
+            shuffles.append(sum("rebalance" in call.args[1:] for call in hints.call_args_list))
+            assert content(keyed.read()) == sorted((expected | edits).items())
+            assert not keyed.snapshot().patches
+    assert shuffles == [0, 0, 0, 1] and len(keyed.read().inputFiles()) == 3
+
+
 def test_compaction_leaves_no_replaced_row_in_current_files(spark, tmp_path, rows):
     keyed = KeyedTable(spark, str(tmp_path), ["id"])
     keyed.upsert(rows(("1", "secret")))

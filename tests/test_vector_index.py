@@ -1,4 +1,5 @@
 import dataclasses
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from tests.support import brute_force
 from tests.support.compare import assert_same, by_key, pick, read_distinct
 from tests.support.expected import both_batches
 from tests.support.faults import counting_embedder, stopped_before_publishing
-from tests.support.sessions import configured
+from tests.support.sessions import configured, final_plan
 
 CHUNKS = "id STRING, chunk STRING, access_list ARRAY<STRING>, commit_version BIGINT"
 BEFORE = [
@@ -93,6 +94,16 @@ def test_an_index_follows_its_table(spark, settings, chunks, changes):
     assert_holds(index, BEFORE)
 
 
+def test_chunks_with_unique_ids_are_indexed_without_a_shuffle_by_id(spark, settings, chunks):
+    workspace = Workspace(spark, settings)
+    table, index = workspace.chunk_table(), workspace.index()
+    table.create(chunks)
+    with mock.patch.object(index.table, "replace", wraps=index.table.replace) as stored:
+        index.follow(table)
+    assert_holds(index, BEFORE)
+    assert "Exchange hashpartitioning" not in final_plan(stored.call_args.args[0])
+
+
 def test_a_narrow_user_opens_few_files_and_follows_changes_of_access(spark, settings):
     rows = [(str(n), f"word{n % 7}", [f"user{n % 40}", "boss"], 1) for n in range(400)]
     index = Workspace(spark, settings).index()
