@@ -88,7 +88,7 @@ def _search_postings(terms: DataFrame, postings: DataFrame, search: Search) -> D
     """The hits, from a join with those postings that the bounds leave in the running."""
     keys, partial = list(search.keys), F.col("partial")
     asked = sizing.measure(_by_name(terms, "word").distinct()).for_join()
-    by_reader = _by_name(postings, "word", "id", "strength", "held")
+    by_reader = _shuffled(_by_name(postings, "word", "id", "strength", "held"))
     lists = sizing.materialize(skew_join(by_reader, asked, ["principal", "word"], "left_semi"))
     terms = sizing.materialize(_with_floors(_with_bounds(terms, search), lists, search))
 
@@ -98,7 +98,7 @@ def _search_postings(terms: DataFrame, postings: DataFrame, search: Search) -> D
         "tier", F.explode(F.sequence(_tier(weakest), F.lit(_TIERS - 1)))
     )
     met = fan_out_join(
-        _by_name(essential, *keys, "word", "tier", "weight", "accepted"),
+        _shuffled(_by_name(essential, *keys, "word", "tier", "weight", "accepted")),
         lists.withColumn("tier", _tier(F.col("strength"))),
         ["principal", "word", "tier"],
     )
@@ -106,13 +106,14 @@ def _search_postings(terms: DataFrame, postings: DataFrame, search: Search) -> D
     shortfall = F.min(F.col("floor") - F.col("with_weaker"))
     needed = optional.groupBy(keys).agg(shortfall.alias("needed"))
     hopeful = sizing.materialize(
-        skew_join(_partial_scores(met, search), needed, keys, "left")
+        skew_join(_partial_scores(met, search), _shuffled(needed), keys, "left")
         .where(F.coalesce(partial >= F.col("needed"), F.lit(True)))
         .drop("needed")
     )
 
-    lookups = skew_join(hopeful.drop("partial"), optional.select(*keys, "word", "weight"), keys)
-    strengths = lists.select("id", "word", "strength").distinct()
+    weights = _shuffled(optional.select(*keys, "word", "weight"))
+    lookups = skew_join(hopeful.drop("partial"), weights, keys)
+    strengths = _shuffled(lists.select("id", "word", "strength").distinct())
     rest = skew_join(lookups, strengths, ["id", "word"]).select(*keys, "id", _term_score())
     scores = hopeful.unionByName(rest).groupBy(*keys, "id").agg(F.sum(partial).alias("score"))
     return merge_hits(scores, search).select(*keys, "rank", "id", "score")
@@ -141,7 +142,7 @@ def _word_bags(passages: DataFrame, search: Search) -> tuple[DataFrame, int]:
 def _terms(
     queries: DataFrame, postings: DataFrame, texts: int, search: Search
 ) -> tuple[DataFrame, float]:
-    """One row per query and known word, and the most pairs that these can make with postings.
+    """One row per query and known word, and the most rows that a join with postings can involve.
 
     A row has the word's ``weight`` and the ``most`` that it adds to any passage's score.
     """
@@ -159,9 +160,10 @@ def _terms(
         word_counts("query").alias("words"),
     )
     each_word = asked.withColumn("word", F.explode("words.word")).drop("words")
-    # Spark sizes exploded rows by the files that they came from, and might broadcast either side.
-    known = skew_join(each_word, words.hint("merge"), "word")
-    terms, totals = sizing.materialize_with(known, pairs=F.sum("listings"))
+    known = skew_join(each_word, _shuffled(words), "word")
+    # However rare its word, a term enters the join once for each of its names and tiers.
+    copies = F.size("names") * _TIERS
+    terms, totals = sizing.materialize_with(known, pairs=F.sum(F.greatest("listings", copies)))
     return terms, totals["pairs"] or 0
 
 
@@ -189,11 +191,11 @@ def _with_floors(terms: DataFrame, lists: DataFrame, search: Search) -> DataFram
         overall.withColumn("narrowed", F.lit(False))
     )
     narrowed = F.exists("accepted", lambda values: values.isNotNull()).alias("narrowed")
-    asking = _by_name(terms, *keys, "word", "weight", "accepted", narrowed)
+    asking = _shuffled(_by_name(terms, *keys, "word", "weight", "accepted", narrowed))
     tried = _partial_scores(skew_join(asking, best, ["principal", "word", "narrowed"]), search)
     last = first_rows(tried, keys, [F.desc("partial")], search.k).where(F.col("rank") == search.k)
     floors = last.select(*keys, (F.col("partial") - _SLACK).alias("floor"))
-    return terms.join(floors, keys, "left").fillna(0, ["floor"])
+    return terms.join(_shuffled(floors), keys, "left").fillna(0, ["floor"])
 
 
 def _partial_scores(met: DataFrame, search: Search) -> DataFrame:
@@ -208,6 +210,15 @@ def _by_name(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select(F.explode("names").alias("principal"), *columns)
 
 
+def _shuffled(rows: DataFrame) -> DataFrame:
+    """Rows whose next join broadcasts neither side, unless one was measured and marked as small.
+
+    Spark sizes exploded rows by the compressed files that they came from, and would otherwise
+    gather hundreds of times that much on one machine.
+    """
+    return rows.hint("merge")
+
+
 def _strength(repeats, damping):
     """What a word's repeats count for in a passage, from columns and from arrays alike."""
     return repeats * (K1 + 1) / (repeats + damping)

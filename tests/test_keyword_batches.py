@@ -3,12 +3,13 @@
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from scoped_retrieval.jobs import search, search_sql
 from scoped_retrieval.operators import keyword
 from scoped_retrieval.plans import sizing
 from tests.support.compare import assert_same, run_sql
-from tests.support.sessions import configured
+from tests.support.sessions import configured, final_plan
 
 
 @pytest.fixture
@@ -42,3 +43,30 @@ def test_a_repeated_passage_takes_one_place_and_an_unrelated_one_none(spark, no_
     )
     hits = keyword.keyword_join(queries, passages, keyword.Search(k=3, filter_columns=()))
     assert sorted(hits.select("rank", "id").collect()) == [(1, "a"), (2, "b")]
+
+
+def search_rare_words(spark, count):
+    """So many requests, each under twenty names, for a word that only one passage has."""
+    word, names = F.format_string("word%d", "id"), F.lit([f"group{n}" for n in range(20)])
+    passages = spark.range(2000).select(
+        F.col("id").cast("string"), word.alias("chunk"), F.lit(["group0"]).alias("access_list")
+    )
+    filters = F.create_map(F.lit("access_list"), names).alias("filters")
+    asked = spark.range(count).select(F.col("id").alias("request_id"), word.alias("query"), filters)
+    hits = keyword.keyword_join(asked, passages, keyword.Search(filter_columns=()))
+    assert sorted(hits.select("request_id", "id").collect()) == [(n, str(n)) for n in range(count)]
+    return hits
+
+
+def test_many_names_send_even_rare_words_to_the_tiles(spark):
+    with mock.patch.object(keyword, "fan_out_join", side_effect=AssertionError("a join of pairs")):
+        search_rare_words(spark, 2000)
+
+
+def test_a_join_with_postings_broadcasts_nothing_unmeasured(spark):
+    with mock.patch.object(sizing, "materialize", wraps=sizing.materialize) as stored:
+        hits = search_rare_words(spark, 10)
+    plans = [final_plan(step) for step in (hits, *(call.args[0] for call in stored.mock_calls))]
+    joins = [line for plan in plans for line in plan.splitlines() if "BroadcastHashJoin" in line]
+    # The one broadcast is the measured list of names and words, which picks the postings.
+    assert len(joins) == 1 and "LeftSemi" in joins[0]
