@@ -87,7 +87,8 @@ def usable_rows(vectors: pa.Array, dimension: int) -> np.ndarray:
     """:func:`is_usable` for an Arrow column of vectors, packed or not."""
     vectors = _as_lists(vectors)
     usable = list_lengths(vectors) == dimension
-    numbers = vectors.filter(usable).flatten().to_numpy(zero_copy_only=False).reshape(-1, dimension)
+    fitting = vectors if usable.all() else vectors.filter(usable)
+    numbers = fitting.flatten().to_numpy(zero_copy_only=False).reshape(-1, dimension)
     usable[usable] = np.isfinite(numbers).all(axis=1) & numbers.any(axis=1)
     return usable
 
@@ -118,7 +119,17 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
 def _as_lists(vectors: pa.Array) -> pa.Array:
     if not isinstance(vectors, pa.BinaryArray | pa.LargeBinaryArray):
         return vectors
-    numbers = np.frombuffer(b"".join(vectors.drop_null().to_pylist()), _PACKED_FLOAT)
+    numbers = np.frombuffer(_joined_bytes(vectors.drop_null()), _PACKED_FLOAT)
     ends = pc.binary_length(vectors).fill_null(0).to_numpy().cumsum() // _PACKED_FLOAT.itemsize
     offsets = np.append(0, ends).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, numbers, mask=vectors.is_null())
+
+
+def _joined_bytes(values: pa.Array) -> pa.Buffer | bytes:
+    """The bytes of a binary column without nulls, end to end and without a copy."""
+    _, offsets, content = values.buffers()
+    if not len(values) or not content:
+        return b""
+    width = np.int64 if isinstance(values, pa.LargeBinaryArray) else np.int32
+    bounds = np.frombuffer(offsets, width, values.offset + len(values) + 1)
+    return content[int(bounds[values.offset]) : int(bounds[-1])]

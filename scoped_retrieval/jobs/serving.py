@@ -13,6 +13,7 @@ from scoped_retrieval.jobs.ingest import FIRST_READERS, LATER_READERS, load_both
 from scoped_retrieval.jobs.search import search_for
 from scoped_retrieval.operators import requests, retrieval
 from scoped_retrieval.plans import sizing
+from scoped_retrieval.plans.batches import small_batches
 from scoped_retrieval.settings import Settings, filter_columns_of
 from scoped_retrieval.sources import files
 from scoped_retrieval.sources.inputs import Inputs
@@ -71,7 +72,10 @@ def articles_to_answers(
 
     keys = ["probe_id", "principal"]
     calls = requests.ask_as(inputs.read("probes").select("probe_id", "question"), TEST_USERS)
-    answers = retrieval.retrieve(calls, index.open(), index.embedder, search_for(settings, *keys))
+    search = search_for(settings, *keys)
+    # Large batches of passages pay only where many different names are searched at once.
+    with small_batches(spark):
+        answers = retrieval.retrieve(calls, index.open(), index.embedder, search)
     return answers.select(*keys, "hit_ids", "chunks", "error")
 
 

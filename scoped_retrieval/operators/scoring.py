@@ -59,6 +59,8 @@ class VectorScore:
         self.slack = np.full(len(queries), (self.queries.shape[1] + 2) * FLOAT_ERROR)
 
     def load(self, rows):
+        # The last batch's matrix is freed before the next one is made.
+        self.rows = None
         self.rows = self.decode(rows["embedding"])
         self.row_squares = _row_dots(self.rows, self.rows)
 
@@ -170,7 +172,8 @@ class BlockSearch:
     def in_scope(self, rows: pa.RecordBatch) -> pa.RecordBatch:
         """The passages of a batch that share a scope with any query, sorted by id."""
         owners, _ = ragged.encode_lists(rows["scopes"], self.scopes)
-        return rows.take(_sorted_distinct(owners)).sort_by("id")
+        shared = _sorted_distinct(owners)
+        return rows.take(shared[pc.sort_indices(rows["id"].take(shared)).to_numpy()])
 
     def search(self, rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Yield ``q``, ``r`` and the scores of the winners among :meth:`in_scope` passages."""

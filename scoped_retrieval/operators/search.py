@@ -76,7 +76,9 @@ class Scoring:
 
     def keep_usable(self, block: pa.RecordBatch) -> pa.RecordBatch:
         """A block of either side without the rows that cannot be scored."""
-        return block.filter(self.usable(block)) if self.usable else block
+        if self.usable is None or (usable := self.usable(block)).all():
+            return block
+        return block.filter(usable)
 
 
 def knn_join(
