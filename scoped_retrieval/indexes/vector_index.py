@@ -13,6 +13,7 @@ from scoped_retrieval.functions.access import name_set, no_names
 from scoped_retrieval.functions.vectors import unpack
 from scoped_retrieval.operators.changes import last_entries, latest_versions, outranks
 from scoped_retrieval.plans import sizing
+from scoped_retrieval.plans.batches import small_batches
 from scoped_retrieval.plans.skew import reduce_repeats
 from scoped_retrieval.sources import files
 from scoped_retrieval.sources.chunk_table import ChunkTable
@@ -180,12 +181,13 @@ class VectorIndex:
             "id", "_old.reader_set", F.lit(True).alias("deleted")
         )
         directory = opened.stored.properties["directory"]
-        self.table.upsert(
-            updates.select(columns).unionByName(vacated, allowMissingColumns=True),
-            syncs=opened.syncs + 1,
-            directory=directory and self._extended(directory, winners),
-            **properties,
-        )
+        with small_batches(updates.sparkSession):
+            self.table.upsert(
+                updates.select(columns).unionByName(vacated, allowMissingColumns=True),
+                syncs=opened.syncs + 1,
+                directory=directory and self._extended(directory, winners),
+                **properties,
+            )
         self._start_directory()
 
     def follow(self, table: ChunkTable, rebuild: bool = False) -> None:
@@ -227,7 +229,8 @@ class VectorIndex:
             }
         )
         identity = {"embedder_id": name, "dimension": dimension, "build_id": uuid.uuid4().hex}
-        self.table.replace(entries, rows, syncs=0, directory=[], **identity, **properties)
+        with small_batches(entries.sparkSession):
+            self.table.replace(entries, rows, syncs=0, directory=[], **identity, **properties)
         self._start_directory()
 
     def _start_directory(self) -> None:

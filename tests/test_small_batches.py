@@ -2,10 +2,13 @@
 
 import pytest
 
+from scoped_retrieval.embedders.hashing import hashing_embedder
 from scoped_retrieval.jobs import serving
 from scoped_retrieval.operators import retrieval
 from scoped_retrieval.plans.batches import BATCH_BYTES, small_batches
+from scoped_retrieval.workspace import Workspace
 from tests.support.sessions import configured
+from tests.support.workers import assert_whole_in_small_batches, texts_with_batch_sizes
 
 
 def test_the_session_is_left_as_it_was(spark):
@@ -31,3 +34,9 @@ def test_questions_are_answered_from_small_batches(spark, awkward_dir, monkeypat
     monkeypatch.setattr(retrieval, "knn_join", recorded)
     assert serving.articles_to_answers(spark, awkward_dir).where("size(hit_ids) = 2").count() > 0
     assert limits == ["1m"]
+
+
+def test_an_index_is_built_from_small_batches(spark, settings):
+    index = Workspace(spark, settings).index(hashing_embedder(2))
+    index.create(texts_with_batch_sizes(spark))
+    assert_whole_in_small_batches(index.read())
