@@ -31,19 +31,15 @@ def onnx_embedder(
     """
     tokenizer_json = Path(tokenizer_path).read_text(encoding="utf-8")
     identity = hashlib.sha256(model + tokenizer_json.encode()).hexdigest()[:12]
-    shared = spark.sparkContext.broadcast((model, tokenizer_json))
+    shared = spark.sparkContext.broadcast({"model": model, "tokenizer": tokenizer_json})
 
     def load() -> Model:
-        import onnxruntime
-        import tokenizers
-
-        options = onnxruntime.SessionOptions()
-        options.intra_op_num_threads = options.inter_op_num_threads = 1
-        session = onnxruntime.InferenceSession(shared.value[0], options)
-        tokenizer = tokenizers.Tokenizer.from_str(shared.value[1])
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_padding()
-        tokenizer.enable_truncation(max_tokens)
+        # A worker keeps a broadcast's value between tasks, so the opened model is kept with it.
+        # Opening it anew for each task leaves memory behind that the worker never gets back.
+        kept = shared.value
+        if "opened" not in kept:
+            kept["opened"] = _open(kept["model"], kept["tokenizer"], max_tokens)
+        session, tokenizer = kept["opened"]
 
         def run(texts: list[str]) -> np.ndarray:
             pieces = [
@@ -64,6 +60,19 @@ def onnx_embedder(
     return Embedder(f"onnx-{identity}-{max_tokens}", dimension, load, batch_size=8 * batch_size)
 
 
+def _open(model: bytes, tokenizer_json: str, max_tokens: int):
+    import onnxruntime
+    import tokenizers
+
+    options = onnxruntime.SessionOptions()
+    options.intra_op_num_threads = options.inter_op_num_threads = 1
+    tokenizer = tokenizers.Tokenizer.from_str(tokenizer_json)
+    tokenizer.encode_special_tokens = True
+    tokenizer.no_padding()
+    tokenizer.enable_truncation(max_tokens)
+    return onnxruntime.InferenceSession(model, options), tokenizer
+
+
 def _token_sums(session, sequences: tuple[list[int], ...]) -> np.ndarray:
     lengths = np.array([len(sequence) for sequence in sequences])
     mask = np.arange(lengths.max()) < lengths[:, None]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from scoped_retrieval.embedders.base import Embedder, embed
 from scoped_retrieval.functions.text import digest
 from scoped_retrieval.plans import sizing
+from scoped_retrieval.plans.batches import small_batches
 from scoped_retrieval.plans.skew import skew_join
 from scoped_retrieval.sources import files
 from scoped_retrieval.sources.batch_folder import BatchFolder
@@ -37,8 +38,10 @@ class EmbeddingStore:
     def embed(self, rows: DataFrame, text_column: str = "chunk") -> DataFrame:
         """Add ``embedding`` and ``embedder_id`` to rows, running the model on unseen texts only."""
         text = F.coalesce(text_column, F.lit(""))
-        keyed = sizing.materialize(rows.drop("embedding").withColumn("text_digest", digest(text)))
-        self._fill(keyed.select("text_digest", text.alias("text")))
+        keyed = rows.drop("embedding").withColumn("text_digest", digest(text))
+        with small_batches(rows.sparkSession):
+            keyed = sizing.materialize(keyed)
+            self._fill(keyed.select("text_digest", text.alias("text")))
         embedded = skew_join(keyed, self.saved.read(), "text_digest").drop("text_digest")
         return embedded.withColumn("embedder_id", F.lit(self.embedder.name))
 

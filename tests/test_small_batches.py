@@ -3,6 +3,7 @@
 import pytest
 
 from scoped_retrieval.embedders.hashing import hashing_embedder
+from scoped_retrieval.embedders.store import EmbeddingStore
 from scoped_retrieval.jobs import serving
 from scoped_retrieval.operators import retrieval
 from scoped_retrieval.plans.batches import BATCH_BYTES, small_batches
@@ -40,3 +41,8 @@ def test_an_index_is_built_from_small_batches(spark, settings):
     index = Workspace(spark, settings).index(hashing_embedder(2))
     index.create(texts_with_batch_sizes(spark))
     assert_whole_in_small_batches(index.read())
+
+
+def test_a_store_is_filled_from_small_batches(spark, tmp_path):
+    store = EmbeddingStore(spark, str(tmp_path), hashing_embedder(2))
+    assert_whole_in_small_batches(store.embed(texts_with_batch_sizes(spark)))
