@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scoped_retrieval.plans import sizing
+from scoped_retrieval.plans.batches import small_batches
 from scoped_retrieval.plans.skew import skew_join
 from scoped_retrieval.sources import catalog, files
 from scoped_retrieval.sources.versions import Versions
@@ -184,7 +185,8 @@ class ChunkTable:
             raise ValueError(f"The rows and {self.name} differ in columns {differing}.")
         staged, observation = self.versions.new_folder(), Observation()
         kinds = F.collect_set("change_type").alias("kinds")
-        changes.to(schema).observe(observation, kinds).write.parquet(staged)
+        with small_batches(changes.sparkSession):
+            changes.to(schema).observe(observation, kinds).write.parquet(staged)
         if not observation.get["kinds"] and state["version"] > state["first_version"]:
             files.remove_own(self.spark, [staged])
             return None

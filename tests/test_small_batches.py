@@ -46,3 +46,10 @@ def test_an_index_is_built_from_small_batches(spark, settings):
 def test_a_store_is_filled_from_small_batches(spark, tmp_path):
     store = EmbeddingStore(spark, str(tmp_path), hashing_embedder(2))
     assert_whole_in_small_batches(store.embed(texts_with_batch_sizes(spark)))
+
+
+def test_a_chunk_table_is_loaded_and_appended_to_in_small_batches(spark, settings):
+    table = Workspace(spark, settings).chunk_table()
+    table.create(texts_with_batch_sizes(spark))
+    table.append(texts_with_batch_sizes(spark))
+    assert_whole_in_small_batches(table.read(), copies=2)
